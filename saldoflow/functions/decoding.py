@@ -1,0 +1,44 @@
+"""Bytes to text, with U+FFFD for whatever cannot be decoded."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# In this character set every byte is one character, which lets patterns look at raw bytes.
+_BYTE_PER_CHARACTER = "ISO-8859-1"
+
+# Over UTF-16LE bytes: a run of sound code units and surrogate pairs, then the first broken one.
+_SOUND_UNITS = r"(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
+_BROKEN_UNIT = r"(?:.[\xD8-\xDB].\z|..|.\z)"
+
+
+def decode(content: Column, encoding: str) -> Column:
+    """Decode `UTF-16LE`, `UTF-8` or `windows-1250`. Spark's own `decode` fails on a bad byte."""
+    decoders = {"utf-16le": _from_utf16, "utf-8": _from_utf8, "windows-1250": _from_code_page}
+    if encoding.lower() not in decoders:
+        raise ValueError(f"unsupported encoding {encoding!r}; use one of {sorted(decoders)}")
+    return decoders[encoding.lower()](content)
+
+
+def _from_utf16(content: Column) -> Column:
+    replacement = "\N{REPLACEMENT CHARACTER}".encode("utf-16le").decode(_BYTE_PER_CHARACTER)
+    repaired = F.regexp_replace(
+        F.decode(content, _BYTE_PER_CHARACTER),
+        rf"(?s)\G({_SOUND_UNITS}){_BROKEN_UNIT}",
+        f"$1{replacement}",
+    )
+    return F.decode(F.encode(repaired, _BYTE_PER_CHARACTER), "UTF-16LE")
+
+
+def _from_utf8(content: Column) -> Column:
+    return F.make_valid_utf8(content.cast("string"))
+
+
+def _from_code_page(content: Column) -> Column:
+    upper_half = bytes(range(128, 256))
+    return F.translate(
+        F.decode(content, _BYTE_PER_CHARACTER),
+        upper_half.decode(_BYTE_PER_CHARACTER),
+        upper_half.decode("windows-1250", errors="replace"),
+    )

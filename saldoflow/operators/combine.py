@@ -1,0 +1,53 @@
+"""Joins and unions in the forms that the other operators need."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_KEY_HASH = "_key_hash"
+_COPIES_PER_STEP = 10_000
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows whose key may be hot to a table that has one row per key.
+
+    Adaptive execution splits a hot join partition only if both sides come straight from the
+    join's own shuffle and no later step relies on that shuffle. An aggregate on the same keys,
+    before or after the join, quietly rules this out. Joining on the keys' hash as well gives the
+    join a shuffle of its own, and a cheap first sort key. A table that is small enough is still
+    broadcast, by Spark's own size check.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashed_rows, hashed_table = (side.withColumn(_KEY_HASH, key_hash) for side in (rows, table))
+    return hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`. A key may be hot on either side."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
+
+
+def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`. A key may be hot on either side."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti").select(rows.columns)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive count says. A huge count is shared among many tasks."""
+    steps = F.expr(f"explode(sequence({times}, 1, -{_COPIES_PER_STEP}))")
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return (
+        rows.withColumn("_left", steps)
+        .repartition(tasks)
+        .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_PER_STEP})))"))
+        .drop(times, "_left", "_copy")
+    )

@@ -1,0 +1,167 @@
+"""Checks documents against an XML schema, piece by piece, and lists every violation.
+
+A validating parser reads a whole document in one task and stops at its first error. Here the
+schema is turned into column conditions instead, so each piece is checked wherever it lies.
+Elements are matched by local name; only the root's namespace is compared.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+from saldoflow.operators.combine import union_all
+from saldoflow.sources.xsd import Declaration, DocumentSchema
+
+_INTEGER = r"[+-]?\d+"
+_DAY = r"\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
+_ZONE = r"(Z|[+-]\d\d:\d\d)?"
+
+# How values of the built-in XML Schema types are written. Text types take anything.
+_NOTATIONS = {
+    "byte": _INTEGER,
+    "int": _INTEGER,
+    "integer": _INTEGER,
+    "nonNegativeInteger": r"\+?\d+",
+    "positiveInteger": r"\+?0*[1-9]\d*",
+    "decimal": r"[+-]?(\d+\.?\d*|\.\d+)",
+    "date": _DAY + _ZONE,
+    "dateTime": rf"{_DAY}T\d\d:\d\d:\d\d(\.\d+)?{_ZONE}",
+}
+_TEXT_TYPES = ("string", "normalizedString", "token")
+_LENGTHS = {"length": operator.eq, "minLength": operator.ge, "maxLength": operator.le}
+_RANGES = {
+    "minInclusive": operator.ge,
+    "minExclusive": operator.gt,
+    "maxInclusive": operator.le,
+    "maxExclusive": operator.lt,
+}
+
+
+def validate_documents(pieces: DataFrame, schema: DocumentSchema) -> DataFrame:
+    """One row per violation: `statement_no`, `piece_no`, `element`, `rule`, `expected`, `found`.
+
+    `rule` is the broken restriction's name, `namespace`, `structure` for missing, unknown or
+    misplaced elements within a piece, or `occurrences` for a whole document's count of a section.
+    """
+    named = pieces.select(
+        "statement_no",
+        "piece_no",
+        "xml",
+        F.regexp_extract("xml", r"\A<(?:\w+:)?(\w+)", 1).alias("name"),
+    )
+    return union_all(
+        [
+            _namespace_violations(named, schema),
+            *(_piece_violations(named, section) for section in schema.root.children),
+            _occurrence_violations(named, schema.root),
+        ]
+    )
+
+
+def _violation(element: Column | str, rule: str, expected: str, found: Column) -> Column:
+    return F.struct(
+        F.lit(element).alias("element"),
+        F.lit(rule).alias("rule"),
+        F.lit(expected).alias("expected"),
+        found.cast("string").alias("found"),
+    )
+
+
+def _listed(rows: DataFrame, violations: list[Column], *keys: str) -> DataFrame:
+    return (
+        rows.select(*keys, F.explode(F.array(*violations)).alias("violation"))
+        .where("violation IS NOT NULL")
+        .select(*keys, "violation.*")
+    )
+
+
+def _namespace_violations(named: DataFrame, schema: DocumentSchema) -> DataFrame:
+    declared = F.regexp_extract("xml", r'\A<(\w+):[^>]* xmlns:\1="([^"]*)"', 2)
+    wrong = _violation(schema.root.name, "namespace", schema.namespace, declared)
+    roots = named.where(F.col("name") == schema.root.name)
+    return _listed(roots, [F.when(declared != schema.namespace, wrong)], "statement_no", "piece_no")
+
+
+def _occurrence_violations(named: DataFrame, root: Declaration) -> DataFrame:
+    name = F.col("name")
+    known = [section.name for section in root.children]
+    counts = named.groupBy("statement_no").agg(
+        F.count_if(~name.isin("", root.name, *known)).alias("undeclared"),
+        *(F.count_if(name == section).alias(section) for section in known),
+    )
+    violations = []
+    for section in (*root.children, Declaration("undeclared", 0, 0, (), ())):
+        count = F.col(section.name)
+        allowed = count >= section.at_least
+        if section.at_most is not None:
+            allowed &= count <= section.at_most
+        wrong = _violation(section.name, "occurrences", _repeats(section), count)
+        violations.append(F.when(~allowed, wrong))
+    return _listed(counts, violations, "statement_no")
+
+
+def _piece_violations(named: DataFrame, section: Declaration) -> DataFrame:
+    unprefixed = F.regexp_replace("xml", r"<(/?)\w+:(\w+)[^>]*>", "<$1$2>")
+    wrapped = F.concat(F.lit("<piece>"), "xml", F.lit("</piece>"))
+    shape = StructType([StructField(section.name, _struct_type(section))])
+    parsed = (
+        named.where(F.col("name") == section.name)
+        .withColumn("xml", unprefixed)
+        .withColumn("value", F.from_xml(wrapped, shape, {"ignoreSurroundingSpaces": "false"}))
+    )
+    tags = F.regexp_replace("xml", ">[^<]+", ">")
+    misshapen = ~F.col("xml").rlike(rf"\A{_structure_pattern(section)}\z")
+    expected = " ".join(child.name for child in section.children) or "text only"
+    violations = [
+        F.when(misshapen, _violation(section.name, "structure", expected, tags)),
+        *_value_violations(section, F.col("value")[section.name], section.name),
+    ]
+    return _listed(parsed, violations, "statement_no", "piece_no")
+
+
+def _struct_type(element: Declaration) -> DataType:
+    fields = [StructField(child.name, _struct_type(child)) for child in element.children]
+    return StructType(fields) if fields else StringType()
+
+
+def _repeats(element: Declaration) -> str:
+    return f"{{{element.at_least},{'' if element.at_most is None else element.at_most}}}"
+
+
+def _structure_pattern(element: Declaration) -> str:
+    children = [rf"(?:{_structure_pattern(child)}){_repeats(child)}" for child in element.children]
+    content = r"\s*" + "".join(children) if children else "[^<]*+"
+    return rf"<{element.name}>{content}</{element.name}>\s*"
+
+
+def _value_violations(element: Declaration, value: Column, path: str) -> Iterator[Column]:
+    for child in element.children:
+        yield from _value_violations(child, value[child.name], f"{path}/{child.name}")
+    base_type = dict(element.facets).get("type", "string")
+    text = value if base_type == "string" else F.trim(F.regexp_replace(value, "[ \t\r\n]+", " "))
+    for facet, limit in element.facets:
+        if facet != "type" or limit not in _TEXT_TYPES:
+            broken = ~_satisfies(text, base_type, facet, limit)
+            yield F.when(broken, _violation(path, facet, limit, value))
+
+
+def _satisfies(text: Column, base_type: str, facet: str, limit: str) -> Column:
+    if facet == "type" and limit not in _NOTATIONS:
+        raise ValueError(f"unknown type {limit!r}; load the schema that defines it too")
+    if facet in _LENGTHS:
+        return _LENGTHS[facet](F.length(text), int(limit))
+    if facet in _RANGES:
+        comparable = "string" if base_type in ("date", "dateTime") else "decimal(38,10)"
+        return _RANGES[facet](text.try_cast(comparable), F.lit(limit).cast(comparable))
+    if facet == "fractionDigits":
+        return ~text.rlike(rf"\.\d{{{limit}}}0*[1-9]")
+    if facet == "totalDigits":
+        digits = F.regexp_replace(text, r"\A[+-]?0*(\d*)(?:\.(\d*?)0*)?\z", "$1$2")
+        return (F.length(text) <= int(limit)) | (F.length(digits) <= int(limit))
+    pattern = _NOTATIONS[limit] if facet == "type" else limit
+    return text.rlike(rf"\A(?:{pattern})\z")

@@ -1,0 +1,131 @@
+"""Components, shortest hops and cycles over a table of `src`, `dst` edges."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from saldoflow.operators.combine import lookup, missing_from, union_all
+from saldoflow.sources.scratch import materialize
+
+# A task merges about this many edges at a time, however large its partition is.
+EDGES_PER_MERGE = 1_000_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`node`, `component` for every node on an edge, ignoring direction.
+
+    `component` is some node of the component. Each pass merges the edges that meet in a task and
+    goes on with the far smaller graph of merged nodes that different tasks have in common. Merged
+    nodes are named in a fresh pseudo-random order each time, so even a long chain takes only a
+    logarithmic number of passes.
+    """
+    node_type = edges.schema["src"].dataType.simpleString()
+    levels: list[DataFrame] = []
+    while not levels or not edges.isEmpty():
+        both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+        merged = both_ways.hint("rebalance", "src").mapInPandas(
+            partial(_merge_partition, seed=len(levels)), f"node {node_type}, root {node_type}"
+        )
+        # A node has one root for each merge that saw it: far fewer than its edges.
+        roots = materialize(
+            merged.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")),
+            "components",
+        )
+        levels.append(roots.selectExpr("node", "roots[0] AS component"))
+        edges = roots.selectExpr("roots[0] AS src", "explode(roots) AS dst").where("src != dst")
+
+    components = levels.pop()
+    for level in reversed(levels):
+        above = components.selectExpr("node AS component", "component AS merged_into")
+        components = lookup(level, above, ["component"], "left").select(
+            "node", F.coalesce("merged_into", "component").alias("component")
+        )
+    return components
+
+
+def _merge_partition(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= EDGES_PER_MERGE:
+            yield _merge_edges(pd.concat(held), seed)
+            held = []
+    if held:
+        yield _merge_edges(pd.concat(held), seed)
+
+
+def _merge_edges(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+    """Union-find on arrays. A set's root is its first node in the order that `seed` gives."""
+    codes, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
+    by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
+    left, right = np.argsort(by_priority)[codes].reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (left != right).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    ranked = nodes[by_priority]
+    return pd.DataFrame({"node": ranked, "root": ranked[root]})
+
+
+def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Breadth-first search along the edges' direction, from the `node`s in `sources`.
+
+    Returns `node`, `hops` and `via`, the lowest node one hop nearer that has an edge to it. Each
+    level is written once, and only the newest is joined to the edges.
+    """
+    no_node = F.lit(None).cast(edges.schema["src"].dataType)
+    frontier = materialize(
+        sources.select("node", F.lit(0).alias("hops"), no_node.alias("via")), "hops"
+    )
+    levels = [frontier]
+    while not frontier.isEmpty():
+        neighbours = (
+            lookup(edges, frontier.selectExpr("node AS src", "hops"), ["src"])
+            .groupBy(F.col("dst").alias("node"))
+            .agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via"))
+        )
+        frontier = materialize(missing_from(neighbours, union_all(levels), ["node"]), "hops")
+        levels.append(frontier)
+    return union_all(levels)
+
+
+def directed_triangles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Every cycle `a` to `b` to `c` among the distinct, weighted edges of each `scope`.
+
+    `a` is the cycle's lowest node and `weight` its smallest. A cycle is found once, from the edge
+    opposite its busiest node. So each node lists only its busier neighbours, and among m edges no
+    node has more than the square root of 2m of those; a hub has almost none.
+    """
+    degrees = (
+        edges.selectExpr(*scope, "explode(array(src, dst)) AS node").groupBy(*scope, "node").count()
+    )
+    ranked = edges
+    for end in ("src", "dst"):
+        ranks = degrees.selectExpr(*scope, f"node AS {end}", f"struct(count, node) AS {end}_rank")
+        ranked = lookup(ranked, ranks, [*scope, end])
+
+    closing = edges
+    for end, other, name in (("src", "dst", "onward"), ("dst", "src", "back")):
+        busier = (
+            ranked.where(f"{other}_rank > {end}_rank")
+            .groupBy(*scope, end)
+            .agg(F.map_from_entries(F.collect_list(F.struct(other, "weight"))).alias(name))
+        )
+        closing = lookup(closing, busier.withColumnRenamed(end, other), [*scope, other])
+
+    rotations = [("src", "dst", "third"), ("dst", "third", "src"), ("third", "src", "dst")]
+    cycles = [F.expr(f"struct({a} AS a, {b} AS b, {c} AS c)") for a, b, c in rotations]
+    thirds = F.array_intersect(F.map_keys("onward"), F.map_keys("back"))
+    return (
+        closing.withColumn("third", F.explode(thirds))
+        .withColumn("cycle", F.least(*cycles))
+        .selectExpr(*scope, "cycle.*", "least(weight, onward[third], back[third]) AS weight")
+    )

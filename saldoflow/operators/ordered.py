@@ -1,0 +1,133 @@
+"""Previous values, running sums and positions within groups of any size.
+
+A plain window sends a whole group to one task, and one statement or account may hold a third of
+all rows. Here large groups are cut into consecutive slices first. The window runs inside each
+slice, and a small table with one row per slice carries what the earlier slices leave behind.
+
+Cut points are rows picked by their hash, so slices are about equally long however the values are
+distributed, and a repeated task cuts in the same places. The cuts decide only where work is done,
+never what the result is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Large groups get at most about one cut per this many rows.
+CUT_SPACING = 256
+CUTS_PER_PARTITION = 8
+# The bound on everything that this module broadcasts: the cuts, and under two slices for each.
+MAX_CUTS = 2**17
+
+_GROUP, _CUTS, _SLICE, _IS_CUT = "_group", "_cuts", "_slice", "_is_cut"
+
+
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    previous: Sequence[str] = (),
+    sums: Sequence[str] = (),
+) -> DataFrame:
+    """Walk through each group of `keys` in `order` and add what came before each row.
+
+    Adds `position`, counted from 1, and `group_rows`, the size of the group; `previous_<column>`
+    for each column in `previous`, null in the first row; and `running_<column>` for each column in
+    `sums`, up to and including the row. Without `keys`, the whole table is one group.
+
+    `order` must be unique within a group. Key, order and summed columns must not be null.
+    """
+    sliced = _cut_into_slices(rows, keys, order)
+    slice_key = [_GROUP, *keys, _SLICE]
+    carried = _carry_between_slices(sliced.where(_IS_CUT), slice_key, order, previous, sums)
+
+    in_slice = Window.partitionBy(*slice_key).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within_slices = sliced.select(
+        "*",
+        F.row_number().over(in_slice).alias("_position"),
+        F.count("*").over(whole).alias("_slice_rows"),
+        *(F.lag(name).over(in_slice).alias(f"_previous_{name}") for name in previous),
+        *(F.sum(name).over(so_far).alias(f"_running_{name}") for name in sums),
+    )
+    return within_slices.join(F.broadcast(carried), slice_key, "left").selectExpr(
+        *rows.columns,
+        "_position + coalesce(_rows_before, 0) AS position",
+        "coalesce(_group_rows, _slice_rows) AS group_rows",
+        *(f"if(_position = 1, _last_{c}, _previous_{c}) AS previous_{c}" for c in previous),
+        *(f"_running_{c} + coalesce(_sum_{c}, 0) AS running_{c}" for c in sums),
+    )
+
+
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1 without gaps, in a new column `name`."""
+    return scan(rows, keys, order).select(*rows.columns, F.col("position").alias(name))
+
+
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Give each row the number of its group's cuts at or before it."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    search_steps = (min(CUTS_PER_PARTITION * partitions, MAX_CUTS) - 1).bit_length()
+    grouped = rows.withColumn(_GROUP, _group_hash(keys, order))
+    cuts = _pick_cuts(grouped, order, most=2**search_steps - 1)
+
+    # A binary search, unrolled so that it runs as generated code on the broadcast array.
+    point = f"struct({', '.join(order)})"
+    sliced = grouped.join(F.broadcast(cuts), _GROUP, "left").withColumn(_SLICE, F.lit(0))
+    for step in reversed(range(search_steps)):
+        ahead = f"{_SLICE} + {2**step}"
+        passed = f"get({_CUTS}, {ahead} - 1) <= {point}"
+        sliced = sliced.withColumn(_SLICE, F.expr(f"if({passed}, {ahead}, {_SLICE})"))
+    return sliced.withColumn(_IS_CUT, F.isnotnull(_CUTS)).drop(_CUTS)
+
+
+def _group_hash(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """One value per group. It is never a literal, which would leave the joins without a key."""
+    return F.xxhash64(*keys) if keys else F.xxhash64(*order).bitwiseAND(0)
+
+
+def _pick_cuts(grouped: DataFrame, order: Sequence[str], most: int) -> DataFrame:
+    """At most `most` points in all, as a sorted array for each group that drew several."""
+    drawn = grouped.select(
+        F.xxhash64(_GROUP, *order).alias("draw"), _GROUP, F.struct(*order).alias("point")
+    )
+    lowest_draws = F.col("draw") <= -(2**63) + (2**64 - 1) // CUT_SPACING
+    return (
+        drawn.where(lowest_draws)
+        .groupBy(F.pmod("draw", F.lit(most)))
+        .agg(F.min(F.struct("draw", _GROUP, "point")).alias("winner"))
+        .groupBy(f"winner.{_GROUP}")
+        .agg(F.sort_array(F.collect_list("winner.point")).alias(_CUTS))
+        .where(F.size(_CUTS) > 1)
+    )
+
+
+def _carry_between_slices(
+    sliced: DataFrame,
+    slice_key: Sequence[str],
+    order: Sequence[str],
+    previous: Sequence[str],
+    sums: Sequence[str],
+) -> DataFrame:
+    """For each slice: the row count, sums and last values of the slices before it."""
+    slices = sliced.groupBy(*slice_key).agg(
+        F.count("*").alias("_rows"),
+        *(F.max_by(name, F.struct(*order)).alias(f"_last_{name}") for name in previous),
+        *(F.sum(name).alias(f"_sum_{name}") for name in sums),
+    )
+    in_group = Window.partitionBy(*slice_key[:-1]).orderBy(_SLICE)
+    before = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return slices.select(
+        *slice_key,
+        F.sum("_rows").over(before).alias("_rows_before"),
+        F.sum("_rows").over(whole).alias("_group_rows"),
+        *(F.lag(f"_last_{name}").over(in_group).alias(f"_last_{name}") for name in previous),
+        *(F.sum(f"_sum_{name}").over(before).alias(f"_sum_{name}") for name in sums),
+    )

@@ -1,0 +1,34 @@
+"""Working storage under `spark.checkpoint.dir`, which outlives any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name in the shared checkpoint folder.
+
+    Only a local session may do without that setting; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        shared = tempfile.mkdtemp(prefix="saldoflow-")
+        context.setCheckpointDir(shared)
+    return f"{shared.rstrip('/')}/saldoflow-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows once and read them back, which cuts their lineage.
+
+    Unlike a checkpoint, Parquet gives later steps column pruning and a true size to plan with.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

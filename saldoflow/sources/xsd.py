@@ -1,0 +1,116 @@
+"""Reads the element tree and value restrictions out of XML Schema files.
+
+Covers what tax form schemas use: sequences, occurrence bounds, named and inline types, extension,
+and restriction by pattern, enumeration, length, digits and range. Attributes and unions are not
+checked, and a choice is read as a sequence of optional elements.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from pathlib import Path
+from xml.etree import ElementTree
+
+BUNDLED_SCHEMA = Path(__file__).with_name("statement_form.xsd")
+
+_XS = "{http://www.w3.org/2001/XMLSchema}"
+_TYPES = ("simpleType", "complexType")
+_DERIVATIONS = ("simpleContent", "complexContent", "restriction", "extension")
+_LIMITS = (
+    "length",
+    "minLength",
+    "maxLength",
+    "totalDigits",
+    "fractionDigits",
+    "minInclusive",
+    "minExclusive",
+    "maxInclusive",
+    "maxExclusive",
+)
+
+
+@dataclass(frozen=True)
+class Declaration:
+    """One element of a schema. `at_most` is `None` if it may repeat without limit.
+
+    `facets` pairs a restriction's name with its value. The built-in base type comes as `type`.
+    """
+
+    name: str
+    at_least: int
+    at_most: int | None
+    children: tuple[Declaration, ...]
+    facets: tuple[tuple[str, str], ...]
+
+
+@dataclass(frozen=True)
+class DocumentSchema:
+    """The namespace and root element that a document must have."""
+
+    namespace: str
+    root: Declaration
+
+
+def load_schema(path: str | Path = BUNDLED_SCHEMA, *imported: str | Path) -> DocumentSchema:
+    """Load a schema's first element. Pass local copies of the schemas that it imports."""
+    schemas = [ElementTree.parse(file).getroot() for file in (path, *imported)]
+    named_types = {
+        node.attrib["name"]: node for schema in schemas for node in schema if _kind(node) in _TYPES
+    }
+    root = _declare(schemas[0].find(f"{_XS}element"), named_types)
+    return DocumentSchema(schemas[0].get("targetNamespace", ""), root)
+
+
+def _kind(node: ElementTree.Element) -> str:
+    return node.tag.removeprefix(_XS)
+
+
+def _declare(element: ElementTree.Element, named_types: dict, optional=False) -> Declaration:
+    steps = list(_derivation(element, named_types))
+    children = [child for step in steps for child in _particles(step, named_types)]
+    at_most = element.get("maxOccurs", "1")
+    return Declaration(
+        element.attrib["name"],
+        0 if optional else int(element.get("minOccurs", "1")),
+        None if at_most == "unbounded" else int(at_most),
+        tuple(children),
+        tuple(_facets(steps, named_types)),
+    )
+
+
+def _base_type(node: ElementTree.Element) -> str:
+    return node.get("type", node.get("base", "")).rpartition(":")[2]
+
+
+def _derivation(node: ElementTree.Element, named_types: dict) -> Iterator[ElementTree.Element]:
+    """The nodes that define an element's type, from the most basic to the most derived."""
+    if _base_type(node) in named_types:
+        yield from _derivation(named_types[_base_type(node)], named_types)
+    yield node
+    for child in node:
+        if _kind(child) in _TYPES + _DERIVATIONS:
+            yield from _derivation(child, named_types)
+
+
+def _particles(
+    node: ElementTree.Element, named_types: dict, optional=False
+) -> Iterator[Declaration]:
+    for child in node:
+        if _kind(child) == "element":
+            yield _declare(child, named_types, optional)
+        elif _kind(child) in ("sequence", "choice"):
+            may_be_absent = optional or _kind(child) == "choice" or child.get("minOccurs") == "0"
+            yield from _particles(child, named_types, may_be_absent)
+
+
+def _facets(steps: Sequence[ElementTree.Element], named_types: dict) -> Iterator[tuple[str, str]]:
+    for step in steps:
+        if _base_type(step) and _base_type(step) not in named_types:
+            yield "type", _base_type(step)
+        for kind, as_pattern in (("pattern", str), ("enumeration", re.escape)):
+            choices = [as_pattern(node.attrib["value"]) for node in step if _kind(node) == kind]
+            if choices:
+                yield kind, "|".join(choices)
+        yield from ((_kind(node), node.attrib["value"]) for node in step if _kind(node) in _LIMITS)
