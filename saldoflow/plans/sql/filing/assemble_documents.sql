@@ -1,0 +1,4 @@
+SELECT statement_no, (piece_no - 1) // 8192 + 1 AS part_no,
+       bool_or(section = 'close') AS is_last, string_agg(xml, '' ORDER BY piece_no) AS xml
+FROM render_documents
+GROUP BY ALL
