@@ -26,34 +26,35 @@ def flag_unusual_amounts(ledger: Ledger, deviations: int = 50, min_lines: int =
     Both medians are exact.
     """
     group = [*ACCOUNT_KEY, "is_debit"]
-    sized = materialize(
+    sized = (
         attach_account(ledger)
         .where("amount != 0")
-        .selectExpr(*LINE_KEY, *ACCOUNT_KEY, "amount < 0 AS is_debit", "abs(amount) AS size"),
-        "sizes",
+        .withColumns({"is_debit": F.col("amount") < 0, "size": F.abs("amount")})
     )
-    medians = materialize(_lower_medians(sized, group, "size", min_lines), "medians")
-    centred = lookup(sized, medians, group).withColumn(
+    histogram = materialize(sized.groupBy(*group, "size").agg(totals.line_count()), "sizes")
+    medians = materialize(_lower_medians(histogram, group, ["size"], min_lines), "medians")
+    centred = lookup(histogram, medians, group).withColumn(
         "deviation", F.abs(F.col("size") - F.col("median_size")).cast(MONEY)
     )
+    yardsticks = _lower_medians(centred, [*group, "median_size"], ["deviation", "size"], min_lines)
     return (
-        lookup(centred, _lower_medians(centred, group, "deviation", min_lines), group)
+        lookup(sized, materialize(yardsticks, "yardsticks"), group)
         .where(F.col("size") - F.col("median_size") > deviations * F.col("median_deviation"))
-        .selectExpr(
-            *LINE_KEY,
-            "account_no",
-            "if(is_debit, -size, size) AS amount",
-            "median_size",
-            "median_deviation",
-        )
+        .select(*LINE_KEY, "account_no", "amount", "median_size", "median_deviation")
     )
 
 
-def _lower_medians(lines: DataFrame, group: Sequence[str], value: str, min_lines: int) -> DataFrame:
-    """`median_<value>` by rank. Spark's own exact median holds a whole group in one buffer."""
-    ranked = scan(lines.select(*group, value, *LINE_KEY), group, [value, *LINE_KEY])
-    middle = ranked.where(f"group_rows >= {min_lines} AND position = (group_rows + 1) DIV 2")
-    return middle.select(*group, F.col(value).alias(f"median_{value}"))
+def _lower_medians(
+    histogram: DataFrame, group: Sequence[str], order: Sequence[str], min_lines: int
+) -> DataFrame:
+    """The median of `order[0]` by rank. Spark's own exact median holds a group in one buffer."""
+    middle = "(total_line_count + 1) DIV 2"
+    return (
+        scan(histogram, group, order, sums=["line_count"])
+        .where(F.col("total_line_count") >= min_lines)
+        .where(f"running_line_count - line_count < {middle} AND {middle} <= running_line_count")
+        .select(*group, F.col(order[0]).alias(f"median_{order[0]}"))
+    )
 
 
 def approx_amount_quantiles(

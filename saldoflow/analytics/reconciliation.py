@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from saldoflow.functions import totals
 from saldoflow.model import Ledger
 from saldoflow.operators.combine import lookup
+from saldoflow.operators.line_blocks import line_number_jumps
 from saldoflow.operators.ordered import scan
 from saldoflow.schemas import ACCOUNT_KEY, LINE_KEY, MONEY_TOTAL
 
@@ -80,15 +81,9 @@ def check_statement_continuity(statements: DataFrame) -> DataFrame:
 
 def find_line_number_gaps(lines: DataFrame) -> DataFrame:
     """Each unbroken run of numbers missing between 1 and a statement's highest line number."""
-    numbers = lines.select(LINE_KEY).where("line_no >= 1")
-    return (
-        scan(numbers, ["statement_no"], ["line_no"], previous=["line_no"])
-        .fillna({"previous_line_no": 0})
-        .selectExpr(
-            "statement_no",
-            "previous_line_no + 1 AS first_missing",
-            "line_no - 1 AS last_missing",
-            "line_no - previous_line_no - 1 AS missing_count",
-        )
-        .where("missing_count > 0")
+    return line_number_jumps(lines).selectExpr(
+        "statement_no",
+        "previous_line_no + 1 AS first_missing",
+        "line_no - 1 AS last_missing",
+        "line_no - previous_line_no - 1 AS missing_count",
     )

@@ -24,12 +24,15 @@ def folded(*columns: str) -> list[Column]:
     return [fold_key(column).alias(column) for column in columns]
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The text without spaces at its ends and with single spaces between its words."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " +", " ")).otherwise(trimmed)
+
+
 def name_key(name: Column | str) -> Column:
-    """A name in lower case with single spaces between its words; null for a blank name."""
-    trimmed = F.trim(name)
-    has_wide_gap = trimmed.contains("  ")
-    spaced = F.when(has_wide_gap, F.regexp_replace(trimmed, " +", " ")).when(trimmed != "", trimmed)
-    return F.lower(spaced)
+    """A name single-spaced and in lower case; null for a blank name."""
+    return F.when(has_name(name), F.lower(single_spaced(name)))
 
 
 def has_name(name: Column | str) -> Column:

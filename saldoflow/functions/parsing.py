@@ -43,13 +43,18 @@ def parse_amount(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """Read `yyyyMMdd`, `yyyy.MM.dd` or `d.M.yyyy`, where `-`, `/`, `_` or a space may be a dot."""
 
-    def year_first(month_at: int, day_at: int) -> Column:
-        return F.concat_ws("-", text.substr(1, 4), text.substr(month_at, 2), text.substr(day_at, 2))
+    def rearranged(year_at: int, month_at: int, day_at: int) -> Column:
+        parts = text.substr(year_at, 4), text.substr(month_at, 2), text.substr(day_at, 2)
+        return F.concat_ws("-", *parts)
 
+    # Cutting at fixed places is several times cheaper than a replacement with groups.
+    day_first = F.when(F.octet_length(text) == 10, rearranged(7, 4, 1)).otherwise(
+        F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
+    )
     iso_text = (
-        F.when(text.rlike(_YEAR_FIRST), year_first(6, 9))
-        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
-        .when(text.rlike(_COMPACT), year_first(5, 7))
+        F.when(text.rlike(_YEAR_FIRST), rearranged(1, 6, 9))
+        .when(text.rlike(_DAY_FIRST), day_first)
+        .when(text.rlike(_COMPACT), rearranged(1, 5, 7))
     )
     return iso_text.try_cast("date")
 

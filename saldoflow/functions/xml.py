@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+# Nearly all text is in this one range, and testing for it costs a fifth of the replacement.
+_ORDINARY_TEXT = r"\A[\x20-\x{D7FF}]*+\z"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#xD;"}
 
 
 def permitted_text(text: Column) -> Column:
     """The text without the characters that XML 1.0 forbids."""
-    return F.regexp_replace(text, _FORBIDDEN_IN_XML, "")
+    cleaned = F.regexp_replace(text, _FORBIDDEN_IN_XML, "")
+    return F.when(text.rlike(_ORDINARY_TEXT), text).otherwise(cleaned)
 
 
 def escape(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from saldoflow.jobs.error_log import Validation, log_entries
 from saldoflow.jobs.ledger import ledger_entries, read_ledger
 from saldoflow.model import MasterData, Staged
-from saldoflow.operators.combine import union_all
+from saldoflow.operators.combine import missing_from, union_all
 from saldoflow.operators.promotion import PROMOTED, has_outcome, promote_statements
 from saldoflow.operators.rules import DateRules
 from saldoflow.operators.validation import validate_batch, validate_headers
@@ -73,9 +73,8 @@ def staging_report(warehouse: Warehouse) -> DataFrame:
 
 def quarantine_entries(warehouse: Warehouse, opened: OpenedFiles) -> dict[Table, DataFrame]:
     """The offending rows of those malformed files that are not in quarantine yet."""
-    quarantined = warehouse.read(MALFORMED_ROWS).select(FILE_KEY).distinct()
-    unreported = OpenedFiles(opened.files.join(quarantined, FILE_KEY, "left_anti"), opened.rows)
-    return {MALFORMED_ROWS: unreported.malformed_rows()}
+    quarantined = warehouse.read(MALFORMED_ROWS)
+    return {MALFORMED_ROWS: missing_from(opened.malformed_rows(), quarantined, FILE_KEY)}
 
 
 def ingest_headers(
@@ -86,7 +85,8 @@ def ingest_headers(
     Returns each file's `status`, `staged_rows`, `failed_rule` and `detail_count`.
     """
     with warehouse.begin("ingest-headers") as batch:
-        opened = drop.open(_unconsumed(drop.receipts(), warehouse, HEADER_FILE))
+        receipts = drop.receipts().where(F.col("file_kind") == HEADER_FILE.kind)
+        opened = drop.open(_without_consumed(receipts, warehouse, HEADER_FILE))
         headers = batch.replace(RAW_HEADERS, opened.data_rows(HEADER_FILE))
         deliveries = opened.deliveries().where("NOT headers_malformed")
         violations = validate_headers(deliveries, headers, master, dates)
@@ -110,9 +110,7 @@ def ingest_lines(
     `status`, `staged_rows`, `failed_rule`, and how many statements and lines it promoted.
     """
     with warehouse.begin("ingest-lines") as batch:
-        receipts = drop.receipts()
-        waiting = _unconsumed(receipts, warehouse, LINE_FILE)
-        opened = drop.open(receipts.join(waiting, "delivery_id", "left_semi"))
+        opened = drop.open(_without_consumed(drop.receipts(), warehouse, LINE_FILE))
         staging = replace_staging(batch, opened)
         deliveries = opened.deliveries().where("NOT lines_malformed")
         staged = Staged(deliveries, staging[RAW_HEADERS], staging[RAW_LINES])
@@ -135,9 +133,10 @@ def ingest_lines(
     return statuses.join(shares, "delivery_id", "left").fillna(0, shares.columns[1:])
 
 
-def _unconsumed(receipts: DataFrame, warehouse: Warehouse, layout: FileLayout) -> DataFrame:
-    of_kind = receipts.where(F.col("file_kind") == layout.kind)
-    return of_kind.join(warehouse.read(CONSUMED_FILES), FILE_KEY, "left_anti")
+def _without_consumed(receipts: DataFrame, warehouse: Warehouse, layout: FileLayout) -> DataFrame:
+    """The receipts of the deliveries whose file of one kind is not consumed yet."""
+    consumed = warehouse.read(CONSUMED_FILES).where(F.col("file_kind") == layout.kind)
+    return receipts.join(consumed, "delivery_id", "left_anti")
 
 
 def _accepted_files(verdicts: DataFrame, layout: FileLayout) -> DataFrame:
@@ -145,7 +144,7 @@ def _accepted_files(verdicts: DataFrame, layout: FileLayout) -> DataFrame:
 
 
 def _file_statuses(opened: OpenedFiles, verdicts: DataFrame, layout: FileLayout) -> DataFrame:
-    files = opened.files.where(F.col("file_kind") == layout.kind)
+    files = opened.of_kind(layout)
     return files.join(verdicts, "delivery_id", "left").selectExpr(
         "delivery_id",
         "if(malformed, 'malformed', status) AS status",

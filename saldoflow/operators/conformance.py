@@ -8,12 +8,16 @@ Elements are matched by local name; only the root's namespace is compared.
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from saldoflow.functions.keys import single_spaced
 from saldoflow.operators.combine import union_all
 from saldoflow.sources.xsd import Declaration, DocumentSchema
 
@@ -41,6 +45,17 @@ _RANGES = {
     "maxExclusive": operator.lt,
 }
 
+_Path = tuple[str, ...]
+_Leaf = tuple[_Path, Declaration]
+
+
+class _Check(NamedTuple):
+    broken: Column
+    element: str
+    rule: str
+    expected: str
+    found: Column
+
 
 def validate_documents(pieces: DataFrame, schema: DocumentSchema) -> DataFrame:
     """One row per violation: `statement_no`, `piece_no`, `element`, `rule`, `expected`, `found`.
@@ -48,43 +63,58 @@ def validate_documents(pieces: DataFrame, schema: DocumentSchema) -> DataFrame:
     `rule` is the broken restriction's name, `namespace`, `structure` for missing, unknown or
     misplaced elements within a piece, or `occurrences` for a whole document's count of a section.
     """
-    named = pieces.select(
-        "statement_no",
-        "piece_no",
-        "xml",
-        F.regexp_extract("xml", r"\A<(?:\w+:)?(\w+)", 1).alias("name"),
-    )
-    return union_all(
-        [
-            _namespace_violations(named, schema),
-            *(_piece_violations(named, section) for section in schema.root.children),
-            _occurrence_violations(named, schema.root),
-        ]
+    root = schema.root
+    name = F.regexp_extract(F.substring_index("xml", ">", 1), r"\A<(?:\w+:)?(\w+)", 1)
+    named = pieces.select("statement_no", "piece_no", "xml", name.alias("name"))
+    leaves = {f"leaf_{index}": leaf for index, leaf in enumerate(_leaves(root.children))}
+
+    checks = [_namespace_check(schema), *map(_structure_check, root.children)]
+    for column, (path, element) in leaves.items():
+        checks.extend(_value_checks(F.col(column), "/".join(path), element))
+    in_pieces = _violations(_with_values(named, root, leaves), checks, "statement_no", "piece_no")
+    return union_all([in_pieces, _occurrence_violations(named, root)])
+
+
+def _violations(rows: DataFrame, checks: Sequence[_Check], *keys: str) -> DataFrame:
+    """Run all checks in one projection; only a failed one builds its report."""
+    reports = [
+        F.when(
+            check.broken,
+            F.struct(F.lit(index).alias("check"), check.found.cast("string").alias("found")),
+        )
+        for index, check in enumerate(checks)
+    ]
+    described = [
+        F.get(F.lit([getattr(check, name) for check in checks]), "report.check").alias(name)
+        for name in ("element", "rule", "expected")
+    ]
+    return (
+        rows.select(*keys, F.array_compact(F.array(*reports)).alias("reports"))
+        .select(*keys, F.explode_outer("reports").alias("report"))
+        .where("report IS NOT NULL")
+        .select(*keys, *described, "report.found")
     )
 
 
-def _violation(element: Column | str, rule: str, expected: str, found: Column) -> Column:
-    return F.struct(
-        F.lit(element).alias("element"),
-        F.lit(rule).alias("rule"),
-        F.lit(expected).alias("expected"),
-        found.cast("string").alias("found"),
-    )
+def _namespace_check(schema: DocumentSchema) -> _Check:
+    declared = F.regexp_extract("xml", r'\A<(\w+):[^>]* xmlns:\1="([^"]*)"', 2)
+    broken = F.when(F.col("name") == schema.root.name, declared != schema.namespace)
+    return _Check(broken, schema.root.name, "namespace", schema.namespace, declared)
 
 
-def _listed(rows: DataFrame, violations: list[Column], *keys: str) -> DataFrame:
-    return (
-        rows.select(*keys, F.explode(F.array(*violations)).alias("violation"))
-        .where("violation IS NOT NULL")
-        .select(*keys, "violation.*")
-    )
+def _structure_check(section: Declaration) -> _Check:
+    misshapen = ~F.col("xml").rlike(rf"\A{_structure_pattern(section)}\z")
+    broken = F.when(F.col("name") == section.name, misshapen)
+    expected = " ".join(child.name for child in section.children) or "text only"
+    tags = F.regexp_replace("xml", ">[^<]+", ">")
+    return _Check(broken, section.name, "structure", expected, tags)
 
 
-def _namespace_violations(named: DataFrame, schema: DocumentSchema) -> DataFrame:
-    declared = F.regexp_extract("xml", r'\A<(\w+):[^>]* xmlns:\1="([^"]*)"', 2)
-    wrong = _violation(schema.root.name, "namespace", schema.namespace, declared)
-    roots = named.where(F.col("name") == schema.root.name)
-    return _listed(roots, [F.when(declared != schema.namespace, wrong)], "statement_no", "piece_no")
+def _value_checks(text: Column, path: str, element: Declaration) -> Iterator[_Check]:
+    for facet, limit in element.facets:
+        if facet != "type" or limit not in _TEXT_TYPES:
+            broken = ~_satisfies(text, element.base_type, facet, limit)
+            yield _Check(broken, path, facet, limit, text)
 
 
 def _occurrence_violations(named: DataFrame, root: Declaration) -> DataFrame:
@@ -94,34 +124,38 @@ def _occurrence_violations(named: DataFrame, root: Declaration) -> DataFrame:
         F.count_if(~name.isin("", root.name, *known)).alias("undeclared"),
         *(F.count_if(name == section).alias(section) for section in known),
     )
-    violations = []
+    checks = []
     for section in (*root.children, Declaration("undeclared", 0, 0, (), ())):
         count = F.col(section.name)
-        allowed = count >= section.at_least
-        if section.at_most is not None:
-            allowed &= count <= section.at_most
-        wrong = _violation(section.name, "occurrences", _repeats(section), count)
-        violations.append(F.when(~allowed, wrong))
-    return _listed(counts, violations, "statement_no")
-
-
-def _piece_violations(named: DataFrame, section: Declaration) -> DataFrame:
-    unprefixed = F.regexp_replace("xml", r"<(/?)\w+:(\w+)[^>]*>", "<$1$2>")
-    wrapped = F.concat(F.lit("<piece>"), "xml", F.lit("</piece>"))
-    shape = StructType([StructField(section.name, _struct_type(section))])
-    parsed = (
-        named.where(F.col("name") == section.name)
-        .withColumn("xml", unprefixed)
-        .withColumn("value", F.from_xml(wrapped, shape, {"ignoreSurroundingSpaces": "false"}))
-    )
-    tags = F.regexp_replace("xml", ">[^<]+", ">")
-    misshapen = ~F.col("xml").rlike(rf"\A{_structure_pattern(section)}\z")
-    expected = " ".join(child.name for child in section.children) or "text only"
-    violations = [
-        F.when(misshapen, _violation(section.name, "structure", expected, tags)),
-        *_value_violations(section, F.col("value")[section.name], section.name),
-    ]
-    return _listed(parsed, violations, "statement_no", "piece_no")
+        broken = (count < section.at_least) | (count > section.at_most)
+        checks.append(_Check(broken, section.name, "occurrences", _repeats(section), count))
+    return _violations(counts, checks, "statement_no")
+
+
+def _leaves(elements: Sequence[Declaration], above: _Path = ()) -> Iterator[_Leaf]:
+    for element in elements:
+        path = (*above, element.name)
+        yield from _leaves(element.children, path) if element.children else [(path, element)]
+
+
+def _with_values(named: DataFrame, root: Declaration, leaves: Mapping[str, _Leaf]) -> DataFrame:
+    """A column for each leaf of the schema, null where a piece does not hold it."""
+    unprefixed = F.regexp_replace("xml", r"(</?)\w+:", "$1")
+    wrapped = F.concat(F.lit("<piece>"), unprefixed, F.lit("</piece>"))
+    is_section = F.col("name").isin([section.name for section in root.children])
+    parsed = F.from_xml(wrapped, _struct_type(root), {"ignoreSurroundingSpaces": "false"})
+
+    values = {}
+    for column, (path, element) in leaves.items():
+        value = reduce(operator.getitem, path, F.col("parsed"))
+        values[column] = value if element.base_type == "string" else _collapse_spaces(value)
+    return named.withColumn("parsed", F.when(is_section, parsed)).withColumns(values)
+
+
+def _collapse_spaces(text: Column) -> Column:
+    for white_space in "\t\r\n":
+        text = F.replace(text, F.lit(white_space), F.lit(" "))
+    return single_spaced(text)
 
 
 def _struct_type(element: Declaration) -> DataType:
@@ -136,18 +170,8 @@ def _repeats(element: Declaration) -> str:
 def _structure_pattern(element: Declaration) -> str:
     children = [rf"(?:{_structure_pattern(child)}){_repeats(child)}" for child in element.children]
     content = r"\s*" + "".join(children) if children else "[^<]*+"
-    return rf"<{element.name}>{content}</{element.name}>\s*"
-
-
-def _value_violations(element: Declaration, value: Column, path: str) -> Iterator[Column]:
-    for child in element.children:
-        yield from _value_violations(child, value[child.name], f"{path}/{child.name}")
-    base_type = dict(element.facets).get("type", "string")
-    text = value if base_type == "string" else F.trim(F.regexp_replace(value, "[ \t\r\n]+", " "))
-    for facet, limit in element.facets:
-        if facet != "type" or limit not in _TEXT_TYPES:
-            broken = ~_satisfies(text, base_type, facet, limit)
-            yield F.when(broken, _violation(path, facet, limit, value))
+    name = rf"(?:\w++:)?{re.escape(element.name)}"
+    return rf"<{name}(?: [^>]*+)?>{content}</{name}>\s*"
 
 
 def _satisfies(text: Column, base_type: str, facet: str, limit: str) -> Column:

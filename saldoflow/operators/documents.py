@@ -7,20 +7,22 @@ statement's document does not fit in one value or one task.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saldoflow.functions import totals
 from saldoflow.functions.formatting import midnight_text
 from saldoflow.functions.xml import Element, start_tag
 from saldoflow.model import Ledger, MasterData
 from saldoflow.operators import document_layout as layout
 from saldoflow.operators.combine import lookup
-from saldoflow.operators.ordered import with_position
+from saldoflow.operators.line_blocks import line_blocks, number_lines
 from saldoflow.operators.reports import attach_owner, control_totals
 from saldoflow.schemas import LINE_KEY
+from saldoflow.sources.scratch import materialize
 
 # Bounds the text that `assemble_documents` builds in one value to a few megabytes.
 PIECES_PER_PART = 8192
@@ -37,9 +39,9 @@ class Filing:
     namespaces: Mapping[str, str] = field(default_factory=layout.NAMESPACES.copy)
 
 
-def filing_sections(owned: DataFrame, filing: Filing) -> DataFrame:
-    """The filing header of each statement from `attach_owner`, as values and as `xml`."""
-    return _with_form_values(owned, filing).select(
+def filing_sections(statements: DataFrame, master: MasterData, filing: Filing) -> DataFrame:
+    """The filing header of each owned statement, as values and as `xml`."""
+    return _with_form_values(attach_owner(statements, master), filing).select(
         "statement_no",
         F.lit(layout.SCHEMA_VERSION).alias("schema_version"),
         "form_variant",
@@ -52,24 +54,30 @@ def filing_sections(owned: DataFrame, filing: Filing) -> DataFrame:
     )
 
 
-def owner_sections(owned: DataFrame) -> DataFrame:
-    """The owner's tax identity and address, for each statement from `attach_owner`."""
-    return _entity_sections(owned, layout.OWNER)
+def owner_sections(statements: DataFrame, master: MasterData) -> DataFrame:
+    """The owner's tax identity and address, for each owned statement."""
+    return _entity_sections(statements, master, layout.OWNER)
 
 
-def identity_sections(owned: DataFrame) -> DataFrame:
+def identity_sections(statements: DataFrame, master: MasterData) -> DataFrame:
     """The tax identity part of `owner_sections`."""
-    return _entity_sections(owned, layout.IDENTITY)
+    return _entity_sections(statements, master, layout.IDENTITY)
 
 
-def address_sections(owned: DataFrame) -> DataFrame:
+def address_sections(statements: DataFrame, master: MasterData) -> DataFrame:
     """The address part of `owner_sections`."""
-    return _entity_sections(owned, layout.ADDRESS)
+    return _entity_sections(statements, master, layout.ADDRESS)
 
 
-def _entity_sections(owned: DataFrame, element: Element) -> DataFrame:
-    with_country = owned.withColumn("country_code", F.lit(layout.COUNTRY_CODE))
-    return with_country.select("statement_no", "entity_id", element.render().alias("xml"))
+def _entity_sections(statements: DataFrame, master: MasterData, element: Element) -> DataFrame:
+    rendered = _with_entity_column(master, element.render().alias("xml"))
+    return attach_owner(statements, rendered).select("statement_no", "entity_id", "xml")
+
+
+def _with_entity_column(master: MasterData, column: Column) -> MasterData:
+    """Render something once per entity instead of once per statement."""
+    entities = master.entities.withColumn("country_code", F.lit(layout.COUNTRY_CODE))
+    return replace(master, entities=entities.select("*", column))
 
 
 def account_balance_sections(statements: DataFrame) -> DataFrame:
@@ -83,9 +91,9 @@ def account_balance_sections(statements: DataFrame) -> DataFrame:
 
 def line_sections(lines: DataFrame) -> DataFrame:
     """Each line's element and its `line_position` in the document."""
-    return _in_line_order(lines).select(
-        *LINE_KEY, "line_position", layout.LINE.render().alias("xml")
-    )
+    blocks = materialize(line_blocks(lines, ["statement_no"]), "line-blocks")
+    numbered = number_lines(lines, blocks, "line_position")
+    return numbered.select(*LINE_KEY, "line_position", layout.LINE.render().alias("xml"))
 
 
 def control_sections(ledger: Ledger) -> DataFrame:
@@ -95,26 +103,42 @@ def control_sections(ledger: Ledger) -> DataFrame:
 
 def render_documents(ledger: Ledger, master: MasterData, filing: Filing) -> DataFrame:
     """The pieces of every owned statement's document. Joined by `piece_no`, they are its XML."""
-    owned = attach_owner(ledger.statements, master)
+    sums = totals.debit_total(), totals.credit_total()
+    blocks = line_blocks(ledger.lines, ["statement_no"], *sums)
+    owned = attach_owner(ledger.statements, master).select("statement_no")
+    blocks = materialize(lookup(blocks, owned, ["statement_no"]), "line-blocks")
+
+    piece_no = F.col("line_position") + _PIECES_BEFORE_LINES
+    line_pieces = number_lines(ledger.lines, blocks, "line_position").select(
+        "statement_no", *_section_piece(piece_no, "line", layout.LINE, F.col("line_no"))
+    )
+    return _pieces_around_lines(ledger.statements, blocks, master, filing).unionByName(line_pieces)
+
+
+def _pieces_around_lines(
+    statements: DataFrame, blocks: DataFrame, master: MasterData, filing: Filing
+) -> DataFrame:
+    owner_piece = F.struct(*_section_piece(3, "owner", layout.OWNER)).alias("owner_piece")
+    owned = attach_owner(statements, _with_entity_column(master, owner_piece))
+    control = blocks.groupBy("statement_no").agg(
+        F.sum("numbers").alias("line_count"),
+        totals.money_sum("debit_total"),
+        totals.money_sum("credit_total"),
+    )
+    values = owned.join(control, "statement_no", "left").fillna(0, control.columns[1:])
+
     declarations = {f"xmlns:{prefix}": uri for prefix, uri in filing.namespaces.items()}
     after_lines = F.col("line_count") + _PIECES_BEFORE_LINES
-    around_lines = [
-        _piece(1, "open", F.lit(start_tag(layout.ROOT, declarations))),
-        _piece(2, "filing", layout.FILING.render()),
-        _section_piece(3, "owner", layout.OWNER),
-        _section_piece(4, "account", layout.ACCOUNT),
-        _section_piece(5, "balances", layout.BALANCES),
-        _section_piece(after_lines + 1, "control", layout.CONTROL),
-        _piece(after_lines + 2, "close", F.lit(f"</{layout.ROOT}>")),
-    ]
-    frames = _with_form_values(control_totals(Ledger(owned, ledger.lines)), filing).select(
-        "statement_no", F.inline(F.array(*(F.struct(*piece) for piece in around_lines)))
+    pieces = F.array(
+        F.struct(*_piece(1, "open", F.lit(start_tag(layout.ROOT, declarations)))),
+        F.struct(*_piece(2, "filing", layout.FILING.render())),
+        F.col("owner_piece"),
+        F.struct(*_section_piece(4, "account", layout.ACCOUNT)),
+        F.struct(*_section_piece(5, "balances", layout.BALANCES)),
+        F.struct(*_section_piece(after_lines + 1, "control", layout.CONTROL)),
+        F.struct(*_piece(after_lines + 2, "close", F.lit(f"</{layout.ROOT}>"))),
     )
-
-    lines = lookup(_in_line_order(ledger.lines), owned, ["statement_no"], "left_semi")
-    line_piece_no = F.col("line_position") + _PIECES_BEFORE_LINES
-    line_pieces = _section_piece(line_piece_no, "line", layout.LINE, F.col("line_no"))
-    return frames.unionByName(lines.select("statement_no", *line_pieces))
+    return _with_form_values(values, filing).select("statement_no", F.inline(pieces))
 
 
 def assemble_documents(pieces: DataFrame) -> DataFrame:
@@ -135,15 +159,10 @@ def assemble_documents(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _in_line_order(lines: DataFrame) -> DataFrame:
-    return with_position(lines, ["statement_no"], ["line_no"], "line_position")
-
-
 def _with_form_values(statements: DataFrame, filing: Filing) -> DataFrame:
     values = {
         "form_code": layout.FORM_CODE,
         "form_variant": layout.FORM_VARIANT,
-        "country_code": layout.COUNTRY_CODE,
         "generated_at": filing.generated_at.isoformat(timespec="milliseconds"),
     }
     if "filing_purpose" not in statements.columns:

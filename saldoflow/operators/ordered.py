@@ -34,9 +34,9 @@ def scan(
 ) -> DataFrame:
     """Walk through each group of `keys` in `order` and add what came before each row.
 
-    Adds `position`, counted from 1, and `group_rows`, the size of the group; `previous_<column>`
-    for each column in `previous`, null in the first row; and `running_<column>` for each column in
-    `sums`, up to and including the row. Without `keys`, the whole table is one group.
+    Adds `position`, counted from 1; `previous_<column>` for each column in `previous`, null in the
+    first row; and for each column in `sums`, `running_<column>` up to and including the row and
+    `total_<column>` for the whole group. Without `keys`, the whole table is one group.
 
     `order` must be unique within a group. Key, order and summed columns must not be null.
     """
@@ -50,26 +50,19 @@ def scan(
     within_slices = sliced.select(
         "*",
         F.row_number().over(in_slice).alias("_position"),
-        F.count("*").over(whole).alias("_slice_rows"),
         *(F.lag(name).over(in_slice).alias(f"_previous_{name}") for name in previous),
         *(F.sum(name).over(so_far).alias(f"_running_{name}") for name in sums),
+        *(F.sum(name).over(whole).alias(f"_slice_{name}") for name in sums),
     )
     return within_slices.join(F.broadcast(carried), slice_key, "left").selectExpr(
         *rows.columns,
         "_position + coalesce(_rows_before, 0) AS position",
-        "coalesce(_group_rows, _slice_rows) AS group_rows",
         *(f"if(_position = 1, _last_{c}, _previous_{c}) AS previous_{c}" for c in previous),
         *(f"_running_{c} + coalesce(_sum_{c}, 0) AS running_{c}" for c in sums),
+        *(f"coalesce(_total_{c}, _slice_{c}) AS total_{c}" for c in sums),
     )
 
 
-def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """Number the rows of each group from 1 without gaps, in a new column `name`."""
-    return scan(rows, keys, order).select(*rows.columns, F.col("position").alias(name))
-
-
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Give each row the number of its group's cuts at or before it."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -116,9 +109,11 @@ def _carry_between_slices(
     sums: Sequence[str],
 ) -> DataFrame:
     """For each slice: the row count, sums and last values of the slices before it."""
+    # A struct rules out hash aggregation, so a single column is used as it is.
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     slices = sliced.groupBy(*slice_key).agg(
         F.count("*").alias("_rows"),
-        *(F.max_by(name, F.struct(*order)).alias(f"_last_{name}") for name in previous),
+        *(F.max_by(name, place).alias(f"_last_{name}") for name in previous),
         *(F.sum(name).alias(f"_sum_{name}") for name in sums),
     )
     in_group = Window.partitionBy(*slice_key[:-1]).orderBy(_SLICE)
@@ -127,7 +122,7 @@ def _carry_between_slices(
     return slices.select(
         *slice_key,
         F.sum("_rows").over(before).alias("_rows_before"),
-        F.sum("_rows").over(whole).alias("_group_rows"),
         *(F.lag(f"_last_{name}").over(in_group).alias(f"_last_{name}") for name in previous),
         *(F.sum(f"_sum_{name}").over(before).alias(f"_sum_{name}") for name in sums),
+        *(F.sum(f"_sum_{name}").over(whole).alias(f"_total_{name}") for name in sums),
     )

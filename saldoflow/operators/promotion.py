@@ -14,6 +14,7 @@ from saldoflow.functions.keys import or_empty
 from saldoflow.model import Ledger, Staged
 from saldoflow.operators.combine import lookup
 from saldoflow.operators.conversion import type_headers, type_lines
+from saldoflow.operators.line_blocks import line_blocks
 from saldoflow.schemas import LEDGER_STATEMENTS, STAGED_STATEMENT_KEY
 from saldoflow.sources.scratch import materialize
 
@@ -73,23 +74,16 @@ def check_statements(staged: Staged, verdicts: DataFrame) -> DataFrame:
 
 
 def _summarise_lines(raw_lines: DataFrame) -> DataFrame:
-    """Per staged statement: its lines, their distinct numbers, their sum, and if all are readable.
-
-    Line numbers are gathered as bits, 64 to a word, so lines collapse before the shuffle where a
-    distinct count would have to move every one of them.
-    """
-    words = (
-        type_lines(raw_lines)
-        .groupBy(*STAGED_STATEMENT_KEY, F.shiftright("line_no", 6))
-        .agg(
-            F.expr("bit_or(shiftleft(1L, int(line_no & 63))) AS used"),
-            F.bool_and("complete").alias("complete"),
-            totals.line_count(),
-            totals.net_amount(),
-        )
+    """Per staged statement: its lines, their distinct numbers and sum, and if all are readable."""
+    blocks = line_blocks(
+        type_lines(raw_lines),
+        STAGED_STATEMENT_KEY,
+        F.bool_and("complete").alias("complete"),
+        totals.line_count(),
+        totals.net_amount(),
     )
-    return words.groupBy(STAGED_STATEMENT_KEY).agg(
-        F.sum(F.bit_count("used")).alias("line_numbers"),
+    return blocks.groupBy(STAGED_STATEMENT_KEY).agg(
+        F.sum("numbers").alias("line_numbers"),
         F.bool_and("complete").alias("lines_complete"),
         F.sum("line_count").alias("line_count"),
         totals.money_sum("net_amount"),

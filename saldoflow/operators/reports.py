@@ -12,8 +12,10 @@ from saldoflow.functions.keys import folded
 from saldoflow.model import Ledger, MasterData
 from saldoflow.operators.combine import lookup, matching
 from saldoflow.operators.conversion import format_amounts, format_dates
-from saldoflow.operators.ordered import with_position
-from saldoflow.schemas import ACCOUNT_KEY, HEADER_ANSWERS, LEDGER_LINES, LINE_ANSWERS, LINE_KEY
+from saldoflow.operators.line_blocks import line_blocks, number_lines
+from saldoflow.operators.ordered import scan
+from saldoflow.schemas import ACCOUNT_KEY, HEADER_ANSWERS, LEDGER_LINES, LINE_ANSWERS
+from saldoflow.sources.scratch import materialize
 
 StatementNumbers = DataFrame | Iterable[str] | str | None
 
@@ -106,6 +108,9 @@ def line_report(ledger: Ledger, master: MasterData) -> DataFrame:
 
 def sort_report(report: DataFrame) -> DataFrame:
     """Sort either report by statement and line number, and number its rows in `row_no`."""
-    order = [column for column in LINE_KEY if column in report.columns]
-    numbered = with_position(report, [], order, "row_no")
+    if "line_no" in report.columns:
+        blocks = materialize(line_blocks(report, ["statement_no"]), "line-blocks")
+        numbered = number_lines(report, blocks, "row_no", across_statements=True)
+    else:
+        numbered = scan(report, [], ["statement_no"]).withColumnRenamed("position", "row_no")
     return numbered.select("row_no", *report.columns).orderBy("row_no")

@@ -133,7 +133,8 @@ def list_broken_rules(deliveries: DataFrame, violations: DataFrame) -> DataFrame
     rule_no = F.col("rule_no")
     first_rule = F.min(rule_no).over(Window.partitionBy("delivery_id"))
     return (
-        _count_per_rule(violations)
+        violations.groupBy("delivery_id", "rule_no")
+        .agg(F.sum("copies").alias("detail_count"))
         .join(deliveries.select("delivery_id"), "delivery_id")
         .select(
             "delivery_id",
@@ -150,13 +151,10 @@ def judge_deliveries(deliveries: DataFrame, violations: DataFrame) -> DataFrame:
 
     The lowest broken rule rejects a delivery whole.
     """
-    first_broken = (
-        _count_per_rule(violations)
-        .groupBy("delivery_id")
-        .agg(
-            F.min("rule_no").alias("failed_rule"),
-            F.min_by("detail_count", "rule_no").alias("detail_count"),
-        )
+    counts = ", ".join(f"sum(copies) FILTER (WHERE rule_no = {rule.number})" for rule in RULES)
+    first_broken = violations.groupBy("delivery_id").agg(
+        F.min("rule_no").alias("failed_rule"),
+        F.expr(f"element_at(array({counts}), min(rule_no)) AS detail_count"),
     )
     return deliveries.join(first_broken, "delivery_id", "left").selectExpr(
         *deliveries.columns,
@@ -171,7 +169,3 @@ def validate_deliveries(
 ) -> DataFrame:
     """`judge_deliveries` by all ten rules."""
     return judge_deliveries(staged.deliveries, validate_batch(staged, master, dates))
-
-
-def _count_per_rule(violations: DataFrame) -> DataFrame:
-    return violations.groupBy("delivery_id", "rule_no").agg(F.sum("copies").alias("detail_count"))

@@ -25,7 +25,9 @@ def select_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger statement with the entity that owns its account."""
-    return _owned_statements(spark, data_dir).select(*LEDGER_STATEMENTS.columns, *_OWNER)
+    data = Dataset(spark, data_dir)
+    owned = reports.attach_owner(data.read(LEDGER_STATEMENTS), data.master())
+    return owned.select(*LEDGER_STATEMENTS.columns, *_OWNER)
 
 
 def lines_with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +63,14 @@ def requested_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's filing header: form codes, time, period, currency and tax office."""
-    return documents.filing_sections(_owned_statements(spark, data_dir), FILING)
+    data = Dataset(spark, data_dir)
+    return documents.filing_sections(data.read(LEDGER_STATEMENTS), data.master(), FILING)
 
 
 def owner_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's section on the account's owner."""
-    return documents.owner_sections(_owned_statements(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return documents.owner_sections(data.read(LEDGER_STATEMENTS), data.master())
 
 
 def account_balance_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +137,6 @@ def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _owned_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Dataset(spark, data_dir)
-    return reports.attach_owner(data.read(LEDGER_STATEMENTS), data.master())
-
-
 def _requested(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     requests = requests_for(data.read(REPORT_REQUESTS), mode)

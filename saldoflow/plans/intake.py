@@ -10,8 +10,9 @@ from saldoflow.operators.combine import union_all
 from saldoflow.plans.workspace import ARRIVAL_MONTH, FILING, unpacked_inbox, warehouse_with_ledger
 from saldoflow.schemas import FILE_LAYOUTS, HEADER_FILE, INBOX_FILES, LINE_FILE, MALFORMED_ROWS
 from saldoflow.sources.dataset import Dataset
-from saldoflow.sources.drop_folder import DropFolder
-from saldoflow.sources.scratch import scratch_folder
+from saldoflow.sources.delimited import well_formed_rows
+from saldoflow.sources.drop_folder import DropFolder, list_problems
+from saldoflow.sources.scratch import materialize, scratch_folder
 from saldoflow.sources.warehouse import Warehouse
 from saldoflow.streaming.intake import delivery_statuses, ingest_new_files
 from saldoflow.streaming.replay import halves
@@ -20,22 +21,21 @@ from saldoflow.streaming.replay import halves
 def read_header_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of all well-formed header files, as text."""
     drop = unpacked_inbox(Dataset(spark, data_dir), HEADER_FILE)
-    return drop.open(drop.receipts()).data_rows(HEADER_FILE)
+    return well_formed_rows(drop.read_rows(drop.receipts()), HEADER_FILE, ["delivery_id"])
 
 
 def read_line_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of all well-formed line files, as text."""
     drop = unpacked_inbox(Dataset(spark, data_dir), LINE_FILE)
-    return drop.open(drop.receipts()).data_rows(LINE_FILE)
+    return well_formed_rows(drop.read_rows(drop.receipts()), LINE_FILE, ["delivery_id"])
 
 
 def find_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that make a file unloadable, and list them with their reasons."""
     drop = unpacked_inbox(Dataset(spark, data_dir), *FILE_LAYOUTS)
-    warehouse = Warehouse.scratch(spark)
-    with warehouse.begin("quarantine") as batch:
-        batch.append_all(ingest.quarantine_entries(warehouse, drop.open(drop.receipts())))
-    return warehouse.read(MALFORMED_ROWS)
+    with Warehouse.scratch(spark).begin("quarantine") as batch:
+        faulty = materialize(drop.read_rows(drop.receipts()).where("faulty"), "faulty-rows")
+        return batch.append(MALFORMED_ROWS, list_problems(faulty))
 
 
 def replace_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,20 +21,18 @@ DEFAULT_ENCODING = "UTF-16LE"
 
 def read_headers(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """`source_file` and the eight text columns of the well-formed header files at `path`."""
-    return _read_well_formed(spark, path, HEADER_FILE, encoding)
+    return well_formed_rows(read_rows(spark, [path], encoding), HEADER_FILE, ["source_file"])
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """`source_file` and the seven text columns of the well-formed line files at `path`."""
-    return _read_well_formed(spark, path, LINE_FILE, encoding)
+    return well_formed_rows(read_rows(spark, [path], encoding), LINE_FILE, ["source_file"])
 
 
-def _read_well_formed(
-    spark: SparkSession, path: str, layout: FileLayout, encoding: str
-) -> DataFrame:
-    rows = read_rows(spark, [path], encoding)
-    well_formed = missing_from(rows, rows.where(is_faulty(layout)), ["source_file"])
-    return split_fields(well_formed, layout, ["source_file"])
+def well_formed_rows(rows: DataFrame, layout: FileLayout, file_key: Sequence[str]) -> DataFrame:
+    """`split_fields` for the files among `rows` that have no faulty row."""
+    faulty = rows.where(is_faulty(layout))
+    return split_fields(missing_from(rows, faulty, file_key), layout, file_key)
 
 
 def read_rows(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:

@@ -6,6 +6,8 @@ empty one. Files uploaded together share a lot, and a job lists only the lots th
 
     <root>/files/<lot>/<headers or lines>/<delivery_id>.txt
     <root>/receipts/*.parquet
+
+A lot's name consists of letters, digits and hyphens.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from saldoflow.sources import delimited
 from saldoflow.sources.folders import Folder, qualify, write_files
 from saldoflow.sources.scratch import materialize, scratch_folder
 
+_FILE_IN_LOT = [*FILE_KEY, "lot"]
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _BYTES_TO_OPEN_A_FILE = 64 * 1024
 
@@ -35,55 +38,47 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class OpenedFiles:
-    """Files that have been read once.
+    """Files that have been read once: a row for each in `files`, and their text in `rows`.
 
-    `files` holds their receipts with `malformed` and `data_rows`, which is 0 for a malformed file.
-    `rows` holds their rows, and may hold those of other files in the same lots.
+    `malformed` is null for a file that was not asked for and merely shares a lot with one that was.
     """
 
     files: DataFrame
     rows: DataFrame
 
-    def data_rows(self, layout: FileLayout) -> DataFrame:
-        """`delivery_id` and the text columns of the well-formed files of one kind."""
-        rows = self._rows_of(layout, self.files.where("NOT malformed"))
-        return delimited.split_fields(rows, layout, ["delivery_id"])
-
-    def malformed_rows(self) -> DataFrame:
-        """Every problem that keeps one of the files from loading."""
-        malformed = self.files.where("malformed")
-        return union_all(
-            delimited.find_malformed_rows(
-                self._rows_of(layout, malformed).where("faulty"), layout, FILE_KEY
-            )
-            for layout in FILE_LAYOUTS
-        )
+    def of_kind(self, layout: FileLayout) -> DataFrame:
+        """The receipts of one kind with `malformed` and `data_rows`, 0 for a malformed file."""
+        return self.files.where(F.isnotnull("malformed") & (F.col("file_kind") == layout.kind))
 
     def deliveries(self) -> DataFrame:
         """One row per delivery, received when and from where its later file arrived.
 
         For each kind it has `<kind>_malformed` and `<kind>_rows`, null if that file is absent.
         """
-        latest = F.max(F.struct("arrived_at", "file_kind", "user_name", "host_name"))
-        per_kind = [
-            F.max(F.when(F.col("file_kind") == kind, F.col(column))).alias(f"{kind}_{name}")
-            for kind in FILE_KINDS
-            for column, name in (("malformed", "malformed"), ("data_rows", "rows"))
-        ]
-        return (
-            self.files.groupBy("delivery_id")
-            .agg(latest.alias("latest"), *per_kind)
-            .selectExpr(
-                "* EXCEPT (latest)",
-                "latest.arrived_at AS received_at",
-                "latest.user_name",
-                "latest.host_name",
-            )
+        per_kind = [f"{kind}_{name}" for kind in FILE_KINDS for name in ("malformed", "rows")]
+        return self.files.where("is_latest").selectExpr(
+            "delivery_id", "arrived_at AS received_at", "user_name", "host_name", *per_kind
         )
 
-    def _rows_of(self, layout: FileLayout, files: DataFrame) -> DataFrame:
-        of_kind = F.col("file_kind") == layout.kind
-        return lookup(self.rows.where(of_kind), files.where(of_kind), ["delivery_id"], "left_semi")
+    def data_rows(self, layout: FileLayout) -> DataFrame:
+        """`delivery_id` and the text columns of the well-formed files of one kind."""
+        rows = self.rows.where(F.col("file_kind") == layout.kind).where("delivery_id IS NOT NULL")
+        left_out = self.files.where("malformed IS NOT FALSE")
+        well_formed = lookup(rows, left_out, _FILE_IN_LOT, "left_anti")
+        return delimited.split_fields(well_formed, layout, ["delivery_id"])
+
+    def malformed_rows(self) -> DataFrame:
+        """Every problem that keeps one of the files from loading."""
+        faulty, malformed = self.rows.where("faulty"), self.files.where("malformed")
+        return list_problems(lookup(faulty, malformed, _FILE_IN_LOT, "left_semi"))
+
+
+def list_problems(rows: DataFrame) -> DataFrame:
+    """`find_malformed_rows` for rows of both kinds from `DropFolder.read_rows`."""
+    return union_all(
+        delimited.find_malformed_rows(rows.where(F.col("file_kind") == kind), layout, FILE_KEY)
+        for kind, layout in zip(FILE_KINDS, FILE_LAYOUTS)
+    )
 
 
 class DropFolder:
@@ -136,40 +131,52 @@ class DropFolder:
 
     def open(self, receipts: DataFrame) -> OpenedFiles:
         """Read and check the files that the receipts name, each exactly once."""
-        rows = materialize(self._read_lots(receipts), "file-rows")
-        checked = rows.groupBy(FILE_KEY).agg(
-            F.bool_or("faulty").alias("malformed"), F.count_if(~F.col("is_first")).alias("rows")
+        rows = materialize(self.read_rows(receipts), "file-rows")
+        checked = rows.groupBy(_FILE_IN_LOT).agg(
+            F.bool_or("faulty").alias("faulty"), F.count_if(~F.col("is_first")).alias("rows")
         )
-        files = receipts.join(checked, FILE_KEY, "left").selectExpr(
+        files = receipts.join(checked, _FILE_IN_LOT, "full").selectExpr(
             *RECEIPTS.columns,
-            "coalesce(malformed, false) AS malformed",
-            "if(NOT coalesce(malformed, true), rows, 0) AS data_rows",
+            "if(arrived_at IS NULL, NULL, faulty IS TRUE) AS malformed",
+            "if(arrived_at IS NULL, NULL, if(NOT faulty, rows, 0)) AS data_rows",
         )
-        return OpenedFiles(materialize(files, "files"), rows)
-
-    def _add_receipts(self, receipts: DataFrame) -> None:
-        receipts.select(RECEIPTS.columns).write.mode("append").parquet(self.receipts_path)
+        return OpenedFiles(materialize(_with_delivery_figures(files), "files"), rows)
 
-    def _read_lots(self, receipts: DataFrame) -> DataFrame:
+    def read_rows(self, receipts: DataFrame) -> DataFrame:
+        """Every row, with its file and whether it is `faulty`, in the lots of the receipts."""
         effort = F.sum(F.col("size_bytes") + _BYTES_TO_OPEN_A_FILE).alias("effort")
         folders = receipts.groupBy("lot", "file_kind").agg(effort).collect()
         paths = [f"{self.files_path}/{folder.lot}/{folder.file_kind}" for folder in folders]
         tasks = sum(folder.effort for folder in folders) // _BYTES_PER_TASK
-
-        file_name = r"/(\w+)/(-?\d+)\.txt\z"
         faulty = [
             F.when(F.col("file_kind") == layout.kind, delimited.is_faulty(layout))
             for layout in FILE_LAYOUTS
         ]
         return (
             delimited.read_rows(self.spark, paths, self.encoding)
-            .withColumn("tail", F.substring_index("source_file", "/", -3))
-            .select(
-                F.regexp_extract("tail", file_name, 2).try_cast("bigint").alias("delivery_id"),
-                F.regexp_extract("tail", file_name, 1).alias("file_kind"),
+            .withColumn("path", F.split(F.substring_index("source_file", "/", -3), "/"))
+            .selectExpr(
+                "path[0] AS lot",
+                "path[1] AS file_kind",
+                "try_cast(replace(path[2], '.txt') AS bigint) AS delivery_id",
                 "is_first",
                 "raw_row",
             )
             .withColumn("faulty", F.coalesce(*faulty))
             .coalesce(max(tasks, self.spark.sparkContext.defaultParallelism))
         )
+
+    def _add_receipts(self, receipts: DataFrame) -> None:
+        receipts.select(RECEIPTS.columns).write.mode("append").parquet(self.receipts_path)
+
+
+def _with_delivery_figures(files: DataFrame) -> DataFrame:
+    latest_first = Window.partitionBy("delivery_id").orderBy(F.desc("arrived_at"), "file_kind")
+    delivery = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per_kind = {
+        f"{kind}_{name}": F.max(F.when(F.col("file_kind") == kind, F.col(column))).over(delivery)
+        for kind in FILE_KINDS
+        for column, name in (("malformed", "malformed"), ("data_rows", "rows"))
+    }
+    is_latest = (F.row_number().over(latest_first) == 1) & F.isnotnull("arrived_at")
+    return files.withColumns({**per_kind, "is_latest": is_latest})

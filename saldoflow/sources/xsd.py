@@ -44,6 +44,10 @@ class Declaration:
     children: tuple[Declaration, ...]
     facets: tuple[tuple[str, str], ...]
 
+    @property
+    def base_type(self) -> str:
+        return dict(self.facets).get("type", "string")
+
 
 @dataclass(frozen=True)
 class DocumentSchema:
