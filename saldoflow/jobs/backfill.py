@@ -28,7 +28,8 @@ class Backfill:
     """Appends promoted statements month by month, oldest first.
 
     All of its state is in the warehouse, so a new object with the same `name` carries on where
-    another stopped. No other job may write to the warehouse until it has finished.
+    another stopped. If another job has written in between, the decisions may be out of date;
+    then it refuses, and a backfill under a new name loads the rest.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -58,12 +59,11 @@ class Backfill:
     def steps(self) -> Iterator[tuple[date, Table]]:
         """Load the unfinished months, reporting each write. It is safe to stop after any."""
         for month in self.months():
-            batch_name = f"{self.name}/{month}"
-            if self.warehouse.is_committed(batch_name):
+            if self.warehouse.is_committed(self.name, step=month.toordinal()):
                 continue
-            batch = self.warehouse.begin(batch_name)
-            if self.warehouse.batch_names()[-1].partition("/")[0] != self.name:
+            if self.warehouse.latest().batch_name != self.name:
                 raise ConcurrentWriteError(f"the warehouse changed during {self.name}")
+            batch = self.warehouse.begin(self.name, step=month.toordinal())
             for table, pending in _PENDING.items():
                 batch.append(
                     table, self.warehouse.read(pending).where(F.col("batch_month") == month)

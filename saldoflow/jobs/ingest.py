@@ -26,7 +26,6 @@ from saldoflow.schemas import (
     LINE_FILE,
     MALFORMED_ROWS,
     RAW_HEADERS,
-    RAW_LINES,
     STATEMENT_OUTCOMES,
     FileLayout,
     Table,
@@ -51,11 +50,11 @@ def plan_load(warehouse: Warehouse, staged: Staged, master: MasterData, dates: D
     return Load(validation.verdicts, entries)
 
 
-def replace_staging(batch: Batch, opened: OpenedFiles) -> dict[Table, DataFrame]:
-    """Make the well-formed files' rows the whole content of both staging tables."""
+def replace_staging(batch: Batch, opened: OpenedFiles) -> list[DataFrame]:
+    """Make the well-formed files the whole content of staging. Returns headers and lines."""
     rows = {layout.staging_table: opened.data_rows(layout) for layout in FILE_LAYOUTS}
     batch.clear(*rows)
-    return batch.append_all(rows)
+    return list(batch.append_all(rows).values())
 
 
 def staging_report(warehouse: Warehouse) -> DataFrame:
@@ -111,9 +110,8 @@ def ingest_lines(
     """
     with warehouse.begin("ingest-lines") as batch:
         opened = drop.open(_without_consumed(drop.receipts(), warehouse, LINE_FILE))
-        staging = replace_staging(batch, opened)
         deliveries = opened.deliveries().where("NOT lines_malformed")
-        staged = Staged(deliveries, staging[RAW_HEADERS], staging[RAW_LINES])
+        staged = Staged(deliveries, *replace_staging(batch, opened))
         load = plan_load(warehouse, staged, master, dates)
         written = batch.append_all(
             {

@@ -43,6 +43,12 @@ def read_ledger(warehouse: Warehouse) -> Ledger:
     return Ledger(without_versions(statements, retired), without_versions(lines, retired))
 
 
+def delivered_part(stored: Ledger) -> Ledger:
+    """The rows of a stored ledger that came from deliveries rather than from `adopt_ledger`."""
+    was_delivered = F.isnotnull("delivery_id")
+    return Ledger(stored.statements.where(was_delivered), stored.lines.where(was_delivered))
+
+
 def without_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Leave out the listed pairs of `statement_no` and `delivery_id`, which may be null."""
     version = F.coalesce(F.col("delivery_id").cast("string"), F.lit("adopted"))

@@ -10,11 +10,12 @@ from saldoflow.operators.combine import union_all
 from saldoflow.schemas import ACCOUNTS, CURRENCIES, ENTITIES, Table
 from saldoflow.sources.warehouse import Warehouse
 
+_TABLES = (ENTITIES, ACCOUNTS, CURRENCIES)
 _PRIMARY_KEYS = {ENTITIES: "entity_id", ACCOUNTS: "account_no"}
 
 
 def read_master_data(warehouse: Warehouse) -> MasterData:
-    return MasterData(*warehouse.read_together(ENTITIES, ACCOUNTS, CURRENCIES))
+    return MasterData(*warehouse.read_together(*_TABLES))
 
 
 def load_master_data(warehouse: Warehouse, offered: MasterData) -> DataFrame:
@@ -41,7 +42,6 @@ def load_master_data(warehouse: Warehouse, offered: MasterData) -> DataFrame:
             for table in inserted.keys() & _PRIMARY_KEYS:
                 _require_unique(inserted[table], table)
 
-    inputs = {ENTITIES: offered.entities, ACCOUNTS: offered.accounts, CURRENCIES: offered.currencies}
     return union_all(
         _count_rows(
             table,
@@ -49,7 +49,7 @@ def load_master_data(warehouse: Warehouse, offered: MasterData) -> DataFrame:
             inserted_rows=inserted.get(table, rows.limit(0)),
             stored_rows=warehouse.read(table),
         )
-        for table, rows in inputs.items()
+        for table, rows in zip(_TABLES, (offered.entities, offered.accounts, offered.currencies))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saldoflow.functions.keys import folded
 from saldoflow.functions.totals import or_zero
 from saldoflow.jobs.ingest import ingest_lines
-from saldoflow.jobs.ledger import read_ledger, without_versions
+from saldoflow.jobs.ledger import delivered_part, read_ledger, without_versions
 from saldoflow.model import Ledger, MasterData
 from saldoflow.operators.combine import lookup, union_all
 from saldoflow.operators.documents import Filing, render_documents
@@ -100,14 +100,12 @@ def file_new_statements(
 
     Each run writes to a numbered subfolder of its own. Returns the manifest with `delivery_id`.
     """
-    with warehouse.begin("file-new-statements") as batch:
-        ledger = read_ledger(warehouse)
-        was_delivered = F.isnotnull("delivery_id")
-        unfiled = without_versions(
-            ledger.statements.where(was_delivered), warehouse.read(FILED_VERSIONS)
-        )
-        pieces = render_documents(Ledger(unfiled, ledger.lines.where(was_delivered)), master, filing)
-        manifest = export_documents(pieces, f"{folder}/{batch.number:010d}")
+    run = warehouse.latest().last_steps.get("file-new-statements", 0) + 1
+    with warehouse.begin("file-new-statements", step=run) as batch:
+        delivered = delivered_part(read_ledger(warehouse))
+        unfiled = without_versions(delivered.statements, warehouse.read(FILED_VERSIONS))
+        pieces = render_documents(Ledger(unfiled, delivered.lines), master, filing)
+        manifest = export_documents(pieces, f"{folder}/run-{run:06d}")
         filed = batch.append(FILED_VERSIONS, attach_owner(unfiled, master))
     return filed.join(manifest, "statement_no")
 

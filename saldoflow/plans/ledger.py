@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from saldoflow.functions.totals import money_sum, or_zero
 from saldoflow.jobs import ledger, master_data
 from saldoflow.jobs.backfill import BATCH_MONTH, Backfill
-from saldoflow.model import Ledger
 from saldoflow.operators import promotion
 from saldoflow.operators.combine import union_all
 from saldoflow.operators.document_layout import CORRECTION
@@ -84,11 +83,8 @@ def resume_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_months(warehouse: Warehouse) -> DataFrame:
-    stored = ledger.read_ledger(warehouse)
-    was_delivered = F.isnotnull("delivery_id")
-    loaded = Ledger(stored.statements.where(was_delivered), stored.lines.where(was_delivered))
     return (
-        net_totals(loaded)
+        net_totals(ledger.delivered_part(ledger.read_ledger(warehouse)))
         .groupBy(F.expr(BATCH_MONTH))
         .agg(
             F.count("*").alias("statement_count"),

@@ -226,3 +226,13 @@ DOCUMENTS = Table.of(
 )
 DOCUMENT_ANSWERS = Table("document_answers", DOCUMENTS.types)
 FILED_VERSIONS = Table("filed_versions", RETIRED_VERSIONS.types)
+
+# The tables beside the ledger that grow with every batch.
+JOURNALS = (
+    CONSUMED_FILES,
+    MALFORMED_ROWS,
+    STATEMENT_OUTCOMES,
+    LOG_EVENTS,
+    LOG_DETAILS,
+    FILED_VERSIONS,
+)

@@ -33,7 +33,8 @@ _BYTES_TO_OPEN_A_FILE = 64 * 1024
 def latest_receipts(receipts: DataFrame) -> DataFrame:
     """One receipt per file: a file that was sent again takes the place of the earlier one."""
     latest_first = Window.partitionBy(FILE_KEY).orderBy(F.desc("arrived_at"), F.desc("lot"))
-    return receipts.withColumn("age", F.row_number().over(latest_first)).where("age = 1").drop("age")
+    aged = receipts.withColumn("age", F.row_number().over(latest_first))
+    return aged.where("age = 1").drop("age")
 
 
 @dataclass(frozen=True)

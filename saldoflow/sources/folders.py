@@ -38,10 +38,13 @@ class Folder:
     def create(self) -> None:
         self._files.create_dir(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._files.get_file_info(f"{self._path}/{name}").type != fs.FileType.NotFound
+
     def names(self) -> list[str]:
-        """Names of the finished files, sorted; none if the folder does not exist."""
+        """The sorted names in the folder, without those that Spark treats as hidden."""
         listing = self._files.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
-        return sorted(item.base_name for item in listing if not item.base_name.startswith("."))
+        return sorted(item.base_name for item in listing if item.base_name[0] not in "._")
 
     def read(self, name: str) -> Iterator[bytes]:
         """The file's content, in chunks of bounded size."""

@@ -4,20 +4,21 @@ A batch writes each table's rows to a new folder, and last of all a small commit
 lists the folders which now make up every table::
 
     <root>/<table>/<number>-<attempt>/part-*.parquet
-    <root>/_commits/<number>-<batch name>.json
+    <root>/_commits/<number>.json
 
-Readers follow the newest record, so they never see part of a batch, and a job can tell from a
-batch's name whether it has already run. Nothing is changed in place or deleted. A warehouse
-takes one writer at a time.
+Readers follow the newest record, so they never see part of a batch, and a job can tell from it
+which of its batches have already run. Nothing is changed in place or deleted. A warehouse takes
+one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote, unquote
+from dataclasses import asdict, dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,16 @@ class ConcurrentWriteError(RuntimeError):
     """Another batch was committed after this one began, so this one may rest on stale rows."""
 
 
+@dataclass
+class CommitRecord:
+    """The state after a batch: every table's `folders`, and the last step of every batch name."""
+
+    number: int = 0
+    batch_name: str | None = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    last_steps: dict[str, int] = field(default_factory=dict)
+
+
 class Warehouse:
     """The stored tables under one root folder."""
 
@@ -44,13 +55,22 @@ class Warehouse:
         """A new, empty warehouse in the shared checkpoint folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def contents(self) -> dict[str, list[str]]:
-        """The committed folders of every table, oldest first."""
-        records = self.commits.names()
-        return json.loads(b"".join(self.commits.read(records[-1]))) if records else {}
+    def latest(self) -> CommitRecord:
+        """The newest record. Numbers have no gaps, so it is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not self.commits.has(_record_name(number))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        newest = bisect_left(range(1, bound), True, key=is_unused)
+        if not newest:
+            return CommitRecord()
+        return CommitRecord(**json.loads(b"".join(self.commits.read(_record_name(newest)))))
 
     def has_table(self, table: Table) -> bool:
-        return table.name in self.contents()
+        return table.name in self.latest().folders
 
     def read(self, table: Table) -> DataFrame:
         """The table as committed right now; empty if it was never written."""
@@ -58,30 +78,42 @@ class Warehouse:
 
     def read_together(self, *tables: Table) -> list[DataFrame]:
         """Several tables as of one and the same commit."""
-        contents = self.contents()
-        return [_scan(self.spark, table, contents.get(table.name, [])) for table in tables]
+        folders = self.latest().folders
+        return [_scan(self.spark, table, folders.get(table.name, [])) for table in tables]
 
-    def batch_names(self) -> list[str]:
-        """The names of all committed batches, oldest first."""
-        records = self.commits.names()
-        return [unquote(record.partition("-")[2].removesuffix(".json")) for record in records]
+    def is_committed(self, batch_name: str, step: int = 0) -> bool:
+        """Whether a batch of this name has been committed at this step or a later one."""
+        return self.latest().last_steps.get(batch_name, -1) >= step
 
-    def is_committed(self, batch_name: str) -> bool:
-        return batch_name in self.batch_names()
+    def begin(self, batch_name: str, step: int = 0) -> Batch:
+        """Start a batch. In a `with` block it commits at the end, unless the block fails.
 
-    def begin(self, batch_name: str) -> Batch:
-        """Start a batch. In a `with` block it commits at the end, unless the block fails."""
-        return Batch(self, batch_name)
+        A job of many batches, such as a stream, gives them one name and rising steps.
+        """
+        return Batch(self, batch_name, step)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small batches have appended to as one folder."""
+        with self.begin("compact") as batch:
+            batch.replace(table, self.read(table).hint("rebalance"))
+
+    def obsolete_folders(self) -> list[str]:
+        """Replaced or abandoned folders, for a retention job to clear while no batch runs."""
+        in_use = {folder for folders in self.latest().folders.values() for folder in folders}
+        tables = [f"{self.root}/{name}" for name in Folder(self.root).names()]
+        present = [f"{table}/{name}" for table in tables for name in Folder(table).names()]
+        return [folder for folder in present if folder not in in_use]
 
 
 class Batch:
     """Writes to any number of tables, invisible until `commit`."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, step: int):
         self.warehouse = warehouse
-        self.name = name
-        self.number = len(warehouse.commits.names()) + 1
-        self._contents = warehouse.contents()
+        self.record = warehouse.latest()
+        self.record.number += 1
+        self.record.batch_name = name
+        self.record.last_steps[name] = step
 
     def __enter__(self) -> Batch:
         return self
@@ -92,7 +124,8 @@ class Batch:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
-        folder = f"{self.warehouse.root}/{table.name}/{self.number:010d}-{uuid.uuid4().hex}"
+        attempt = f"{self.record.number:010d}-{uuid.uuid4().hex}"
+        folder = f"{self.warehouse.root}/{table.name}/{attempt}"
         rows.select(table.columns).write.parquet(folder)
         self.adopt(table, folder)
         return _scan(self.warehouse.spark, table, [folder])
@@ -109,7 +142,7 @@ class Batch:
 
     def clear(self, *tables: Table) -> None:
         """Empty tables, so that they hold only what this batch appends afterwards."""
-        self._contents.update({table.name: [] for table in tables})
+        self.record.folders.update({table.name: [] for table in tables})
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content and return them as written."""
@@ -118,14 +151,17 @@ class Batch:
 
     def adopt(self, table: Table, path: str) -> None:
         """Add existing Parquet data to a table where it lies, without rewriting it."""
-        self._contents.setdefault(table.name, []).append(qualify(self.warehouse.spark, path))
+        self.record.folders.setdefault(table.name, []).append(qualify(self.warehouse.spark, path))
 
     def commit(self) -> None:
-        commits = self.warehouse.commits
-        if len(commits.names()) >= self.number:
-            raise ConcurrentWriteError(f"another batch was committed while {self.name} was running")
-        record = json.dumps(self._contents, indent=1, sort_keys=True)
-        commits.write(f"{self.number:010d}-{quote(self.name, safe='')}.json", [record.encode()])
+        name = _record_name(self.record.number)
+        if self.warehouse.commits.has(name):
+            raise ConcurrentWriteError(f"the warehouse changed during {self.record.batch_name}")
+        self.warehouse.commits.write(name, [json.dumps(asdict(self.record), indent=1).encode()])
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _scan(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saldoflow.jobs.ingest import plan_load, quarantine_entries
+from saldoflow.jobs.ingest import plan_load, quarantine_entries, replace_staging
 from saldoflow.model import MasterData, Staged
 from saldoflow.operators.combine import union_all
 from saldoflow.operators.rules import DateRules
-from saldoflow.schemas import FILE_KINDS, HEADER_FILE, LINE_FILE, RECEIPTS, Table
+from saldoflow.schemas import FILE_KINDS, RECEIPTS, Table
 from saldoflow.sources.drop_folder import DropFolder, latest_receipts
 from saldoflow.sources.scratch import materialize
 from saldoflow.sources.warehouse import Batch, Warehouse
@@ -50,7 +50,7 @@ def ingest_new_files(
         entries = {WAITING_FILES: files.where("NOT is_paired")}
         paired = files.where("is_paired")
         if not paired.isEmpty():
-            entries |= _finish(drop, warehouse, paired, master, dates)
+            entries |= _finish(drop, batch, paired, master, dates)
         batch.append_all(entries)
 
     receipts = (
@@ -79,21 +79,18 @@ def _unfinished_files(warehouse: Warehouse, receipts: DataFrame) -> DataFrame:
 
 
 def _finish(
-    drop: DropFolder, warehouse: Warehouse, paired: DataFrame, master: MasterData, dates: DateRules
+    drop: DropFolder, batch: Batch, paired: DataFrame, master: MasterData, dates: DateRules
 ) -> dict[Table, DataFrame]:
-    """Everything to append for deliveries that have both their files."""
+    """Stage the deliveries that have both their files, and return everything to append."""
     opened = drop.open(paired)
     is_malformed = F.col("headers_malformed") | F.col("lines_malformed")
-    staged = Staged(
-        opened.deliveries().where(~is_malformed),
-        opened.data_rows(HEADER_FILE),
-        opened.data_rows(LINE_FILE),
-    )
-    load = plan_load(warehouse, staged, master, dates)
+    staged = Staged(opened.deliveries().where(~is_malformed), *replace_staging(batch, opened))
+    load = plan_load(batch.warehouse, staged, master, dates)
     malformed = opened.deliveries().where(is_malformed)
     finished = union_all(
         [load.verdicts, malformed.selectExpr("delivery_id", "received_at", "'malformed' AS status")]
     ).withColumnsRenamed(
         {"received_at": "completed_at", "headers_rows": "header_rows", "lines_rows": "line_rows"}
     )
-    return {**load.entries, **quarantine_entries(warehouse, opened), FINISHED_DELIVERIES: finished}
+    quarantine = quarantine_entries(batch.warehouse, opened)
+    return {**load.entries, **quarantine, FINISHED_DELIVERIES: finished}

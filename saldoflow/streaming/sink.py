@@ -1,4 +1,4 @@
-"""Writes a stream to a warehouse exactly once: one commit per micro-batch, named after it."""
+"""Writes a stream to a warehouse exactly once: one commit per micro-batch."""
 
 from __future__ import annotations
 
@@ -30,12 +30,11 @@ def start_stream(
     """
 
     def commit_once(rows: DataFrame, micro_batch: int) -> None:
-        batch_name = f"{name}/{micro_batch}"
-        if warehouse.is_committed(batch_name):
+        if warehouse.is_committed(name, micro_batch):
             # Spark saves a micro-batch's state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
         else:
-            with warehouse.begin(batch_name) as batch:
+            with warehouse.begin(name, micro_batch) as batch:
                 write(batch, rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -60,9 +59,9 @@ class KeyedTable:
 
     def upsert(self, batch: Batch, rows: DataFrame) -> None:
         stored = self._versioned()
-        if len(batch.warehouse.contents().get(stored.name, [])) >= FOLDERS_BEFORE_COMPACTION:
+        if len(batch.record.folders.get(stored.name, [])) >= FOLDERS_BEFORE_COMPACTION:
             batch.replace(stored, self._newest(batch.warehouse))
-        batch.append(stored, rows.withColumn("version", F.lit(batch.number).cast("bigint")))
+        batch.append(stored, rows.withColumn("version", F.lit(batch.record.number).cast("bigint")))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         return self._newest(warehouse).select(self.table.columns)

@@ -96,7 +96,8 @@ def stream_header_checks(
     every: str | None = None,
 ) -> StreamingQuery:
     """Apply rules 3 to 7 to each header as it comes, and store it as passed or quarantined."""
-    failed_rule = F.coalesce(*(F.when(F.expr(rule.broken), rule.number) for rule in HEADER_ROW_RULES))
+    broken_rules = [F.when(F.expr(rule.broken), rule.number) for rule in HEADER_ROW_RULES]
+    failed_rule = F.coalesce(*broken_rules)
 
     def route(batch: Batch, headers: DataFrame) -> None:
         described = describe_headers(headers, deliveries, master)

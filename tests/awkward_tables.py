@@ -40,7 +40,7 @@ OTHER_NAMES = [
     "Bąk",
     "bak",
 ]
-TEXTS = ["Czynsz", "czynsz", "", " a|b ", "a<b>c ]]> &amp;", "\x01x\x0b￿", "r\rn\n", '"📦\\']
+TEXTS = ["Czynsz", "czynsz", "", " a|b ", "a<b>c ]]> &amp;", "\x01x\x0b\uffff", "r\rn\n", '"📦\\']
 ACCOUNTS = [f"PL{number:026d}" for number in range(12)] + ["PL61109010140000071219812874", "A&1"]
 STATEMENT_NUMBERS = ["", " 1", "1/2", "1%2F2", "a", "A", "_X", "..", "Ż *+", "📦", "～"] + [
     f"S{number}" for number in range(50)
@@ -143,7 +143,8 @@ def _delivery(rng):
             currency = _mostly(rng, rng.choice(["PLN", "Eur", "x"]), None, "ZZZ")
             created, starts = day((3, 1), (1, 31), (3, 31)), day((2, 1), (2, 10), (3, 9))
             ends = day((2, 29), (2, 10), (1, 9))
-            headers.append((key(number), created, account, currency, starts, ends, amount(), amount()))
+            balances = amount(), amount()
+            headers.append((key(number), created, account, currency, starts, ends, *balances))
         for line_no in range(1, 1 + _mostly(rng, rng.randint(1, 4), 0, 70, chance=0.08)):
             position = _mostly(rng, str(line_no), " 01 ", "-63", "65", None, "1.0", "2147483648")
             when = day((2, rng.randint(9, 11)), (2, 1), (2, 29), (3, 5))
@@ -168,14 +169,14 @@ def _file(rng, layout, rows):
     titles = layout.title_row.split("\t")
     blank = [""] * len(titles)
     damage = [[], ["short"], [*blank, "long"], titles, blank, ["x" * 21, "y" * 300, *blank[2:]]]
-    damage += [["📦" * 20, *blank[1:]], ["\ud83d", "\udce6", *blank[2:]], ["﻿", *blank[1:]]]
+    damage += [["📦" * 20, *blank[1:]], ["\ud83d", "\udce6", *blank[2:]], ["\ufeff", *blank[1:]]]
     if rng.random() < 0.2:
         rows += [rng.choice(damage)] * rng.choice([1, 2])
     content = file_bytes(
         layout,
         rows,
         titles=_mostly(rng, None, "\t".join(reversed(titles)), layout.title_row.upper()),
-        start=rng.choice(["", "﻿", "﻿\r\n\r\n"]),
+        start=rng.choice(["", "\ufeff", "\ufeff\r\n\r\n"]),
         end=rng.choice(["", "\r\n", "\r\n\r\n"]),
     )
     return _mostly(rng, content, b"", b"\xff\xfe", content[:-1], content[:-3], chance=0.08)

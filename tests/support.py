@@ -39,7 +39,8 @@ _ARROW_TYPES = {
 
 def arrow_table(table, rows):
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in table.types.items()})
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, table, rows):
@@ -87,7 +88,7 @@ def assert_same_rows(result, expected):
     for got, wanted in pairs:
         assert exact_part(got) == exact_part(wanted)
         floats = [pair for pair in zip(got, wanted) if isinstance(pair[0], float)]
-        assert all(math.isclose(*pair, rel_tol=1e-7, abs_tol=1e-5) for pair in floats), (got, wanted)
+        assert all(math.isclose(*pair, rel_tol=1e-7, abs_tol=1e-5) for pair in floats), floats
 
 
 @contextmanager

@@ -23,7 +23,7 @@ class File:
 
 def read_by_hand(layout, arrived_at, content):
     file = File(arrived_at)
-    text = content.decode("utf-16-le", errors="replace").removeprefix("﻿")
+    text = content.decode("utf-16-le", errors="replace").removeprefix("\ufeff")
     rows = [row for row in text.split("\r\n") if row]
     if rows and rows[0] != layout.title_row:
         file.problems.append(("bad_names", None, rows[0]))
@@ -42,7 +42,9 @@ def read_by_hand(layout, arrived_at, content):
 @pytest.fixture(scope="module")
 def files(data_dir):
     """The inbox's files by kind and delivery."""
-    inbox = duck(data_dir).sql("SELECT file_kind, delivery_id, arrived_at, file_bytes FROM inbox_files")
+    inbox = duck(data_dir).view("inbox_files").select(
+        "file_kind, delivery_id, arrived_at, file_bytes"
+    )
     by_kind = {kind: {} for kind in LAYOUTS}
     for kind, delivery_id, arrived_at, content in inbox.fetchall():
         if kind in LAYOUTS:
@@ -100,7 +102,8 @@ def test_replace_staging(spark, data_dir, files):
     expected = []
     for run_month in {month(file) for kind in files.values() for file in kind.values()}:
         for kind in files:
-            staged = [file for file in files[kind].values() if month(file) == run_month and file.rows]
+            arrived = [file for file in files[kind].values() if month(file) == run_month]
+            staged = [file for file in arrived if file.rows]
             numbers = [row[0] for file in staged for row in file.rows]
             expected.append((run_month, kind, len(numbers), len(staged), len(set(numbers))))
     assert_same_rows(intake.replace_staging(spark, data_dir), expected)
