@@ -37,12 +37,12 @@ def learn_line_direction(lines: DataFrame, train_before: date) -> DataFrame:
     is_training = F.col("op_date") < train_before
     training, later = examples.where(is_training), examples.where(~is_training)
 
-    debit_share = training.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
-    if 0 < debit_share < 1 and not training.isEmpty():
+    debit_share = training.agg(F.avg("label")).first()[0]
+    if debit_share in (None, 0, 1):
+        scored, probability = later, F.lit(0.5 if debit_share is None else debit_share)
+    else:
         scored = NaiveBayes(smoothing=_SMOOTHING).fit(training).transform(later)
         probability = vector_to_array("probability")[1]
-    else:
-        scored, probability = later, F.lit(debit_share)
     return scored.withColumn("debit_probability", probability).selectExpr(
         *LINE_KEY,
         "label = 1 AS is_debit",

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from saldoflow.functions.keys import single_spaced
 from saldoflow.operators.combine import union_all
@@ -66,33 +66,42 @@ def validate_documents(pieces: DataFrame, schema: DocumentSchema) -> DataFrame:
     root = schema.root
     name = F.regexp_extract(F.substring_index("xml", ">", 1), r"\A<(?:\w+:)?(\w+)", 1)
     named = pieces.select("statement_no", "piece_no", "xml", name.alias("name"))
-    leaves = {f"leaf_{index}": leaf for index, leaf in enumerate(_leaves(root.children))}
+    # Sections that repeat are nearly all of the rows, so they get a narrow pass of their own.
+    single = [section for section in root.children if section.at_most == 1]
+    repeated = [section for section in root.children if section.at_most != 1]
+    is_repeated = F.col("name").isin([section.name for section in repeated])
+    return union_all(
+        [
+            _piece_violations(named.where(~is_repeated), single, schema),
+            _piece_violations(named.where(is_repeated), repeated, schema),
+            _occurrence_violations(named, root),
+        ]
+    )
+
 
-    checks = [_namespace_check(schema), *map(_structure_check, root.children)]
+def _piece_violations(
+    named: DataFrame, sections: Sequence[Declaration], schema: DocumentSchema
+) -> DataFrame:
+    leaves = {f"leaf_{index}": leaf for index, leaf in enumerate(_leaves(sections))}
+    checks = [_namespace_check(schema), *map(_structure_check, sections)]
     for column, (path, element) in leaves.items():
         checks.extend(_value_checks(F.col(column), "/".join(path), element))
-    in_pieces = _violations(_with_values(named, root, leaves), checks, "statement_no", "piece_no")
-    return union_all([in_pieces, _occurrence_violations(named, root)])
+    return _violations(_with_values(named, sections, leaves), checks, "statement_no", "piece_no")
 
 
 def _violations(rows: DataFrame, checks: Sequence[_Check], *keys: str) -> DataFrame:
-    """Run all checks in one projection; only a failed one builds its report."""
-    reports = [
-        F.when(
-            check.broken,
-            F.struct(F.lit(index).alias("check"), check.found.cast("string").alias("found")),
-        )
-        for index, check in enumerate(checks)
-    ]
+    """Run all checks in one projection that lists the failed ones; only those are described."""
+    numbers = [F.when(check.broken, str(number)) for number, check in enumerate(checks, start=1)]
+    failed = F.split(F.nullif("failed", F.lit("")), ",").cast("array<int>")
     described = [
-        F.get(F.lit([getattr(check, name) for check in checks]), "report.check").alias(name)
+        F.element_at(F.lit([getattr(check, name) for check in checks]), F.col("check")).alias(name)
         for name in ("element", "rule", "expected")
     ]
+    found = F.elt("check", *(check.found.cast("string") for check in checks))
     return (
-        rows.select(*keys, F.array_compact(F.array(*reports)).alias("reports"))
-        .select(*keys, F.explode_outer("reports").alias("report"))
-        .where("report IS NOT NULL")
-        .select(*keys, *described, "report.found")
+        rows.withColumn("failed", F.concat_ws(",", *numbers))
+        .withColumn("check", F.explode(failed))
+        .select(*keys, *described, found.alias("found"))
     )
 
 
@@ -138,12 +147,14 @@ def _leaves(elements: Sequence[Declaration], above: _Path = ()) -> Iterator[_Lea
         yield from _leaves(element.children, path) if element.children else [(path, element)]
 
 
-def _with_values(named: DataFrame, root: Declaration, leaves: Mapping[str, _Leaf]) -> DataFrame:
+def _with_values(
+    named: DataFrame, sections: Sequence[Declaration], leaves: Mapping[str, _Leaf]
+) -> DataFrame:
     """A column for each leaf of the schema, null where a piece does not hold it."""
     unprefixed = F.regexp_replace("xml", r"(</?)\w+:", "$1")
     wrapped = F.concat(F.lit("<piece>"), unprefixed, F.lit("</piece>"))
-    is_section = F.col("name").isin([section.name for section in root.children])
-    parsed = F.from_xml(wrapped, _struct_type(root), {"ignoreSurroundingSpaces": "false"})
+    is_section = F.col("name").isin([section.name for section in sections])
+    parsed = F.from_xml(wrapped, _struct_type(sections), {"ignoreSurroundingSpaces": "false"})
 
     values = {}
     for column, (path, element) in leaves.items():
@@ -158,9 +169,13 @@ def _collapse_spaces(text: Column) -> Column:
     return single_spaced(text)
 
 
-def _struct_type(element: Declaration) -> DataType:
-    fields = [StructField(child.name, _struct_type(child)) for child in element.children]
-    return StructType(fields) if fields else StringType()
+def _struct_type(elements: Sequence[Declaration]) -> StructType:
+    return StructType(
+        [
+            StructField(item.name, _struct_type(item.children) if item.children else StringType())
+            for item in elements
+        ]
+    )
 
 
 def _repeats(element: Declaration) -> str:

@@ -1,8 +1,13 @@
-"""Components, shortest hops and cycles over a table of `src`, `dst` edges."""
+"""Components, shortest hops and cycles over a table of `src`, `dst` edges.
+
+Moving one edge per Spark job would need as many jobs as a chain has links. So in each pass a task
+follows its own share of the edges as far as they lead, and the shuffle between passes carries the
+findings on to the other shares. Every pass is written out, which keeps the lineage short.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -10,29 +15,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldoflow.operators.combine import lookup, missing_from, union_all
+from saldoflow.operators.combine import lookup
 from saldoflow.sources.scratch import materialize
 
-# A task merges about this many edges at a time, however large its partition is.
-EDGES_PER_MERGE = 1_000_000
+# A task holds about this many edges at a time, however large its partition is.
+EDGES_PER_SHARE = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node`, `component` for every node on an edge, ignoring direction.
 
-    `component` is some node of the component. Each pass merges the edges that meet in a task and
-    goes on with the far smaller graph of merged nodes that different tasks have in common. Merged
-    nodes are named in a fresh pseudo-random order each time, so even a long chain takes only a
+    `component` is some node of the component. Each pass merges the nodes that a share connects,
+    and goes on with the far smaller graph of merged nodes that shares have in common. Merged nodes
+    are named in a fresh pseudo-random order each time, so even a long chain takes only a
     logarithmic number of passes.
     """
-    node_type = edges.schema["src"].dataType.simpleString()
+    node = _node_type(edges)
     levels: list[DataFrame] = []
     while not levels or not edges.isEmpty():
         both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        merged = both_ways.hint("rebalance", "src").mapInPandas(
-            partial(_merge_partition, seed=len(levels)), f"node {node_type}, root {node_type}"
-        )
-        # A node has one root for each merge that saw it: far fewer than its edges.
+        merge = partial(_merge_nodes, seed=len(levels))
+        merged = _map_shares(both_ways, merge, f"node {node}, root {node}")
+        # A node has one root for each share that it occurs in, which even for a hub is few.
         roots = materialize(
             merged.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")),
             "components",
@@ -49,22 +53,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_partition(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= EDGES_PER_MERGE:
-            yield _merge_edges(pd.concat(held), seed)
-            held = []
-    if held:
-        yield _merge_edges(pd.concat(held), seed)
-
-
-def _merge_edges(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+def _merge_nodes(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Union-find on arrays. A set's root is its first node in the order that `seed` gives."""
-    codes, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
+    ends, nodes = _number_nodes(edges)
     by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
-    left, right = np.argsort(by_priority)[codes].reshape(2, -1)
+    left, right = np.argsort(by_priority)[ends]
     root = np.arange(len(nodes))
     while (left != right).any():
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
@@ -76,25 +69,38 @@ def _merge_edges(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
 
 
 def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search along the edges' direction, from the `node`s in `sources`.
+    """Every `node` that the edges lead to from the nodes in `sources`, at any distance.
 
-    Returns `node`, `hops` and `via`, the lowest node one hop nearer that has an edge to it. Each
-    level is written once, and only the newest is joined to the edges.
+    `hops` is the length of the shortest way, and `via` the lowest node that precedes it on one.
     """
-    no_node = F.lit(None).cast(edges.schema["src"].dataType)
-    frontier = materialize(
-        sources.select("node", F.lit(0).alias("hops"), no_node.alias("via")), "hops"
-    )
-    levels = [frontier]
-    while not frontier.isEmpty():
-        neighbours = (
-            lookup(edges, frontier.selectExpr("node AS src", "hops"), ["src"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("src").alias("via"))
+    reached = materialize(sources.select("node", F.lit(0).alias("hops")), "hops")
+    while True:
+        known = _with_both_ends(edges, reached, "hops")
+        found = _map_shares(known, _shorten_ways, f"node {_node_type(edges)}, hops int")
+        best = (
+            reached.selectExpr("node", "hops", "false AS is_shorter")
+            .unionByName(found.withColumn("is_shorter", F.lit(True)))
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.bool_or("is_shorter").alias("is_shorter"))
         )
-        frontier = materialize(missing_from(neighbours, union_all(levels), ["node"]), "hops")
-        levels.append(frontier)
-    return union_all(levels)
+        reached = materialize(best, "hops")
+        if reached.where("is_shorter").isEmpty():
+            break
+
+    last_steps = known.selectExpr("dst AS node", "src_hops + 1 AS hops", "src")
+    ways = last_steps.groupBy("node", "hops").agg(F.min("src").alias("via"))
+    return reached.join(ways, ["node", "hops"], "left").drop("is_shorter")
+
+
+def _shorten_ways(edges: pd.DataFrame) -> pd.DataFrame:
+    """The nodes to which these edges give a shorter way than was known."""
+    (src, dst), nodes = _number_nodes(edges)
+    known = np.full(len(nodes), np.inf)
+    known[src], known[dst] = edges["src_hops"].fillna(np.inf), edges["dst_hops"].fillna(np.inf)
+    hops = known.copy()
+    while (shortens := hops[src] + 1 < hops[dst]).any():
+        np.minimum.at(hops, dst[shortens], hops[src[shortens]] + 1)
+    return pd.DataFrame({"node": nodes[hops < known], "hops": hops[hops < known].astype("int32")})
 
 
 def directed_triangles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -107,10 +113,8 @@ def directed_triangles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     degrees = (
         edges.selectExpr(*scope, "explode(array(src, dst)) AS node").groupBy(*scope, "node").count()
     )
-    ranked = edges
-    for end in ("src", "dst"):
-        ranks = degrees.selectExpr(*scope, f"node AS {end}", f"struct(count, node) AS {end}_rank")
-        ranked = lookup(ranked, ranks, [*scope, end])
+    ranks = degrees.selectExpr(*scope, "node", "struct(count, node) AS rank")
+    ranked = _with_both_ends(edges, ranks, "rank", scope)
 
     closing = edges
     for end, other, name in (("src", "dst", "onward"), ("dst", "src", "back")):
@@ -129,3 +133,41 @@ def directed_triangles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         .withColumn("cycle", F.least(*cycles))
         .selectExpr(*scope, "cycle.*", "least(weight, onward[third], back[third]) AS weight")
     )
+
+
+def _map_shares(
+    edges: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Apply `work` to bounded shares of the edges. Only a hub's edges are spread over several."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= EDGES_PER_SHARE:
+                yield work(pd.concat(held))
+                held = []
+        if held:
+            yield work(pd.concat(held))
+
+    return edges.hint("rebalance", "src").mapInPandas(run, schema)
+
+
+def _with_both_ends(
+    edges: DataFrame, nodes: DataFrame, column: str, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Add a column of `nodes` to the edges, as `src_<column>` and `dst_<column>`."""
+    for end in ("src", "dst"):
+        at_end = nodes.selectExpr(*scope, f"node AS {end}", f"{column} AS {end}_{column}")
+        edges = lookup(edges, at_end, [*scope, end], "left")
+    return edges
+
+
+def _number_nodes(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of the edges as numbers from 0, and the node that each number stands for."""
+    codes, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
+    return codes.reshape(2, -1), nodes
+
+
+def _node_type(edges: DataFrame) -> str:
+    return edges.schema["src"].dataType.simpleString()

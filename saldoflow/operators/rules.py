@@ -145,25 +145,29 @@ def statement_timeline(headers: DataFrame, lines: DataFrame, dates: DateRules) -
     it lies after it. So lines are read once, repeated headers never multiply them, and the window
     holds only the distinct dates of a statement, however many rows it has.
     """
-    periods = _statement_keys(
-        headers,
-        F.lit(True).alias("is_header"),
-        dates.value("date_from").alias("day"),
-        dates.value("date_to").alias("ends"),
-    )
-    operations = _statement_keys(
-        lines, F.lit(False).alias("is_header"), dates.value("op_date").alias("day"), "op_date"
-    ).withColumn("op_date", F.when(F.isnotnull("day"), or_empty("op_date")))
-    points = (
-        union_all([periods, operations])
-        .groupBy(*STAGED_STATEMENT_KEY, "is_header", "day", "op_date")
+    periods = (
+        _statement_keys(
+            headers,
+            dates.value("date_from").alias("day"),
+            dates.value("date_to").alias("ends"),
+            *folded("account_no"),
+        )
+        .groupBy(*STAGED_STATEMENT_KEY, "day")
         .agg(
-            F.expr("count_if(is_header) AS header_count"),
-            F.expr("count_if(NOT is_header) AS line_count"),
-            F.expr("bool_or(is_header AND ends IS NULL) AS never_ends"),
+            F.lit(True).alias("is_header"),
+            F.count("*").alias("header_count"),
+            F.bool_or(F.isnull("ends")).alias("never_ends"),
             F.max("ends").alias("ends"),
+            F.min("account_no").alias("account_no"),
         )
     )
+    operations = (
+        _statement_keys(lines, dates.value("op_date").alias("day"), "op_date")
+        .withColumn("op_date", F.when(F.isnotnull("day"), or_empty("op_date")))
+        .groupBy(*STAGED_STATEMENT_KEY, "day", "op_date")
+        .agg(F.lit(False).alias("is_header"), F.count("*").alias("line_count"))
+    )
+    points = union_all([periods, operations])
 
     # An unreadable start is null and sorts first; on one day, lines sort before period starts.
     statement = Window.partitionBy(STAGED_STATEMENT_KEY)
@@ -177,6 +181,7 @@ def statement_timeline(headers: DataFrame, lines: DataFrame, dates: DateRules) -
     covered = (inside if dates.inclusive else strictly_inside).eqNullSafe(True)
     return points.select(
         *STAGED_STATEMENT_KEY,
+        "account_no",
         "op_date",
         "header_count",
         "line_count",

@@ -56,7 +56,13 @@ HEADER_ROW_RULES = (
     Rule(7, "unknown account", rules.UNKNOWN_ACCOUNT, ["account_no"], subject="account_no"),
 )
 CROSS_FILE_RULES = (
-    Rule(8, "header without lines", "NOT has_lines", ["statement_no"], copies="header_count"),
+    Rule(
+        8,
+        "header without lines",
+        "NOT has_lines",
+        ["statement_no", "account_no"],
+        copies="header_count",
+    ),
     Rule(9, "line without header", "NOT has_header", ["statement_no"], copies="line_count"),
     Rule(10, "date outside the period", "is_outside", ["statement_no", "op_date"]),
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,17 +42,19 @@ def find_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each month's files in turn, and report what the staging tables hold after each run."""
-    drop = unpacked_inbox(Dataset(spark, data_dir), *FILE_LAYOUTS)
-    warehouse = Warehouse.scratch(spark)
-    receipts = drop.receipts().withColumn("run_month", F.expr(ARRIVAL_MONTH))
-    months = sorted(row.run_month for row in receipts.select("run_month").distinct().collect())
-
-    reports = [ingest.staging_report(warehouse).limit(0).selectExpr("date(NULL) run_month", "*")]
-    for month in months:
-        with warehouse.begin(f"stage-{month}") as batch:
-            ingest.replace_staging(batch, drop.open(receipts.where(F.col("run_month") == month)))
-        reports.append(ingest.staging_report(warehouse).withColumn("run_month", F.lit(month)))
-    return union_all(reports)
+    data, run_month = Dataset(spark, data_dir), F.expr(ARRIVAL_MONTH)
+    drop, warehouse = unpacked_inbox(data, *FILE_LAYOUTS), Warehouse.scratch(spark)
+
+    def report(month: date | None) -> DataFrame:
+        label = F.lit(month).cast("date").alias("run_month")
+        return ingest.staging_report(warehouse).select(label, "*")
+
+    reports = []
+    for (month,) in sorted(data.read(INBOX_FILES).select(run_month).distinct().collect()):
+        with warehouse.begin("replace-staging") as batch:
+            ingest.replace_staging(batch, drop.open(drop.receipts().where(run_month == month)))
+        reports.append(report(month))
+    return union_all(reports) if reports else report(None).limit(0)
 
 
 def ingest_header_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saldoflow.operators import document_layout as layout
 from saldoflow.operators.documents import assemble_documents
-from saldoflow.sources.folders import Folder, qualify, write_files
+from saldoflow.sources.folders import Folder, TaskFolder, qualify, write_files
 from saldoflow.sources.records import read_records
 from saldoflow.sources.scratch import materialize, scratch_folder
 
@@ -34,7 +34,7 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
     spark = pieces.sparkSession
     folder = qualify(spark, folder)
     parts_folder = qualify(spark, scratch_folder(spark, "document-parts"))
-    Folder(folder).create()
+    Folder(spark, folder).create()
 
     name = F.expr(_FILE_NAME)
     is_whole = F.expr("part_no = 1 AND is_last")
@@ -59,7 +59,7 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
 def _join_parts(
     batches: Iterator[pa.RecordBatch], source: str, target: str
 ) -> Iterator[pa.RecordBatch]:
-    parts, documents = Folder(source), Folder(target)
+    parts, documents = TaskFolder(source), TaskFolder(target)
     for batch in batches:
         for last_part in batch.to_pylist():
             name, count = last_part["file_name"], last_part["part_no"]

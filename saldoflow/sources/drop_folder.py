@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from saldoflow.operators.combine import lookup, union_all
 from saldoflow.schemas import FILE_KEY, FILE_KINDS, FILE_LAYOUTS, RECEIPTS, FileLayout
 from saldoflow.sources import delimited
-from saldoflow.sources.folders import Folder, qualify, write_files
+from saldoflow.sources.folders import Folder, TaskFolder, qualify, write_files
 from saldoflow.sources.scratch import materialize, scratch_folder
 
 _FILE_IN_LOT = [*FILE_KEY, "lot"]
@@ -90,7 +90,7 @@ class DropFolder:
         self.encoding = encoding
         self.files_path = qualify(spark, f"{root}/files")
         self.receipts_path = qualify(spark, f"{root}/receipts")
-        Folder(self.receipts_path).create()
+        Folder(spark, self.receipts_path).create()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> DropFolder:
@@ -120,9 +120,8 @@ class DropFolder:
         """Copy one file of any size into the lot of its arrival hour, and write its receipt."""
         lot = f"{arrived_at:%Y-%m-%d-%H}"
         source_folder, source_name = posixpath.split(qualify(self.spark, path))
-        size = Folder(self.files_path).write(
-            f"{lot}/{layout.kind}/{delivery_id}.txt", Folder(source_folder).read(source_name)
-        )
+        content = TaskFolder(source_folder).read(source_name)
+        size = TaskFolder(self.files_path).write(f"{lot}/{layout.kind}/{delivery_id}.txt", content)
         receipt = (delivery_id, layout.kind, arrived_at, user_name, host_name, lot, size)
         self._add_receipts(self.spark.createDataFrame([receipt], RECEIPTS.ddl))
 

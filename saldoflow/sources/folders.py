@@ -1,10 +1,14 @@
-"""Single named files on shared storage, which Spark's own writers cannot produce."""
+"""Single named files on shared storage, which Spark's own writers cannot produce.
+
+A file is written under a hidden name and renamed when complete, so nobody sees half of one.
+"""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from functools import cache
 
 import pyarrow as pa
@@ -15,15 +19,49 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CHUNK_BYTES = 4 * 1024 * 1024
 
 
+class Folder:
+    """A folder as the session sees it, with the cluster's file systems and credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+        self.uri: str = self._path.toString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def names(self) -> list[str]:
+        """The sorted names in the folder, without those that Spark treats as hidden."""
+        listing = self._files.listStatus(self._path) if self._files.exists(self._path) else []
+        return sorted(name for item in listing if (name := item.getPath().getName())[0] not in "._")
+
+    def read(self, name: str) -> bytes:
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_new(self, name: str, content: bytes) -> bool:
+        """Write a small file unless it exists, and tell whether it was written."""
+        unfinished = self._child(_hidden_name())
+        with closing(self._files.create(unfinished)) as stream:
+            stream.write(content)
+        return not self.has(name) and self._files.rename(unfinished, self._child(name))
+
+    def _child(self, name: str):
+        return self._new_path(self._path, name)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The path as a full URI, resolved against the cluster's default file system."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return filesystem.makeQualified(hadoop_path).toString()
+    return Folder(spark, path).uri
 
 
-class Folder:
-    """A folder given by a full URI. Usable inside tasks, where there is no Spark session."""
+class TaskFolder:
+    """A folder as a Python task sees it: by its full URI, through pyarrow, without a session."""
 
     def __init__(self, uri: str):
         scheme, _, location = uri.partition(":")
@@ -35,17 +73,6 @@ class Folder:
             self._files, top = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
             self._path = posixpath.join(top, path)
 
-    def create(self) -> None:
-        self._files.create_dir(self._path)
-
-    def has(self, name: str) -> bool:
-        return self._files.get_file_info(f"{self._path}/{name}").type != fs.FileType.NotFound
-
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without those that Spark treats as hidden."""
-        listing = self._files.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
-        return sorted(item.base_name for item in listing if item.base_name[0] not in "._")
-
     def read(self, name: str) -> Iterator[bytes]:
         """The file's content, in chunks of bounded size."""
         with self._files.open_input_stream(f"{self._path}/{name}", compression=None) as stream:
@@ -53,10 +80,10 @@ class Folder:
                 yield chunk
 
     def write(self, name: str, chunks: Iterable[bytes]) -> int:
-        """Write a file and return its size. It gets its name only once it is complete."""
+        """Write a file of any size in place of an earlier one, and return its size."""
         target = f"{self._path}/{name}"
         parent = posixpath.dirname(target)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}"
+        unfinished = f"{parent}/{_hidden_name()}"
         self._files.create_dir(parent)
         with self._files.open_output_stream(unfinished, compression=None) as stream:
             size = sum(stream.write(chunk) for chunk in chunks)
@@ -72,10 +99,14 @@ def write_files(files: DataFrame) -> DataFrame:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_folder = cache(Folder)
+        open_folder = cache(TaskFolder)
         for batch in batches:
             for folder, name, content in zip(batch["folder"], batch["file_name"], batch["content"]):
                 open_folder(folder.as_py()).write(name.as_py(), [content.as_buffer()])
             yield batch.drop_columns("content")
 
     return files.mapInArrow(write, files.drop("content").schema)
+
+
+def _hidden_name() -> str:
+    return f".{uuid.uuid4().hex}"

@@ -48,7 +48,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = qualify(spark, root)
-        self.commits = Folder(f"{self.root}/_commits")
+        self.commits = Folder(spark, f"{self.root}/_commits")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -67,7 +67,7 @@ class Warehouse:
         newest = bisect_left(range(1, bound), True, key=is_unused)
         if not newest:
             return CommitRecord()
-        return CommitRecord(**json.loads(b"".join(self.commits.read(_record_name(newest)))))
+        return CommitRecord(**json.loads(self.commits.read(_record_name(newest))))
 
     def has_table(self, table: Table) -> bool:
         return table.name in self.latest().folders
@@ -100,8 +100,11 @@ class Warehouse:
     def obsolete_folders(self) -> list[str]:
         """Replaced or abandoned folders, for a retention job to clear while no batch runs."""
         in_use = {folder for folders in self.latest().folders.values() for folder in folders}
-        tables = [f"{self.root}/{name}" for name in Folder(self.root).names()]
-        present = [f"{table}/{name}" for table in tables for name in Folder(table).names()]
+        present = [
+            f"{self.root}/{table}/{attempt}"
+            for table in Folder(self.spark, self.root).names()
+            for attempt in Folder(self.spark, f"{self.root}/{table}").names()
+        ]
         return [folder for folder in present if folder not in in_use]
 
 
@@ -154,10 +157,9 @@ class Batch:
         self.record.folders.setdefault(table.name, []).append(qualify(self.warehouse.spark, path))
 
     def commit(self) -> None:
-        name = _record_name(self.record.number)
-        if self.warehouse.commits.has(name):
+        content = json.dumps(asdict(self.record), indent=1).encode()
+        if not self.warehouse.commits.write_new(_record_name(self.record.number), content):
             raise ConcurrentWriteError(f"the warehouse changed during {self.record.batch_name}")
-        self.warehouse.commits.write(name, [json.dumps(asdict(self.record), indent=1).encode()])
 
 
 def _record_name(number: int) -> str:

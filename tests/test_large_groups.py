@@ -90,7 +90,7 @@ def test_line_blocks_at_their_edges_and_at_the_ends_of_the_range(spark):
 
 
 def test_components_of_a_long_chain_a_hub_and_pairs_across_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(graph, "EDGES_PER_MERGE", 100)
+    monkeypatch.setattr(graph, "EDGES_PER_SHARE", 100)
     chain = [(f"c{n}", f"c{n + 1}") for n in range(1500)]
     hub = [(f"h{n}", "h") for n in range(1500)]
     pairs = [(f"a{n}", f"b{n}") for n in range(50)]
@@ -105,14 +105,22 @@ def test_components_of_a_long_chain_a_hub_and_pairs_across_many_tasks(spark, mon
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
-def test_shortest_hops_follow_direction_and_prefer_the_lowest_way(spark):
+@pytest.mark.parametrize("tasks", [{}, MANY_SMALL_TASKS], ids=["one share", "many shares"])
+def test_shortest_hops_follow_direction_and_prefer_the_lowest_way(spark, tasks):
     pairs = ["sb", "sa", "bc", "ac", "cs", "cd", "de", "ef", "fg", "gh", "hi", "ij", "jk", "xs"]
     edges = spark.createDataFrame([tuple(pair) for pair in pairs], "src string, dst string")
-    reached = graph.shortest_hops(edges, spark.createDataFrame([("s",)], "node string"))
+    with settings(spark, tasks):
+        reached = graph.shortest_hops(edges, spark.createDataFrame([("s",)], "node string"))
     tail = [(node, hops, via) for hops, (via, node) in enumerate(pairs[5:-1], start=3)]
     assert_same_rows(reached, [("s", 0, None), ("a", 1, "s"), ("b", 1, "s"), ("c", 2, "a"), *tail])
 
 
+def test_shortest_hops_along_a_long_chain(spark):
+    edges = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
+    reached = graph.shortest_hops(edges, spark.range(1).toDF("node"))
+    assert_same_rows(reached, [(n, n, n - 1 if n else None) for n in range(2001)])
+
+
 def test_triangles_around_a_hub(spark):
     rng = random.Random(5)
     weights = {
