@@ -58,17 +58,19 @@ class Backfill:
 
     def steps(self) -> Iterator[tuple[date, Table]]:
         """Load the unfinished months, reporting each write. It is safe to stop after any."""
-        for month in self.months():
+        months = self.months()
+        for month in months:
             if self.warehouse.is_committed(self.name, step=month.toordinal()):
                 continue
             if self.warehouse.latest().batch_name != self.name:
                 raise ConcurrentWriteError(f"the warehouse changed during {self.name}")
             batch = self.warehouse.begin(self.name, step=month.toordinal())
             for table, pending in _PENDING.items():
-                batch.append(
-                    table, self.warehouse.read(pending).where(F.col("batch_month") == month)
-                )
+                rows = self.warehouse.read(pending).where(F.col("batch_month") == month)
+                batch.append(table, rows)
                 yield month, table
+            if month == months[-1]:
+                batch.clear(*_PENDING.values())
             batch.commit()
 
     def run(self) -> None:

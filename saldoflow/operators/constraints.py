@@ -51,9 +51,7 @@ def check_primary_keys(staged: Staged, ledger: Ledger) -> DataFrame:
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys of `child` that `parent` lacks, with the number of `child_rows` that carry each."""
     counted = child.groupBy(*key).agg(F.count("*").alias("child_rows"))
-    parents = parent.select(*key, F.lit(True).alias("has_parent")).distinct()
-    # An anti join would be moved below the count, and would then shuffle every child row.
-    return counted.join(parents, list(key), "left").where("has_parent IS NULL").drop("has_parent")
+    return missing_from(counted, parent, key)
 
 
 def check_foreign_keys(

@@ -138,7 +138,10 @@ def directed_triangles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _map_shares(
     edges: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
-    """Apply `work` to bounded shares of the edges. Only a hub's edges are spread over several."""
+    """Apply `work` to bounded shares of the edges.
+
+    Sorting keeps a node's edges together, and gives a task that is repeated the same shares.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -150,7 +153,7 @@ def _map_shares(
         if held:
             yield work(pd.concat(held))
 
-    return edges.hint("rebalance", "src").mapInPandas(run, schema)
+    return edges.hint("rebalance", "src").sortWithinPartitions("src", "dst").mapInPandas(run, schema)
 
 
 def _with_both_ends(

@@ -38,7 +38,8 @@ def scan(
     first row; and for each column in `sums`, `running_<column>` up to and including the row and
     `total_<column>` for the whole group. Without `keys`, the whole table is one group.
 
-    `order` must be unique within a group. Key, order and summed columns must not be null.
+    `order` must be unique within a group. Key, order and summed columns must not be null. The
+    rows are read three times but shuffled once, so store them first if they are costly to compute.
     """
     sliced = _cut_into_slices(rows, keys, order)
     slice_key = [_GROUP, *keys, _SLICE]
@@ -77,7 +78,10 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         ahead = f"{_SLICE} + {2**step}"
         passed = f"get({_CUTS}, {ahead} - 1) <= {point}"
         sliced = sliced.withColumn(_SLICE, F.expr(f"if({passed}, {ahead}, {_SLICE})"))
-    return sliced.withColumn(_IS_CUT, F.isnotnull(_CUTS)).drop(_CUTS)
+    sliced = sliced.withColumn(_IS_CUT, F.isnotnull(_CUTS)).drop(_CUTS)
+    # The optimizer traces a join key back through its aliases, tripling it at every search step.
+    # It stops at a generator.
+    return sliced.withColumn(_SLICE, F.explode(F.array(_SLICE)))
 
 
 def _group_hash(keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -74,7 +74,7 @@ def check_created_date(headers: DataFrame, dates: DateRules = DateRules()) -> Da
 
 def check_no_future_dates(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rule 5: headers with a date on or after `as_of`, the day their delivery was received."""
-    dated = with_date_values(headers, DateRules()).join(_load_days(deliveries), "delivery_id")
+    dated = lookup(with_date_values(headers, DateRules()), _load_days(deliveries), ["delivery_id"])
     return dated.where(DATE_NOT_IN_THE_PAST).select(*STAGED_STATEMENT_KEY, *HEADER_DATES, "as_of")
 
 
@@ -130,11 +130,9 @@ def describe_headers(
 ) -> DataFrame:
     """Every header row with all that the conditions of rules 3 to 7 look at."""
     listed = _listed_currencies(master.currencies).withColumn("is_listed_currency", F.lit(True))
-    return (
-        lookup(with_date_values(headers, dates), listed.distinct(), ["currency"], "left")
-        .join(master.accounts, "account_no", "left")
-        .join(_load_days(deliveries), "delivery_id", "left")
-    )
+    described = lookup(with_date_values(headers, dates), listed.distinct(), ["currency"], "left")
+    described = lookup(described, master.accounts, ["account_no"], "left")
+    return lookup(described, _load_days(deliveries), ["delivery_id"], "left")
 
 
 def statement_timeline(headers: DataFrame, lines: DataFrame, dates: DateRules) -> DataFrame:

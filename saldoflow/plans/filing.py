@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldoflow.jobs import publish
-from saldoflow.operators import conformance, documents, readback, reports
+from saldoflow.operators import conformance, conversion, documents, readback, reports
 from saldoflow.operators.requests import DETAILS, XML, requests_for, statement_report
 from saldoflow.plans.workspace import FILING
-from saldoflow.schemas import LEDGER_LINES, LEDGER_STATEMENTS, REPORT_REQUESTS
+from saldoflow.schemas import LEDGER_LINES, LEDGER_STATEMENTS, LINE_KEY, REPORT_REQUESTS
 from saldoflow.sources.dataset import Dataset, read_tables
 from saldoflow.sources.scratch import materialize, scratch_folder
 from saldoflow.sources.warehouse import Warehouse
@@ -38,18 +38,55 @@ def lines_with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.attach_statement(data.ledger(), data.master()).select(*line, *statement, *_OWNER)
 
 
+def debit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each statement's exact sum of negative amounts."""
+    totals = reports.debit_totals(Dataset(spark, data_dir).ledger())
+    return totals.select("statement_no", "debit_total")
+
+
+def credit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each statement's exact sum of positive amounts."""
+    totals = reports.credit_totals(Dataset(spark, data_dir).ledger())
+    return totals.select("statement_no", "credit_total")
+
+
+def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each statement's number of lines."""
+    counts = reports.line_counts(Dataset(spark, data_dir).ledger())
+    return counts.select("statement_no", "line_count")
+
+
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's exact debit total, credit total and line count."""
     totals = reports.control_totals(Dataset(spark, data_dir).ledger())
     return totals.select("statement_no", "debit_total", "credit_total", "line_count")
 
 
+def format_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's amount and balance in the notation of a filing."""
+    amounts = ["amount", "balance_after"]
+    lines = Dataset(spark, data_dir).read(LEDGER_LINES).select(*LINE_KEY, *amounts)
+    return conversion.format_amounts(lines, amounts)
+
+
+def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement's dates in the notation of a filing."""
+    dates = ["created_date", "date_from", "date_to"]
+    statements = Dataset(spark, data_dir).read(LEDGER_STATEMENTS).select("statement_no", *dates)
+    return conversion.format_dates(statements, dates)
+
+
 def header_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement with its account, balances, dates and control totals, as filed."""
     data = Dataset(spark, data_dir)
     return reports.header_report(data.ledger(), data.master())
 
 
+def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header report, sorted by statement number and with numbered rows."""
+    return reports.sort_report(materialize(header_report(spark, data_dir), "report"))
+
+
 def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger line, as filed."""
     data = Dataset(spark, data_dir)
@@ -73,6 +110,18 @@ def owner_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.owner_sections(data.read(LEDGER_STATEMENTS), data.master())
 
 
+def identity_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tax identity within each document's owner section."""
+    data = Dataset(spark, data_dir)
+    return documents.identity_sections(data.read(LEDGER_STATEMENTS), data.master())
+
+
+def address_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address within each document's owner section."""
+    data = Dataset(spark, data_dir)
+    return documents.address_sections(data.read(LEDGER_STATEMENTS), data.master())
+
+
 def account_balance_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's account number section and balance section."""
     return documents.account_balance_sections(*read_tables(spark, data_dir, LEDGER_STATEMENTS))

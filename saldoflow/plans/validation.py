@@ -152,17 +152,14 @@ def check_account_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake_history.check_account_check_digits(*tables)
 
 
-def log_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the rejections to the existing error log, replay that, and return the new details."""
-    data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    error_log.adopt_error_log(warehouse, data.path(ERROR_EVENTS), data.path(ERROR_DETAILS))
-    staged = data.staged()
-    violations = validation.validate_batch(staged, data.master())
-    checked = error_log.Validation.run(staged.deliveries, violations)
-    for _ in range(2):
-        error_log.log_validation_errors(warehouse, checked, "staged-deliveries")
+def log_error_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the rejections to the existing error log, and return all its events, old and new."""
+    return _warehouse_after_logging(spark, data_dir).read(LOG_EVENTS)
+
 
+def log_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the rejections to the existing error log, and return each new detail with its event."""
+    warehouse = _warehouse_after_logging(spark, data_dir)
     events, details = warehouse.read_together(LOG_EVENTS, LOG_DETAILS)
     return lookup(details, events.where("delivery_id IS NOT NULL"), ["event_id"]).select(
         "event_id",
@@ -190,3 +187,15 @@ def track_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = data.staged()
     verdicts = materialize(validation.validate_deliveries(staged, data.master()), "verdicts")
     return intake_history.track_resubmissions(staged.headers, verdicts)
+
+
+def _warehouse_after_logging(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse with the dataset's log, after logging its rejections and replaying that."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    error_log.adopt_error_log(warehouse, data.path(ERROR_EVENTS), data.path(ERROR_DETAILS))
+    staged = data.staged()
+    violations = validation.validate_batch(staged, data.master())
+    checked = error_log.Validation.run(staged.deliveries, violations)
+    for _ in range(2):
+        error_log.log_validation_errors(warehouse, checked, "staged-deliveries")
+    return warehouse

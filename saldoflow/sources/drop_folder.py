@@ -6,13 +6,12 @@ empty one. Files uploaded together share a lot, and a job lists only the lots th
 
     <root>/files/<lot>/<headers or lines>/<delivery_id>.txt
     <root>/receipts/*.parquet
-
-A lot's name consists of letters, digits and hyphens.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -146,7 +145,7 @@ class DropFolder:
         """Every row, with its file and whether it is `faulty`, in the lots of the receipts."""
         effort = F.sum(F.col("size_bytes") + _BYTES_TO_OPEN_A_FILE).alias("effort")
         folders = receipts.groupBy("lot", "file_kind").agg(effort).collect()
-        paths = [f"{self.files_path}/{folder.lot}/{folder.file_kind}" for folder in folders]
+        paths = [self._lot_path(folder.lot, folder.file_kind) for folder in folders]
         tasks = sum(folder.effort for folder in folders) // _BYTES_PER_TASK
         faulty = [
             F.when(F.col("file_kind") == layout.kind, delimited.is_faulty(layout))
@@ -166,6 +165,11 @@ class DropFolder:
             .coalesce(max(tasks, self.spark.sparkContext.defaultParallelism))
         )
 
+    def _lot_path(self, lot: str, kind: str) -> str:
+        if not re.fullmatch("[A-Za-z0-9-]+", lot):
+            raise ValueError(f"lot {lot!r} must consist of letters, digits and hyphens")
+        return f"{self.files_path}/{lot}/{kind}"
+
     def _add_receipts(self, receipts: DataFrame) -> None:
         receipts.select(RECEIPTS.columns).write.mode("append").parquet(self.receipts_path)
 

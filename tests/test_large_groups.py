@@ -1,6 +1,7 @@
 """The operators that keep a large group out of any single task, against plain Python."""
 
 import random
+import time
 from collections import defaultdict
 from itertools import permutations
 
@@ -60,6 +61,13 @@ def test_scan_spreads_a_hot_group(spark):
         assert busiest_task_share(ordered.scan(half_in_one_group(spark), ["key"], ["id"])) < 0.2
 
 
+def test_scan_is_planned_quickly_for_a_large_cluster(spark):
+    started = time.monotonic()
+    with settings(spark, {"spark.sql.shuffle.partitions": "50000"}):
+        ordered.scan(half_in_one_group(spark), ["key"], ["id"]).where("position > 1").explain()
+    assert time.monotonic() - started < 30
+
+
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     scaled_down = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",

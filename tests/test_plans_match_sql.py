@@ -4,6 +4,7 @@ import pytest
 
 from saldoflow.plans import equivalent_sql, filing, validation
 from saldoflow.plans.catalog import PLANS
+from saldoflow.schemas import ERROR_EVENTS
 from tests.support import assert_same_rows, duck, sql_rows
 
 
@@ -31,6 +32,17 @@ def test_logged_errors_name_every_offender_under_a_new_event(spark, data_dir):
     assert all(row.subject in row.detail and row.message.startswith(row.stage) for row in rows)
 
 
+def test_logging_keeps_the_old_events_and_adds_one_per_rejection(spark, data_dir):
+    tables = duck(data_dir)
+    events = validation.log_error_events(spark, data_dir)
+    old = events.where("delivery_id IS NULL").select(ERROR_EVENTS.columns)
+    assert_same_rows(old, tables.view("error_events").fetchall())
+
+    verdicts = sql_rows(tables, "validate_deliveries", "delivery_id, failed_rule")
+    new = events.where("delivery_id IS NOT NULL").select("delivery_id", "rule_no")
+    assert_same_rows(new, [(delivery_id, rule) for delivery_id, rule in verdicts if rule])
+
+
 def test_export_manifest_describes_the_requested_statements(spark, data_dir):
     manifest = filing.export_documents(spark, data_dir)
     expected = sql_rows(duck(data_dir), "exported_contents")
