@@ -153,7 +153,8 @@ def _map_shares(
         if held:
             yield work(pd.concat(held))
 
-    return edges.hint("rebalance", "src").sortWithinPartitions("src", "dst").mapInPandas(run, schema)
+    in_order = edges.hint("rebalance", "src").sortWithinPartitions("src", "dst")
+    return in_order.mapInPandas(run, schema)
 
 
 def _with_both_ends(
