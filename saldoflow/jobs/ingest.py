@@ -15,7 +15,7 @@ from saldoflow.jobs.error_log import Validation, log_entries
 from saldoflow.jobs.ledger import ledger_entries, read_ledger
 from saldoflow.model import MasterData, Staged
 from saldoflow.operators.combine import missing_from, union_all
-from saldoflow.operators.promotion import PROMOTED, has_outcome, promote_statements
+from saldoflow.operators.promotion import is_promoted, promote_statements
 from saldoflow.operators.rules import DateRules
 from saldoflow.operators.validation import validate_batch, validate_headers
 from saldoflow.schemas import (
@@ -120,13 +120,7 @@ def ingest_lines(
                 CONSUMED_FILES: _accepted_files(load.verdicts, LINE_FILE),
             }
         )
-
-    is_promoted = has_outcome(PROMOTED)
-    shares = written[STATEMENT_OUTCOMES].groupBy("delivery_id").agg(
-        F.count_if(is_promoted).alias("promoted_statements"),
-        F.sum(F.when(is_promoted, F.col("line_count"))).alias("promoted_lines"),
-        F.count_if(~is_promoted).alias("refused_statements"),
-    )
+    shares = _ledger_shares(written[STATEMENT_OUTCOMES])
     statuses = _file_statuses(opened, load.verdicts, LINE_FILE).drop("detail_count")
     return statuses.join(shares, "delivery_id", "left").fillna(0, shares.columns[1:])
 
@@ -150,3 +144,11 @@ def _file_statuses(opened: OpenedFiles, verdicts: DataFrame, layout: FileLayout)
         "failed_rule",
         "coalesce(detail_count, 0) AS detail_count",
     )
+
+
+def _ledger_shares(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("delivery_id").agg(
+        F.count_if(is_promoted()).alias("promoted_statements"),
+        F.sum(F.when(is_promoted(), F.col("line_count"))).alias("promoted_lines"),
+        F.count_if(~is_promoted()).alias("refused_statements"),
+    )

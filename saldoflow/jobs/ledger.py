@@ -58,7 +58,7 @@ def without_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
 
 def ledger_entries(outcomes: DataFrame, raw_lines: DataFrame) -> dict[Table, DataFrame]:
     """What to append after `promote_statements`: the promoted rows, and every outcome."""
-    promoted = outcomes.where(promotion.has_outcome(promotion.PROMOTED))
+    promoted = outcomes.where(promotion.is_promoted())
     return {
         STORED_STATEMENTS: promoted.withColumn("filing_purpose", F.lit(FIRST_FILING)),
         STORED_LINES: promotion.typed_lines_of(promoted, raw_lines),

@@ -104,12 +104,19 @@ def file_new_statements(
     with warehouse.begin("file-new-statements", step=run) as batch:
         delivered = delivered_part(read_ledger(warehouse))
         unfiled = without_versions(delivered.statements, warehouse.read(FILED_VERSIONS))
-        pieces = render_documents(Ledger(unfiled, delivered.lines), master, filing)
-        manifest = export_documents(pieces, f"{folder}/run-{run:06d}")
         filed = batch.append(FILED_VERSIONS, attach_owner(unfiled, master))
+        pieces = render_documents(_listed_part(delivered, filed), master, filing)
+        manifest = export_documents(pieces, f"{folder}/run-{run:06d}")
     return filed.join(manifest, "statement_no")
 
 
+def _listed_part(ledger: Ledger, versions: DataFrame) -> Ledger:
+    """The listed statements and their lines. The bound on ids lets the scan skip older loads."""
+    is_recent = F.col("delivery_id") >= versions.agg(F.min("delivery_id")).first()[0]
+    recent = ledger.statements.where(is_recent), ledger.lines.where(is_recent)
+    return Ledger(*(lookup(rows, versions, ["statement_no"], "left_semi") for rows in recent))
+
+
 def files_to_documents(
     drop: DropFolder,
     warehouse: Warehouse,

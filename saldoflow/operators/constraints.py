@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from saldoflow.functions.keys import folded, or_empty
 from saldoflow.functions.parsing import parse_line_no
 from saldoflow.model import Ledger, MasterData, Staged
-from saldoflow.operators.combine import lookup, missing_from, union_all
+from saldoflow.operators.combine import lookup, matching, missing_from, union_all
 from saldoflow.operators.conversion import HEADER_VALUES, LINE_VALUES, Reader
 from saldoflow.schemas import LINE_KEY, STAGED_STATEMENT_KEY
 
 
 def check_primary_key(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys that repeat within a delivery of `incoming` or that `stored` already has."""
+    """Keys that repeat within a delivery of `incoming` or that `stored` already has.
+
+    `stored` is narrowed by the key's first column, so that a small load never shuffles it.
+    """
     counted = incoming.groupBy("delivery_id", *key).agg(F.count("*").alias("occurrences"))
-    stored_keys = stored.select(*key, F.lit(True).alias("already_stored"))
+    nearby = matching(stored, incoming, key[:1])
+    stored_keys = nearby.select(*key, F.lit(True).alias("already_stored"))
     return (
         lookup(counted, stored_keys, key, "left")
         .where("occurrences > 1 OR already_stored")

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldoflow.functions import totals
-from saldoflow.functions.keys import or_empty
+from saldoflow.functions.keys import folded, or_empty
 from saldoflow.model import Ledger, Staged
-from saldoflow.operators.combine import lookup
+from saldoflow.operators.combine import lookup, matching
 from saldoflow.operators.conversion import type_headers, type_lines
 from saldoflow.operators.line_blocks import line_blocks
 from saldoflow.schemas import LEDGER_STATEMENTS, STAGED_STATEMENT_KEY
@@ -27,8 +27,9 @@ PROMOTED = "promoted"
 _HEADER_COLUMNS = ["delivery_id", "received_at", *LEDGER_STATEMENTS.columns]
 
 
-def has_outcome(*outcomes: str) -> Column:
-    return F.col("outcome").isin(*outcomes)
+def is_promoted() -> Column:
+    """Whether a row of `promote_statements` enters the ledger."""
+    return F.col("outcome") == PROMOTED
 
 
 def promote_statements(staged: Staged, verdicts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -38,12 +39,14 @@ def promote_statements(staged: Staged, verdicts: DataFrame, stored: DataFrame) -
     number used twice, a number that the `stored` statements have, a number that an earlier
     delivery brings too, and otherwise promotion. `net_amount` is null unless promoted.
     """
-    stored_numbers = stored.select("statement_no", F.lit(ALREADY_STORED).alias("conflict"))
-    checked = materialize(
-        lookup(check_statements(staged, verdicts), stored_numbers, ["statement_no"], "left")
-        .withColumn("refusal", F.coalesce("fault", "conflict")),
-        "checked-statements",
+    # Usually the delivered numbers are few, and then the ledger is filtered without a shuffle.
+    delivered = staged.headers.select(folded("statement_no"))
+    conflicts = matching(stored, delivered, ["statement_no"]).select(
+        "statement_no", F.lit(ALREADY_STORED).alias("conflict")
     )
+    checked = lookup(check_statements(staged, verdicts), conflicts, ["statement_no"], "left")
+    checked = materialize(checked.withColumn("refusal", F.coalesce("fault", "conflict")), "checked")
+
     arrival = F.struct("received_at", "delivery_id")
     contested = (
         checked.where("refusal IS NULL")
@@ -55,7 +58,7 @@ def promote_statements(staged: Staged, verdicts: DataFrame, stored: DataFrame) -
     return (
         lookup(checked, contested, ["statement_no"], "left")
         .withColumn("outcome", F.coalesce("refusal", F.when(came_later, RESENT), F.lit(PROMOTED)))
-        .withColumn("net_amount", F.when(has_outcome(PROMOTED), F.col("net_amount")))
+        .withColumn("net_amount", F.when(is_promoted(), F.col("net_amount")))
         .select(*_HEADER_COLUMNS, "outcome", "line_count", "net_amount")
     )
 

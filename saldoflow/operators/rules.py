@@ -192,41 +192,32 @@ def statement_timeline(headers: DataFrame, lines: DataFrame, dates: DateRules) -
 
 def compare_date_rule_modes(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per delivery and date rule, the rows flagged only as text, only as dates, or either way."""
-    modes = {"as_text": DateRules("text"), "as_dates": DateRules("typed")}
-    conditions = F.expr(f"array({PERIOD_REVERSED}, {CREATED_BEFORE_PERIOD})")
-    judged = headers
-    for mode, dates in modes.items():
-        values = {f"{column}_value": dates.value(column) for column in HEADER_DATES}
-        judged = judged.withColumns(values).withColumn(mode, conditions)
-    header_flags = judged.selectExpr(
-        "delivery_id",
-        "1L AS row_count",
-        "stack(2, 3, as_text[0], as_dates[0] IS TRUE, 4, as_text[1], as_dates[1] IS TRUE)"
-        " AS (rule_no, as_text, as_dates)",
+    flagged = union_all(
+        _flagged_rows(headers, lines, DateRules(mode)).withColumnRenamed("row_count", mode)
+        for mode in ("text", "typed")
+    )
+    # A mode flags either all rows that have the same texts or none of them.
+    same_texts = flagged.groupBy("rule_no", *STAGED_STATEMENT_KEY, *HEADER_DATES, "op_date").agg(
+        F.zeroifnull(F.sum("text")).alias("text"), F.zeroifnull(F.sum("typed")).alias("typed")
+    )
+    both = F.least("text", "typed")
+    return same_texts.groupBy("delivery_id", "rule_no").agg(
+        F.sum(F.col("text") - both).alias("text_only"),
+        F.sum(F.col("typed") - both).alias("typed_only"),
+        F.sum(both).alias("both_modes"),
     )
 
-    line_flags = (
-        union_all(
-            check_line_in_period(lines, headers, dates).withColumn("mode", F.lit(mode))
-            for mode, dates in modes.items()
-        )
-        .groupBy(*STAGED_STATEMENT_KEY, "op_date")
-        .agg(
-            F.lit(10).alias("rule_no"),
-            F.max("line_count").alias("row_count"),
-            *(F.bool_or(F.col("mode") == mode).alias(mode) for mode in modes),
-        )
+
+def _flagged_rows(headers: DataFrame, lines: DataFrame, dates: DateRules) -> DataFrame:
+    """The date texts that break rule 3, 4 or 10, each standing for `row_count` staged rows."""
+    broken = f"array(if({PERIOD_REVERSED}, 3, NULL), if({CREATED_BEFORE_PERIOD}, 4, NULL))"
+    in_headers = with_date_values(headers, dates).selectExpr(
+        *STAGED_STATEMENT_KEY, *HEADER_DATES, f"explode({broken}) AS rule_no", "1L AS row_count"
     )
-    return (
-        header_flags.unionByName(line_flags.select(header_flags.columns))
-        .where("as_text OR as_dates")
-        .groupBy("delivery_id", "rule_no")
-        .agg(
-            F.expr("sum(if(as_dates, 0, row_count)) AS text_only"),
-            F.expr("sum(if(as_text, 0, row_count)) AS typed_only"),
-            F.expr("sum(if(as_text AND as_dates, row_count, 0)) AS both_modes"),
-        )
+    in_lines = check_line_in_period(lines, headers, dates).selectExpr(
+        *STAGED_STATEMENT_KEY, "op_date", "10 AS rule_no", "line_count AS row_count"
     )
+    return union_all([in_headers.where("rule_no IS NOT NULL"), in_lines])
 
 
 def _statement_keys(rows: DataFrame, *more: Column | str) -> DataFrame:

@@ -121,7 +121,7 @@ _ARRIVAL = dict(
     host_name="string",
 )
 INBOX_FILES = Table.of("inbox_files", **_ARRIVAL, file_bytes="binary")
-RECEIPTS = Table.of("receipts", **_ARRIVAL, lot="string", size_bytes="bigint")
+RECEIPTS = Table.of("receipts", **_ARRIVAL, lot="string")
 CONSUMED_FILES = Table.of("consumed_files", delivery_id="bigint", file_kind="string")
 MALFORMED_ROWS = Table.of(
     "malformed_rows",

@@ -25,8 +25,6 @@ from saldoflow.sources.folders import Folder, TaskFolder, qualify, write_files
 from saldoflow.sources.scratch import materialize, scratch_folder
 
 _FILE_IN_LOT = [*FILE_KEY, "lot"]
-_BYTES_PER_TASK = 128 * 1024 * 1024
-_BYTES_TO_OPEN_A_FILE = 64 * 1024
 
 
 def latest_receipts(receipts: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
 class OpenedFiles:
     """Files that have been read once: a row for each in `files`, and their text in `rows`.
 
-    `malformed` is null for a file that was not asked for and merely shares a lot with one that was.
+    `is_wanted` is false for a file that merely shares a lot with one that was asked for.
     """
 
     files: DataFrame
@@ -48,7 +46,7 @@ class OpenedFiles:
 
     def of_kind(self, layout: FileLayout) -> DataFrame:
         """The receipts of one kind with `malformed` and `data_rows`, 0 for a malformed file."""
-        return self.files.where(F.isnotnull("malformed") & (F.col("file_kind") == layout.kind))
+        return self.files.where(F.col("is_wanted") & (F.col("file_kind") == layout.kind))
 
     def deliveries(self) -> DataFrame:
         """One row per delivery, received when and from where its later file arrived.
@@ -56,20 +54,20 @@ class OpenedFiles:
         For each kind it has `<kind>_malformed` and `<kind>_rows`, null if that file is absent.
         """
         per_kind = [f"{kind}_{name}" for kind in FILE_KINDS for name in ("malformed", "rows")]
-        return self.files.where("is_latest").selectExpr(
+        return self.files.where("is_latest AND is_wanted").selectExpr(
             "delivery_id", "arrived_at AS received_at", "user_name", "host_name", *per_kind
         )
 
     def data_rows(self, layout: FileLayout) -> DataFrame:
         """`delivery_id` and the text columns of the well-formed files of one kind."""
         rows = self.rows.where(F.col("file_kind") == layout.kind).where("delivery_id IS NOT NULL")
-        left_out = self.files.where("malformed IS NOT FALSE")
+        left_out = self.files.where("malformed OR NOT is_wanted")
         well_formed = lookup(rows, left_out, _FILE_IN_LOT, "left_anti")
         return delimited.split_fields(well_formed, layout, ["delivery_id"])
 
     def malformed_rows(self) -> DataFrame:
         """Every problem that keeps one of the files from loading."""
-        faulty, malformed = self.rows.where("faulty"), self.files.where("malformed")
+        faulty, malformed = self.rows.where("faulty"), self.files.where("malformed AND is_wanted")
         return list_problems(lookup(faulty, malformed, _FILE_IN_LOT, "left_semi"))
 
 
@@ -101,7 +99,6 @@ class DropFolder:
         delivered = files.where(F.col("file_kind").isin(FILE_KINDS)).withColumn("lot", F.lit(lot))
         named = delivered.selectExpr(
             "* EXCEPT (file_bytes)",
-            "bigint(length(file_bytes)) AS size_bytes",
             "concat(lot, '/', file_kind, '/', delivery_id, '.txt') AS file_name",
             "file_bytes AS content",
         )
@@ -116,12 +113,12 @@ class DropFolder:
         user_name: str,
         host_name: str,
     ) -> None:
-        """Copy one file of any size into the lot of its arrival hour, and write its receipt."""
-        lot = f"{arrived_at:%Y-%m-%d-%H}"
+        """Copy one file of any size into a lot of its own, and write its receipt."""
+        lot = f"{arrived_at:%Y%m%d-%H%M%S-%f}"
         source_folder, source_name = posixpath.split(qualify(self.spark, path))
         content = TaskFolder(source_folder).read(source_name)
-        size = TaskFolder(self.files_path).write(f"{lot}/{layout.kind}/{delivery_id}.txt", content)
-        receipt = (delivery_id, layout.kind, arrived_at, user_name, host_name, lot, size)
+        TaskFolder(self.files_path).write(f"{lot}/{layout.kind}/{delivery_id}.txt", content)
+        receipt = (delivery_id, layout.kind, arrived_at, user_name, host_name, lot)
         self._add_receipts(self.spark.createDataFrame([receipt], RECEIPTS.ddl))
 
     def receipts(self) -> DataFrame:
@@ -130,23 +127,23 @@ class DropFolder:
 
     def open(self, receipts: DataFrame) -> OpenedFiles:
         """Read and check the files that the receipts name, each exactly once."""
-        rows = materialize(self.read_rows(receipts), "file-rows")
+        # Rebalancing turns countless small files into well-sized ones, and splits a huge one.
+        rows = materialize(self.read_rows(receipts).hint("rebalance", "delivery_id"), "file-rows")
         checked = rows.groupBy(_FILE_IN_LOT).agg(
             F.bool_or("faulty").alias("faulty"), F.count_if(~F.col("is_first")).alias("rows")
         )
         files = receipts.join(checked, _FILE_IN_LOT, "full").selectExpr(
             *RECEIPTS.columns,
-            "if(arrived_at IS NULL, NULL, faulty IS TRUE) AS malformed",
-            "if(arrived_at IS NULL, NULL, if(NOT faulty, rows, 0)) AS data_rows",
+            "arrived_at IS NOT NULL AS is_wanted",
+            "faulty IS TRUE AS malformed",
+            "if(NOT faulty, rows, 0) AS data_rows",
         )
         return OpenedFiles(materialize(_with_delivery_figures(files), "files"), rows)
 
     def read_rows(self, receipts: DataFrame) -> DataFrame:
         """Every row, with its file and whether it is `faulty`, in the lots of the receipts."""
-        effort = F.sum(F.col("size_bytes") + _BYTES_TO_OPEN_A_FILE).alias("effort")
-        folders = receipts.groupBy("lot", "file_kind").agg(effort).collect()
-        paths = [self._lot_path(folder.lot, folder.file_kind) for folder in folders]
-        tasks = sum(folder.effort for folder in folders) // _BYTES_PER_TASK
+        folders = receipts.select("lot", "file_kind").distinct().collect()
+        paths = [self._lot_path(lot, kind) for lot, kind in folders]
         faulty = [
             F.when(F.col("file_kind") == layout.kind, delimited.is_faulty(layout))
             for layout in FILE_LAYOUTS
@@ -162,7 +159,6 @@ class DropFolder:
                 "raw_row",
             )
             .withColumn("faulty", F.coalesce(*faulty))
-            .coalesce(max(tasks, self.spark.sparkContext.defaultParallelism))
         )
 
     def _lot_path(self, lot: str, kind: str) -> str:
@@ -175,12 +171,12 @@ class DropFolder:
 
 
 def _with_delivery_figures(files: DataFrame) -> DataFrame:
+    """Give each file the figures of both its delivery's files, and mark the later of the two."""
     latest_first = Window.partitionBy("delivery_id").orderBy(F.desc("arrived_at"), "file_kind")
     delivery = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_kind = {
-        f"{kind}_{name}": F.max(F.when(F.col("file_kind") == kind, F.col(column))).over(delivery)
-        for kind in FILE_KINDS
-        for column, name in (("malformed", "malformed"), ("data_rows", "rows"))
-    }
-    is_latest = (F.row_number().over(latest_first) == 1) & F.isnotnull("arrived_at")
-    return files.withColumns({**per_kind, "is_latest": is_latest})
+    figures = {"is_latest": F.row_number().over(latest_first) == 1}
+    for kind in FILE_KINDS:
+        is_this_kind = F.col("is_wanted") & (F.col("file_kind") == kind)
+        for name, column in (("malformed", "malformed"), ("rows", "data_rows")):
+            figures[f"{kind}_{name}"] = F.max(F.when(is_this_kind, F.col(column))).over(delivery)
+    return files.withColumns(figures)

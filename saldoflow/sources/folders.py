@@ -79,16 +79,16 @@ class TaskFolder:
             while chunk := stream.read(_CHUNK_BYTES):
                 yield chunk
 
-    def write(self, name: str, chunks: Iterable[bytes]) -> int:
-        """Write a file of any size in place of an earlier one, and return its size."""
+    def write(self, name: str, chunks: Iterable[bytes]) -> None:
+        """Write a file of any size, in place of an earlier one of that name."""
         target = f"{self._path}/{name}"
         parent = posixpath.dirname(target)
         unfinished = f"{parent}/{_hidden_name()}"
         self._files.create_dir(parent)
         with self._files.open_output_stream(unfinished, compression=None) as stream:
-            size = sum(stream.write(chunk) for chunk in chunks)
+            for chunk in chunks:
+                stream.write(chunk)
         self._files.move(unfinished, target)
-        return size
 
 
 def write_files(files: DataFrame) -> DataFrame:
