@@ -33,15 +33,16 @@ _BEFORE_NAME = r"(?iu:\b(?:kart[ąa]|dla|na rzecz|od|odbiorca:?)) "
 _NAME_WORD = r"(?!(?:NIP|PL\d|[A-Z]+/|\p{L}+:))\p{Lu}[\p{L}\p{M}\d'-]*"
 _NAME = rf"{_NAME_WORD}(?: (?!(?i:{_LEGAL_FORM}))(?:[i&] )?{_NAME_WORD})*+(?: (?i:{_LEGAL_FORM}))?"
 
-# Details that a description may hold; the pattern's first group is the value.
+# Details that a description may hold; the pattern's first group is the value. No pattern starts
+# with a word boundary, which is slow to test at every character.
 DETAIL_PATTERNS = {
-    "recipient_account": r"\b((?:[A-Z]{2})?\d\d(?: ?\d{4}){6})\b",
-    "recipient_tax_id": r"\bNIP:? ?(\d(?:-?\d){9})\b",
-    "invoice_no": r"\b(F[A-Z]{0,2}(?:/\d+)+)",
-    "agreement_no": r"(?i)\bumow[ay] (?:nr )?([A-Z]*\d[\w/]*)",
-    "order_no": r"(?iu)\b(?:zam[óo]wieni[ae]|wg) (?:nr )?(\d+)",
-    "meter_no": r"(?i)\blicznik (?:nr )?(\d+)",
-    "billing_period": r"(?<![\w/])((?:0[1-9]|1[0-2])/\d{4})(?![\w/])",
+    "recipient_account": r"((?:[A-Z]{2}\d|\d(?<!\w\d))\d(?: ?\d{4}){6})\b",
+    "recipient_tax_id": r"NIP:? ?(\d(?:-?\d){9})\b",
+    "invoice_no": r"(F(?<!\wF)[A-Z]{0,2}(?:/\d+)++)",
+    "agreement_no": r"(?i)umow[ay] (?:nr )?([A-Z]*\d[\w/]*)",
+    "order_no": r"(?i)(?:zam[óÓo]wieni[ae]|wg) (?:nr )?(\d+)",
+    "meter_no": r"(?i)licznik (?:nr )?(\d+)",
+    "billing_period": r" ((?:0[1-9]|1[0-2])/\d{4})(?![\w/])",
 }
 
 

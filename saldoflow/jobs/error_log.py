@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoflow.operators.error_log import log_error_details, log_error_events
-from saldoflow.operators.validation import judge_deliveries
+from saldoflow.operators.validation import delivery_verdicts
 from saldoflow.schemas import LOG_DETAILS, LOG_EVENTS, Table
 from saldoflow.sources.scratch import materialize
 from saldoflow.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ class Validation:
     @classmethod
     def run(cls, deliveries: DataFrame, violations: DataFrame) -> Validation:
         violations = materialize(violations, "violations")
-        return cls(violations, materialize(judge_deliveries(deliveries, violations), "verdicts"))
+        return cls(violations, materialize(delivery_verdicts(deliveries, violations), "verdicts"))
 
 
 def adopt_error_log(warehouse: Warehouse, events_path: str, details_path: str) -> None:

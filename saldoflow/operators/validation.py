@@ -152,7 +152,7 @@ def list_broken_rules(deliveries: DataFrame, violations: DataFrame) -> DataFrame
     )
 
 
-def judge_deliveries(deliveries: DataFrame, violations: DataFrame) -> DataFrame:
+def delivery_verdicts(deliveries: DataFrame, violations: DataFrame) -> DataFrame:
     """The deliveries with `status`, `failed_rule` and `detail_count`.
 
     The lowest broken rule rejects a delivery whole.
@@ -173,5 +173,5 @@ def judge_deliveries(deliveries: DataFrame, violations: DataFrame) -> DataFrame:
 def validate_deliveries(
     staged: Staged, master: MasterData, dates: DateRules = DateRules()
 ) -> DataFrame:
-    """`judge_deliveries` by all ten rules."""
-    return judge_deliveries(staged.deliveries, validate_batch(staged, master, dates))
+    """`delivery_verdicts` by all ten rules."""
+    return delivery_verdicts(staged.deliveries, validate_batch(staged, master, dates))

@@ -133,7 +133,7 @@ def trace_payment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_line_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each recent line is to be a debit, judged by its text alone."""
+    """How likely each recent line is to be a debit, going by its text alone."""
     lines = Dataset(spark, data_dir).read(LEDGER_LINES)
     return line_direction.learn_line_direction(lines, TRAIN_BEFORE)
 

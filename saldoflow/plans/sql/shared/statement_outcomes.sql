@@ -4,7 +4,7 @@ WITH line_figures AS (
            count(DISTINCT line_no) AS line_numbers, bool_and(complete) AS lines_complete
     FROM type_lines
     GROUP BY ALL
-), judged AS (
+), checked AS (
     SELECT h.*, d.received_at, l.line_count, l.net_amount,
            CASE WHEN NOT (h.complete AND l.lines_complete) THEN 'bad_value'
                 WHEN l.line_numbers < l.line_count THEN 'repeated_line'
@@ -20,4 +20,4 @@ SELECT *,
        row_number() OVER (PARTITION BY statement_no, refusal
                           ORDER BY received_at, delivery_id) AS turn,
        coalesce(refusal, if(turn = 1, 'promoted', 'resent')) AS outcome
-FROM judged
+FROM checked

@@ -111,7 +111,7 @@ def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     deliveries = data.read(DELIVERIES)
     violations = validation.validate_headers(deliveries, data.read(RAW_HEADERS), data.master())
-    return validation.judge_deliveries(deliveries, violations).select(_VERDICT)
+    return validation.delivery_verdicts(deliveries, violations).select(_VERDICT)
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
