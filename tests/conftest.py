@@ -1,8 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from saldoflow.plans.catalog import PLANS
 from saldoflow.session import build_session
+from saldoflow.sources.scratch import materialize
 from saldoflow.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.support import write_dataset
@@ -11,9 +14,7 @@ from tests.support import write_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
-        # Tests run thousands of tiny jobs, too short for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -47,6 +48,25 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def plan_runs(request, spark, data_dir):
+    """Runs the plans of all selected tests side by side, since small jobs leave the cores idle."""
+    calls = [item.callspec for item in request.session.items if "result" in item.fixturenames]
+    names = dict.fromkeys(call.params["result"] for call in calls)
+
+    def run(name):
+        return materialize(PLANS[name](spark, data_dir), name)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def result(request, plan_runs):
+    """The result, on `data_dir`, of the plan that the test names with `runs`."""
+    return plan_runs[request.param].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from saldoflow import schemas
 from saldoflow.plans import equivalent_sql
@@ -37,6 +38,11 @@ _ARROW_TYPES = {
 }
 
 
+def runs(plan):
+    """Marks a test as being about one plan, whose output it gets as `result`."""
+    return pytest.mark.parametrize("result", [plan.__name__], indirect=True)
+
+
 def arrow_table(table, rows):
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in table.types.items()})
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]

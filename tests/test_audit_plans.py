@@ -24,7 +24,7 @@ from saldoflow.model import Ledger
 from saldoflow.plans import audit
 from saldoflow.sources.dataset import Dataset
 from tests import examples
-from tests.support import assert_same_rows, duck, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, duck, frame, rows_of, runs, sql_rows
 
 EARLY, LATE = date(2023, 1, 1), date(2023, 12, 1)
 
@@ -64,10 +64,10 @@ def clusters_by_hand(line_counts):
     ]
 
 
-def test_name_clusters(spark, data_dir):
+@runs(audit.cluster_counterparty_names)
+def test_name_clusters(result, data_dir):
     keys = [key for (key,) in sql_rows(duck(data_dir), "named_lines", "name_key") if key]
-    clusters = audit.cluster_counterparty_names(spark, data_dir)
-    assert_same_rows(clusters, clusters_by_hand(Counter(keys)))
+    assert_same_rows(result, clusters_by_hand(Counter(keys)))
 
 
 def test_name_clusters_miss_no_link_among_very_similar_names(spark):
@@ -77,7 +77,8 @@ def test_name_clusters_miss_no_link_among_very_similar_names(spark):
     assert_same_rows(cluster_counterparty_names(lines), clusters_by_hand(Counter(names)))
 
 
-def test_payment_reach(spark, data_dir):
+@runs(audit.trace_payment_reach)
+def test_payment_reach(result, data_dir):
     payees = defaultdict(set)
     for payer, payee in sql_rows(duck(data_dir), "entity_payments", "payer, payee"):
         payees[payer].add(payee)
@@ -89,12 +90,13 @@ def test_payment_reach(spark, data_dir):
             for payee in payees[payer]:
                 reached.setdefault(payee, (payee, reached[payer][1] + 1, payer))
         level = sorted(reached.keys() - known)
-    assert_same_rows(audit.trace_payment_reach(spark, data_dir), reached.values())
+    assert_same_rows(result, reached.values())
 
 
-def test_distinct_counterparty_estimates(spark, data_dir):
+@runs(audit.approx_distinct_counterparties)
+def test_distinct_counterparty_estimates(result, data_dir):
     exact = {row[:3]: row[3] for row in sql_rows(duck(data_dir), "distinct_counterparties")}
-    estimates = rows_of(audit.approx_distinct_counterparties(spark, data_dir))
+    estimates = rows_of(result)
     assert {row[:3] for row in estimates} == exact.keys()
     assert all(abs(row[3] - exact[row[:3]]) <= max(1, 0.05 * exact[row[:3]]) for row in estimates)
 
@@ -105,12 +107,13 @@ def test_distinct_counterparty_estimate_of_a_large_set(spark):
     assert estimate.first().counterparty_estimate == pytest.approx(60_000, rel=0.05)
 
 
-def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
+@runs(audit.approx_amount_quantiles)
+def test_quantiles_are_real_amounts_near_their_rank(result, data_dir):
     sizes = defaultdict(list)
     for currency, amount in sql_rows(duck(data_dir), "account_lines", "currency, amount"):
         if amount:
             sizes[currency, "debit" if amount < 0 else "credit"].append(abs(amount))
-    estimates = rows_of(audit.approx_amount_quantiles(spark, data_dir))
+    estimates = rows_of(result)
     assert sorted(row[:3] for row in estimates) == sorted(
         (*group, percentile) for group in sizes for percentile in (50, 90, 99)
     )
@@ -183,10 +186,10 @@ def test_suggestions_ignore_the_names_that_they_guess(spark, awkward_dir):
     assert_same_rows(blind, rows_of(suggested))
 
 
-def test_segments_are_tight_and_settled(spark, data_dir):
-    segmented = audit.segment_accounts(spark, data_dir)
-    assert_same_rows(segmented.drop("segment"), sql_rows(duck(data_dir), "account_features"))
-    if rows := rows_of(segmented):
+@runs(audit.segment_accounts)
+def test_segments_are_tight_and_settled(result, data_dir):
+    assert_same_rows(result.drop("segment"), sql_rows(duck(data_dir), "account_features"))
+    if rows := rows_of(result):
         points, segments = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
         assert set(segments) == {0, 1, 2, 3}
         points /= points.std(axis=0)

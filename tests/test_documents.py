@@ -26,7 +26,7 @@ from saldoflow.sources.warehouse import Warehouse
 from saldoflow.sources.xsd import load_schema
 from tests import examples
 from tests.examples import ACCOUNT, header, line
-from tests.support import assert_same_rows, duck, rows_of, sql_rows
+from tests.support import assert_same_rows, duck, rows_of, runs, sql_rows
 
 NUMBER = "12345AB6789"
 HEADER = (NUMBER, "01.05.2023", ACCOUNT, "PLN", "01.04.2023", "30.04.2023", "1000.00", "1500.00")
@@ -205,9 +205,9 @@ def test_schema_violations_are_listed_one_by_one(spark):
     assert_same_rows(validate_documents(pieces, load_schema()).drop("expected", "found"), expected)
 
 
-def test_every_unnamed_line_breaks_the_schema(spark, data_dir):
-    violations = filing.validate_documents_against_schema(spark, data_dir)
-    misshapen = violations.where("element = 'WyciagWiersz' AND rule = 'structure'")
+@runs(filing.validate_documents_against_schema)
+def test_every_unnamed_line_breaks_the_schema(result, data_dir):
+    misshapen = result.where("element = 'WyciagWiersz' AND rule = 'structure'")
     lines = sql_rows(duck(data_dir), "owned_lines", "statement_no, counterparty")
     expected = [(number,) for number, name in lines if name is None]
     assert_same_rows(misshapen.select("statement_no"), expected)

@@ -9,7 +9,7 @@ import pytest
 
 from saldoflow.plans import intake
 from saldoflow.schemas import DELIVERIES, FILE_LAYOUTS, RAW_HEADERS, RAW_LINES
-from tests.support import assert_same_rows, duck, sql_rows
+from tests.support import assert_same_rows, duck, runs, sql_rows
 
 LAYOUTS = {layout.kind: layout for layout in FILE_LAYOUTS}
 
@@ -77,25 +77,29 @@ def verdicts_by_delivery(tables, name):
     return verdicts
 
 
-def test_read_header_files(spark, data_dir, files):
-    assert_same_rows(intake.read_header_files(spark, data_dir), data_rows(files, "headers"))
+@runs(intake.read_header_files)
+def test_read_header_files(result, files):
+    assert_same_rows(result, data_rows(files, "headers"))
 
 
-def test_read_line_files(spark, data_dir, files):
-    assert_same_rows(intake.read_line_files(spark, data_dir), data_rows(files, "lines"))
+@runs(intake.read_line_files)
+def test_read_line_files(result, files):
+    assert_same_rows(result, data_rows(files, "lines"))
 
 
-def test_find_malformed_rows(spark, data_dir, files):
+@runs(intake.find_malformed_rows)
+def test_find_malformed_rows(result, files):
     expected = [
         (delivery_id, kind, *problem)
         for kind in files
         for delivery_id, file in files[kind].items()
         for problem in file.problems
     ]
-    assert_same_rows(intake.find_malformed_rows(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_replace_staging(spark, data_dir, files):
+@runs(intake.replace_staging)
+def test_replace_staging(result, files):
     def month(file):
         return file.arrived_at.date().replace(day=1)
 
@@ -106,20 +110,22 @@ def test_replace_staging(spark, data_dir, files):
             staged = [file for file in arrived if file.rows]
             numbers = [row[0] for file in staged for row in file.rows]
             expected.append((run_month, kind, len(numbers), len(staged), len(set(numbers))))
-    assert_same_rows(intake.replace_staging(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_ingest_header_files(spark, data_dir, files):
+@runs(intake.ingest_header_files)
+def test_ingest_header_files(result, data_dir, files):
     tables = as_staged(data_dir, {**files, "lines": {}}, well_formed(files, "headers"))
     verdicts = verdicts_by_delivery(tables, "validate_headers")
     expected = []
     for delivery_id, file in files["headers"].items():
         status, failed_rule, detail_count = verdicts[delivery_id]
         expected.append((delivery_id, status, len(file.rows), failed_rule, detail_count))
-    assert_same_rows(intake.ingest_header_files(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_ingest_line_files(spark, data_dir, files):
+@runs(intake.ingest_line_files)
+def test_ingest_line_files(result, data_dir, files):
     tables = as_staged(data_dir, files, well_formed(files, "lines"))
     verdicts = verdicts_by_delivery(tables, "validate_deliveries")
     statements, lines, refused = Counter(), Counter(), Counter()
@@ -135,10 +141,11 @@ def test_ingest_line_files(spark, data_dir, files):
         status, failed_rule, _ = verdicts[key]
         counts = statements[key], lines[key], refused[key]
         expected.append((key, status, len(file.rows), failed_rule, *counts))
-    assert_same_rows(intake.ingest_line_files(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_intake_drop_folder(spark, data_dir, files):
+@runs(intake.intake_drop_folder)
+def test_intake_drop_folder(result, data_dir, files):
     headers, lines = files["headers"], files["lines"]
     sound = set(well_formed(files, "headers")) & set(well_formed(files, "lines"))
     verdicts = verdicts_by_delivery(as_staged(data_dir, files, sound), "validate_deliveries")
@@ -147,10 +154,11 @@ def test_intake_drop_folder(spark, data_dir, files):
         status, failed_rule, _ = verdicts[key]
         counts = (len(headers[key].rows), len(lines[key].rows)) if key in sound else (0, 0)
         expected.append((key, status, received_at(files, key), failed_rule, *counts))
-    assert_same_rows(intake.intake_drop_folder(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_files_to_documents(spark, data_dir, files):
+@runs(intake.files_to_documents)
+def test_files_to_documents(result, data_dir, files):
     def filed(amount):
         return str(Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0)
 
@@ -171,4 +179,4 @@ def test_files_to_documents(spark, data_dir, files):
             credits = filed(sum(amount for amount in amounts[key] if amount > 0))
             totals = len(amounts[key]), debits, credits
             expected.append((*key, tax_ids[account], account, currency, *balances, *totals))
-    assert_same_rows(intake.files_to_documents(spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -5,25 +5,28 @@ import pytest
 from saldoflow.plans import equivalent_sql, filing, validation
 from saldoflow.plans.catalog import PLANS
 from saldoflow.schemas import ERROR_EVENTS
-from tests.support import assert_same_rows, duck, sql_rows
+from tests.support import assert_same_rows, duck, runs, sql_rows
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if equivalent_sql.exists(name)])
-def test_plan_matches_its_sql(spark, data_dir, name):
+@pytest.mark.parametrize(
+    ("name", "result"),
+    [pytest.param(name, name, id=name) for name in PLANS if equivalent_sql.exists(name)],
+    indirect=["result"],
+)
+def test_plan_matches_its_sql(data_dir, name, result):
     expected = duck(data_dir).sql(equivalent_sql.load(name))
-    result = PLANS[name](spark, data_dir)
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
 
 
-def test_logged_errors_name_every_offender_under_a_new_event(spark, data_dir):
+@runs(validation.log_validation_errors)
+def test_logged_errors_name_every_offender_under_a_new_event(result, data_dir):
     tables = duck(data_dir)
-    logged = validation.log_validation_errors(spark, data_dir)
     assert_same_rows(
-        logged.drop("event_id", "message", "detail"), sql_rows(tables, "logged_subjects")
+        result.drop("event_id", "message", "detail"), sql_rows(tables, "logged_subjects")
     )
 
-    rows = logged.collect()
+    rows = result.collect()
     old_ids = {row[0] for row in tables.sql("SELECT event_id FROM error_events").fetchall()}
     new_ids = {row.event_id for row in rows}
     assert not new_ids & old_ids
@@ -32,19 +35,19 @@ def test_logged_errors_name_every_offender_under_a_new_event(spark, data_dir):
     assert all(row.subject in row.detail and row.message.startswith(row.stage) for row in rows)
 
 
-def test_logging_keeps_the_old_events_and_adds_one_per_rejection(spark, data_dir):
+@runs(validation.log_error_events)
+def test_logging_keeps_the_old_events_and_adds_one_per_rejection(result, data_dir):
     tables = duck(data_dir)
-    events = validation.log_error_events(spark, data_dir)
-    old = events.where("delivery_id IS NULL").select(ERROR_EVENTS.columns)
+    old = result.where("delivery_id IS NULL").select(ERROR_EVENTS.columns)
     assert_same_rows(old, tables.view("error_events").fetchall())
 
     verdicts = sql_rows(tables, "validate_deliveries", "delivery_id, failed_rule")
-    new = events.where("delivery_id IS NOT NULL").select("delivery_id", "rule_no")
+    new = result.where("delivery_id IS NOT NULL").select("delivery_id", "rule_no")
     assert_same_rows(new, [(delivery_id, rule) for delivery_id, rule in verdicts if rule])
 
 
-def test_export_manifest_describes_the_requested_statements(spark, data_dir):
-    manifest = filing.export_documents(spark, data_dir)
+@runs(filing.export_documents)
+def test_export_manifest_describes_the_requested_statements(result, data_dir):
     expected = sql_rows(duck(data_dir), "exported_contents")
-    assert_same_rows(manifest.drop("path"), expected)
-    assert manifest.select("path").distinct().count() == len(expected)
+    assert_same_rows(result.drop("path"), expected)
+    assert result.select("path").distinct().count() == len(expected)

@@ -5,7 +5,7 @@ import pytest
 from saldoflow.analytics.recipients import derive_recipient_details
 from saldoflow.plans import validation
 from saldoflow.schemas import RAW_LINES
-from tests.support import duck, frame
+from tests.support import duck, frame, runs
 
 CASES = {
     "Transakcja kartą Żuk Bór & Syn \x01": {
@@ -69,6 +69,6 @@ def test_the_counterparty_stands_in_for_a_missing_name(spark, counterparty, desc
     assert (row.recipient_name, row.name_source) == expected
 
 
-def test_every_line_gets_one_row(spark, data_dir):
-    derived = validation.derive_recipient_details(spark, data_dir)
-    assert len(derived.collect()) == len(duck(data_dir).view("raw_lines"))
+@runs(validation.derive_recipient_details)
+def test_every_line_gets_one_row(result, data_dir):
+    assert len(result.collect()) == len(duck(data_dir).view("raw_lines"))
