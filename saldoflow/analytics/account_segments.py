@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoflow.model import Ledger
-from saldoflow.sources.scratch import materialize
+from saldoflow.scaling.scratch import materialize
 
 FEATURES = ("log_lines", "debit_share", "mean_log_size")
 

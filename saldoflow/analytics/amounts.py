@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from saldoflow.functions import totals
 from saldoflow.model import Ledger
-from saldoflow.operators.combine import lookup
-from saldoflow.operators.ordered import scan
 from saldoflow.operators.reports import attach_account
+from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.ordered import scan
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import ACCOUNT_KEY, LINE_KEY, MONEY
-from saldoflow.sources.scratch import materialize
 
 # Below this size an amount has at most 15 digits, so it comes back from a double unchanged.
 _EXACT_AS_DOUBLE = 10**11

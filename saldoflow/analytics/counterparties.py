@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from saldoflow.functions import totals
 from saldoflow.functions.keys import has_name, name_key, without_accents
 from saldoflow.model import Ledger, MasterData
-from saldoflow.operators.combine import lookup, union_all
-from saldoflow.operators.graph import connected_components
 from saldoflow.operators.reports import attach_statement
-from saldoflow.sources.scratch import materialize
+from saldoflow.scaling.combine import lookup, union_all
+from saldoflow.scaling.graph import connected_components
+from saldoflow.scaling.scratch import materialize
 
 # Shorter names that differ in one character are too often different names.
 MIN_LENGTH_FOR_A_TYPO = 8

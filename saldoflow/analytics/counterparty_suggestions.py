@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from saldoflow.functions.keys import has_name, name_key
 from saldoflow.model import Ledger
-from saldoflow.operators.combine import lookup
 from saldoflow.operators.reports import attach_account
+from saldoflow.scaling.combine import lookup
 from saldoflow.schemas import LINE_KEY
 
 

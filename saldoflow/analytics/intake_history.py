@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saldoflow.functions.check_digits import account_status
 from saldoflow.functions.keys import folded
 from saldoflow.functions.totals import or_zero
-from saldoflow.operators.combine import lookup
+from saldoflow.scaling.combine import lookup
 
 
 def error_log_summary(events: DataFrame, details: DataFrame) -> DataFrame:

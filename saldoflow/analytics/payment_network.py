@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from saldoflow.analytics.payments import lines_between_entities
 from saldoflow.model import Ledger, MasterData
-from saldoflow.operators.combine import lookup
-from saldoflow.operators.graph import connected_components, directed_triangles, shortest_hops
-from saldoflow.sources.scratch import materialize
+from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.graph import connected_components, directed_triangles, shortest_hops
+from saldoflow.scaling.scratch import materialize
 
 
 def entity_payments(ledger: Ledger, master: MasterData) -> DataFrame:

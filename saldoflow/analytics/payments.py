@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from saldoflow.analytics.counterparties import with_name_key
 from saldoflow.functions.keys import has_name, name_key
 from saldoflow.model import Ledger, MasterData
-from saldoflow.operators.combine import lookup
-from saldoflow.operators.ordered import scan
 from saldoflow.operators.reports import attach_account, attach_owner
+from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.ordered import scan
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import ACCOUNT_KEY, LEDGER_LINES, LINE_KEY
-from saldoflow.sources.scratch import materialize
 
 _BY_DATE = ["op_date", *LINE_KEY]
 

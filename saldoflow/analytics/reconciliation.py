@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from saldoflow.functions import totals
 from saldoflow.model import Ledger
-from saldoflow.operators.combine import lookup
 from saldoflow.operators.line_blocks import line_number_jumps
-from saldoflow.operators.ordered import scan
+from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.ordered import scan
 from saldoflow.schemas import ACCOUNT_KEY, LINE_KEY, MONEY_TOTAL
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from saldoflow.jobs.ledger import ledger_entries, read_ledger
 from saldoflow.model import MasterData, Staged
-from saldoflow.operators.combine import lookup
 from saldoflow.operators.promotion import promote_statements
 from saldoflow.operators.rules import DateRules
 from saldoflow.operators.validation import validate_deliveries
+from saldoflow.scaling.combine import lookup
 from saldoflow.schemas import STORED_LINES, STORED_STATEMENTS, Table
 from saldoflow.sources.warehouse import ConcurrentWriteError, Warehouse
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from saldoflow.operators.error_log import log_error_details, log_error_events
 from saldoflow.operators.validation import delivery_verdicts
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import LOG_DETAILS, LOG_EVENTS, Table
-from saldoflow.sources.scratch import materialize
 from saldoflow.sources.warehouse import Warehouse
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from saldoflow.jobs.error_log import Validation, log_entries
 from saldoflow.jobs.ledger import ledger_entries, read_ledger
 from saldoflow.model import MasterData, Staged
-from saldoflow.operators.combine import missing_from, union_all
 from saldoflow.operators.promotion import is_promoted, promote_statements
 from saldoflow.operators.rules import DateRules
 from saldoflow.operators.validation import validate_batch, validate_headers
+from saldoflow.scaling.combine import missing_from, union_all
 from saldoflow.schemas import (
     CONSUMED_FILES,
     FILE_KEY,

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from saldoflow.model import Ledger, MasterData, Staged
 from saldoflow.operators import promotion
-from saldoflow.operators.combine import lookup
 from saldoflow.operators.document_layout import CORRECTION, FIRST_FILING
 from saldoflow.operators.rules import DateRules
 from saldoflow.operators.validation import validate_deliveries
+from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import (
     RETIRED_VERSIONS,
     STATEMENT_OUTCOMES,
@@ -22,7 +23,6 @@ from saldoflow.schemas import (
     STORED_STATEMENTS,
     Table,
 )
-from saldoflow.sources.scratch import materialize
 from saldoflow.sources.warehouse import Warehouse
 
 

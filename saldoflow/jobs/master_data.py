@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoflow.model import MasterData
-from saldoflow.operators.combine import union_all
+from saldoflow.scaling.combine import union_all
 from saldoflow.schemas import ACCOUNTS, CURRENCIES, ENTITIES, Table
 from saldoflow.sources.warehouse import Warehouse
 

@@ -10,7 +10,6 @@ from saldoflow.functions.totals import or_zero
 from saldoflow.jobs.ingest import ingest_lines
 from saldoflow.jobs.ledger import delivered_part, read_ledger, without_versions
 from saldoflow.model import Ledger, MasterData
-from saldoflow.operators.combine import lookup, union_all
 from saldoflow.operators.documents import Filing, render_documents
 from saldoflow.operators.readback import read_documents_back
 from saldoflow.operators.reports import attach_owner
@@ -23,6 +22,7 @@ from saldoflow.operators.requests import (
     statement_report,
 )
 from saldoflow.operators.rules import DateRules
+from saldoflow.scaling.combine import lookup, union_all
 from saldoflow.schemas import (
     DOCUMENT_ANSWERS,
     DOCUMENTS,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from saldoflow.functions.keys import single_spaced
-from saldoflow.operators.combine import union_all
+from saldoflow.scaling.combine import union_all
 from saldoflow.sources.xsd import Declaration, DocumentSchema
 
 _INTEGER = r"[+-]?\d+"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from saldoflow.functions.keys import folded, or_empty
 from saldoflow.functions.parsing import parse_line_no
 from saldoflow.model import Ledger, MasterData, Staged
-from saldoflow.operators.combine import lookup, matching, missing_from, union_all
 from saldoflow.operators.conversion import HEADER_VALUES, LINE_VALUES, Reader
+from saldoflow.scaling.combine import lookup, matching, missing_from, union_all
 from saldoflow.schemas import LINE_KEY, STAGED_STATEMENT_KEY
 
 

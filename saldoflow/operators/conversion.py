@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from saldoflow.functions.formatting import date_text, money_text
 from saldoflow.functions.keys import folded, or_empty
 from saldoflow.functions.parsing import date_notation, parse_amount, parse_date, parse_line_no
-from saldoflow.operators.combine import union_all
+from saldoflow.scaling.combine import union_all
 
 Reader = Callable[[Column], Column]
 

@@ -18,11 +18,11 @@ from saldoflow.functions.formatting import midnight_text
 from saldoflow.functions.xml import Element, start_tag
 from saldoflow.model import Ledger, MasterData
 from saldoflow.operators import document_layout as layout
-from saldoflow.operators.combine import lookup
 from saldoflow.operators.line_blocks import line_blocks, number_lines
 from saldoflow.operators.reports import attach_owner, control_totals
+from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import LINE_KEY
-from saldoflow.sources.scratch import materialize
 
 # Bounds the text that `assemble_documents` builds in one value to a few megabytes.
 PIECES_PER_PART = 8192

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldoflow.operators.combine import lookup, repeat_rows
 from saldoflow.operators.validation import rule_message, rule_stage
+from saldoflow.scaling.combine import lookup, repeat_rows
 
 _ID_LANES = 4096
 

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldoflow.operators.combine import lookup
-from saldoflow.operators.ordered import scan
+from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.ordered import scan
 
 _BLOCK = "shiftright(line_no, 6)"
 _BIT = "shiftleft(1L, int(line_no & 63))"

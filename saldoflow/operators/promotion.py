@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from saldoflow.functions import totals
 from saldoflow.functions.keys import folded, or_empty
 from saldoflow.model import Ledger, Staged
-from saldoflow.operators.combine import lookup, matching
 from saldoflow.operators.conversion import type_headers, type_lines
 from saldoflow.operators.line_blocks import line_blocks
+from saldoflow.scaling.combine import lookup, matching
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import LEDGER_STATEMENTS, STAGED_STATEMENT_KEY
-from saldoflow.sources.scratch import materialize
 
 BAD_VALUE = "bad_value"
 REPEATED_LINE = "repeated_line"

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from saldoflow.functions import totals
 from saldoflow.functions.keys import folded
 from saldoflow.model import Ledger, MasterData
-from saldoflow.operators.combine import lookup, matching
 from saldoflow.operators.conversion import format_amounts, format_dates
 from saldoflow.operators.line_blocks import line_blocks, number_lines
-from saldoflow.operators.ordered import scan
+from saldoflow.scaling.combine import lookup, matching
+from saldoflow.scaling.ordered import scan
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import ACCOUNT_KEY, HEADER_ANSWERS, LEDGER_LINES, LINE_ANSWERS
-from saldoflow.sources.scratch import materialize
 
 StatementNumbers = DataFrame | Iterable[str] | str | None
 

@@ -37,7 +37,10 @@ def statement_report(
     mode: str | None = XML,
     filing: Filing | None = None,
 ) -> DataFrame:
-    """Report on the statements with the given numbers. `mode` is read as in `served_mode`."""
+    """Report on the statements with the given numbers. `mode` is read as in `served_mode`.
+
+    Documents come as pieces, which `assemble_documents` joins into text.
+    """
     selected = select_statements(ledger, numbers)
     mode = (mode or XML).rstrip(" ").lower()
     if mode == HEADERS:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from saldoflow.functions.keys import fold_key, folded, or_empty
 from saldoflow.functions.parsing import parse_date
 from saldoflow.model import MasterData
-from saldoflow.operators.combine import lookup, missing_from, union_all
+from saldoflow.scaling.combine import lookup, missing_from, union_all
 from saldoflow.schemas import STAGED_STATEMENT_KEY
 
 HEADER_DATES = ("created_date", "date_from", "date_to")
@@ -112,17 +112,13 @@ def check_line_in_period(
 
 def with_date_values(headers: DataFrame, dates: DateRules) -> DataFrame:
     """Folded keys, each date as text and as `<date>_value`, and the latest readable date."""
-    days = {column: parse_date(F.col(column)) for column in HEADER_DATES}
+    keys = {key: fold_key(key) for key in ("statement_no", "account_no", "currency")}
     texts = {column: or_empty(column) for column in HEADER_DATES}
-    values = days if dates.compare == "typed" else texts
-    return headers.withColumns(
-        {
-            **{key: fold_key(key) for key in ("statement_no", "account_no", "currency")},
-            **texts,
-            **{f"{column}_value": value for column, value in values.items()},
-            "latest_date": F.greatest(*days.values()),
-        }
-    )
+    days = {f"{column}_day": parse_date(F.col(column)) for column in HEADER_DATES}
+    compared = days if dates.compare == "typed" else texts
+    values = {f"{column}_value": F.col(name) for column, name in zip(HEADER_DATES, compared)}
+    parsed = headers.withColumns({**keys, **texts, **days})
+    return parsed.withColumns({**values, "latest_date": F.greatest(*days)})
 
 
 def describe_headers(

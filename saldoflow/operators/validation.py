@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from saldoflow.model import MasterData, Staged
 from saldoflow.operators import rules
-from saldoflow.operators.combine import union_all
 from saldoflow.operators.rules import DateRules
+from saldoflow.scaling.combine import union_all
 
 LAST_HEADER_RULE = 7
 

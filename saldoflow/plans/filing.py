@@ -8,9 +8,9 @@ from saldoflow.jobs import publish
 from saldoflow.operators import conformance, conversion, documents, readback, reports
 from saldoflow.operators.requests import DETAILS, XML, requests_for, statement_report
 from saldoflow.plans.workspace import FILING
+from saldoflow.scaling.scratch import materialize, scratch_folder
 from saldoflow.schemas import LEDGER_LINES, LEDGER_STATEMENTS, LINE_KEY, REPORT_REQUESTS
 from saldoflow.sources.dataset import Dataset, read_tables
-from saldoflow.sources.scratch import materialize, scratch_folder
 from saldoflow.sources.warehouse import Warehouse
 from saldoflow.sources.xsd import load_schema
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldoflow.jobs import ingest, publish
-from saldoflow.operators.combine import union_all
 from saldoflow.plans.workspace import ARRIVAL_MONTH, FILING, unpacked_inbox, warehouse_with_ledger
+from saldoflow.scaling.combine import union_all
+from saldoflow.scaling.scratch import materialize, scratch_folder
 from saldoflow.schemas import FILE_LAYOUTS, HEADER_FILE, INBOX_FILES, LINE_FILE, MALFORMED_ROWS
 from saldoflow.sources.dataset import Dataset
 from saldoflow.sources.delimited import well_formed_rows
 from saldoflow.sources.drop_folder import DropFolder, list_problems
-from saldoflow.sources.scratch import materialize, scratch_folder
 from saldoflow.sources.warehouse import Warehouse
 from saldoflow.streaming.intake import delivery_statuses, ingest_new_files
 from saldoflow.streaming.replay import halves

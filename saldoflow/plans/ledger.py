@@ -9,11 +9,11 @@ from saldoflow.functions.totals import money_sum, or_zero
 from saldoflow.jobs import ledger, master_data
 from saldoflow.jobs.backfill import BATCH_MONTH, Backfill
 from saldoflow.operators import promotion
-from saldoflow.operators.combine import union_all
 from saldoflow.operators.document_layout import CORRECTION
 from saldoflow.operators.reports import net_totals
 from saldoflow.operators.validation import validate_deliveries
 from saldoflow.plans.workspace import warehouse_with_ledger
+from saldoflow.scaling.combine import union_all
 from saldoflow.schemas import LEDGER_STATEMENTS, STATEMENT_OUTCOMES
 from saldoflow.sources.dataset import Dataset
 from saldoflow.sources.warehouse import Warehouse

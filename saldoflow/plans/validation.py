@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from saldoflow.analytics import intake_history, recipients
 from saldoflow.jobs import error_log
 from saldoflow.operators import constraints, conversion, rules, validation
-from saldoflow.operators.combine import lookup
+from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import (
     ACCOUNTS,
     CURRENCIES,
@@ -20,7 +21,6 @@ from saldoflow.schemas import (
     RAW_LINES,
 )
 from saldoflow.sources.dataset import Dataset, read_tables
-from saldoflow.sources.scratch import materialize
 from saldoflow.sources.warehouse import Warehouse
 
 _VERDICT = ["delivery_id", "status", "failed_rule", "detail_count"]

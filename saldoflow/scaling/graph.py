@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldoflow.operators.combine import lookup
-from saldoflow.sources.scratch import materialize
+from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.scratch import materialize
 
 # A task holds about this many edges at a time, however large its partition is.
 EDGES_PER_SHARE = 1_000_000

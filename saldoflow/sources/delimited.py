@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldoflow.operators.combine import missing_from
+from saldoflow.scaling.combine import missing_from
 from saldoflow.schemas import HEADER_FILE, LINE_FILE, FileLayout
 from saldoflow.sources.records import read_records
 

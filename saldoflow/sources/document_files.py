@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from saldoflow.operators import document_layout as layout
 from saldoflow.operators.documents import assemble_documents
+from saldoflow.scaling.scratch import materialize, scratch_folder
 from saldoflow.sources.folders import Folder, TaskFolder, qualify, write_files
 from saldoflow.sources.records import read_records
-from saldoflow.sources.scratch import materialize, scratch_folder
 
 # The XML lacks the statement number, so the file name carries it, URL-encoded.
 _FILE_NAME = "concat('statement_', url_encode(statement_no), '.xml')"

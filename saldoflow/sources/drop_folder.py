@@ -18,11 +18,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saldoflow.operators.combine import lookup, union_all
+from saldoflow.scaling.combine import lookup, union_all
+from saldoflow.scaling.scratch import materialize, scratch_folder
 from saldoflow.schemas import FILE_KEY, FILE_KINDS, FILE_LAYOUTS, RECEIPTS, FileLayout
 from saldoflow.sources import delimited
 from saldoflow.sources.folders import Folder, TaskFolder, qualify, write_files
-from saldoflow.sources.scratch import materialize, scratch_folder
 
 _FILE_IN_LOT = [*FILE_KEY, "lot"]
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldoflow.functions.decoding import decode
-from saldoflow.operators.combine import lookup
-from saldoflow.sources.scratch import materialize
+from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.scratch import materialize
 
 WHOLE_FILE_BYTES = 4 * 1024 * 1024
 

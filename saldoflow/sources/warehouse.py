@@ -23,9 +23,9 @@ from dataclasses import asdict, dataclass, field
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from saldoflow.scaling.scratch import scratch_folder
 from saldoflow.schemas import Table
 from saldoflow.sources.folders import Folder, qualify
-from saldoflow.sources.scratch import scratch_folder
 
 
 class ConcurrentWriteError(RuntimeError):

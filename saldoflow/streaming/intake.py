@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldoflow.jobs.ingest import plan_load, quarantine_entries, replace_staging
 from saldoflow.model import MasterData, Staged
-from saldoflow.operators.combine import union_all
 from saldoflow.operators.rules import DateRules
+from saldoflow.scaling.combine import union_all
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import FILE_KINDS, RECEIPTS, Table
 from saldoflow.sources.drop_folder import DropFolder, latest_receipts
-from saldoflow.sources.scratch import materialize
 from saldoflow.sources.warehouse import Batch, Warehouse
 from saldoflow.streaming.sink import start_stream
 

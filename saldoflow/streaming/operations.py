@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldoflow.functions.keys import folded
-from saldoflow.operators.combine import lookup
 from saldoflow.operators.requests import served_mode
+from saldoflow.scaling.combine import lookup
 from saldoflow.schemas import FILE_KINDS, Table
 from saldoflow.sources.warehouse import Batch, Warehouse
 from saldoflow.streaming.sink import KeyedTable, start_stream

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saldoflow.sources.scratch import scratch_folder
+from saldoflow.scaling.scratch import scratch_folder
 
 
 def halves(rows: DataFrame) -> list[DataFrame]:

@@ -14,9 +14,10 @@ from saldoflow.functions import totals
 from saldoflow.functions.keys import folded
 from saldoflow.functions.parsing import parse_amount
 from saldoflow.model import MasterData
-from saldoflow.operators.combine import union_all
 from saldoflow.operators.rules import describe_headers
 from saldoflow.operators.validation import HEADER_ROW_RULES
+from saldoflow.scaling.combine import union_all
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import (
     ACCOUNT_KEY,
     MONEY,
@@ -25,7 +26,6 @@ from saldoflow.schemas import (
     STAGED_STATEMENT_KEY,
     Table,
 )
-from saldoflow.sources.scratch import materialize
 from saldoflow.sources.warehouse import Batch, Warehouse
 from saldoflow.streaming.sink import KeyedTable, start_stream
 

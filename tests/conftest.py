@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from saldoflow.plans.catalog import PLANS
+from saldoflow.scaling.scratch import materialize
 from saldoflow.session import build_session
-from saldoflow.sources.scratch import materialize
 from saldoflow.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.support import write_dataset

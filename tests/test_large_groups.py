@@ -8,8 +8,8 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from saldoflow.operators import combine, graph, ordered
 from saldoflow.operators.line_blocks import line_blocks, line_number_jumps, number_lines
+from saldoflow.scaling import combine, graph, ordered
 from tests.support import assert_same_rows, rows_of, settings
 
 MANY_SMALL_TASKS = {

@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from saldoflow.scaling.scratch import scratch_folder
 from saldoflow.schemas import Table
-from saldoflow.sources.scratch import scratch_folder
 from saldoflow.sources.warehouse import ConcurrentWriteError, Warehouse
 
 LEFT, RIGHT = Table.of("left_table", id="bigint"), Table.of("right_table", id="bigint")
