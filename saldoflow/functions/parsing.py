@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from saldoflow.schemas import MONEY
 
-_PLAIN_DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
-_PADDED_INTEGER = r"\A *([+-]?\d+) *\z"
+# Spark's casts check the shape of a number. These keep out what else they would accept, such as
+# exponents, tabs and the digits of other scripts.
+_AMOUNT_CHARACTERS = r"\A[-+ .,0123456789]++\z"
+_PADDED_INTEGER = r"\A *+[+-]?\d++ *+\z"
 
 # Dates count from the year 1753 on. A year that comes first is at most 3999.
 _YEARS_1753_TO_1999 = r"175[3-9]|17[6-9]\d|1[89]\d\d"
@@ -37,7 +39,7 @@ def parse_amount(text: Column) -> Column:
         .when(text.like("%,%.%"), F.replace(bare, comma))
         .otherwise(F.replace(bare, dot))
     )
-    return F.regexp_extract(F.replace(ungrouped, comma, dot), _PLAIN_DECIMAL, 0).try_cast(MONEY)
+    return F.when(text.rlike(_AMOUNT_CHARACTERS), F.replace(ungrouped, comma, dot)).try_cast(MONEY)
 
 
 def parse_date(text: Column) -> Column:
@@ -70,4 +72,4 @@ def date_notation(text: Column) -> Column:
 
 def parse_line_no(text: Column) -> Column:
     """Read a signed 32-bit line number that may be padded with spaces or zeros."""
-    return F.regexp_extract(text, _PADDED_INTEGER, 1).try_cast("int").cast("bigint")
+    return F.when(text.rlike(_PADDED_INTEGER), text).try_cast("int").cast("bigint")

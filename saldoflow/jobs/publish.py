@@ -12,7 +12,7 @@ from saldoflow.jobs.ledger import delivered_part, read_ledger, without_versions
 from saldoflow.model import Ledger, MasterData
 from saldoflow.operators.documents import Filing, render_documents
 from saldoflow.operators.readback import read_documents_back
-from saldoflow.operators.reports import attach_owner
+from saldoflow.operators.reports import attach_owner, owned_statements
 from saldoflow.operators.requests import (
     DETAILS,
     HEADERS,
@@ -104,7 +104,7 @@ def file_new_statements(
     with warehouse.begin("file-new-statements", step=run) as batch:
         delivered = delivered_part(read_ledger(warehouse))
         unfiled = without_versions(delivered.statements, warehouse.read(FILED_VERSIONS))
-        filed = batch.append(FILED_VERSIONS, attach_owner(unfiled, master))
+        filed = batch.append(FILED_VERSIONS, owned_statements(unfiled, master))
         pieces = render_documents(_listed_part(delivered, filed), master, filing)
         manifest = export_documents(pieces, f"{folder}/run-{run:06d}")
     return filed.join(manifest, "statement_no")

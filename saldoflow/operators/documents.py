@@ -19,7 +19,7 @@ from saldoflow.functions.xml import Element, start_tag
 from saldoflow.model import Ledger, MasterData
 from saldoflow.operators import document_layout as layout
 from saldoflow.operators.line_blocks import line_blocks, number_lines
-from saldoflow.operators.reports import attach_owner, control_totals
+from saldoflow.operators.reports import attach_owner, control_totals, owned_statements
 from saldoflow.scaling.combine import lookup
 from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import LINE_KEY
@@ -105,8 +105,8 @@ def render_documents(ledger: Ledger, master: MasterData, filing: Filing) -> Data
     """The pieces of every owned statement's document. Joined by `piece_no`, they are its XML."""
     sums = totals.debit_total(), totals.credit_total()
     blocks = line_blocks(ledger.lines, ["statement_no"], *sums)
-    owned = attach_owner(ledger.statements, master).select("statement_no")
-    blocks = materialize(lookup(blocks, owned, ["statement_no"]), "line-blocks")
+    owned = owned_statements(ledger.statements, master)
+    blocks = materialize(lookup(blocks, owned, ["statement_no"], "left_semi"), "line-blocks")
 
     piece_no = F.col("line_position") + _PIECES_BEFORE_LINES
     line_pieces = number_lines(ledger.lines, blocks, "line_position").select(

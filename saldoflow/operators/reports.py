@@ -37,6 +37,12 @@ def select_statements(ledger: Ledger, numbers: StatementNumbers) -> Ledger:
     return Ledger(*(rows.where(is_wanted) for rows in tables))
 
 
+def owned_statements(statements: DataFrame, master: MasterData) -> DataFrame:
+    """The statements that `attach_owner` keeps, where none of the owner's columns is needed."""
+    owned_accounts = master.accounts.join(master.entities, "entity_id", "left_semi")
+    return lookup(statements, owned_accounts, ["account_no"], "left_semi")
+
+
 def attach_owner(statements: DataFrame, master: MasterData) -> DataFrame:
     """Add the entity that owns each statement's account. Statements without one drop out."""
     return lookup(statements, master.accounts.join(master.entities, "entity_id"), ["account_no"])
@@ -94,7 +100,7 @@ def _with_totals(ledger: Ledger, **aggregates: Column) -> DataFrame:
 
 def header_report(ledger: Ledger, master: MasterData) -> DataFrame:
     """One row per owned statement with its control totals, formatted for filing."""
-    report = control_totals(Ledger(attach_owner(ledger.statements, master), ledger.lines))
+    report = control_totals(Ledger(owned_statements(ledger.statements, master), ledger.lines))
     amounts = ["opening_balance", "closing_balance", "debit_total", "credit_total"]
     dates = ["created_date", "date_from", "date_to"]
     return format_dates(format_amounts(report, amounts), dates).select(HEADER_ANSWERS.columns)
@@ -102,7 +108,9 @@ def header_report(ledger: Ledger, master: MasterData) -> DataFrame:
 
 def line_report(ledger: Ledger, master: MasterData) -> DataFrame:
     """One row per line of an owned statement, formatted for filing."""
-    report = format_amounts(attach_statement(ledger, master), ["amount", "balance_after"])
+    owned = owned_statements(ledger.statements, master)
+    lines = lookup(ledger.lines, owned, ["statement_no"], "left_semi")
+    report = format_amounts(lines, ["amount", "balance_after"])
     return format_dates(report, ["op_date"]).select(LINE_ANSWERS.columns)
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldoflow.operators import document_layout as layout
@@ -18,8 +18,7 @@ from saldoflow.sources.folders import Folder, TaskFolder, qualify, write_files
 from saldoflow.sources.records import read_records
 
 # The XML lacks the statement number, so the file name carries it, URL-encoded.
-_FILE_NAME = "concat('statement_', url_encode(statement_no), '.xml')"
-_NUMBER_IN_PATH = r"/statement_([^/]*)\.xml\z"
+_NAME_START, _NAME_END = "statement_", ".xml"
 
 # What the start tags of a line and of the control section begin with. Files are split there.
 _SPLIT_MARK = "<" + os.path.commonprefix([layout.LINE.name, layout.CONTROL.name])
@@ -36,7 +35,7 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
     parts_folder = qualify(spark, scratch_folder(spark, "document-parts"))
     Folder(spark, folder).create()
 
-    name = F.expr(_FILE_NAME)
+    name = F.concat(F.lit(_NAME_START), F.url_encode("statement_no"), F.lit(_NAME_END))
     is_whole = F.expr("part_no = 1 AND is_last")
     parts = assemble_documents(pieces).select(
         "statement_no",
@@ -79,10 +78,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = F.when(record.contains(f"<{layout.ROOT}"), F.array(*leading_sections)).otherwise(
         F.array(line_or_control)
     )
-    # Spark reports a file as a URI, in which the name's own percent signs are encoded once more.
-    encoded = F.replace(
-        F.regexp_extract("source_file", _NUMBER_IN_PATH, 1), F.lit("%25"), F.lit("%")
-    )
     return read_records(spark, [folder], _SPLIT_MARK, "UTF-8").select(
-        F.url_decode(encoded).alias("statement_no"), F.explode(pieces).alias("xml")
+        _statement_no(F.col("source_file")).alias("statement_no"), F.explode(pieces).alias("xml")
     )
+
+
+def _statement_no(uri: Column) -> Column:
+    """The number in a file's URI, where the name's own percent signs are encoded once more."""
+    rest = F.substring_index(uri, f"/{_NAME_START}", -1)
+    encoded = F.left(rest, F.length(rest) - len(_NAME_END))
+    return F.try_url_decode(F.replace(encoded, F.lit("%25"), F.lit("%")))

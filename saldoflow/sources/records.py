@@ -28,9 +28,10 @@ def read_records(
     encoding: str,
     mark_first: bool = False,
 ) -> DataFrame:
-    """`source_file`, `record` for every non-empty record, without any byte order mark.
+    """`source_file`, `record` for every non-empty record.
 
-    With `mark_first`, `is_first` tells which record opens its file.
+    With `mark_first`, `is_first` tells which record opens its file, and even a large file loses
+    its byte order mark.
     """
     files = spark.read.format("binaryFile").load(list(paths))
     records = _whole_file_records(files.where(~_is_large()), separator, encoding)
@@ -41,13 +42,12 @@ def read_records(
 
     separator_bytes = separator.encode(encoding).decode("ascii")
     split = spark.read.text(list(paths), lineSep=separator_bytes).where(_is_large())
-    split = split.select(
+    split = split.where("value != ''").select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         decode(F.col("value").cast("binary"), encoding).alias("record"),
     )
-    large = _mark_first(split) if mark_first else split.withColumn("record", _unmarked("record"))
-    return records.unionByName(large.where("record != ''").select(records.columns))
+    return records.unionByName(_mark_first(split) if mark_first else split.drop("split_start"))
 
 
 def _is_large() -> Column:
@@ -77,8 +77,9 @@ def _mark_first(split: DataFrame) -> DataFrame:
         F.min(F.when(~record.isin("", _BYTE_ORDER_MARK), F.col("place"))).alias("first_place"),
     )
     at_file_start = F.col("place") == F.col("file_start")
-    return lookup(placed, starts, ["source_file"]).select(
+    marked = lookup(placed, starts, ["source_file"]).select(
         "source_file",
         F.when(at_file_start, _unmarked(record)).otherwise(record).alias("record"),
         F.col("place").eqNullSafe(F.col("first_place")).alias("is_first"),
     )
+    return marked.where("record != ''")

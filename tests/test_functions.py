@@ -1,7 +1,9 @@
 """Column expressions, on chosen values and on generated ones."""
 
+import re
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -54,6 +56,17 @@ def test_unreadable_amounts_are_null(spark):
     check(spark, parse_amount, dict.fromkeys([*texts, "12\n", "٣", "999999999999999.99995"]))
 
 
+def test_every_short_mix_of_digits_signs_and_marks(spark):
+    def by_hand(text):
+        bare = text.replace(" ", "")
+        grouping = "," if re.search(r",.*\.", bare) else "." if re.search(r"\..*,", bare) else ""
+        plain = bare.replace(grouping, "").replace(",", ".")
+        return Decimal(plain) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", plain) else None
+
+    texts = ["".join(mix) for length in range(6) for mix in product("07+-., ", repeat=length)]
+    check(spark, parse_amount, {text: by_hand(text) for text in texts})
+
+
 def test_dates_in_every_notation(spark):
     texts = ["20240401", "2024-04-01", "2024/04_01", "2024 04 01", "01.04.2024", "1-4-2024"]
     check(spark, parse_date, dict.fromkeys(texts, date(2024, 4, 1)))
