@@ -38,6 +38,7 @@ OPTIONS = {
     "--inclusive": dict(action="store_true", help="allow lines on a period's first and last day"),
     "--every": dict(help="keep running at this interval, such as '1 minute'"),
     "--mode": dict(default=XML, choices=[HEADERS, DETAILS, XML]),
+    "--purpose": dict(type=int, choices=[1, 2], help="1: first filing; 2: correction"),
     "--name": dict(required=True, help="name of the load; give it again to resume"),
     "--headers": dict(help="the delivery's header file"),
     "--lines": dict(help="the delivery's line file"),
@@ -113,7 +114,8 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a header report or a line report as Parquet, or documents as XML files."""
     warehouse = Warehouse(spark, args.warehouse)
     stored, master = ledger.read_ledger(warehouse), master_data.read_master_data(warehouse)
-    rows = statement_report(stored, master, args.numbers or None, args.mode)
+    filing = Filing(purpose=args.purpose)
+    rows = statement_report(stored, master, args.numbers or None, args.mode, filing)
     if args.mode == XML:
         return publish.export_documents(rows, args.out)
     sort_report(rows).write.parquet(args.out)
@@ -144,7 +146,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], Sequence[s
     run: (*_INTAKE_OPTIONS, "--out"),
     backfill: ("--warehouse", "--tables", "--name", *_RULE_OPTIONS),
     merge: ("--warehouse", "--tables", *_RULE_OPTIONS),
-    report: ("--warehouse", "--mode", "--out", "numbers"),
+    report: ("--warehouse", "--mode", "--purpose", "--out", "numbers"),
     compact: ("--warehouse",),
     plan: ("--tables", "--save", "plan"),
 }

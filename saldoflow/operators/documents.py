@@ -32,10 +32,13 @@ _PIECES_BEFORE_LINES = 1 + len(layout.LEADING_SECTIONS)
 
 @dataclass(frozen=True)
 class Filing:
-    """What a document says about itself. A statement's own `filing_purpose` column comes first."""
+    """What a document says about itself.
+
+    Without a `purpose`, each statement's own `filing_purpose` applies, or else a first filing.
+    """
 
     generated_at: datetime = field(default_factory=datetime.now)
-    purpose: int = layout.FIRST_FILING
+    purpose: int | None = None
     namespaces: Mapping[str, str] = field(default_factory=layout.NAMESPACES.copy)
 
 
@@ -148,6 +151,7 @@ def assemble_documents(pieces: DataFrame) -> DataFrame:
     """
     part_no = F.expr(f"(piece_no - 1) DIV {PIECES_PER_PART} + 1")
     in_order = F.sort_array(F.collect_list(F.struct("piece_no", "xml")))
+    # Collecting before the shuffle would not shrink anything, so the pieces are moved first.
     return (
         pieces.withColumn("part_no", part_no)
         .repartition("statement_no", "part_no")
@@ -165,8 +169,8 @@ def _with_form_values(statements: DataFrame, filing: Filing) -> DataFrame:
         "form_variant": layout.FORM_VARIANT,
         "generated_at": filing.generated_at.isoformat(timespec="milliseconds"),
     }
-    if "filing_purpose" not in statements.columns:
-        values["filing_purpose"] = filing.purpose
+    if filing.purpose or "filing_purpose" not in statements.columns:
+        values["filing_purpose"] = filing.purpose or layout.FIRST_FILING
     return statements.withColumns({name: F.lit(value) for name, value in values.items()})
 
 

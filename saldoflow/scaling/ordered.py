@@ -4,9 +4,9 @@ A plain window sends a whole group to one task, and one statement or account may
 all rows. Here large groups are cut into consecutive slices first. The window runs inside each
 slice, and a small table with one row per slice carries what the earlier slices leave behind.
 
-Cut points are rows picked by their hash, so slices are about equally long however the values are
-distributed, and a repeated task cuts in the same places. The cuts decide only where work is done,
-never what the result is.
+Cut points are rows picked by their hash, so slices stay short however the values are distributed,
+and a repeated task cuts in the same places. The cuts decide only where work is done, never what
+the result is.
 """
 
 from __future__ import annotations

@@ -142,6 +142,13 @@ def test_worked_example_as_reports(example_ledger, master):
     assert [total(example_ledger).first()[-1] for total in totals] == [-1700, 2500, 5]
 
 
+def test_purpose_and_namespaces_can_be_chosen_for_a_stored_statement(example_ledger, master):
+    chosen = Filing(purpose=2, namespaces={**NAMESPACES, "tns": "urn:a&b"})
+    pieces = render_documents(example_ledger, master, chosen)
+    root = ElementTree.fromstring(documents.assemble_documents(pieces).first().xml)
+    assert (root.tag, root[0][2].text) == ("{urn:a&b}JPK", "2")
+
+
 def test_the_owner_section_is_identity_and_address(example_ledger, master):
     builders = documents.identity_sections, documents.address_sections, documents.owner_sections
     identity, address, owner = (
