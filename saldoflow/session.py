@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # One load generates several hundred classes; keep them for the next micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep a state row per key for good, so that state belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

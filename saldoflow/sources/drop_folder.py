@@ -125,6 +125,11 @@ class DropFolder:
         """One row per file that has arrived so far."""
         return latest_receipts(self.spark.read.schema(RECEIPTS.ddl).parquet(self.receipts_path))
 
+    def receipt_stream(self, files_per_batch: int = 10_000) -> DataFrame:
+        """The receipts as a stream, at most so many of their Parquet files at a time."""
+        stream = self.spark.readStream.schema(RECEIPTS.ddl)
+        return stream.option("maxFilesPerTrigger", files_per_batch).parquet(self.receipts_path)
+
     def open(self, receipts: DataFrame) -> OpenedFiles:
         """Read and check the files that the receipts name, each exactly once."""
         # Rebalancing turns countless small files into well-sized ones, and splits a huge one.

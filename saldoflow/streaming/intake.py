@@ -27,8 +27,6 @@ FINISHED_DELIVERIES = Table.of(
     line_rows="bigint",
 )
 
-RECEIPT_FILES_PER_BATCH = 10_000
-
 
 def ingest_new_files(
     drop: DropFolder,
@@ -53,12 +51,7 @@ def ingest_new_files(
             entries |= _finish(drop, batch, paired, master, dates)
         batch.append_all(entries)
 
-    receipts = (
-        drop.spark.readStream.schema(RECEIPTS.ddl)
-        .option("maxFilesPerTrigger", RECEIPT_FILES_PER_BATCH)
-        .parquet(drop.receipts_path)
-    )
-    return start_stream("intake", receipts, warehouse, take_in, every)
+    return start_stream("intake", drop.receipt_stream(), warehouse, take_in, every)
 
 
 def delivery_statuses(warehouse: Warehouse) -> DataFrame:

@@ -75,6 +75,18 @@ def test_a_late_retry_is_not_counted_again(spark, feed, warehouse, crash_after_n
     assert rows_of(warehouse.read(operations.REQUEST_COUNTS)) == [(NOON, "xml", 4, 4)]
 
 
+def test_a_running_stream_updates_a_lone_file_when_its_partner_comes(spark, warehouse, tmp_path):
+    drop = DropFolder(spark, str(tmp_path / "drop"))
+    query = operations.stream_pair_files(drop.receipt_stream(), warehouse, every="1 second")
+    try:
+        for files, status in ((([], None), "no_lines"), ((None, []), "on_time")):
+            drop.upload(inbox(spark, {1: files}), lot="today")
+            query.processAllAvailable()
+            assert rows_of(operations.FILE_PAIRS.read(warehouse).select("status")) == [(status,)]
+    finally:
+        query.stop()
+
+
 def test_a_late_failure_joins_two_bursts(feed, warehouse):
     def send(*minutes):
         events = [(n, f"message {n % 60}", NOON + timedelta(minutes=n), "u", "h") for n in minutes]
