@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     while not levels or not edges.isEmpty():
         both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        merge = partial(_merge_nodes, seed=len(levels))
+        merge = partial(merge_nodes, seed=len(levels))
         merged = _map_shares(both_ways, merge, f"node {node}, root {node}")
         # A node has one root for each share that it occurs in, which even for a hub is few.
         roots = materialize(
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_nodes(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+def merge_nodes(edges: pd.DataFrame, seed: int = 0) -> pd.DataFrame:
     """Union-find on arrays. A set's root is its first node in the order that `seed` gives."""
     ends, nodes = _number_nodes(edges)
     by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
