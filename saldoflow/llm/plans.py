@@ -5,13 +5,67 @@ The operators' own docstrings say what becomes of nulls, repeated rows and empty
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldoflow.llm import mixing, recipe, sharding
-from saldoflow.llm.tables import read_table
+from saldoflow.llm import html_extraction, language, mixing, neighbours, pieces, recipe, sharding, toxicity
+from saldoflow.llm.batches import whole_text
+from saldoflow.llm.tables import in_fold, read_table
 
 SHARDS = 16
+QUERY_EVERY = 100
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, and its length in characters."""
+    articles = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good. A third of the labels is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    network = recipe.quality_network(docs, read_table(spark, data_dir, "labels"))
+    return _scored(docs, network.score(F.col("text")), recipe.held_out_of_quality())
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language. A fifth of the documents is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    found = language.train_language_network(docs.where(~held_out)).identify(F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).selectExpr(
+        "doc_id", "held_out", "found.language AS lang_pred", "found.score"
+    )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic. A fifth of the documents is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS label")
+    classifier = toxicity.train_toxicity_classifier(docs.where(~held_out), labels.where(~held_out))
+    return _scored(docs, classifier.score(F.col("text")), held_out)
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives the text back."""
+    trip = pieces.load_tokenizer().round_trip(F.col("text"))
+    return (
+        read_table(spark, data_dir, "documents")
+        .select("doc_id", "text", trip.alias("trip"))
+        .select(
+            "doc_id",
+            F.col("trip.ids").alias("piece_ids"),
+            F.size("trip.ids").cast("long").alias("n_pieces"),
+            (F.col("trip.decoded") == whole_text(F.col("text"))).alias("round_trip"),
+        )
+    )
+
+
+def find_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(vectors, queries, k=10).neighbours
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +101,8 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash, in 16 hex digits, and the smallest id of its group."""
     groups = recipe.near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _scored(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
+    scores = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= recipe.THRESHOLD).cast("int"))

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from saldoflow.llm import exact_dedup, mixing, simhash
+from saldoflow.llm import exact_dedup, mixing, quality, simhash
+from saldoflow.llm.tables import in_fold
 
 SOURCE_WEIGHTS = (5, 2, 1)
+THRESHOLD = 0.5
+
+
+def held_out_of_quality() -> Column:
+    """The third of all documents whose quality labels are kept for evaluation."""
+    return in_fold(3, 1)
+
+
+def quality_network(docs: DataFrame, labels: DataFrame) -> quality.QualityNetwork:
+    """Trained on the `quality` labels that are not held out."""
+    known = labels.where(~held_out_of_quality()).selectExpr("doc_id", "quality AS label")
+    return quality.train_quality_network(docs, known)
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
