@@ -1,6 +1,6 @@
 """Words and word stems as terms, and the terms that set one class of texts apart.
 
-A stem is the beginning of a word, which catches its inflections. A whole word is written with a
+A stem is the beginning of a longer word, which catches inflections. A whole word is written with a
 space after it, so that it differs from the stem with the same letters.
 """
 
@@ -71,13 +71,14 @@ class Words:
         lengths = pc.utf8_length(self._distinct)
         for length in _STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(self._distinct, 0, length)
-            yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+            yield pc.if_else(pc.greater(lengths, length), stems, None)
 
 
 def telling_terms(sample: DataFrame, limit: int) -> list[str]:
     """At most `limit` terms of `text` that go with a high `label` (0 to 1), the surest first.
 
-    Terms are ranked by the log-likelihood ratio of the texts that hold them.
+    Terms are ranked by the log-likelihood ratio of the texts that hold them. Of equally good
+    terms the longest comes first, since it is the least likely to hit other words.
     """
     texts, marked = sample.agg(F.count("*"), F.sum("label")).first()
     if not texts or not 0 < marked < texts:
@@ -93,7 +94,7 @@ def telling_terms(sample: DataFrame, limit: int) -> list[str]:
         .groupBy("term")
         .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("inside", "outside")))
         .where((inside > 1.5) & (inside / share >= _MIN_LIFT * outside / (1 - share)))
-        .orderBy(F.desc(evidence), "term")
+        .orderBy(F.desc(evidence), F.desc(F.length("term")), "term")
         .limit(limit)
     )
     return [row.term for row in best.collect()]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from saldoflow.llm.batches import map_texts, whole_text
 from saldoflow.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from saldoflow.llm.terms import Counts, Words, telling_terms
-from saldoflow.llm.toxicity_voters import ENGLISH_VOTERS, Ballots, Voter, mine_voters
+from saldoflow.llm.toxicity_voters import ENGLISH_VOTERS, Ballots, Voter, listed_terms, mine_voters
 from saldoflow.llm.training import Adam, sample_texts, sigmoid, with_labels
 from saldoflow.scaling.scratch import materialize
 
@@ -89,9 +89,10 @@ def train_toxicity_classifier(
     labels = labels.select("doc_id", (F.col("label") == 1).cast("int").alias("label"))
 
     examples = _varied(sample_texts(docs, labels, max_examples))
-    terms = telling_terms(examples, max_terms)
+    given = listed_terms(voters)
+    terms = list(dict.fromkeys([*given, *telling_terms(examples, max_terms)]))
     counts, marks = _collect(examples, lambda texts: Words(texts).count(terms))
-    voters = [*voters, *mine_voters(terms, counts, marks == 1, (MAX_VOTERS - len(voters)) // 3)]
+    voters = [*voters, *mine_voters(terms, len(given), counts, marks == 1)][:MAX_VOTERS]
 
     label_model, posteriors = _weak_labels(docs, labels, voters)
     drawn = sample_texts(docs, posteriors.withColumn("label", F.col("label") >= 0.5), max_examples)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow.compute as pc
@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from saldoflow.llm.terms import Counts, Words
 
 # The share of a text's words from which a lexicon's terms count as frequent in it.
-_DENSE = 1 / 200
-# Two hits make a text look toxic, and a clean text that is hit costs as much as two toxic ones gain.
-_HITS_TO_COVER, _FALSE_ALARM_COST = 2, 2
-_MIN_GAIN, _MAX_LEXICON_TERMS = 3, 200
+_FREQUENT = 1 / 200
+# The mined lexicons, each with what a hit in a clean text costs where one in a toxic text gains 1.
+_STRICTNESS = {"strict": 3, "careful": 1, "broad": 0.5, "lenient": 0.25}
+_HITS_TO_COVER, _MIN_GAIN, _MAX_MINED_TERMS = 2, 3, 200
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,8 @@ class Voter:
 
 def _lexicon(name: str, words: str) -> Voter:
     """A word that ends in a star stands for all words that begin so."""
-    terms = (word[:-1] if word.endswith("*") else f"{word} " for word in words.split())
-    return Voter(name, tuple(terms))
+    stems = [word[:-1] for word in words.split() if word.endswith("*")]
+    return Voter(name, (*(word.rstrip("*") + " " for word in words.split()), *stems))
 
 
 # Common English abuse. How far each voter can be trusted is for the label model to find out.
@@ -52,7 +52,7 @@ class Ballots:
 
     def __init__(self, words: Words, voters: Sequence[Voter], terms: Sequence[str] = ()) -> None:
         """`term_counts` covers `terms`, which are counted in the same pass as the lexicons."""
-        known = list(dict.fromkeys([*terms, *(term for voter in voters for term in voter.terms)]))
+        known = list(dict.fromkeys([*terms, *listed_terms(voters)]))
         counts, texts = words.count(known), len(words.per_text)
         self.hits = np.zeros((texts, len(voters)))
         any_pattern = "|".join(voter.pattern for voter in voters if voter.pattern)
@@ -70,36 +70,46 @@ class Ballots:
         self.term_counts = Counts(counts.rows[asked], counts.columns[asked], counts.values[asked])
 
 
-def mine_voters(terms: Sequence[str], counts: Counts, toxic: np.ndarray, lexicons: int) -> list[Voter]:
-    """Three voters, for any, repeated and frequent hits, from each of up to `lexicons` lexicons.
+def listed_terms(voters: Sequence[Voter]) -> list[str]:
+    """The distinct terms in the lexicons of some voters."""
+    return list(dict.fromkeys(term for voter in voters for term in voter.terms))
 
-    A lexicon greedily covers the toxic examples. Terms that merely accompany abuse add nothing to
-    the cover, and so stay out. Each further lexicon must do without the terms of the earlier ones.
+
+def mine_voters(
+    terms: Sequence[str], trusted: int, counts: Counts, toxic: np.ndarray
+) -> Iterator[Voter]:
+    """Voters for any, repeated and frequent hits of several lexicons, from strict to lenient.
+
+    A lexicon takes those of the first `trusted` terms that do no harm, and then greedily covers the
+    toxic examples. Terms that merely accompany abuse add nothing to the cover, and so stay out.
     """
-    voters, unused = [], np.ones(len(terms), bool)
-    for number in range(lexicons):
-        if chosen := _cover(terms, counts, toxic, unused.copy()):
-            unused[chosen] = False
-            voter = Voter(f"mined_{number}", tuple(terms[term] for term in chosen))
-            repeated = replace(voter, name=f"{voter.name}_repeated", min_hits=_HITS_TO_COVER)
-            voters += [voter, repeated, replace(repeated, name=f"{voter.name}_dense", min_share=_DENSE)]
-    return voters
-
-
-def _cover(terms: Sequence[str], counts: Counts, toxic: np.ndarray, free: np.ndarray) -> list[int]:
-    clean = ~toxic[counts.rows]
-    capped = np.minimum(counts.values, _HITS_TO_COVER)
-    cost = _FALSE_ALARM_COST * np.bincount(counts.columns, capped * clean, len(terms))
-    wanted, chosen = _HITS_TO_COVER * toxic.astype(float), []
-    while free.any() and len(chosen) < _MAX_LEXICON_TERMS:
-        useful = np.minimum(capped, wanted[counts.rows])
-        gains = np.where(free, np.bincount(counts.columns, useful, len(terms)) - cost, 0)
-        best = int(gains.argmax())
-        if gains[best] < _MIN_GAIN:
-            break
-        chosen.append(best)
-        hit = counts.columns == best
-        wanted[counts.rows[hit]] -= useful[hit]
-        # A stem and a word that begins with it would count one hit twice.
-        free &= [not (term.startswith(terms[best]) or terms[best].startswith(term)) for term in terms]
-    return chosen
+    for name, false_alarm_cost in _STRICTNESS.items():
+        if chosen := _cover(terms, trusted, counts, toxic, false_alarm_cost):
+            yield Voter(f"{name}_any", chosen)
+            yield Voter(f"{name}_repeated", chosen, min_hits=_HITS_TO_COVER)
+            yield Voter(f"{name}_frequent", chosen, min_hits=_HITS_TO_COVER, min_share=_FREQUENT)
+
+
+def _cover(
+    terms: Sequence[str], trusted: int, counts: Counts, toxic: np.ndarray, false_alarm_cost: float
+) -> tuple[str, ...]:
+    hits = np.minimum(counts.values, _HITS_TO_COVER)
+    costs = false_alarm_cost * np.bincount(counts.columns, hits * ~toxic[counts.rows], len(terms))
+    wanted, free, chosen = _HITS_TO_COVER * toxic.astype(float), np.ones(len(terms), bool), []
+
+    def gains() -> np.ndarray:
+        covered = np.bincount(counts.columns, np.minimum(hits, wanted[counts.rows]), len(terms))
+        return np.where(free, covered - costs, -np.inf)
+
+    def take(number: int) -> None:
+        term, own = terms[number], counts.columns == number
+        chosen.append(term)
+        wanted[counts.rows[own]] = np.maximum(wanted[counts.rows[own]] - hits[own], 0)
+        # A stem and a longer term that begins with it would count one hit twice.
+        free[[other.startswith(term) or term.startswith(other) for other in terms]] = False
+
+    for number in np.flatnonzero(gains()[:trusted] >= 0):
+        take(number)
+    while len(chosen) < trusted + _MAX_MINED_TERMS and gains().max(initial=0) >= _MIN_GAIN:
+        take(gains().argmax())
+    return tuple(chosen)
