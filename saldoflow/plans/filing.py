@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldoflow.jobs import publish
-from saldoflow.operators import conformance, conversion, documents, readback, reports
+from saldoflow.operators import conversion, documents, readback, reports
 from saldoflow.operators.requests import DETAILS, XML, requests_for, statement_report
 from saldoflow.plans.workspace import FILING
 from saldoflow.scaling.scratch import materialize, scratch_folder
 from saldoflow.schemas import LEDGER_LINES, LEDGER_STATEMENTS, LINE_KEY, REPORT_REQUESTS
 from saldoflow.sources.dataset import Dataset, read_tables
 from saldoflow.sources.warehouse import Warehouse
-from saldoflow.sources.xsd import load_schema
 
 _OWNER = ["entity_id", "entity_name", "tax_id", "tax_office"]
 
@@ -157,11 +156,6 @@ def read_documents_back(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_documents_against_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place where a stored document departs from the bundled form schema."""
-    return conformance.validate_documents(render_documents(spark, data_dir), load_schema())
-
-
 def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the answer to every report request, and report how each was served."""
     data = Dataset(spark, data_dir)

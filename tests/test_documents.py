@@ -1,4 +1,4 @@
-"""Documents from end to end: a worked example, files of any size, and schema checks."""
+"""Documents from end to end: a worked example, stored answers, and files of any size."""
 
 from datetime import datetime
 from pathlib import Path
@@ -11,7 +11,6 @@ from saldoflow.jobs import publish
 from saldoflow.jobs.ledger import append_ledger, read_ledger
 from saldoflow.model import Ledger
 from saldoflow.operators import documents
-from saldoflow.operators.conformance import validate_documents
 from saldoflow.operators.conversion import type_headers, type_lines
 from saldoflow.operators.document_layout import NAMESPACES
 from saldoflow.operators.documents import Filing, render_documents
@@ -23,7 +22,6 @@ from saldoflow.plans import filing
 from saldoflow.sources import records
 from saldoflow.sources.dataset import Dataset
 from saldoflow.sources.warehouse import Warehouse
-from saldoflow.sources.xsd import load_schema
 from tests import examples
 from tests.examples import ACCOUNT, header, line
 from tests.support import assert_same_rows, duck, rows_of, runs, sql_rows
@@ -183,87 +181,3 @@ def test_reading_back_notices_a_lost_line(example_ledger, master):
     pieces = render_documents(example_ledger, master, FILING).where("line_no IS DISTINCT FROM 2")
     row = read_documents_back(pieces).first()
     assert (row.declared_lines, row.line_elements, row.consistent) == (5, 4, False)
-
-
-def test_schema_violations_are_listed_one_by_one(spark):
-    lines = [line("A", 0), line("A", 1, counterparty=" \n"), line("A", 2, counterparty="x" * 257)]
-    rows = examples.staged(spark, {1: ([header("A"), header("B")], [*lines, line("A", 3)])})
-    named = F.when(F.col("line_no") != 3, F.col("counterparty"))
-    typed_lines = type_lines(rows.lines).withColumn("counterparty", named)
-    ledger = Ledger(type_headers(rows.headers), typed_lines)
-    pieces = render_documents(ledger, examples.master(spark, tax_office="1426"), FILING)
-
-    in_every_document = [
-        (1, "JPK", "namespace"),
-        (2, "Naglowek/DataOd", "type"),
-        (2, "Naglowek/DataDo", "type"),
-        (4, "NumerRachunku", "structure"),
-        (4, "NumerRachunku", "pattern"),
-    ]
-    expected = [
-        *((number, *violation) for number in "AB" for violation in in_every_document),
-        ("A", 6, "WyciagWiersz/NumerWiersza", "minExclusive"),
-        ("A", 7, "WyciagWiersz/NazwaPodmiotu", "minLength"),
-        ("A", 8, "WyciagWiersz/NazwaPodmiotu", "maxLength"),
-        ("A", 9, "WyciagWiersz", "structure"),
-        ("B", None, "WyciagWiersz", "occurrences"),
-        ("B", 6, "WyciagCtrl/LiczbaWierszy", "minExclusive"),
-    ]
-    assert_same_rows(validate_documents(pieces, load_schema()).drop("expected", "found"), expected)
-
-
-@runs(filing.validate_documents_against_schema)
-def test_every_unnamed_line_breaks_the_schema(result, data_dir):
-    misshapen = result.where("element = 'WyciagWiersz' AND rule = 'structure'")
-    lines = sql_rows(duck(data_dir), "owned_lines", "statement_no, counterparty")
-    expected = [(number,) for number, name in lines if name is None]
-    assert_same_rows(misshapen.select("statement_no"), expected)
-
-
-def test_a_schema_with_imported_and_extended_types(spark, tmp_path):
-    def write(name, body):
-        xsd = f'<schema xmlns="http://www.w3.org/2001/XMLSchema" targetNamespace="urn:{name}">'
-        (tmp_path / name).write_text(f"{xsd}{body}</schema>")
-        return tmp_path / name
-
-    main = write(
-        "main",
-        """<element name="Root"><complexType><sequence>
-             <element name="Row" maxOccurs="2"><complexType><complexContent>
-               <extension base="t:Coded">
-                 <sequence><element name="Sum" type="t:Cents"/></sequence>
-               </extension>
-             </complexContent></complexType></element>
-           </sequence></complexType></element>""",
-    )
-    types = write(
-        "types",
-        """<complexType name="Coded"><sequence>
-             <element name="Code" minOccurs="0"><simpleType><restriction base="string">
-               <enumeration value="A.1"/><enumeration value="B"/>
-             </restriction></simpleType></element>
-           </sequence></complexType>
-           <simpleType name="Cents"><restriction base="decimal">
-             <totalDigits value="4"/><fractionDigits value="2"/><maxInclusive value="50"/>
-           </restriction></simpleType>""",
-    )
-    texts = [
-        '<m:Root xmlns:m="urn:main">',
-        '<m:Row kind="x"> <t:Code>A.1</t:Code> <m:Sum> 0012.3400 </m:Sum> </m:Row>',
-        "<m:Row><t:Code>AX1</t:Code><m:Sum>51.234</m:Sum></m:Row>",
-        "<m:Row><m:Sum>1</m:Sum><t:Code>B</t:Code></m:Row>",
-        "<m:Extra></m:Extra>",
-    ]
-    rows = [("A", piece_no, xml) for piece_no, xml in enumerate(texts)]
-    pieces = spark.createDataFrame(rows, "statement_no string, piece_no long, xml string")
-    expected = [
-        (2, "Row/Code", "enumeration"),
-        *((2, "Row/Sum", rule) for rule in ("totalDigits", "fractionDigits", "maxInclusive")),
-        (3, "Row", "structure"),
-        (None, "Row", "occurrences"),
-        (None, "undeclared", "occurrences"),
-    ]
-    violations = validate_documents(pieces, load_schema(main, types))
-    assert_same_rows(violations.select("piece_no", "element", "rule"), expected)
-    with pytest.raises(ValueError, match="unknown type"):
-        validate_documents(pieces, load_schema(main))
