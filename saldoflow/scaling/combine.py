@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
@@ -21,11 +21,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     join a shuffle of its own, and a cheap first sort key. A table that is small enough is still
     broadcast, by Spark's own size check.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*_as_common_types(rows, table, keys))
     hashed_rows, hashed_table = (side.withColumn(_KEY_HASH, key_hash) for side in (rows, table))
     return hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def _as_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Equal values hash alike only in one type: an int and a bigint do not, nor do two scales."""
+    if all(left.schema[key].dataType == right.schema[key].dataType for key in keys):
+        return [F.col(key) for key in keys]
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return [F.col(field.name).cast(field.dataType) for field in common]
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. A key may be hot on either side."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi").select(rows.columns)

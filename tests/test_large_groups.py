@@ -80,6 +80,16 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
         assert busiest_task_share(combine.lookup(rows, sizes, ["key"])) < 0.2
 
 
+@pytest.mark.parametrize("types", [("int", "bigint"), ("decimal(9,1)", "decimal(29,4)")])
+def test_keys_of_different_types_match_as_in_a_plain_join(spark, types):
+    rows = spark.range(6).select(F.col("id").cast(types[0]).alias("key"))
+    table = spark.range(3, 9).select(F.col("id").cast(types[1]).alias("key"), "id")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        expected = rows_of(rows.join(table, "key", how))
+        assert_same_rows(combine.lookup(rows, table, ["key"], how), expected)
+    assert combine.missing_from(rows, table, ["key"]).count() == 3
+
+
 def test_repeat_rows_shares_out_a_huge_count(spark):
     counts = [("one", 1), ("step", 10_000), ("huge", 200_001)]
     repeated = combine.repeat_rows(spark.createDataFrame(counts, "name string, n long"), "n")
