@@ -15,9 +15,6 @@ from saldoflow.scaling.ordered import scan
 from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import ACCOUNT_KEY, LINE_KEY, MONEY
 
-# Below this size an amount has at most 15 digits, so it comes back from a double unchanged.
-_EXACT_AS_DOUBLE = 10**11
-
 
 def flag_unusual_amounts(ledger: Ledger, deviations: int = 50, min_lines: int = 20) -> DataFrame:
     """Lines far above the median size for their account, currency and sign.
@@ -57,35 +54,24 @@ def _lower_medians(
     )
 
 
-def approx_amount_quantiles(
-    ledger: Ledger, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 5000
-) -> DataFrame:
-    """Sizes at the given percentiles per currency and direction, to 1/`accuracy` of the ranks.
+def approx_amount_quantiles(ledger: Ledger, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """The size of the line at each percentile, by nearest rank, per currency and direction.
 
-    Every estimate is the size of a real line. The sketch works in doubles, so an estimate that is
-    too long for one is looked up among the few lines of that size.
+    Ranks come from a histogram of the decimal sizes. Spark's quantile sketch works in doubles,
+    which cannot tell large amounts apart.
     """
     group = ["currency", "direction"]
-    sized = (
+    histogram = (
         attach_account(ledger)
         .where("amount != 0")
         .withColumn("direction", F.expr("if(amount < 0, 'debit', 'credit')"))
-        .withColumn("size", F.abs("amount").cast("double"))
+        .groupBy(*group, F.abs("amount").alias("size"))
+        .agg(F.count("*").alias("lines"))
     )
-    fractions = [percentile / 100 for percentile in percentiles]
-    estimates = (
-        sized.groupBy(group)
-        .agg(totals.line_count(), F.percentile_approx("size", fractions, accuracy).alias("sizes"))
-        .select(*group, "line_count", F.posexplode("sizes").alias("index", "size"))
-    )
-    long_amounts = (
-        sized.where(f"amount >= {_EXACT_AS_DOUBLE} OR amount <= -{_EXACT_AS_DOUBLE}")
-        .groupBy(*group, "size")
-        .agg(F.min(F.abs("amount")).alias("exact_size"))
-    )
-    return estimates.join(long_amounts, [*group, "size"], "left").select(
-        *group,
-        F.get(F.lit(list(percentiles)), "index").alias("percentile"),
-        "line_count",
-        F.coalesce("exact_size", F.col("size").try_cast(MONEY)).alias("amount_estimate"),
+    rank = "greatest((total_lines * percentile + 99) DIV 100, 1)"
+    return (
+        scan(materialize(histogram, "sizes"), group, ["size"], sums=["lines"])
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(f"{rank} BETWEEN running_lines - lines + 1 AND running_lines")
+        .selectExpr(*group, "percentile", "total_lines AS line_count", "size AS amount_estimate")
     )
