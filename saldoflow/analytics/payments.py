@@ -22,7 +22,7 @@ def find_duplicate_payments(ledger: Ledger, within_days: int = 3) -> DataFrame:
     alike = [*ACCOUNT_KEY, "amount", "name_key", "description"]
     debits = with_name_key(attach_account(ledger).where("amount < 0")).select(*alike, *_BY_DATE)
     return (
-        scan(debits, alike, _BY_DATE, previous=_BY_DATE)
+        scan(materialize(debits, "debits"), alike, _BY_DATE, previous=_BY_DATE)
         .selectExpr(
             *LINE_KEY,
             "account_no",

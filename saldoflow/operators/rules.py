@@ -15,7 +15,9 @@ from saldoflow.functions.keys import fold_key, folded, or_empty
 from saldoflow.functions.parsing import parse_date
 from saldoflow.model import MasterData
 from saldoflow.scaling.combine import lookup, missing_from, union_all
-from saldoflow.schemas import STAGED_STATEMENT_KEY
+from saldoflow.scaling.ordered import scan
+from saldoflow.scaling.scratch import materialize
+from saldoflow.schemas import ACCOUNT_KEY, STAGED_STATEMENT_KEY
 
 HEADER_DATES = ("created_date", "date_from", "date_to")
 
@@ -131,13 +133,15 @@ def describe_headers(
     return lookup(described, _load_days(deliveries), ["delivery_id"], "left")
 
 
-def statement_timeline(headers: DataFrame, lines: DataFrame, dates: DateRules) -> DataFrame:
+def statement_timeline(
+    headers: DataFrame, lines: DataFrame, dates: DateRules, line_copies: str = "1L"
+) -> DataFrame:
     """Each staged statement's period starts and line dates in one order, for rules 8 to 10.
 
     A row stands for `header_count` headers that start on one date, or for `line_count` lines with
     one `op_date` text. A line is covered if the furthest end among the periods that started before
-    it lies after it. So lines are read once, repeated headers never multiply them, and the window
-    holds only the distinct dates of a statement, however many rows it has.
+    it lies after it. So lines are read once, and repeated headers never multiply them.
+    `line_copies` says, in SQL, how many lines a row of `lines` stands for.
     """
     periods = (
         _statement_keys(
@@ -159,37 +163,71 @@ def statement_timeline(headers: DataFrame, lines: DataFrame, dates: DateRules) -
         _statement_keys(lines, dates.value("op_date").alias("day"), "op_date")
         .withColumn("op_date", F.when(F.isnotnull("day"), or_empty("op_date")))
         .groupBy(*STAGED_STATEMENT_KEY, "day", "op_date")
-        .agg(F.lit(False).alias("is_header"), F.count("*").alias("line_count"))
-    )
-    points = union_all([periods, operations])
-
-    # An unreadable start is null and sorts first; on one day, lines sort before period starts.
-    statement = Window.partitionBy(STAGED_STATEMENT_KEY)
-    started_before = statement.orderBy("day", "is_header")
-    started_by = statement.orderBy("day")
-    day = F.col("day")
-    strictly_inside = F.max("never_ends").over(started_before) | (
-        F.max("ends").over(started_before) > day
+        .agg(F.lit(False).alias("is_header"), F.sum(F.expr(line_copies)).alias("line_count"))
     )
-    inside = F.max("never_ends").over(started_by) | (F.max("ends").over(started_by) >= day)
-    covered = (inside if dates.inclusive else strictly_inside).eqNullSafe(True)
-    return points.select(
+    sweep = _sweep_dates if dates.compare == "typed" else _sweep_texts
+    covered = "inside" if dates.inclusive else "strictly_inside"
+    return sweep(union_all([periods, operations])).selectExpr(
         *STAGED_STATEMENT_KEY,
         "account_no",
         "op_date",
         "header_count",
         "line_count",
-        F.max("is_header").over(statement).alias("has_header"),
-        (~F.min("is_header").over(statement)).alias("has_lines"),
-        (F.isnotnull("op_date") & ~covered).alias("is_outside"),
-        inside.eqNullSafe(True).alias("passes_inclusive"),
+        "has_header",
+        "has_lines",
+        f"op_date IS NOT NULL AND {covered} IS NOT TRUE AS is_outside",
+        "inside IS TRUE AS passes_inclusive",
+    )
+
+
+def _sweep_dates(points: DataFrame) -> DataFrame:
+    """The calendar bounds a statement's distinct dates, so one window can hold them."""
+    # An unreadable start is null and sorts first; on one day, lines sort before period starts.
+    statement = Window.partitionBy(STAGED_STATEMENT_KEY)
+    before, by = statement.orderBy("day", "is_header"), statement.orderBy("day")
+    never_ends, ends, day = F.max("never_ends"), F.max("ends"), F.col("day")
+    return points.withColumns(
+        {
+            "has_header": F.max("is_header").over(statement),
+            "has_lines": ~F.min("is_header").over(statement),
+            "strictly_inside": never_ends.over(before) | (ends.over(before) > day),
+            "inside": never_ends.over(by) | (ends.over(by) >= day),
+        }
+    )
+
+
+def _sweep_texts(points: DataFrame) -> DataFrame:
+    """Nothing bounds a statement's distinct texts, so they are swept in slices."""
+    marked = points.withColumns(
+        {
+            "ends_if_begun_today": F.max("ends").over(Window.partitionBy(*STAGED_STATEMENT_KEY, "day")),
+            "starts": F.col("is_header").cast("int"),
+            "lines": F.zeroifnull("line_count"),
+        }
+    )
+    swept = scan(
+        materialize(marked, "date-texts"),
+        STAGED_STATEMENT_KEY,
+        ["day", "is_header"],
+        sums=["starts", "lines"],
+        maxima=["ends"],
+    )
+    return swept.selectExpr(
+        "*",
+        "total_starts > 0 AS has_header",
+        "total_lines > 0 AS has_lines",
+        "highest_ends > day AS strictly_inside",
+        "greatest(highest_ends, ends_if_begun_today) >= day AS inside",
     )
 
 
 def compare_date_rule_modes(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per delivery and date rule, the rows flagged only as text, only as dates, or either way."""
+    header_texts = materialize(_statement_keys(headers, *HEADER_DATES, *ACCOUNT_KEY), "header-dates")
+    line_texts = _statement_keys(lines, "op_date")
+    line_texts = materialize(line_texts.groupBy(line_texts.columns).count(), "line-dates")
     flagged = union_all(
-        _flagged_rows(headers, lines, DateRules(mode)).withColumnRenamed("row_count", mode)
+        _flagged_rows(header_texts, line_texts, DateRules(mode)).withColumnRenamed("row_count", mode)
         for mode in ("text", "typed")
     )
     # A mode flags either all rows that have the same texts or none of them.
@@ -204,13 +242,13 @@ def compare_date_rule_modes(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _flagged_rows(headers: DataFrame, lines: DataFrame, dates: DateRules) -> DataFrame:
+def _flagged_rows(headers: DataFrame, line_texts: DataFrame, dates: DateRules) -> DataFrame:
     """The date texts that break rule 3, 4 or 10, each standing for `row_count` staged rows."""
     broken = f"array(if({PERIOD_REVERSED}, 3, NULL), if({CREATED_BEFORE_PERIOD}, 4, NULL))"
     in_headers = with_date_values(headers, dates).selectExpr(
         *STAGED_STATEMENT_KEY, *HEADER_DATES, f"explode({broken}) AS rule_no", "1L AS row_count"
     )
-    in_lines = check_line_in_period(lines, headers, dates).selectExpr(
+    in_lines = statement_timeline(headers, line_texts, dates, "count").where("is_outside").selectExpr(
         *STAGED_STATEMENT_KEY, "op_date", "10 AS rule_no", "line_count AS row_count"
     )
     return union_all([in_headers.where("rule_no IS NOT NULL"), in_lines])

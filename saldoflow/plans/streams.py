@@ -59,7 +59,7 @@ def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report requests per hour and mode, from a stream that repeats retried calls."""
     requests, stored = read_tables(spark, data_dir, REPORT_REQUESTS, LEDGER_STATEMENTS)
     warehouse = _replay(requests, operations.stream_request_counts, stored)
-    return warehouse.read(operations.REQUEST_COUNTS)
+    return operations.REQUEST_COUNTS.read(warehouse)
 
 
 def _replay(rows: DataFrame, job: Callable[..., StreamingQuery], *static: object) -> Warehouse:

@@ -7,6 +7,7 @@ findings on to the other shares. Every pass is written out, which keeps the line
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -15,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.combine import lookup, union_all
 from saldoflow.scaling.scratch import materialize
 
 # A task holds about this many edges at a time, however large its partition is.
@@ -72,35 +73,50 @@ def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every `node` that the edges lead to from the nodes in `sources`, at any distance.
 
     `hops` is the length of the shortest way, and `via` the lowest node that precedes it on one.
+    The edges are sorted and stored once. Each pass starts only from the nodes that the pass before
+    it brought closer, and follows them as far as the edges of the same share lead.
     """
-    reached = materialize(sources.select("node", F.lit(0).alias("hops")), "hops")
-    while True:
-        known = _with_both_ends(edges, reached, "hops")
-        found = _map_shares(known, _shorten_ways, f"node {_node_type(edges)}, hops int")
-        best = (
-            reached.selectExpr("node", "hops", "false AS is_shorter")
-            .unionByName(found.withColumn("is_shorter", F.lit(True)))
+    edges = materialize(edges.select("src", "dst"), "edges")
+    in_order = edges.repartitionByRange(1 + edges.count() // EDGES_PER_SHARE, "src", "dst")
+    edges = materialize(in_order.sortWithinPartitions("src", "dst"), "edges")
+    follow = partial(_in_shares, work=_follow_edges)
+
+    reached = closer = materialize(sources.select("node", F.lit(0).alias("hops")), "hops")
+    while count := closer.count():
+        starts = closer.withColumnRenamed("node", "src")
+        marked = lookup(edges, F.broadcast(starts) if count <= EDGES_PER_SHARE else starts, ["src"], "left")
+        found = marked.mapInPandas(follow, f"node {_node_type(edges)}, hops int")
+        best = materialize(
+            union_all([reached.withColumn("before", F.col("hops")), found])
             .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.bool_or("is_shorter").alias("is_shorter"))
+            .agg(F.min("hops").alias("hops"), F.min("before").alias("before")),
+            "hops",
         )
-        reached = materialize(best, "hops")
-        if reached.where("is_shorter").isEmpty():
-            break
+        reached, closer = best.drop("before"), best.where("hops IS DISTINCT FROM before").drop("before")
 
-    last_steps = known.selectExpr("dst AS node", "src_hops + 1 AS hops", "src")
-    ways = last_steps.groupBy("node", "hops").agg(F.min("src").alias("via"))
-    return reached.join(ways, ["node", "hops"], "left").drop("is_shorter")
+    last_steps = lookup(edges, reached.selectExpr("node AS src", "hops + 1 AS hops"), ["src"])
+    ways = last_steps.groupBy(F.col("dst").alias("node"), "hops").agg(F.min("src").alias("via"))
+    return reached.join(ways, ["node", "hops"], "left")
 
 
-def _shorten_ways(edges: pd.DataFrame) -> pd.DataFrame:
-    """The nodes to which these edges give a shorter way than was known."""
+def _follow_edges(edges: pd.DataFrame) -> pd.DataFrame:
+    """The shortest ways within a share from the `src` nodes that have `hops`, each edge once."""
+    if edges["hops"].isna().all():
+        return pd.DataFrame({"node": edges["dst"][:0], "hops": np.int32(0)})
     (src, dst), nodes = _number_nodes(edges)
-    known = np.full(len(nodes), np.inf)
-    known[src], known[dst] = edges["src_hops"].fillna(np.inf), edges["dst_hops"].fillna(np.inf)
-    hops = known.copy()
-    while (shortens := hops[src] + 1 < hops[dst]).any():
-        np.minimum.at(hops, dst[shortens], hops[src[shortens]] + 1)
-    return pd.DataFrame({"node": nodes[hops < known], "hops": hops[hops < known].astype("int32")})
+    by_source = np.argsort(src, kind="stable")
+    targets, first = dst[by_source], np.searchsorted(src[by_source], np.arange(len(nodes) + 1))
+
+    starts = edges["hops"].notna().to_numpy()
+    best = dict(zip(src[starts].tolist(), edges["hops"][starts].astype(int)))
+    waiting, found = sorted((hops, node) for node, hops in best.items()), {}
+    while waiting:
+        hops, node = heapq.heappop(waiting)
+        for target in targets[first[node] : first[node + 1]].tolist() if hops == best[node] else ():
+            if hops + 1 < best.get(target, hops + 2):
+                best[target] = found[target] = hops + 1
+                heapq.heappush(waiting, (hops + 1, target))
+    return pd.DataFrame({"node": nodes[list(found)], "hops": np.array([*found.values()], np.int32)})
 
 
 def directed_triangles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -142,23 +158,25 @@ def _map_shares(
 
     Sorting keeps a node's edges together, and gives a task that is repeated the same shares.
     """
+    in_order = edges.hint("rebalance", "src").sortWithinPartitions("src", "dst")
+    return in_order.mapInPandas(partial(_in_shares, work=work), schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= EDGES_PER_SHARE:
-                yield work(pd.concat(held))
-                held = []
-        if held:
-            yield work(pd.concat(held))
 
-    in_order = edges.hint("rebalance", "src").sortWithinPartitions("src", "dst")
-    return in_order.mapInPandas(run, schema)
+def _in_shares(
+    batches: Iterator[pd.DataFrame], work: Callable[[pd.DataFrame], pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= EDGES_PER_SHARE:
+            yield work(pd.concat(held))
+            held = []
+    if held:
+        yield work(pd.concat(held))
 
 
 def _with_both_ends(
-    edges: DataFrame, nodes: DataFrame, column: str, scope: Sequence[str] = ()
+    edges: DataFrame, nodes: DataFrame, column: str, scope: Sequence[str]
 ) -> DataFrame:
     """Add a column of `nodes` to the edges, as `src_<column>` and `dst_<column>`."""
     for end in ("src", "dst"):

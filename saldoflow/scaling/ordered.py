@@ -31,19 +31,21 @@ def scan(
     order: Sequence[str],
     previous: Sequence[str] = (),
     sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
     """Walk through each group of `keys` in `order` and add what came before each row.
 
     Adds `position`, counted from 1; `previous_<column>` for each column in `previous`, null in the
-    first row; and for each column in `sums`, `running_<column>` up to and including the row and
-    `total_<column>` for the whole group. Without `keys`, the whole table is one group.
+    first row; for each column in `sums`, `running_<column>` up to and including the row and
+    `total_<column>` for the whole group; and for each in `maxima`, `highest_<column>` up to and
+    including the row. Without `keys`, the whole table is one group.
 
     `order` must be unique within a group. Key, order and summed columns must not be null. The
     rows are read three times but shuffled once, so store them first if they are costly to compute.
     """
     sliced = _cut_into_slices(rows, keys, order)
     slice_key = [_GROUP, *keys, _SLICE]
-    carried = _carry_between_slices(sliced.where(_IS_CUT), slice_key, order, previous, sums)
+    carried = _carry_between_slices(sliced.where(_IS_CUT), slice_key, order, previous, sums, maxima)
 
     in_slice = Window.partitionBy(*slice_key).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -54,6 +56,7 @@ def scan(
         *(F.lag(name).over(in_slice).alias(f"_previous_{name}") for name in previous),
         *(F.sum(name).over(so_far).alias(f"_running_{name}") for name in sums),
         *(F.sum(name).over(whole).alias(f"_slice_{name}") for name in sums),
+        *(F.max(name).over(so_far).alias(f"_highest_{name}") for name in maxima),
     )
     return within_slices.join(F.broadcast(carried), slice_key, "left").selectExpr(
         *rows.columns,
@@ -61,6 +64,7 @@ def scan(
         *(f"if(_position = 1, _last_{c}, _previous_{c}) AS previous_{c}" for c in previous),
         *(f"_running_{c} + coalesce(_sum_{c}, 0) AS running_{c}" for c in sums),
         *(f"coalesce(_total_{c}, _slice_{c}) AS total_{c}" for c in sums),
+        *(f"greatest(_highest_{c}, _max_{c}) AS highest_{c}" for c in maxima),
     )
 
 
@@ -111,14 +115,16 @@ def _carry_between_slices(
     order: Sequence[str],
     previous: Sequence[str],
     sums: Sequence[str],
+    maxima: Sequence[str],
 ) -> DataFrame:
-    """For each slice: the row count, sums and last values of the slices before it."""
+    """For each slice: the row count, sums, maxima and last values of the slices before it."""
     # A struct rules out hash aggregation, so a single column is used as it is.
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     slices = sliced.groupBy(*slice_key).agg(
         F.count("*").alias("_rows"),
         *(F.max_by(name, place).alias(f"_last_{name}") for name in previous),
         *(F.sum(name).alias(f"_sum_{name}") for name in sums),
+        *(F.max(name).alias(f"_max_{name}") for name in maxima),
     )
     in_group = Window.partitionBy(*slice_key[:-1]).orderBy(_SLICE)
     before = in_group.rowsBetween(Window.unboundedPreceding, -1)
@@ -129,4 +135,5 @@ def _carry_between_slices(
         *(F.lag(f"_last_{name}").over(in_group).alias(f"_last_{name}") for name in previous),
         *(F.sum(f"_sum_{name}").over(before).alias(f"_sum_{name}") for name in sums),
         *(F.sum(f"_sum_{name}").over(whole).alias(f"_total_{name}") for name in sums),
+        *(F.max(f"_max_{name}").over(before).alias(f"_max_{name}") for name in maxima),
     )

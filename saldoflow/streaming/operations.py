@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldoflow.functions.keys import folded
 from saldoflow.operators.requests import served_mode
-from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.combine import lookup, matching
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import FILE_KINDS, Table
 from saldoflow.sources.warehouse import Batch, Warehouse
 from saldoflow.streaming.sink import KeyedTable, start_stream
@@ -41,12 +42,19 @@ ERROR_SLOTS = KeyedTable(
     ),
     ["host_name", "slot", "message"],
 )
-REQUEST_COUNTS = Table.of(
-    "request_counts",
-    hour_start="timestamp_ntz",
-    served_mode="string",
-    request_count="bigint",
-    unknown_count="bigint",
+REQUEST_COUNTS = KeyedTable(
+    Table.of(
+        "request_counts",
+        hour_start="timestamp_ntz",
+        served_mode="string",
+        request_count="bigint",
+        unknown_count="bigint",
+    ),
+    key=["hour_start", "served_mode"],
+)
+COUNTED_REQUESTS = KeyedTable(
+    Table.of("counted_requests", hour_start="timestamp_ntz", request_id="bigint"),
+    key=["hour_start", "request_id"],
 )
 
 
@@ -120,42 +128,36 @@ def error_bursts(warehouse: Warehouse) -> DataFrame:
 def stream_request_counts(
     requests: DataFrame, warehouse: Warehouse, statements: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `REQUEST_COUNTS` per hour and mode, counting a retried call only once."""
-    group = ["hour_start", "served_mode"]
-    known = statements.select("statement_no", F.lit(True).alias("is_known"))
-
-    def add(batch: Batch, calls: DataFrame) -> None:
-        hour = F.window("requested_at", "1 hour")
-        per_number = calls.groupBy(hour, "served_mode", "statement_no").count()
-        increments = per_number.join(known, "statement_no", "left").selectExpr(
-            "window.start AS hour_start",
-            "served_mode",
-            "count AS request_count",
-            "if(is_known, 0, count) AS unknown_count",
+    """Keep `REQUEST_COUNTS` per hour and mode, counting a retried call only once.
+
+    A retry repeats its whole row, so a micro-batch looks up only the stored ids and counts of its
+    own hours. Unlike a streaming `dropDuplicates`, this merges a storm of copies before the shuffle.
+    """
+
+    def add(batch: Batch, rows: DataFrame) -> None:
+        calls = materialize(rows.distinct(), "calls")
+        span = calls.selectExpr("string(min(hour_start))", "string(max(hour_start))").first()
+        hours = F.col("hour_start").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+        new = calls.join(COUNTED_REQUESTS.read(warehouse).where(hours), "request_id", "left_anti")
+        numbers = statements.select("statement_no", F.lit(True).alias("is_known"))
+        increments = (
+            lookup(new, matching(numbers, calls, ["statement_no"]), ["statement_no"], "left")
+            .groupBy(*REQUEST_COUNTS.key)
+            .agg(F.count("*").alias("calls"), F.count_if(F.isnull("is_known")).alias("unknown"))
+        )
+        before = REQUEST_COUNTS.read(warehouse).where(hours)
+        counts = increments.join(before, list(REQUEST_COUNTS.key), "left").selectExpr(
+            *REQUEST_COUNTS.key,
+            "calls + coalesce(request_count, 0) AS request_count",
+            "unknown + coalesce(unknown_count, 0) AS unknown_count",
         )
-        counts = warehouse.read(REQUEST_COUNTS).unionByName(increments).groupBy(group)
-        sums = [F.sum(column).alias(column) for column in ("request_count", "unknown_count")]
-        batch.replace(REQUEST_COUNTS, counts.agg(*sums))
+        REQUEST_COUNTS.upsert(batch, counts)
+        COUNTED_REQUESTS.upsert(batch, new)
 
     calls = requests.select(
         "request_id",
-        "requested_at",
+        F.window("requested_at", "1 hour").start.alias("hour_start"),
         *folded("statement_no"),
         served_mode("return_mode").alias("served_mode"),
     )
-    return start_stream("request-counts", _first_sightings(calls), warehouse, add, every)
-
-
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it.
-
-    Unlike `dropDuplicates`, an aggregate merges a storm of copies before the shuffle. The clock
-    stands still within a micro-batch and reads the same when that batch is repeated.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    return start_stream("request-counts", calls, warehouse, add, every)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldoflow.operators.line_blocks import line_blocks, line_number_jumps, number_lines
+from saldoflow.operators.rules import DateRules, statement_timeline
 from saldoflow.scaling import combine, graph, ordered
+from tests import examples
 from tests.support import assert_same_rows, rows_of, settings
 
 MANY_SMALL_TASKS = {
@@ -45,14 +47,15 @@ def test_scan_is_the_same_wherever_it_cuts(spark, monkeypatch, keys, spacing):
         groups[row[0] if keys else None].append(row)
     expected = []
     for group in groups.values():
-        running, total = 0, sum(row[2] for row in group)
+        running, highest, total = 0, group[0][2], sum(row[2] for row in group)
         for index, row in enumerate(group):
             running += row[2]
             previous_note = group[index - 1][3] if index else None
-            expected.append((*row, index + 1, previous_note, running, total))
+            highest = max(highest, row[2])
+            expected.append((*row, index + 1, previous_note, running, total, highest))
 
     table = spark.createDataFrame(rows, "key string, letter string, n long, note string")
-    scanned = ordered.scan(table, keys, ["letter", "n"], previous=["note"], sums=["n"])
+    scanned = ordered.scan(table, keys, ["letter", "n"], ["note"], sums=["n"], maxima=["n"])
     assert_same_rows(scanned, expected)
 
 
@@ -123,8 +126,11 @@ def test_components_of_a_long_chain_a_hub_and_pairs_across_many_tasks(spark, mon
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize("tasks", [{}, MANY_SMALL_TASKS], ids=["one share", "many shares"])
-def test_shortest_hops_follow_direction_and_prefer_the_lowest_way(spark, tasks):
+@pytest.mark.parametrize(
+    ("tasks", "share"), [({}, 100), (MANY_SMALL_TASKS, 2)], ids=["one share", "many shares"]
+)
+def test_shortest_hops_follow_direction_and_prefer_the_lowest_way(spark, monkeypatch, tasks, share):
+    monkeypatch.setattr(graph, "EDGES_PER_SHARE", share)
     pairs = ["sb", "sa", "bc", "ac", "cs", "cd", "de", "ef", "fg", "gh", "hi", "ij", "jk", "xs"]
     edges = spark.createDataFrame([tuple(pair) for pair in pairs], "src string, dst string")
     with settings(spark, tasks):
@@ -133,10 +139,26 @@ def test_shortest_hops_follow_direction_and_prefer_the_lowest_way(spark, tasks):
     assert_same_rows(reached, [("s", 0, None), ("a", 1, "s"), ("b", 1, "s"), ("c", 2, "a"), *tail])
 
 
-def test_shortest_hops_along_a_long_chain(spark):
-    edges = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
-    reached = graph.shortest_hops(edges, spark.range(1).toDF("node"))
-    assert_same_rows(reached, [(n, n, n - 1 if n else None) for n in range(2001)])
+def test_shortest_hops_along_a_long_chain_take_seconds(spark):
+    edges = spark.range(200_000).selectExpr("xxhash64(id) AS src", "xxhash64(id + 1) AS dst")
+    started = time.monotonic()
+    reached = graph.shortest_hops(edges, spark.range(1).selectExpr("xxhash64(id) AS node"))
+    right = "node = xxhash64(bigint(hops)) AND via <=> if(hops > 0, xxhash64(hops - 1L), NULL)"
+    assert reached.selectExpr("count(*)", f"count_if({right})").first() == (200_001, 200_001)
+    assert time.monotonic() - started < 40
+
+
+def test_a_statement_with_a_million_date_texts_is_spread_over_tasks(spark):
+    period = ("A", "", "PL1", "PLN", "1100000", "1899999", "0", "0")
+    headers = examples.staged(spark, {1: ([period], [])}).headers
+    lines = spark.range(1_000_000, 2_000_000, 1, 16).selectExpr(
+        "1L AS delivery_id", "'A' AS statement_no", "string(id) AS op_date"
+    )
+    with settings(spark, MANY_SMALL_TASKS):
+        timeline = statement_timeline(headers, lines, DateRules("text"))
+        assert busiest_task_share(timeline) < 0.2
+        outside = timeline.where("is_outside").groupBy("passes_inclusive").count()
+        assert_same_rows(outside, [(False, 200_000), (True, 2)])
 
 
 def test_triangles_around_a_hub(spark):

@@ -72,7 +72,7 @@ def test_a_late_retry_is_not_counted_again(spark, feed, warehouse, crash_after_n
     with pytest.raises(Exception, match="power cut"):
         send(2, 3)
     send(1, 3, 4)
-    assert rows_of(warehouse.read(operations.REQUEST_COUNTS)) == [(NOON, "xml", 4, 4)]
+    assert rows_of(operations.REQUEST_COUNTS.read(warehouse)) == [(NOON, "xml", 4, 4)]
 
 
 def test_a_running_stream_updates_a_lone_file_when_its_partner_comes(spark, warehouse, tmp_path):
