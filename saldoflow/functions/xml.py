@@ -70,6 +70,9 @@ class Leaf:
         parts = [start_tag(self.name, self.attributes), content, f"</{self.name}>"]
         return [F.coalesce(_concat(parts), F.lit(""))] if self.optional else parts
 
+    def required_columns(self) -> list[str]:
+        return [] if self.optional else [self.column]
+
     def schema(self) -> StringType:
         return StringType()
 
@@ -92,12 +95,20 @@ class Element:
         inner = [part for child in self.children for part in child.parts()]
         return [f"<{self.name}>", *inner, f"</{self.name}>"]
 
+    def required_columns(self) -> list[str]:
+        return [column for child in self.children for column in child.required_columns()]
+
+    def first_gap(self) -> Column:
+        """The name of the first required column that is null, if there is one."""
+        gaps = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in self.required_columns())
+        return F.expr(f"CASE {gaps} END")
+
     def schema(self) -> StructType:
         """Every leaf as text, so that codes keep their leading zeros."""
         return StructType([StructField(child.name, child.schema()) for child in self.children])
 
     def render(self) -> Column:
-        """The element as XML text, without white space between its tags."""
+        """The element as XML text, without white space between its tags. A gap may make it null."""
         return _concat(self.parts())
 
     def parse(self, xml: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldoflow.operators.error_log import log_error_details, log_error_events
@@ -35,11 +35,18 @@ def adopt_error_log(warehouse: Warehouse, events_path: str, details_path: str) -
             batch.adopt(LOG_DETAILS, details_path)
 
 
-def log_entries(warehouse: Warehouse, validation: Validation) -> dict[Table, DataFrame]:
-    """The events and details to append: one event per delivery and failed rule, never again."""
+def log_entries(
+    warehouse: Warehouse, validation: Validation, attempt: Column | str = ""
+) -> dict[Table, DataFrame]:
+    """The events and details to append: one event per delivery, failed rule and attempt.
+
+    `attempt` is a text, or an expression over the verdicts. Under an attempt that is in the log
+    already, the failure is a replay and is not logged again.
+    """
     stored = warehouse.read(LOG_EVENTS)
-    logged = stored.selectExpr("delivery_id", "rule_no AS failed_rule")
-    unlogged = validation.verdicts.join(logged, ["delivery_id", "failed_rule"], "left_anti")
+    logged = stored.selectExpr("delivery_id", "rule_no AS failed_rule", "attempt")
+    verdicts = validation.verdicts.withColumn("attempt", F.lit(attempt))
+    unlogged = verdicts.join(logged, logged.columns, "left_anti")
     last_event_id = stored.agg(F.max("event_id")).first()[0] or 0
     events = log_error_events(unlogged, last_event_id)
     return {LOG_EVENTS: events, LOG_DETAILS: log_error_details(validation.violations, events)}

@@ -1,14 +1,15 @@
 """The two file jobs: header files into staging, and line files on into the ledger.
 
 Each run takes every file that is not recorded as consumed. A malformed or rejected file stays
-unconsumed, so it is tried again, say after its account has been registered.
+unconsumed, so it is tried again, say after its account has been registered. Files are known by
+their receipts: one that is sent again is new, and is reported, logged and quarantined anew.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldoflow.jobs.error_log import Validation, log_entries
@@ -16,21 +17,21 @@ from saldoflow.jobs.ledger import ledger_entries, read_ledger
 from saldoflow.model import MasterData, Staged
 from saldoflow.operators.promotion import is_promoted, promote_statements
 from saldoflow.operators.rules import DateRules
-from saldoflow.operators.validation import validate_batch, validate_headers
+from saldoflow.operators.validation import LAST_HEADER_RULE, validate_batch, validate_headers
 from saldoflow.scaling.combine import missing_from, union_all
 from saldoflow.schemas import (
     CONSUMED_FILES,
-    FILE_KEY,
     FILE_LAYOUTS,
     HEADER_FILE,
     LINE_FILE,
     MALFORMED_ROWS,
     RAW_HEADERS,
+    RECEIPT_KEY,
     STATEMENT_OUTCOMES,
     FileLayout,
     Table,
 )
-from saldoflow.sources.drop_folder import DropFolder, OpenedFiles
+from saldoflow.sources.drop_folder import DropFolder, OpenedFiles, list_problems
 from saldoflow.sources.warehouse import Batch, Warehouse
 
 
@@ -42,12 +43,20 @@ class Load:
     entries: dict[Table, DataFrame]
 
 
-def plan_load(warehouse: Warehouse, staged: Staged, master: MasterData, dates: DateRules) -> Load:
-    """Validate whole deliveries and work out what to log and what to promote."""
+def plan_load(
+    warehouse: Warehouse, staged: Staged, master: MasterData, dates: DateRules, attempt: Column
+) -> Load:
+    """Validate whole deliveries and work out what to log, as this `attempt`, and what to promote."""
     validation = Validation.run(staged.deliveries, validate_batch(staged, master, dates))
     outcomes = promote_statements(staged, validation.verdicts, read_ledger(warehouse).statements)
-    entries = {**log_entries(warehouse, validation), **ledger_entries(outcomes, staged.lines)}
-    return Load(validation.verdicts, entries)
+    logged = log_entries(warehouse, validation, attempt)
+    return Load(validation.verdicts, {**logged, **ledger_entries(outcomes, staged.lines)})
+
+
+def failed_lots() -> Column:
+    """Names a failure of opened files by the lots of those files that its rule looks at."""
+    lines_lot = F.when(F.col("failed_rule") > LAST_HEADER_RULE, F.col("lines_lot"))
+    return F.concat_ws(" ", "headers_lot", lines_lot)
 
 
 def replace_staging(batch: Batch, opened: OpenedFiles) -> list[DataFrame]:
@@ -73,7 +82,7 @@ def staging_report(warehouse: Warehouse) -> DataFrame:
 def quarantine_entries(warehouse: Warehouse, opened: OpenedFiles) -> dict[Table, DataFrame]:
     """The offending rows of those malformed files that are not in quarantine yet."""
     quarantined = warehouse.read(MALFORMED_ROWS)
-    return {MALFORMED_ROWS: missing_from(opened.malformed_rows(), quarantined, FILE_KEY)}
+    return {MALFORMED_ROWS: missing_from(list_problems(opened.rows), quarantined, RECEIPT_KEY)}
 
 
 def ingest_headers(
@@ -92,7 +101,7 @@ def ingest_headers(
         validation = Validation.run(deliveries, violations)
         batch.append_all(
             {
-                **log_entries(warehouse, validation),
+                **log_entries(warehouse, validation, failed_lots()),
                 **quarantine_entries(warehouse, opened),
                 CONSUMED_FILES: _accepted_files(validation.verdicts, HEADER_FILE),
             }
@@ -112,7 +121,7 @@ def ingest_lines(
         opened = drop.open(_without_consumed(drop.receipts(), warehouse, LINE_FILE))
         deliveries = opened.deliveries().where("NOT lines_malformed")
         staged = Staged(deliveries, *replace_staging(batch, opened))
-        load = plan_load(warehouse, staged, master, dates)
+        load = plan_load(warehouse, staged, master, dates, failed_lots())
         written = batch.append_all(
             {
                 **load.entries,
@@ -126,13 +135,20 @@ def ingest_lines(
 
 
 def _without_consumed(receipts: DataFrame, warehouse: Warehouse, layout: FileLayout) -> DataFrame:
-    """The receipts of the deliveries whose file of one kind is not consumed yet."""
-    consumed = warehouse.read(CONSUMED_FILES).where(F.col("file_kind") == layout.kind)
-    return receipts.join(consumed, "delivery_id", "left_anti")
+    """The receipts of the deliveries that have a file of one kind which is not consumed yet."""
+    consumed = warehouse.read(CONSUMED_FILES).withColumn("is_consumed", F.lit(True))
+    waits = (F.col("file_kind") == layout.kind) & F.isnull("is_consumed")
+    return (
+        receipts.join(consumed, RECEIPT_KEY, "left")
+        .withColumn("is_needed", F.bool_or(waits).over(Window.partitionBy("delivery_id")))
+        .where("is_needed")
+        .select(receipts.columns)
+    )
 
 
 def _accepted_files(verdicts: DataFrame, layout: FileLayout) -> DataFrame:
-    return verdicts.where("status = 'accepted'").withColumn("file_kind", F.lit(layout.kind))
+    receipt = {"file_kind": F.lit(layout.kind), "lot": F.col(f"{layout.kind}_lot")}
+    return verdicts.where("status = 'accepted'").withColumns(receipt)
 
 
 def _file_statuses(opened: OpenedFiles, verdicts: DataFrame, layout: FileLayout) -> DataFrame:

@@ -10,7 +10,8 @@ from saldoflow.functions.totals import or_zero
 from saldoflow.jobs.ingest import ingest_lines
 from saldoflow.jobs.ledger import delivered_part, read_ledger, without_versions
 from saldoflow.model import Ledger, MasterData
-from saldoflow.operators.documents import Filing, render_documents
+from saldoflow.operators.conversion import format_amounts
+from saldoflow.operators.documents import Filing, build_documents, render_documents
 from saldoflow.operators.readback import read_documents_back
 from saldoflow.operators.reports import attach_owner, owned_statements
 from saldoflow.operators.requests import (
@@ -24,6 +25,7 @@ from saldoflow.operators.requests import (
 from saldoflow.operators.rules import DateRules
 from saldoflow.scaling.combine import lookup, union_all
 from saldoflow.schemas import (
+    ACCOUNT_KEY,
     DOCUMENT_ANSWERS,
     DOCUMENTS,
     FILED_VERSIONS,
@@ -35,6 +37,7 @@ from saldoflow.sources.drop_folder import DropFolder
 from saldoflow.sources.warehouse import Warehouse
 
 _ANSWER_TABLES = {HEADERS: HEADER_ANSWERS, DETAILS: LINE_ANSWERS, XML: DOCUMENT_ANSWERS}
+_BALANCES, _TOTALS = ("opening_balance", "closing_balance"), ("debit_total", "credit_total")
 
 
 def store_documents(
@@ -89,8 +92,8 @@ def serve_report_requests(
 def export_documents(pieces: DataFrame, folder: str) -> DataFrame:
     """Write one XML file per document, and return a manifest that is read from those files."""
     written = write_documents(pieces, folder)
-    contents = read_documents_back(read_documents(pieces.sparkSession, folder))
-    return written.join(contents, "statement_no")
+    contents = read_documents_back(read_documents(written))
+    return written.drop("file_size").join(contents, "statement_no")
 
 
 def file_new_statements(
@@ -98,16 +101,20 @@ def file_new_statements(
 ) -> DataFrame:
     """Export every delivered or corrected ledger statement that has not been exported yet.
 
-    Each run writes to a numbered subfolder of its own. Returns the manifest with `delivery_id`.
+    Each run writes to a numbered subfolder of its own. Returns each file's `path` with the
+    delivery, owner, account, balances and totals that it was rendered from, as they are filed.
     """
     run = warehouse.latest().last_steps.get("file-new-statements", 0) + 1
     with warehouse.begin("file-new-statements", step=run) as batch:
         delivered = delivered_part(read_ledger(warehouse))
         unfiled = without_versions(delivered.statements, warehouse.read(FILED_VERSIONS))
         filed = batch.append(FILED_VERSIONS, owned_statements(unfiled, master))
-        pieces = render_documents(_listed_part(delivered, filed), master, filing)
-        manifest = export_documents(pieces, f"{folder}/run-{run:06d}")
-    return filed.join(manifest, "statement_no")
+        documents = build_documents(_listed_part(delivered, filed), master, filing)
+        written = write_documents(documents.pieces, f"{folder}/run-{run:06d}")
+    manifest = documents.values.join(written, "statement_no").select(
+        *FILED_VERSIONS.columns, "path", "tax_id", *ACCOUNT_KEY, *_BALANCES, "line_count", *_TOTALS
+    )
+    return format_amounts(manifest, [*_BALANCES, *_TOTALS])
 
 
 def _listed_part(ledger: Ledger, versions: DataFrame) -> Ledger:

@@ -1,7 +1,8 @@
 """XML audit documents, one per statement.
 
 A document is kept as numbered pieces, one row for each section and each line, because a large
-statement's document does not fit in one value or one task.
+statement's document does not fit in one value or one task. No document is ever written with a
+section or value missing: a null in a required column fails the job, naming statement and column.
 """
 
 from __future__ import annotations
@@ -24,9 +25,6 @@ from saldoflow.scaling.combine import lookup
 from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import LINE_KEY
 
-# Bounds the text that `assemble_documents` builds in one value to a few megabytes.
-PIECES_PER_PART = 8192
-
 _PIECES_BEFORE_LINES = 1 + len(layout.LEADING_SECTIONS)
 
 
@@ -42,6 +40,14 @@ class Filing:
     namespaces: Mapping[str, str] = field(default_factory=layout.NAMESPACES.copy)
 
 
+@dataclass(frozen=True)
+class Documents:
+    """The `pieces` of some documents, and in `values` each one's statement, owner and totals."""
+
+    pieces: DataFrame
+    values: DataFrame
+
+
 def filing_sections(statements: DataFrame, master: MasterData, filing: Filing) -> DataFrame:
     """The filing header of each owned statement, as values and as `xml`."""
     return _with_form_values(attach_owner(statements, master), filing).select(
@@ -53,7 +59,7 @@ def filing_sections(statements: DataFrame, master: MasterData, filing: Filing) -
         *(midnight_text(F.col(column)).alias(column) for column in ("date_from", "date_to")),
         "currency",
         "tax_office",
-        layout.FILING.render().alias("xml"),
+        _xml(layout.FILING).alias("xml"),
     )
 
 
@@ -73,22 +79,27 @@ def address_sections(statements: DataFrame, master: MasterData) -> DataFrame:
 
 
 def _entity_sections(statements: DataFrame, master: MasterData, element: Element) -> DataFrame:
-    rendered = _with_entity_column(master, element.render().alias("xml"))
-    return attach_owner(statements, rendered).select("statement_no", "entity_id", "xml")
+    owned = attach_owner(statements, _with_entity_xml(master, element))
+    return owned.select("statement_no", "entity_id", _entity_xml().alias("xml"))
 
 
-def _with_entity_column(master: MasterData, column: Column) -> MasterData:
-    """Render something once per entity instead of once per statement."""
+def _with_entity_xml(master: MasterData, element: Element) -> MasterData:
+    """Render an element once per entity instead of once per statement."""
     entities = master.entities.withColumn("country_code", F.lit(layout.COUNTRY_CODE))
-    return replace(master, entities=entities.select("*", column))
+    rendered = {
+        "entity_xml": element.render(),
+        "entity_text": _leaf_text(element),
+        "entity_gap": element.first_gap(),
+    }
+    return replace(master, entities=entities.withColumns(rendered))
 
 
 def account_balance_sections(statements: DataFrame) -> DataFrame:
     """The account number and balance sections. Balances are the statement's own, never summed."""
     return statements.select(
         "statement_no",
-        layout.ACCOUNT.render().alias("account_xml"),
-        layout.BALANCES.render().alias("balances_xml"),
+        _xml(layout.ACCOUNT).alias("account_xml"),
+        _xml(layout.BALANCES).alias("balances_xml"),
     )
 
 
@@ -96,46 +107,55 @@ def line_sections(lines: DataFrame) -> DataFrame:
     """Each line's element and its `line_position` in the document."""
     blocks = materialize(line_blocks(lines, ["statement_no"]), "line-blocks")
     numbered = number_lines(lines, blocks, "line_position")
-    return numbered.select(*LINE_KEY, "line_position", layout.LINE.render().alias("xml"))
+    return numbered.select(*LINE_KEY, "line_position", _xml(layout.LINE).alias("xml"))
 
 
 def control_sections(ledger: Ledger) -> DataFrame:
     """Each statement's number of lines, debit total and credit total."""
-    return control_totals(ledger).select("statement_no", layout.CONTROL.render().alias("xml"))
+    return control_totals(ledger).select("statement_no", _xml(layout.CONTROL).alias("xml"))
 
 
 def render_documents(ledger: Ledger, master: MasterData, filing: Filing) -> DataFrame:
     """The pieces of every owned statement's document. Joined by `piece_no`, they are its XML."""
+    return build_documents(ledger, master, filing).pieces
+
+
+def build_documents(
+    ledger: Ledger, master: MasterData, filing: Filing, with_filing_text: bool = False
+) -> Documents:
+    """As `render_documents`, with the values rendered.
+
+    `with_filing_text` gives the filing header a `leaf_text` too: its values after the form code.
+    """
     sums = totals.debit_total(), totals.credit_total()
     blocks = line_blocks(ledger.lines, ["statement_no"], *sums)
     owned = owned_statements(ledger.statements, master)
     blocks = materialize(lookup(blocks, owned, ["statement_no"], "left_semi"), "line-blocks")
 
-    piece_no = F.col("line_position") + _PIECES_BEFORE_LINES
-    line_pieces = number_lines(ledger.lines, blocks, "line_position").select(
-        "statement_no", *_section_piece(piece_no, "line", layout.LINE, F.col("line_no"))
-    )
-    return _pieces_around_lines(ledger.statements, blocks, master, filing).unionByName(line_pieces)
-
-
-def _pieces_around_lines(
-    statements: DataFrame, blocks: DataFrame, master: MasterData, filing: Filing
-) -> DataFrame:
-    owner_piece = F.struct(*_section_piece(3, "owner", layout.OWNER)).alias("owner_piece")
-    owned = attach_owner(statements, _with_entity_column(master, owner_piece))
     control = blocks.groupBy("statement_no").agg(
         F.sum("numbers").alias("line_count"),
         totals.money_sum("debit_total"),
         totals.money_sum("credit_total"),
     )
+    owned = attach_owner(ledger.statements, _with_entity_xml(master, layout.OWNER))
     values = owned.join(control, "statement_no", "left").fillna(0, control.columns[1:])
 
+    piece_no = F.col("line_position") + _PIECES_BEFORE_LINES
+    line_pieces = number_lines(ledger.lines, blocks, "line_position").select(
+        "statement_no", *_section_piece(piece_no, "line", layout.LINE, F.col("line_no"))
+    )
+    around = _pieces_around_lines(values, filing, with_filing_text)
+    return Documents(around.unionByName(line_pieces), values)
+
+
+def _pieces_around_lines(values: DataFrame, filing: Filing, with_filing_text: bool) -> DataFrame:
     declarations = {f"xmlns:{prefix}": uri for prefix, uri in filing.namespaces.items()}
+    filing_text = F.concat_ws("|", *layout.FILING.texts()[1:]) if with_filing_text else None
     after_lines = F.col("line_count") + _PIECES_BEFORE_LINES
     pieces = F.array(
         F.struct(*_piece(1, "open", F.lit(start_tag(layout.ROOT, declarations)))),
-        F.struct(*_piece(2, "filing", layout.FILING.render())),
-        F.col("owner_piece"),
+        F.struct(*_piece(2, "filing", _xml(layout.FILING), filing_text)),
+        F.struct(*_piece(3, "owner", _entity_xml(), F.col("entity_text"))),
         F.struct(*_section_piece(4, "account", layout.ACCOUNT)),
         F.struct(*_section_piece(5, "balances", layout.BALANCES)),
         F.struct(*_section_piece(after_lines + 1, "control", layout.CONTROL)),
@@ -144,23 +164,21 @@ def _pieces_around_lines(
     return _with_form_values(values, filing).select("statement_no", F.inline(pieces))
 
 
-def assemble_documents(pieces: DataFrame) -> DataFrame:
-    """Join pieces into `xml` text: one row for an ordinary document, several for a huge one.
+def _xml(element: Element) -> Column:
+    return _unless_gap(element.render(), element.first_gap())
 
-    `part_no` counts from 1, and `is_last` marks the part that closes the document.
-    """
-    part_no = F.expr(f"(piece_no - 1) DIV {PIECES_PER_PART} + 1")
-    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "xml")))
-    # Collecting before the shuffle would not shrink anything, so the pieces are moved first.
-    return (
-        pieces.withColumn("part_no", part_no)
-        .repartition("statement_no", "part_no")
-        .groupBy("statement_no", "part_no")
-        .agg(
-            F.bool_or(F.col("section") == "close").alias("is_last"),
-            F.array_join(in_order["xml"], "").alias("xml"),
-        )
-    )
+
+def _entity_xml() -> Column:
+    return _unless_gap(F.col("entity_xml"), F.col("entity_gap"))
+
+
+def _unless_gap(xml: Column, gap: Column) -> Column:
+    message = F.format_string("statement %s cannot be filed: %s is null", "statement_no", gap)
+    return F.when(gap.isNull(), xml).otherwise(F.raise_error(message))
+
+
+def _leaf_text(element: Element) -> Column:
+    return F.concat_ws("|", *element.texts())
 
 
 def _with_form_values(statements: DataFrame, filing: Filing) -> DataFrame:
@@ -177,7 +195,7 @@ def _with_form_values(statements: DataFrame, filing: Filing) -> DataFrame:
 def _section_piece(
     piece_no: Column | int, section: str, element: Element, line_no: Column | None = None
 ) -> list[Column]:
-    return _piece(piece_no, section, element.render(), F.concat_ws("|", *element.texts()), line_no)
+    return _piece(piece_no, section, _xml(element), _leaf_text(element), line_no)
 
 
 def _piece(

@@ -12,7 +12,7 @@ _ID_LANES = 4096
 
 
 def log_error_events(verdicts: DataFrame, last_event_id: int) -> DataFrame:
-    """An event for each rejected delivery, with ids above `last_event_id`.
+    """An event for each rejected delivery and its `attempt`, with ids above `last_event_id`.
 
     Deliveries are hashed into lanes that hand out interleaved ids. The ids are unique and the same
     on every evaluation, yet no task numbers more than its own lanes.
@@ -29,6 +29,7 @@ def log_error_events(verdicts: DataFrame, last_event_id: int) -> DataFrame:
         "delivery_id",
         rule_no.alias("rule_no"),
         rule_stage(rule_no).alias("stage"),
+        "attempt",
     )
 
 

@@ -39,7 +39,7 @@ def statement_report(
 ) -> DataFrame:
     """Report on the statements with the given numbers. `mode` is read as in `served_mode`.
 
-    Documents come as pieces, which `assemble_documents` joins into text.
+    Documents come as pieces, which `write_documents` joins into files.
     """
     selected = select_statements(ledger, numbers)
     mode = (mode or XML).rstrip(" ").lower()

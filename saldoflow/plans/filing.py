@@ -142,13 +142,6 @@ def render_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.store_documents(Warehouse.scratch(spark), data.ledger(), data.master(), FILING)
 
 
-def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every statement's audit document as XML text, in several parts only if it is huge."""
-    data = Dataset(spark, data_dir)
-    pieces = documents.render_documents(data.ledger(), data.master(), FILING)
-    return documents.assemble_documents(pieces)
-
-
 def read_documents_back(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the stored documents, and check their control totals against their own lines."""
     return readback.read_documents_back(render_documents(spark, data_dir)).drop(

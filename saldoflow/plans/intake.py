@@ -37,7 +37,7 @@ def find_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     drop = unpacked_inbox(Dataset(spark, data_dir), *FILE_LAYOUTS)
     with Warehouse.scratch(spark).begin("quarantine") as batch:
         faulty = materialize(drop.read_rows(drop.receipts()).where("faulty"), "faulty-rows")
-        return batch.append(MALFORMED_ROWS, list_problems(faulty))
+        return batch.append(MALFORMED_ROWS, list_problems(faulty)).drop("lot")
 
 
 def replace_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,15 +91,4 @@ def files_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "filings"),
         FILING,
     )
-    return manifest.selectExpr(
-        "statement_no",
-        "delivery_id",
-        "tax_id",
-        "account_no",
-        "currency",
-        "opening_balance",
-        "closing_balance",
-        "declared_lines AS line_count",
-        "string(declared_debit) AS debit_total",
-        "string(declared_credit) AS credit_total",
-    )
+    return manifest.drop("path")

@@ -154,7 +154,7 @@ def check_account_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_error_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the rejections to the existing error log, and return all its events, old and new."""
-    return _warehouse_after_logging(spark, data_dir).read(LOG_EVENTS)
+    return _warehouse_after_logging(spark, data_dir).read(LOG_EVENTS).drop("attempt")
 
 
 def log_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,7 @@ FILE_LAYOUTS = (HEADER_FILE, LINE_FILE)
 FILE_KINDS = [layout.kind for layout in FILE_LAYOUTS]
 
 FILE_KEY = ["delivery_id", "file_kind"]
+RECEIPT_KEY = [*FILE_KEY, "lot"]
 STAGED_STATEMENT_KEY = ["delivery_id", "statement_no"]
 LINE_KEY = ["statement_no", "line_no"]
 ACCOUNT_KEY = ["account_no", "currency"]
@@ -121,12 +122,13 @@ _ARRIVAL = dict(
     host_name="string",
 )
 INBOX_FILES = Table.of("inbox_files", **_ARRIVAL, file_bytes="binary")
-RECEIPTS = Table.of("receipts", **_ARRIVAL, lot="string")
-CONSUMED_FILES = Table.of("consumed_files", delivery_id="bigint", file_kind="string")
+RECEIPTS = Table.of("receipts", **_ARRIVAL, lot="string", file_size="bigint")
+CONSUMED_FILES = Table.of("consumed_files", delivery_id="bigint", file_kind="string", lot="string")
 MALFORMED_ROWS = Table.of(
     "malformed_rows",
     delivery_id="bigint",
     file_kind="string",
+    lot="string",
     reason="string",
     column_name="string",
     raw_row="string",
@@ -184,7 +186,8 @@ STATEMENT_OUTCOMES = Table.of(
     net_amount=MONEY_TOTAL,
 )
 
-# The error log, likewise as handed over and as stored.
+# The error log, likewise as handed over and as stored. `attempt` tells apart the failures of one
+# delivery that was sent or tried more than once.
 ERROR_EVENTS = Table.of(
     "error_events",
     event_id="bigint",
@@ -195,7 +198,12 @@ ERROR_EVENTS = Table.of(
 )
 ERROR_DETAILS = Table.of("error_details", event_id="bigint", detail="string")
 LOG_EVENTS = Table.of(
-    "log_events", **ERROR_EVENTS.types, delivery_id="bigint", rule_no="int", stage="string"
+    "log_events",
+    **ERROR_EVENTS.types,
+    delivery_id="bigint",
+    rule_no="int",
+    stage="string",
+    attempt="string",
 )
 LOG_DETAILS = Table.of("log_details", **ERROR_DETAILS.types, subject="string")
 
@@ -224,7 +232,9 @@ DOCUMENTS = Table.of(
     leaf_text="string",
     xml="string",
 )
-DOCUMENT_ANSWERS = Table("document_answers", DOCUMENTS.types)
+DOCUMENT_ANSWERS = Table(
+    "document_answers", {name: kind for name, kind in DOCUMENTS.types.items() if name != "leaf_text"}
+)
 FILED_VERSIONS = Table("filed_versions", RETIRED_VERSIONS.types)
 
 # The tables beside the ledger that grow with every batch.

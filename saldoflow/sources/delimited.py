@@ -13,32 +13,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldoflow.scaling.combine import missing_from
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import HEADER_FILE, LINE_FILE, FileLayout
-from saldoflow.sources.records import read_records
+from saldoflow.sources.records import list_files, read_records
 
 DEFAULT_ENCODING = "UTF-16LE"
 
 
 def read_headers(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """`source_file` and the eight text columns of the well-formed header files at `path`."""
-    return well_formed_rows(read_rows(spark, [path], encoding), HEADER_FILE, ["source_file"])
+    return _read_well_formed(spark, path, HEADER_FILE, encoding)
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """`source_file` and the seven text columns of the well-formed line files at `path`."""
-    return well_formed_rows(read_rows(spark, [path], encoding), LINE_FILE, ["source_file"])
+    return _read_well_formed(spark, path, LINE_FILE, encoding)
+
+
+def _read_well_formed(spark: SparkSession, path: str, layout: FileLayout, encoding: str) -> DataFrame:
+    rows = read_rows(list_files(spark, path), encoding).withColumnRenamed("path", "source_file")
+    return well_formed_rows(rows, layout, ["source_file"])
 
 
 def well_formed_rows(rows: DataFrame, layout: FileLayout, file_key: Sequence[str]) -> DataFrame:
-    """`split_fields` for the files among `rows` that have no faulty row."""
-    faulty = rows.where(is_faulty(layout))
-    return split_fields(missing_from(rows, faulty, file_key), layout, file_key)
+    """`split_fields` for the files among `rows` that have no faulty row. Files are read once."""
+    checked = rows.select(*file_key, "is_first", "raw_row", is_faulty(layout).alias("faulty"))
+    checked = materialize(checked, "file-rows")
+    return split_fields(missing_from(checked, checked.where("faulty"), file_key), layout, file_key)
 
 
-def read_rows(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
-    """`source_file`, `raw_row` and `is_first` for every non-empty row of the files."""
-    records = read_records(spark, paths, "\r\n", encoding, mark_first=True)
-    return records.withColumnRenamed("record", "raw_row")
+def read_rows(files: DataFrame, encoding: str) -> DataFrame:
+    """The columns of `files` (see `read_records`) with each non-empty `raw_row` and `is_first`."""
+    return read_records(files, "\r\n", encoding).withColumnRenamed("record", "raw_row")
 
 
 def is_faulty(layout: FileLayout) -> Column:

@@ -8,15 +8,17 @@ from functools import partial
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoflow.operators import document_layout as layout
-from saldoflow.operators.documents import assemble_documents
 from saldoflow.scaling.scratch import materialize, scratch_folder
 from saldoflow.sources.folders import Folder, TaskFolder, qualify, write_files
 from saldoflow.sources.records import read_records
 
+# Bounds the text that is built in one value to a few megabytes. The files do not depend on it.
+PIECES_PER_PART = 8192
+
 # The XML lacks the statement number, so the file name carries it, URL-encoded.
 _NAME_START, _NAME_END = "statement_", ".xml"
 
@@ -25,10 +27,11 @@ _SPLIT_MARK = "<" + os.path.commonprefix([layout.LINE.name, layout.CONTROL.name]
 
 
 def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
-    """Write each document to its file, replacing an earlier one. Returns `statement_no`, `path`.
+    """Write each document to its file, replacing an earlier one.
 
-    A huge document is sorted and written in parts by many tasks. Only the last step, a plain
-    copy of those parts' bytes into one file, falls to a single task.
+    Returns `statement_no`, `path` and `file_size`. A huge document is sorted and written in parts
+    by many tasks. Only the last step, a plain copy of those parts' bytes into one file, falls to a
+    single task.
     """
     spark = pieces.sparkSession
     folder = qualify(spark, folder)
@@ -37,7 +40,7 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
 
     name = F.concat(F.lit(_NAME_START), F.url_encode("statement_no"), F.lit(_NAME_END))
     is_whole = F.expr("part_no = 1 AND is_last")
-    parts = assemble_documents(pieces).select(
+    parts = _into_parts(pieces).select(
         "statement_no",
         "part_no",
         "is_last",
@@ -45,14 +48,31 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
         F.when(is_whole, name).otherwise(F.concat_ws("/", name, "part_no")).alias("file_name"),
         F.col("xml").cast("binary").alias("content"),
     )
-    written = materialize(write_files(parts), "written-parts").where("is_last")
+    written = materialize(write_files(parts), "written-parts")
 
-    in_parts = written.where("part_no > 1").select(name.alias("file_name"), "part_no")
+    in_parts = written.where("is_last AND part_no > 1").select(name.alias("file_name"), "part_no")
     if not in_parts.isEmpty():
         join_parts = partial(_join_parts, source=parts_folder, target=folder)
         spread = in_parts.repartition(spark.sparkContext.defaultParallelism)
         materialize(spread.mapInArrow(join_parts, in_parts.schema), "joined-parts")
-    return written.select("statement_no", F.concat_ws("/", F.lit(folder), name).alias("path"))
+    sizes = written.groupBy("statement_no").agg(F.sum("file_size").alias("file_size"))
+    return sizes.select("statement_no", F.concat_ws("/", F.lit(folder), name).alias("path"), "file_size")
+
+
+def _into_parts(pieces: DataFrame) -> DataFrame:
+    """Runs of pieces as `xml` text. `part_no` counts from 1, and the last part `is_last`."""
+    part_no = F.expr(f"(piece_no - 1) DIV {PIECES_PER_PART} + 1")
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "xml")))
+    # Collecting before the shuffle would not shrink anything, so the pieces are moved first.
+    return (
+        pieces.withColumn("part_no", part_no)
+        .repartition("statement_no", "part_no")
+        .groupBy("statement_no", "part_no")
+        .agg(
+            F.bool_or(F.col("section") == "close").alias("is_last"),
+            F.array_join(in_order["xml"], "").alias("xml"),
+        )
+    )
 
 
 def _join_parts(
@@ -67,8 +87,8 @@ def _join_parts(
         yield batch
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """`statement_no` and `xml` for every section and line of the folder's documents."""
+def read_documents(files: DataFrame) -> DataFrame:
+    """`statement_no` and `xml` for every section and line in the files from `write_documents`."""
     record = F.col("record")
     leading_sections = [
         F.regexp_extract(record, f"(?s)<{element.name}[ >].*</{element.name}>", 0)
@@ -78,13 +98,5 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = F.when(record.contains(f"<{layout.ROOT}"), F.array(*leading_sections)).otherwise(
         F.array(line_or_control)
     )
-    return read_records(spark, [folder], _SPLIT_MARK, "UTF-8").select(
-        _statement_no(F.col("source_file")).alias("statement_no"), F.explode(pieces).alias("xml")
-    )
-
-
-def _statement_no(uri: Column) -> Column:
-    """The number in a file's URI, where the name's own percent signs are encoded once more."""
-    rest = F.substring_index(uri, f"/{_NAME_START}", -1)
-    encoded = F.left(rest, F.length(rest) - len(_NAME_END))
-    return F.try_url_decode(F.replace(encoded, F.lit("%25"), F.lit("%")))
+    records = read_records(files, _SPLIT_MARK, "UTF-8")
+    return records.select("statement_no", F.explode(pieces).alias("xml"))

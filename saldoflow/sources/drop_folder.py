@@ -2,7 +2,8 @@
 
 A delivery is one header file and one line file. Whoever uploads a file writes its receipt
 afterwards, saying who sent it and when, so jobs never see a half-written file and notice even an
-empty one. Files uploaded together share a lot, and a job lists only the lots that it needs::
+empty one. Files uploaded together share a lot, and a file that is sent again comes in another.
+Jobs find files through their receipts alone, and open only those that they need::
 
     <root>/files/<lot>/<headers or lines>/<delivery_id>.txt
     <root>/receipts/*.parquet
@@ -11,7 +12,6 @@ empty one. Files uploaded together share a lot, and a job lists only the lots th
 from __future__ import annotations
 
 import posixpath
-import re
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from saldoflow.scaling.combine import lookup, union_all
 from saldoflow.scaling.scratch import materialize, scratch_folder
-from saldoflow.schemas import FILE_KEY, FILE_KINDS, FILE_LAYOUTS, RECEIPTS, FileLayout
+from saldoflow.schemas import FILE_KEY, FILE_KINDS, FILE_LAYOUTS, RECEIPT_KEY, RECEIPTS, FileLayout
 from saldoflow.sources import delimited
 from saldoflow.sources.folders import Folder, TaskFolder, qualify, write_files
 
-_FILE_IN_LOT = [*FILE_KEY, "lot"]
+_FILE_NAME = "concat(lot, '/', file_kind, '/', delivery_id, '.txt')"
+_LOT_NAME = r"\A[A-Za-z0-9-]+\z"
+_FILE_FIGURES = {"malformed": "malformed", "rows": "data_rows", "lot": "lot"}
 
 
 def latest_receipts(receipts: DataFrame) -> DataFrame:
@@ -36,45 +38,38 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class OpenedFiles:
-    """Files that have been read once: a row for each in `files`, and their text in `rows`.
-
-    `is_wanted` is false for a file that merely shares a lot with one that was asked for.
-    """
+    """Files that have been read once: a row for each in `files`, and their text in `rows`."""
 
     files: DataFrame
     rows: DataFrame
 
     def of_kind(self, layout: FileLayout) -> DataFrame:
         """The receipts of one kind with `malformed` and `data_rows`, 0 for a malformed file."""
-        return self.files.where(F.col("is_wanted") & (F.col("file_kind") == layout.kind))
+        return self.files.where(F.col("file_kind") == layout.kind)
 
     def deliveries(self) -> DataFrame:
         """One row per delivery, received when and from where its later file arrived.
 
-        For each kind it has `<kind>_malformed` and `<kind>_rows`, null if that file is absent.
+        For each kind it has `<kind>_malformed`, `<kind>_rows` and `<kind>_lot`, all null if that
+        file is absent.
         """
-        per_kind = [f"{kind}_{name}" for kind in FILE_KINDS for name in ("malformed", "rows")]
-        return self.files.where("is_latest AND is_wanted").selectExpr(
+        per_kind = [f"{kind}_{name}" for kind in FILE_KINDS for name in _FILE_FIGURES]
+        return self.files.where("is_latest").selectExpr(
             "delivery_id", "arrived_at AS received_at", "user_name", "host_name", *per_kind
         )
 
     def data_rows(self, layout: FileLayout) -> DataFrame:
         """`delivery_id` and the text columns of the well-formed files of one kind."""
-        rows = self.rows.where(F.col("file_kind") == layout.kind).where("delivery_id IS NOT NULL")
-        left_out = self.files.where("malformed OR NOT is_wanted")
-        well_formed = lookup(rows, left_out, _FILE_IN_LOT, "left_anti")
+        rows = self.rows.where(F.col("file_kind") == layout.kind)
+        well_formed = lookup(rows, self.files.where("malformed"), FILE_KEY, "left_anti")
         return delimited.split_fields(well_formed, layout, ["delivery_id"])
 
-    def malformed_rows(self) -> DataFrame:
-        """Every problem that keeps one of the files from loading."""
-        faulty, malformed = self.rows.where("faulty"), self.files.where("malformed AND is_wanted")
-        return list_problems(lookup(faulty, malformed, _FILE_IN_LOT, "left_semi"))
-
 
 def list_problems(rows: DataFrame) -> DataFrame:
-    """`find_malformed_rows` for rows of both kinds from `DropFolder.read_rows`."""
+    """Every problem that keeps a file from loading, among rows from `DropFolder.read_rows`."""
+    faulty = rows.where("faulty")
     return union_all(
-        delimited.find_malformed_rows(rows.where(F.col("file_kind") == kind), layout, FILE_KEY)
+        delimited.find_malformed_rows(faulty.where(F.col("file_kind") == kind), layout, RECEIPT_KEY)
         for kind, layout in zip(FILE_KINDS, FILE_LAYOUTS)
     )
 
@@ -96,10 +91,12 @@ class DropFolder:
 
     def upload(self, files: DataFrame, lot: Column | str) -> None:
         """Unpack a table of whole files (`INBOX_FILES`) into the folder, with their receipts."""
-        delivered = files.where(F.col("file_kind").isin(FILE_KINDS)).withColumn("lot", F.lit(lot))
+        refusal = F.raise_error("a lot's name must consist of letters, digits and hyphens")
+        name = F.when(F.lit(lot).rlike(_LOT_NAME), F.lit(lot)).otherwise(refusal)
+        delivered = files.where(F.col("file_kind").isin(FILE_KINDS)).withColumn("lot", name)
         named = delivered.selectExpr(
             "* EXCEPT (file_bytes)",
-            "concat(lot, '/', file_kind, '/', delivery_id, '.txt') AS file_name",
+            f"{_FILE_NAME} AS file_name",
             "file_bytes AS content",
         )
         self._add_receipts(write_files(named.withColumn("folder", F.lit(self.files_path))))
@@ -117,8 +114,8 @@ class DropFolder:
         lot = f"{arrived_at:%Y%m%d-%H%M%S-%f}"
         source_folder, source_name = posixpath.split(qualify(self.spark, path))
         content = TaskFolder(source_folder).read(source_name)
-        TaskFolder(self.files_path).write(f"{lot}/{layout.kind}/{delivery_id}.txt", content)
-        receipt = (delivery_id, layout.kind, arrived_at, user_name, host_name, lot)
+        size = TaskFolder(self.files_path).write(f"{lot}/{layout.kind}/{delivery_id}.txt", content)
+        receipt = (delivery_id, layout.kind, arrived_at, user_name, host_name, lot, size)
         self._add_receipts(self.spark.createDataFrame([receipt], RECEIPTS.ddl))
 
     def receipts(self) -> DataFrame:
@@ -131,45 +128,26 @@ class DropFolder:
         return stream.option("maxFilesPerTrigger", files_per_batch).parquet(self.receipts_path)
 
     def open(self, receipts: DataFrame) -> OpenedFiles:
-        """Read and check the files that the receipts name, each exactly once."""
-        # Rebalancing turns countless small files into well-sized ones, and splits a huge one.
-        rows = materialize(self.read_rows(receipts).hint("rebalance", "delivery_id"), "file-rows")
-        checked = rows.groupBy(_FILE_IN_LOT).agg(
+        """Read and check the files of the receipts, of which each file has one, exactly once."""
+        rows = materialize(self.read_rows(receipts), "file-rows")
+        checked = rows.groupBy(FILE_KEY).agg(
             F.bool_or("faulty").alias("faulty"), F.count_if(~F.col("is_first")).alias("rows")
         )
-        files = receipts.join(checked, _FILE_IN_LOT, "full").selectExpr(
-            *RECEIPTS.columns,
-            "arrived_at IS NOT NULL AS is_wanted",
-            "faulty IS TRUE AS malformed",
-            "if(NOT faulty, rows, 0) AS data_rows",
+        files = receipts.join(checked, FILE_KEY, "left").selectExpr(
+            *RECEIPTS.columns, "faulty IS TRUE AS malformed", "if(NOT faulty, rows, 0) AS data_rows"
         )
         return OpenedFiles(materialize(_with_delivery_figures(files), "files"), rows)
 
     def read_rows(self, receipts: DataFrame) -> DataFrame:
-        """Every row, with its file and whether it is `faulty`, in the lots of the receipts."""
-        folders = receipts.select("lot", "file_kind").distinct().collect()
-        paths = [self._lot_path(lot, kind) for lot, kind in folders]
+        """Every row of the receipts' files, with its receipt's key and whether it is `faulty`."""
+        path = F.concat(F.lit(f"{self.files_path}/"), F.expr(_FILE_NAME))
+        files = receipts.select(*RECEIPT_KEY, "file_size", path.alias("path"))
         faulty = [
             F.when(F.col("file_kind") == layout.kind, delimited.is_faulty(layout))
             for layout in FILE_LAYOUTS
         ]
-        return (
-            delimited.read_rows(self.spark, paths, self.encoding)
-            .withColumn("path", F.split(F.substring_index("source_file", "/", -3), "/"))
-            .selectExpr(
-                "path[0] AS lot",
-                "path[1] AS file_kind",
-                "try_cast(replace(path[2], '.txt') AS bigint) AS delivery_id",
-                "is_first",
-                "raw_row",
-            )
-            .withColumn("faulty", F.coalesce(*faulty))
-        )
-
-    def _lot_path(self, lot: str, kind: str) -> str:
-        if not re.fullmatch("[A-Za-z0-9-]+", lot):
-            raise ValueError(f"lot {lot!r} must consist of letters, digits and hyphens")
-        return f"{self.files_path}/{lot}/{kind}"
+        rows = delimited.read_rows(files, self.encoding)
+        return rows.select(*RECEIPT_KEY, "is_first", "raw_row", F.coalesce(*faulty).alias("faulty"))
 
     def _add_receipts(self, receipts: DataFrame) -> None:
         receipts.select(RECEIPTS.columns).write.mode("append").parquet(self.receipts_path)
@@ -181,7 +159,7 @@ def _with_delivery_figures(files: DataFrame) -> DataFrame:
     delivery = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     figures = {"is_latest": F.row_number().over(latest_first) == 1}
     for kind in FILE_KINDS:
-        is_this_kind = F.col("is_wanted") & (F.col("file_kind") == kind)
-        for name, column in (("malformed", "malformed"), ("rows", "data_rows")):
+        is_this_kind = F.col("file_kind") == kind
+        for name, column in _FILE_FIGURES.items():
             figures[f"{kind}_{name}"] = F.max(F.when(is_this_kind, F.col(column))).over(delivery)
     return files.withColumns(figures)

@@ -73,29 +73,33 @@ class TaskFolder:
             self._files, top = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
             self._path = posixpath.join(top, path)
 
+    def open(self, name: str) -> pa.NativeFile:
+        """The file, for reading at any offset."""
+        return self._files.open_input_file(f"{self._path}/{name}")
+
     def read(self, name: str) -> Iterator[bytes]:
         """The file's content, in chunks of bounded size."""
         with self._files.open_input_stream(f"{self._path}/{name}", compression=None) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
                 yield chunk
 
-    def write(self, name: str, chunks: Iterable[bytes]) -> None:
-        """Write a file of any size, in place of an earlier one of that name."""
+    def write(self, name: str, chunks: Iterable[bytes]) -> int:
+        """Write a file of any size, in place of an earlier one of that name. Returns its size."""
         target = f"{self._path}/{name}"
         parent = posixpath.dirname(target)
         unfinished = f"{parent}/{_hidden_name()}"
         self._files.create_dir(parent)
         with self._files.open_output_stream(unfinished, compression=None) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
+            size = sum(map(stream.write, chunks))
         self._files.move(unfinished, target)
+        return size
 
 
 def write_files(files: DataFrame) -> DataFrame:
     """Write each row's binary `content` to `file_name` in `folder`, on the executors.
 
-    Returns the other columns. A row appears there only after its file is complete, and nothing
-    is written until that result is. Repeating a task writes the same files again.
+    Returns the other columns and `file_size`. A row appears there only after its file is complete,
+    and nothing is written until that result is. Repeating a task writes the same files again.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +109,8 @@ def write_files(files: DataFrame) -> DataFrame:
                 open_folder(folder.as_py()).write(name.as_py(), [content.as_buffer()])
             yield batch.drop_columns("content")
 
-    return files.mapInArrow(write, files.drop("content").schema)
+    sized = files.withColumn("file_size", F.octet_length("content").cast("bigint"))
+    return sized.mapInArrow(write, sized.drop("content").schema)
 
 
 def _hidden_name() -> str:

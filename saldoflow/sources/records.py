@@ -1,85 +1,113 @@
-"""Text files cut into records at a separator, whether they are tiny or huge.
+"""Text files cut into records at a separator, alike for tiny and huge files.
 
-Small files are read whole, which costs a fraction of opening a line reader for each. A large file
-goes through Spark's splittable text source, so that many tasks share it.
+The files to read are rows of a DataFrame, so nothing is listed or collected, and no other file is
+opened. Each is divided into byte ranges, and a task decodes the records that start in its ranges.
+Spark's own text source cannot do this for UTF-16: it also cuts where the bytes of the separator
+happen to straddle other characters.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import lru_cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldoflow.functions.decoding import decode
-from saldoflow.scaling.combine import lookup
-from saldoflow.scaling.scratch import materialize
+from saldoflow.sources.folders import TaskFolder
 
-WHOLE_FILE_BYTES = 4 * 1024 * 1024
+RANGE_BYTES = 4 * 1024 * 1024
 
+# The size of a code unit. A separator counts only at a multiple of it.
+_UNIT_BYTES = {"utf-16le": 2, "utf-8": 1, "windows-1250": 1}
+_SEARCH_BYTES = 16 * 1024
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_records(
-    spark: SparkSession,
-    paths: Sequence[str],
-    separator: str,
-    encoding: str,
-    mark_first: bool = False,
-) -> DataFrame:
-    """`source_file`, `record` for every non-empty record.
-
-    With `mark_first`, `is_first` tells which record opens its file, and even a large file loses
-    its byte order mark.
-    """
-    files = spark.read.format("binaryFile").load(list(paths))
-    records = _whole_file_records(files.where(~_is_large()), separator, encoding)
-    if not mark_first:
-        records = records.drop("is_first")
-    if files.where(_is_large()).isEmpty():
-        return records
-
-    separator_bytes = separator.encode(encoding).decode("ascii")
-    split = spark.read.text(list(paths), lineSep=separator_bytes).where(_is_large())
-    split = split.where("value != ''").select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        decode(F.col("value").cast("binary"), encoding).alias("record"),
-    )
-    return records.unionByName(_mark_first(split) if mark_first else split.drop("split_start"))
-
-
-def _is_large() -> Column:
-    return F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """`path` and `file_size` of the files at a path or pattern. Their content is not read."""
+    return spark.read.format("binaryFile").load(path).selectExpr("path", "length AS file_size")
 
 
-def _unmarked(text: Column | str) -> Column:
-    return F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}", "")
+def read_records(files: DataFrame, separator: str, encoding: str) -> DataFrame:
+    """The columns of `files` with every non-empty `record`, and whether it `is_first` in its file.
 
-
-def _whole_file_records(files: DataFrame, separator: str, encoding: str) -> DataFrame:
-    text = _unmarked(decode(F.col("content"), encoding))
-    records = F.array_remove(F.split(text, re.escape(separator)), "")
-    return files.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.posexplode(records).alias("index", "record"),
-    ).selectExpr("source_file", "record", "index = 0 AS is_first")
-
-
-def _mark_first(split: DataFrame) -> DataFrame:
-    """Find each file's first record among its splits. Writing the records fixes their places."""
-    place = F.struct("split_start", F.monotonically_increasing_id().alias("index"))
-    placed = materialize(split.withColumn("place", place), "records")
-    record = F.col("record")
-    starts = placed.groupBy("source_file").agg(
-        F.min("place").alias("file_start"),
-        F.min(F.when(~record.isin("", _BYTE_ORDER_MARK), F.col("place"))).alias("first_place"),
-    )
-    at_file_start = F.col("place") == F.col("file_start")
-    marked = lookup(placed, starts, ["source_file"]).select(
-        "source_file",
-        F.when(at_file_start, _unmarked(record)).otherwise(record).alias("record"),
-        F.col("place").eqNullSafe(F.col("first_place")).alias("is_first"),
+    `path` is a file's full URI. `file_size` only decides how many tasks share the file, and may be
+    null. The encoding is `UTF-16LE`, `UTF-8` or `windows-1250`. What cannot be decoded becomes
+    U+FFFD, and a byte order mark at the start of a file is dropped.
+    """
+    if encoding.lower() not in _UNIT_BYTES:
+        raise ValueError(f"unsupported encoding {encoding!r}")
+    last_start = F.greatest(F.col("file_size") - 1, F.lit(0))
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(RANGE_BYTES))))
+    end = F.col("start") + RANGE_BYTES
+    ranges = ranges.withColumn("end", F.when(end < F.col("file_size"), end))
+
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = ranges.repartition(tasks, "path", "start").mapInArrow(
+        partial(_read_ranges, separator=separator, encoding=encoding),
+        ranges.selectExpr("*", "'' AS text", "true AS opens_file").schema,
     )
-    return marked.where("record != ''")
+    records = F.array_remove(F.split("text", re.escape(separator)), "")
+    numbered = texts.select(*files.columns, "opens_file", F.posexplode(records).alias("index", "record"))
+    return numbered.selectExpr(*files.columns, "record", "opens_file AND index = 0 AS is_first")
+
+
+def _read_ranges(
+    batches: Iterator[pa.RecordBatch], separator: str, encoding: str
+) -> Iterator[pa.RecordBatch]:
+    open_folder = lru_cache(TaskFolder)
+    for batch in batches:
+        texts, opens, held = [], [], 0
+        for done, row in enumerate(batch.select(["path", "start", "end"]).to_pylist(), start=1):
+            folder, name = posixpath.split(row["path"])
+            with open_folder(folder).open(name) as file:
+                records = _RecordFile(file, separator, encoding)
+                start = records.next_start(row["start"], give_up_at=row["end"])
+                texts.append(records.text(start, row["end"]))
+                opens.append(bool(texts[-1]) and records.is_blank_before(start))
+            held += len(texts[-1])
+            if held >= RANGE_BYTES or done == len(batch):
+                rows = batch[done - len(texts) : done]
+                yield rows.append_column("text", pa.array(texts)).append_column("opens_file", pa.array(opens))
+                texts, opens, held = [], [], 0
+
+
+class _RecordFile:
+    def __init__(self, file: pa.NativeFile, separator: str, encoding: str):
+        self._file, self._size = file, file.size()
+        self._separator, self._encoding = separator, encoding
+
+    def next_start(self, offset: int, give_up_at: int | None = None) -> int:
+        """Where the first record at or after `offset` starts, or else the end of the file."""
+        if offset == 0:
+            return 0
+        mark = self._separator.encode(self._encoding)
+        unit = _UNIT_BYTES[self._encoding.lower()]
+        for at in range(max(offset - len(mark), 0), give_up_at or self._size, _SEARCH_BYTES):
+            window = self._read(at, at + _SEARCH_BYTES + len(mark))
+            for found in re.finditer(b"(?=%b)" % re.escape(mark), window):
+                if (at + found.start()) % unit == 0:
+                    return at + found.start() + len(mark)
+        return self._size
+
+    def text(self, start: int, before: int | None) -> str:
+        """The records from the one at `start` to the last that starts before the other offset."""
+        if before is not None and start >= before:
+            return ""
+        end = self._size if before is None else self.next_start(before)
+        text = self._read(start, end).decode(self._encoding, errors="replace")
+        return text if start else text.removeprefix(_BYTE_ORDER_MARK)
+
+    def is_blank_before(self, start: int) -> bool:
+        """Whether only empty records precede this one. The first bytes nearly always settle it."""
+        at = 0
+        while at < start and not self.text(at, min(at + _SEARCH_BYTES, start)).replace(self._separator, ""):
+            at = self.next_start(min(at + _SEARCH_BYTES, start))
+        return at >= start
+
+    def _read(self, start: int, end: int) -> bytes:
+        return self._file.read_at(end - start, start) if start < min(end, self._size) else b""

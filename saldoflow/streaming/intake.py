@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saldoflow.jobs.ingest import plan_load, quarantine_entries, replace_staging
+from saldoflow.jobs.ingest import failed_lots, plan_load, quarantine_entries, replace_staging
 from saldoflow.model import MasterData, Staged
 from saldoflow.operators.rules import DateRules
 from saldoflow.scaling.combine import union_all
@@ -78,7 +78,7 @@ def _finish(
     opened = drop.open(paired)
     is_malformed = F.col("headers_malformed") | F.col("lines_malformed")
     staged = Staged(opened.deliveries().where(~is_malformed), *replace_staging(batch, opened))
-    load = plan_load(batch.warehouse, staged, master, dates)
+    load = plan_load(batch.warehouse, staged, master, dates, failed_lots())
     malformed = opened.deliveries().where(is_malformed)
     finished = union_all(
         [load.verdicts, malformed.selectExpr("delivery_id", "received_at", "'malformed' AS status")]

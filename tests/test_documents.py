@@ -7,24 +7,23 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
+from saldoflow import schemas
 from saldoflow.jobs import publish
 from saldoflow.jobs.ledger import append_ledger, read_ledger
 from saldoflow.model import Ledger
 from saldoflow.operators import documents
-from saldoflow.operators.conversion import type_headers, type_lines
 from saldoflow.operators.document_layout import NAMESPACES
 from saldoflow.operators.documents import Filing, render_documents
 from saldoflow.operators.readback import read_documents_back
 from saldoflow.operators.reports import credit_totals, debit_totals, line_counts, sort_report
 from saldoflow.operators.requests import statement_report
 from saldoflow.operators.rules import DateRules, check_line_in_period
-from saldoflow.plans import filing
-from saldoflow.sources import records
+from saldoflow.sources import document_files, records
 from saldoflow.sources.dataset import Dataset
 from saldoflow.sources.warehouse import Warehouse
 from tests import examples
 from tests.examples import ACCOUNT, header, line
-from tests.support import assert_same_rows, duck, rows_of, runs, sql_rows
+from tests.support import assert_same_rows, frame, rows_of
 
 NUMBER = "12345AB6789"
 HEADER = (NUMBER, "01.05.2023", ACCOUNT, "PLN", "01.04.2023", "30.04.2023", "1000.00", "1500.00")
@@ -143,7 +142,7 @@ def test_worked_example_as_reports(example_ledger, master):
 def test_purpose_and_namespaces_can_be_chosen_for_a_stored_statement(example_ledger, master):
     chosen = Filing(purpose=2, namespaces={**NAMESPACES, "tns": "urn:a&b"})
     pieces = render_documents(example_ledger, master, chosen)
-    root = ElementTree.fromstring(documents.assemble_documents(pieces).first().xml)
+    root = ElementTree.fromstring("".join(row.xml for row in pieces.orderBy("piece_no").collect()))
     assert (root.tag, root[0][2].text) == ("{urn:a&b}JPK", "2")
 
 
@@ -158,8 +157,8 @@ def test_the_owner_section_is_identity_and_address(example_ledger, master):
 def test_documents_of_many_parts_are_written_whole_and_replaced(
     spark, warehouse, awkward_dir, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(documents, "PIECES_PER_PART", 19)
-    monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 10_000)
+    monkeypatch.setattr(document_files, "PIECES_PER_PART", 19)
+    monkeypatch.setattr(records, "RANGE_BYTES", 10_000)
     data = Dataset(spark, awkward_dir)
     folder = tmp_path / "with space"
     for purpose in (1, 2):
@@ -181,3 +180,43 @@ def test_reading_back_notices_a_lost_line(example_ledger, master):
     pieces = render_documents(example_ledger, master, FILING).where("line_no IS DISTINCT FROM 2")
     row = read_documents_back(pieces).first()
     assert (row.declared_lines, row.line_elements, row.consistent) == (5, 4, False)
+
+
+def test_a_null_owner_field_fails_the_job_by_name(spark, example_ledger):
+    without_unit = examples.master(spark, unit_no=None)
+    with pytest.raises(Exception, match=f"statement {NUMBER} cannot be filed: unit_no is null"):
+        render_documents(example_ledger, without_unit, FILING).collect()
+    with pytest.raises(Exception, match="unit_no is null"):
+        documents.owner_sections(example_ledger.statements, without_unit).collect()
+    not_the_owner = examples.master(spark, accounts=["PL2"], unit_no=None)
+    assert render_documents(example_ledger, not_the_owner, FILING).collect() == []
+
+
+@pytest.mark.parametrize("column", ["description", "amount"])
+def test_a_null_line_value_fails_the_job_by_name(example_ledger, master, column):
+    lines = example_ledger.lines.withColumn(column, F.when(F.col("line_no") != 2, F.col(column)))
+    with pytest.raises(Exception, match=f"statement {NUMBER} cannot be filed: {column} is null"):
+        render_documents(Ledger(example_ledger.statements, lines), master, FILING).collect()
+
+
+def test_an_export_reads_back_only_its_own_files(example_ledger, master, tmp_path):
+    # A link that leads nowhere fails any job that opens it.
+    (tmp_path / "statement_OLD.xml").symlink_to(tmp_path / "gone")
+    manifest = publish.export_documents(render_documents(example_ledger, master, FILING), str(tmp_path))
+    assert rows_of(manifest.select("statement_no", "line_elements")) == [(NUMBER, 5)]
+
+
+def test_each_mode_stores_its_answer_once(spark, warehouse, example_ledger, master):
+    modes = ["headers", "HEADERS ", "details", None, "xml"]
+    calls = [(n, NUMBER.lower(), mode, FILING.generated_at) for n, mode in enumerate(modes)]
+    requests = frame(spark, schemas.REPORT_REQUESTS, [*calls, (9, "?", "xml", FILING.generated_at)])
+    publish.serve_report_requests(warehouse, requests, example_ledger, master, FILING)
+
+    values = "1000.00", "1500.00", "PLN", "2023-05-01", "2023-04-01", "2023-04-30"
+    headers = warehouse.read(schemas.HEADER_ANSWERS)
+    assert rows_of(headers) == [(NUMBER, ACCOUNT, *values, "-1700.00", "2500.00", 5)]
+    lines = [(NUMBER, n, f"2024-04-{day}", *rest) for n, (day, *rest) in enumerate(OPERATIONS, 1)]
+    assert_same_rows(warehouse.read(schemas.LINE_ANSWERS), lines)
+    pieces = warehouse.read(schemas.DOCUMENT_ANSWERS).orderBy("piece_no").collect()
+    root = ElementTree.fromstring("".join(piece.xml for piece in pieces))
+    assert len(root) == 10 and [leaf.text for leaf in root[-1]] == ["5", "-1700.00", "2500.00"]

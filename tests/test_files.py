@@ -1,24 +1,33 @@
 """Reading delivered files. The damaged contents here are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from saldoflow.plans import intake
 from saldoflow.schemas import HEADER_FILE, LINE_FILE
-from saldoflow.sources import records
+from saldoflow.sources import delimited, records
 from saldoflow.sources.delimited import read_headers, read_lines
 from saldoflow.sources.drop_folder import DropFolder
 from tests.examples import header, inbox, line
-from tests.support import assert_same_rows, file_bytes, rows_of, settings
+from tests.support import assert_same_rows, file_bytes, rows_of
+
+CRLF = "\r\n".encode("utf-16-le")
 
 
 @pytest.fixture(params=["whole", "split"])
-def reading(request, spark, monkeypatch):
-    """Runs a test once with files read whole and once with them cut among many tasks."""
+def reading(request, monkeypatch):
+    """Runs a test once with each file in one range and once with it cut among many tasks."""
     if request.param == "split":
-        monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
-        yield request.param
+        monkeypatch.setattr(records, "RANGE_BYTES", 101)
+    return request.param
+
+
+def plain_rows(content):
+    """The rows of a file that is decoded and split as a whole."""
+    text = content.decode("utf-16-le", errors="replace").removeprefix("\N{BOM}")
+    return [row for row in text.split("\r\n") if row]
 
 
 @pytest.mark.parametrize("encoding", ["UTF-16LE", "UTF-8", "windows-1250"])
@@ -39,17 +48,63 @@ def test_one_bad_row_keeps_only_its_own_file_out(spark, tmp_path, reading):
     assert_same_rows(read_headers(spark, str(tmp_path)).drop("source_file"), rows)
 
 
-def test_a_large_file_is_shared_among_tasks(spark, tmp_path, reading):
-    (tmp_path / "lines.txt").write_bytes(file_bytes(LINE_FILE, [line("A", n) for n in range(100)]))
-    read = records.read_records(spark, [str(tmp_path)], "\r\n", "UTF-16LE")
-    tasks = read.select(F.spark_partition_id()).distinct().count()
-    assert tasks > 5 if reading == "split" else tasks == 1
+@pytest.mark.parametrize(
+    ("inserted", "tail", "is_sound"),
+    [
+        pytest.param(b"!", b"", False, id="stray byte"),
+        pytest.param(b"", b"!", True, id="odd length"),
+        pytest.param(b"\x00\xd8", b"", True, id="lone surrogate"),
+        pytest.param("\u0d15\u0a00\u4e00".encode("utf-16-le"), b"", True, id="bytes of a row end"),
+    ],
+)
+def test_small_and_large_files_read_as_a_plain_decoding_does(spark, tmp_path, inserted, tail, is_sound):
+    expected_rows, expected_problems = [], []
+    for count in (10, 12_000):
+        rows = [line("A", n, counterparty="x" * 240) for n in range(count)]
+        content = file_bytes(LINE_FILE, rows, end="")
+        row_end = content.index(CRLF, len(content) // 2)
+        content = content[:row_end] + inserted + content[row_end:] + tail
+        (tmp_path / f"{count}.txt").write_bytes(content)
+        fields = [row.split("\t") for row in plain_rows(content)[1:]]
+        expected_rows += fields if is_sound else []
+        expected_problems += [("too_wide", "\t".join(row)) for row in fields if len(row[-1]) > 256]
+    assert len(content) > records.RANGE_BYTES and bool(expected_problems) != is_sound
+
+    assert_same_rows(read_lines(spark, str(tmp_path)).drop("source_file"), expected_rows)
+    read = delimited.read_rows(records.list_files(spark, str(tmp_path)), "UTF-16LE")
+    problems = delimited.find_malformed_rows(read, LINE_FILE, [])
+    assert_same_rows(problems.select("reason", "raw_row"), expected_problems)
+
+
+@pytest.mark.parametrize("range_bytes", [1, 6, 1000])
+def test_any_bytes_give_the_same_records_wherever_they_are_cut(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(records, "RANGE_BYTES", range_bytes)
+    rng, expected = random.Random(1), []
+    parts = [CRLF, CRLF, CRLF, b"\xff\xfe", b"A\x00", *(bytes([byte]) for byte in b"\0\r\n\xd8\xdc")]
+    for number in range(200):
+        content = b"".join(rng.choices(parts, k=rng.randint(0, 12)))
+        (tmp_path / str(number)).write_bytes(content)
+        expected += [(str(number), row, not at) for at, row in enumerate(plain_rows(content))]
+    read = records.read_records(records.list_files(spark, str(tmp_path)), "\r\n", "UTF-16LE")
+    assert_same_rows(read.select(F.substring_index("path", "/", -1), "record", "is_first"), expected)
+
+
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "lines.txt").write_bytes((b"x\0" * 5000 + CRLF) * 6000)
+    read = records.read_records(records.list_files(spark, str(tmp_path)), "\r\n", "UTF-16LE")
+    per_task = [row[1] for row in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 2 and sum(per_task) == 6000
+
+
+def test_unknown_encoding_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="unsupported encoding"):
+        read_lines(spark, str(tmp_path), "EBCDIC")
 
 
 @pytest.mark.parametrize("plan", [intake.read_line_files, intake.find_malformed_rows])
 def test_split_and_whole_reading_agree_on_damaged_files(spark, awkward_dir, monkeypatch, plan):
     whole = rows_of(plan(spark, awkward_dir))
-    monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 1)
+    monkeypatch.setattr(records, "RANGE_BYTES", 101)
     assert_same_rows(plan(spark, awkward_dir), whole)
 
 

@@ -13,7 +13,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from saldoflow.functions.check_digits import account_status
-from saldoflow.functions.decoding import decode
 from saldoflow.functions.formatting import date_text, money_text
 from saldoflow.functions.keys import fold_key, name_key
 from saldoflow.functions.parsing import parse_amount, parse_date, parse_line_no
@@ -117,18 +116,6 @@ def test_parsing_inverts_formatting(spark, amounts, days):
     assert apply(spark, lambda value: parse_date(date_text(value)), days, pa.date32()) == days
 
 
-@few_large_examples
-@given(many(st.lists(st.sampled_from(b"\x00\t\nA\x85\xd8\xdb\xdc\xdf"), max_size=12).map(bytes)))
-def test_broken_utf16_is_decoded_as_python_does(spark, contents):
-    decoded = apply(spark, lambda value: decode(value, "UTF-16LE"), contents, pa.binary())
-    assert decoded == [content.decode("utf-16-le", errors="replace") for content in contents]
-
-
-def test_unknown_encoding_is_refused(spark):
-    with pytest.raises(ValueError, match="unsupported encoding"):
-        decode(F.col("value"), "EBCDIC")
-
-
 @few_large_examples
 @given(many(st.text("aż📦 \t\r\n&<>\"']\x00\x0b\x85" + chr(0xFFFE), max_size=10)))
 def test_a_parser_reads_back_all_text_that_xml_permits(spark, texts):
