@@ -1,4 +1,4 @@
-"""Checks of single payments: made twice, or missing from the payee's books."""
+"""Checks of payments: made twice, made every month, or missing from the payee's books."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from saldoflow.operators.reports import attach_account, attach_owner
 from saldoflow.scaling.combine import lookup
 from saldoflow.scaling.ordered import scan
 from saldoflow.scaling.scratch import materialize
-from saldoflow.schemas import ACCOUNT_KEY, LEDGER_LINES, LINE_KEY
+from saldoflow.schemas import ACCOUNT_KEY, LEDGER_LINES, LINE_KEY, MONEY_TOTAL
 
 _BY_DATE = ["op_date", *LINE_KEY]
 
@@ -35,6 +35,38 @@ def find_duplicate_payments(ledger: Ledger, within_days: int = 3) -> DataFrame:
     )
 
 
+def find_recurring_payments(ledger: Ledger, min_months: int = 3) -> DataFrame:
+    """Unbroken runs of months in which an account paid one payee the same amount.
+
+    A run has `lapsed` if the account was still in use in the second month after its end. Lines are
+    counted by month first, so the calendar bounds every window.
+    """
+    alike = [*ACCOUNT_KEY, "name_key", "amount"]
+    lines = attach_account(ledger).withColumn("month", F.trunc("op_date", "month"))
+    monthly = with_name_key(lines.where("amount < 0")).groupBy(*alike, "month").count()
+    place = F.row_number().over(Window.partitionBy(alike).orderBy("month"))
+    series = (
+        monthly.withColumn("series", F.add_months("month", -place))
+        .groupBy(*alike, "series")
+        .agg(
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
+            F.count("*").cast("int").alias("month_count"),
+            F.sum("count").alias("line_count"),
+        )
+        .where(F.col("month_count") >= min_months)
+        .drop("series")
+    )
+
+    last_days = ledger.lines.groupBy("statement_no").agg(F.max("op_date").alias("op_date"))
+    in_use = attach_account(Ledger(ledger.statements, last_days)).groupBy(ACCOUNT_KEY)
+    return lookup(series, in_use.agg(F.max("op_date").alias("last_used")), ACCOUNT_KEY).selectExpr(
+        *series.columns,
+        f"CAST(amount * line_count AS {MONEY_TOTAL}) AS total_paid",
+        "last_used >= add_months(last_month, 2) AS lapsed",
+    )
+
+
 def lines_between_entities(ledger: Ledger, master: MasterData) -> DataFrame:
     """Owned lines whose counterparty is an entity's name.
 

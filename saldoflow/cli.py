@@ -12,16 +12,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from saldoflow import schemas
-from saldoflow.jobs import error_log, ingest, ledger, master_data, publish
+from saldoflow.jobs import error_log, ingest, ledger, master_data, publish, staged_load
 from saldoflow.jobs.backfill import Backfill
 from saldoflow.model import MasterData
 from saldoflow.operators.documents import Filing
+from saldoflow.operators.master_values import check_master_values
 from saldoflow.operators.reports import sort_report
 from saldoflow.operators.requests import DETAILS, HEADERS, XML, statement_report
 from saldoflow.operators.rules import DateRules
 from saldoflow.plans.catalog import PLANS
 from saldoflow.session import build_session
-from saldoflow.sources.dataset import Dataset
+from saldoflow.sources.dataset import Dataset, read_tables
 from saldoflow.sources.delimited import DEFAULT_ENCODING
 from saldoflow.sources.drop_folder import DropFolder
 from saldoflow.sources.warehouse import Warehouse
@@ -36,6 +37,7 @@ OPTIONS = {
     "--encoding": dict(default=DEFAULT_ENCODING, help="UTF-16LE, UTF-8 or windows-1250"),
     "--compare": dict(default="typed", choices=["typed", "text"], help="how rules compare dates"),
     "--inclusive": dict(action="store_true", help="allow lines on a period's first and last day"),
+    "--retry": dict(action="store_true", help="take the deliveries that were rejected before"),
     "--every": dict(help="keep running at this interval, such as '1 minute'"),
     "--mode": dict(default=XML, choices=[HEADERS, DETAILS, XML]),
     "--purpose": dict(type=int, choices=[1, 2], help="1: first filing; 2: correction"),
@@ -56,6 +58,16 @@ def load_master(spark: SparkSession, args: Namespace) -> DataFrame:
     return master_data.load_master_data(Warehouse(spark, args.warehouse), offered)
 
 
+def check_master(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the null and over-wide values in offered entities and accounts."""
+    return check_master_values(*_offers(spark, args))
+
+
+def register_master(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add further entities and accounts, and say why an offer is refused."""
+    return master_data.register_master_data(Warehouse(spark, args.warehouse), *_offers(spark, args))
+
+
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from an existing ledger and error log, without copying them."""
     warehouse, path = Warehouse(spark, args.warehouse), Dataset(spark, args.tables).path
@@ -95,6 +107,14 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish.files_to_documents(*inputs, args.out, Filing(), _date_rules(args))
 
 
+def load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the new deliveries of staged tables, or with --retry the rejected ones."""
+    warehouse, staged = Warehouse(spark, args.warehouse), Dataset(spark, args.tables).staged()
+    job = staged_load.retry_rejected_deliveries if args.retry else staged_load.load_deliveries
+    job(warehouse, staged, _date_rules(args))
+    return staged_load.delivery_history(warehouse)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Append staged tables to the ledger month by month."""
     warehouse, staged = Warehouse(spark, args.warehouse), Dataset(spark, args.tables).staged()
@@ -110,6 +130,12 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     ledger.merge_corrected_statements(warehouse, staged, master, _date_rules(args))
 
 
+def file_corrections(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a correction document for each replaced statement that has none yet."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return publish.file_corrections(warehouse, master_data.read_master_data(warehouse), Filing())
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a header report or a line report as Parquet, or documents as XML files."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -138,14 +164,18 @@ def plan(spark: SparkSession, args: Namespace) -> DataFrame:
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], Sequence[str]] = {
     load_master: ("--warehouse", "--tables"),
+    check_master: ("--tables", "--save"),
+    register_master: ("--warehouse", "--tables", "--save"),
     adopt: ("--warehouse", "--tables"),
     deliver: ("--drop", "--headers", "--lines", "delivery_id"),
     ingest_headers: _INTAKE_OPTIONS,
     ingest_lines: _INTAKE_OPTIONS,
     intake: (*_INTAKE_OPTIONS, "--every"),
     run: (*_INTAKE_OPTIONS, "--out"),
+    load: ("--warehouse", "--tables", "--retry", *_RULE_OPTIONS, "--save"),
     backfill: ("--warehouse", "--tables", "--name", *_RULE_OPTIONS),
     merge: ("--warehouse", "--tables", *_RULE_OPTIONS),
+    file_corrections: ("--warehouse", "--save"),
     report: ("--warehouse", "--mode", "--purpose", "--out", "numbers"),
     compact: ("--warehouse",),
     plan: ("--tables", "--save", "plan"),
@@ -162,6 +192,10 @@ def _intake_inputs(
     return drop, warehouse, master_data.read_master_data(warehouse)
 
 
+def _offers(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    return read_tables(spark, args.tables, schemas.ENTITIES, schemas.ACCOUNTS)
+
+
 def _date_rules(args: Namespace) -> DateRules:
     return DateRules(args.compare, args.inclusive)
 

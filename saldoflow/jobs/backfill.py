@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from saldoflow.jobs.ledger import ledger_entries, read_ledger
+from saldoflow.jobs.ledger import BATCH_MONTH, ledger_entries, read_ledger
 from saldoflow.model import MasterData, Staged
 from saldoflow.operators.promotion import promote_statements
 from saldoflow.operators.rules import DateRules
@@ -16,8 +16,6 @@ from saldoflow.scaling.combine import lookup
 from saldoflow.schemas import STORED_LINES, STORED_STATEMENTS, Table
 from saldoflow.sources.warehouse import ConcurrentWriteError, Warehouse
 
-BATCH_MONTH = "trunc(date(received_at), 'month') AS batch_month"
-
 _PENDING = {
     table: Table.of(f"pending_{table.name}", **table.types, batch_month="date")
     for table in (STORED_STATEMENTS, STORED_LINES)

@@ -129,11 +129,20 @@ def ingest_lines(
                 CONSUMED_FILES: _accepted_files(load.verdicts, LINE_FILE),
             }
         )
-    shares = _ledger_shares(written[STATEMENT_OUTCOMES])
+    shares = ledger_shares(written[STATEMENT_OUTCOMES])
     statuses = _file_statuses(opened, load.verdicts, LINE_FILE).drop("detail_count")
     return statuses.join(shares, "delivery_id", "left").fillna(0, shares.columns[1:])
 
 
+def ledger_shares(outcomes: DataFrame) -> DataFrame:
+    """Per delivery, the statements and lines that it promoted, and the statements refused."""
+    return outcomes.groupBy("delivery_id").agg(
+        F.count_if(is_promoted()).alias("promoted_statements"),
+        F.sum(F.when(is_promoted(), F.col("line_count"))).alias("promoted_lines"),
+        F.count_if(~is_promoted()).alias("refused_statements"),
+    )
+
+
 def _without_consumed(receipts: DataFrame, warehouse: Warehouse, layout: FileLayout) -> DataFrame:
     """The receipts of the deliveries that have a file of one kind which is not consumed yet."""
     consumed = warehouse.read(CONSUMED_FILES).withColumn("is_consumed", F.lit(True))
@@ -160,11 +169,3 @@ def _file_statuses(opened: OpenedFiles, verdicts: DataFrame, layout: FileLayout)
         "failed_rule",
         "coalesce(detail_count, 0) AS detail_count",
     )
-
-
-def _ledger_shares(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy("delivery_id").agg(
-        F.count_if(is_promoted()).alias("promoted_statements"),
-        F.sum(F.when(is_promoted(), F.col("line_count"))).alias("promoted_lines"),
-        F.count_if(~is_promoted()).alias("refused_statements"),
-    )

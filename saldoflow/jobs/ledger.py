@@ -25,6 +25,8 @@ from saldoflow.schemas import (
 )
 from saldoflow.sources.warehouse import Warehouse
 
+BATCH_MONTH = "trunc(date(received_at), 'month') AS batch_month"
+
 
 def adopt_ledger(warehouse: Warehouse, statements_path: str, lines_path: str) -> None:
     """Start the stored ledger from existing Parquet tables, which are only ever read."""
@@ -94,9 +96,28 @@ def merge_corrected_statements(
     A replacement is marked for a correction filing. A version that is no later than the stored
     one is passed over, so merging again changes nothing.
     """
+    verdicts = validate_deliveries(staged, master, dates)
+    _merge(warehouse, promotion.check_statements(staged, verdicts), staged.lines)
+
+
+def merge_month_by_month(
+    warehouse: Warehouse, staged: Staged, master: MasterData, dates: DateRules = DateRules()
+) -> None:
+    """Reach the same ledger in one commit per month of receipt, oldest first."""
+    checked = promotion.check_statements(staged, validate_deliveries(staged, master, dates))
+    checked = materialize(checked.selectExpr("*", BATCH_MONTH), "candidates")
+    months = staged.deliveries.selectExpr("delivery_id", BATCH_MONTH)
+    # Sorted by month, so that each merge skips the other months' lines.
+    lines = lookup(staged.lines, months, ["delivery_id"]).sortWithinPartitions("batch_month")
+    lines = materialize(lines, "candidate-lines")
+    for (month,) in sorted(checked.select("batch_month").distinct().collect()):
+        in_month = F.col("batch_month") == month
+        _merge(warehouse, checked.where(in_month), lines.where(in_month))
+
+
+def _merge(warehouse: Warehouse, checked: DataFrame, raw_lines: DataFrame) -> None:
     with warehouse.begin("merge-corrections") as batch:
-        verdicts = validate_deliveries(staged, master, dates)
-        latest = promotion.latest_sound_versions(promotion.check_statements(staged, verdicts))
+        latest = promotion.latest_sound_versions(checked)
         arrival = F.struct("received_at", "delivery_id")
         stored = read_ledger(warehouse).statements.select("statement_no", arrival.alias("stored"))
         purpose = F.when(F.isnull("stored"), FIRST_FILING).otherwise(CORRECTION)
@@ -110,16 +131,21 @@ def merge_corrected_statements(
         batch.append_all(
             {
                 STORED_STATEMENTS: winners,
-                STORED_LINES: promotion.typed_lines_of(winners, staged.lines),
+                STORED_LINES: promotion.typed_lines_of(winners, raw_lines),
                 RETIRED_VERSIONS: replaced.select("statement_no", "stored.delivery_id"),
             }
         )
 
 
-def compact_ledger(warehouse: Warehouse) -> None:
-    """Rewrite the ledger without retired versions, sorted so that a lookup skips most files."""
+def compact_ledger(warehouse: Warehouse) -> DataFrame:
+    """Rewrite the ledger without retired versions, sorted so that a lookup skips most files.
+
+    Readers see the same rows throughout, since the new files count only once they are committed.
+    Returns how many header and line rows under each `statement_no` were dropped, and how many
+    are stored now.
+    """
     with warehouse.begin("compact-ledger") as batch:
-        ledger = read_ledger(warehouse)
+        ledger, before = read_ledger(warehouse), _stored_rows(warehouse, "earlier")
         batch.clear(STORED_STATEMENTS, STORED_LINES, RETIRED_VERSIONS)
         batch.append_all(
             {
@@ -127,3 +153,22 @@ def compact_ledger(warehouse: Warehouse) -> None:
                 STORED_LINES: ledger.lines.orderBy("statement_no", "line_no"),
             }
         )
+    return before.join(_stored_rows(warehouse, "stored"), "statement_no").selectExpr(
+        "statement_no",
+        "earlier_headers - stored_headers AS dropped_headers",
+        "earlier_lines - stored_lines AS dropped_lines",
+        "stored_headers",
+        "stored_lines",
+    )
+
+
+def _stored_rows(warehouse: Warehouse, prefix: str) -> DataFrame:
+    """The header and line rows in storage under each number, retired ones included."""
+    statements, lines = warehouse.read_together(STORED_STATEMENTS, STORED_LINES)
+    rows = statements.selectExpr("statement_no", "true AS is_header").union(
+        lines.selectExpr("statement_no", "false")
+    )
+    return rows.groupBy("statement_no").agg(
+        F.expr(f"count_if(is_header) AS {prefix}_headers"),
+        F.expr(f"count_if(NOT is_header) AS {prefix}_lines"),
+    )

@@ -1,4 +1,4 @@
-"""The first load of entities, accounts and currencies."""
+"""The first load of entities, accounts and currencies, and later registrations."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldoflow.model import MasterData
+from saldoflow.operators import master_values
 from saldoflow.scaling.combine import union_all
-from saldoflow.schemas import ACCOUNTS, CURRENCIES, ENTITIES, Table
+from saldoflow.scaling.scratch import materialize
+from saldoflow.schemas import ACCOUNTS, CURRENCIES, ENTITIES, MASTER_KEYS, Table
 from saldoflow.sources.warehouse import Warehouse
 
 _TABLES = (ENTITIES, ACCOUNTS, CURRENCIES)
-_PRIMARY_KEYS = {ENTITIES: "entity_id", ACCOUNTS: "account_no"}
 
 
 def read_master_data(warehouse: Warehouse) -> MasterData:
@@ -39,7 +40,7 @@ def load_master_data(warehouse: Warehouse, offered: MasterData) -> DataFrame:
     if to_load:
         with warehouse.begin("load-master-data") as batch:
             inserted = batch.append_all(to_load)
-            for table in inserted.keys() & _PRIMARY_KEYS:
+            for table in inserted.keys() & MASTER_KEYS:
                 _require_unique(inserted[table], table)
 
     return union_all(
@@ -53,8 +54,31 @@ def load_master_data(warehouse: Warehouse, offered: MasterData) -> DataFrame:
     )
 
 
+def register_master_data(
+    warehouse: Warehouse, entities: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """Append the sound new entities and accounts in one commit, and return each offer's `outcome`.
+
+    An account's owner may be registered in the same run. Stored rows never change, so a replay
+    finds its keys `already_stored` and adds nothing.
+    """
+    is_registered = F.col("outcome") == master_values.REGISTERED
+    with warehouse.begin("register-master-data") as batch:
+        stored = read_master_data(warehouse)
+        entities = master_values.judge_offers(entities, ENTITIES, stored.entities)
+        judged = {ENTITIES: materialize(entities, "entity-offers")}
+        owners = union_all([stored.entities, judged[ENTITIES].where(is_registered)])
+        accounts = master_values.judge_offers(accounts, ACCOUNTS, stored.accounts)
+        accounts = master_values.refuse_unknown_owners(accounts, owners)
+        judged[ACCOUNTS] = materialize(accounts, "account-offers")
+        batch.append_all({table: rows.where(is_registered) for table, rows in judged.items()})
+    return union_all(
+        rows.select(*master_values.offer_key(table), "outcome") for table, rows in judged.items()
+    )
+
+
 def _require_unique(rows: DataFrame, table: Table) -> None:
-    key = _PRIMARY_KEYS[table]
+    key = MASTER_KEYS[table]
     repeated = rows.groupBy(key).count().where("count > 1").first()
     if repeated is not None:
         raise ValueError(f"{table.name} has {key} {repeated[key]!r} more than once")

@@ -11,6 +11,7 @@ from saldoflow.jobs.ingest import ingest_lines
 from saldoflow.jobs.ledger import delivered_part, read_ledger, without_versions
 from saldoflow.model import Ledger, MasterData
 from saldoflow.operators.conversion import format_amounts
+from saldoflow.operators.document_layout import CORRECTION
 from saldoflow.operators.documents import Filing, build_documents, render_documents
 from saldoflow.operators.readback import read_documents_back
 from saldoflow.operators.reports import attach_owner, owned_statements
@@ -26,6 +27,7 @@ from saldoflow.operators.rules import DateRules
 from saldoflow.scaling.combine import lookup, union_all
 from saldoflow.schemas import (
     ACCOUNT_KEY,
+    CORRECTIONS,
     DOCUMENT_ANSWERS,
     DOCUMENTS,
     FILED_VERSIONS,
@@ -117,6 +119,21 @@ def file_new_statements(
     return format_amounts(manifest, [*_BALANCES, *_TOTALS])
 
 
+def file_corrections(warehouse: Warehouse, master: MasterData, filing: Filing) -> DataFrame:
+    """Store a correction document for each version that replaced another and has none yet.
+
+    Returns the pieces that this run added to the `corrections` table.
+    """
+    with warehouse.begin("file-corrections") as batch:
+        delivered = delivered_part(read_ledger(warehouse))
+        replacements = delivered.statements.where(F.col("filing_purpose") == CORRECTION)
+        unfiled = without_versions(replacements, warehouse.read(CORRECTIONS).where("piece_no = 1"))
+        versions = materialize(unfiled.select(FILED_VERSIONS.columns), "corrections")
+        ledger = _listed_part(delivered, versions)
+        pieces = build_documents(ledger, master, filing, with_filing_text=True).pieces
+        return batch.append(CORRECTIONS, lookup(pieces, versions, ["statement_no"]))
+
+
 def _listed_part(ledger: Ledger, versions: DataFrame) -> Ledger:
     """The listed statements and their lines. The bound on ids lets the scan skip older loads."""
     is_recent = F.col("delivery_id") >= versions.agg(F.min("delivery_id")).first()[0]

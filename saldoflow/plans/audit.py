@@ -108,6 +108,11 @@ def find_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.find_duplicate_payments(Dataset(spark, data_dir).ledger())
 
 
+def find_recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing payments of three months or more, such as rent, and whether they have stopped."""
+    return payments.find_recurring_payments(Dataset(spark, data_dir).ledger())
+
+
 def match_internal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each debit to a known entity with its credit in the payee's books, if there is one."""
     data = Dataset(spark, data_dir)

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldoflow.jobs import publish
+from saldoflow.jobs.ledger import merge_corrected_statements
 from saldoflow.operators import conversion, documents, readback, reports
 from saldoflow.operators.requests import DETAILS, XML, requests_for, statement_report
-from saldoflow.plans.workspace import FILING
+from saldoflow.plans.workspace import FILING, warehouse_with_ledger
 from saldoflow.scaling.scratch import materialize, scratch_folder
-from saldoflow.schemas import LEDGER_LINES, LEDGER_STATEMENTS, LINE_KEY, REPORT_REQUESTS
+from saldoflow.schemas import (
+    CORRECTIONS,
+    LEDGER_LINES,
+    LEDGER_STATEMENTS,
+    LINE_KEY,
+    REPORT_REQUESTS,
+)
 from saldoflow.sources.dataset import Dataset, read_tables
 from saldoflow.sources.warehouse import Warehouse
 
@@ -149,6 +156,16 @@ def read_documents_back(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered statements, file corrections twice, and read them back: each once."""
+    data = Dataset(spark, data_dir)
+    warehouse, master = warehouse_with_ledger(data), data.master()
+    merge_corrected_statements(warehouse, data.staged(), master)
+    for _ in range(2):
+        publish.file_corrections(warehouse, master, FILING)
+    return warehouse.read(CORRECTIONS)
+
+
 def serve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the answer to every report request, and report how each was served."""
     data = Dataset(spark, data_dir)

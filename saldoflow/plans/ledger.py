@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saldoflow.functions.totals import money_sum, or_zero
 from saldoflow.jobs import ledger, master_data
-from saldoflow.jobs.backfill import BATCH_MONTH, Backfill
+from saldoflow.jobs.backfill import Backfill
 from saldoflow.operators import promotion
 from saldoflow.operators.document_layout import CORRECTION
 from saldoflow.operators.reports import net_totals
@@ -85,7 +85,7 @@ def resume_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _loaded_months(warehouse: Warehouse) -> DataFrame:
     return (
         net_totals(ledger.delivered_part(ledger.read_ledger(warehouse)))
-        .groupBy(F.expr(BATCH_MONTH))
+        .groupBy(F.expr(ledger.BATCH_MONTH))
         .agg(
             F.count("*").alias("statement_count"),
             F.sum("line_count").alias("line_count"),
@@ -116,6 +116,18 @@ def merge_corrected_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge month by month, compact, and report each statement with the rows dropped and left."""
+    data = Dataset(spark, data_dir)
+    warehouse = warehouse_with_ledger(data)
+    ledger.merge_month_by_month(warehouse, data.staged(), data.master())
+    counts = ledger.compact_ledger(warehouse)
+    statements = net_totals(ledger.read_ledger(warehouse))
+    return statements.select(*LEDGER_STATEMENTS.columns, "line_count", "net_amount").join(
+        counts, "statement_no"
+    )
+
+
 def diff_resent_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each statement that was delivered again differs from the stored one, line by line."""
     data = Dataset(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldoflow.analytics import intake_history, recipients
+from saldoflow.analytics import intake_history, mentions, recipients
 from saldoflow.jobs import error_log
 from saldoflow.operators import constraints, conversion, rules, validation
 from saldoflow.scaling.combine import lookup
@@ -17,6 +17,7 @@ from saldoflow.schemas import (
     ERROR_EVENTS,
     LOG_DETAILS,
     LOG_EVENTS,
+    RAW_DESCRIPTIONS,
     RAW_HEADERS,
     RAW_LINES,
 )
@@ -51,6 +52,11 @@ def derive_recipient_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipients.derive_recipient_details(*read_tables(spark, data_dir, RAW_LINES))
 
 
+def extract_description_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name, account, tax id, document and period in the spelt-out descriptions."""
+    return mentions.extract_mentions(*read_tables(spark, data_dir, RAW_DESCRIPTIONS))
+
+
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 1: deliveries without any header."""
     return rules.check_not_empty(*read_tables(spark, data_dir, DELIVERIES, RAW_HEADERS))

@@ -91,26 +91,28 @@ STAGED_STATEMENT_KEY = ["delivery_id", "statement_no"]
 LINE_KEY = ["statement_no", "line_no"]
 ACCOUNT_KEY = ["account_no", "currency"]
 
-# Master data.
-ENTITIES = Table.of(
-    "entities",
-    entity_id="string",
-    entity_name="string",
-    tax_office="string",
-    tax_id="string",
-    registry_id="string",
-    country="string",
-    province="string",
-    county="string",
-    municipality="string",
-    street="string",
-    house_no="string",
-    unit_no="string",
-    city="string",
-    postcode="string",
-    post_office="string",
-)
+# Master data. Every entity and account column is required, and has this width in characters.
+_ENTITY_WIDTHS = {
+    "entity_id": 4,
+    "entity_name": 240,
+    "tax_office": 3,
+    "tax_id": 10,
+    "registry_id": 9,
+    "country": 40,
+    "province": 40,
+    "county": 40,
+    "municipality": 40,
+    "street": 40,
+    "house_no": 10,
+    "unit_no": 40,
+    "city": 40,
+    "postcode": 6,
+    "post_office": 40,
+}
+MASTER_WIDTHS = {**_ENTITY_WIDTHS, "account_no": 28}
+ENTITIES = Table("entities", dict.fromkeys(_ENTITY_WIDTHS, "string"))
 ACCOUNTS = Table.of("accounts", account_no="string", entity_id="string")
+MASTER_KEYS = {ENTITIES: "entity_id", ACCOUNTS: "account_no"}
 CURRENCIES = Table.of("currencies", currency_name="string", code="string", symbol="string")
 
 # Arriving files.
@@ -144,6 +146,16 @@ DELIVERIES = Table.of(
 )
 RAW_HEADERS = HEADER_FILE.staging_table
 RAW_LINES = LINE_FILE.staging_table
+RAW_DESCRIPTIONS = Table.of(
+    "raw_descriptions",
+    delivery_id="bigint",
+    statement_no="string",
+    line_no="string",
+    description="string",
+)
+DELIVERY_VERDICTS = Table.of(
+    "delivery_verdicts", delivery_id="bigint", run_no="int", failed_rule="int"
+)
 
 # The ledger as other systems hand it over, and as it is stored here with the delivery that
 # brought each row. Rows that were handed over have nulls in the added columns.
@@ -223,18 +235,10 @@ HEADER_ANSWERS = Table.of(
 LINE_ANSWERS = Table(
     "line_answers", {**dict.fromkeys(LEDGER_LINES.columns, "string"), "line_no": "bigint"}
 )
-DOCUMENTS = Table.of(
-    "documents",
-    statement_no="string",
-    piece_no="bigint",
-    section="string",
-    line_no="bigint",
-    leaf_text="string",
-    xml="string",
-)
-DOCUMENT_ANSWERS = Table(
-    "document_answers", {name: kind for name, kind in DOCUMENTS.types.items() if name != "leaf_text"}
-)
+_PIECE = dict(piece_no="bigint", section="string", line_no="bigint")
+DOCUMENTS = Table.of("documents", statement_no="string", **_PIECE, leaf_text="string", xml="string")
+DOCUMENT_ANSWERS = Table.of("document_answers", statement_no="string", **_PIECE, xml="string")
+CORRECTIONS = Table("corrections", {**RETIRED_VERSIONS.types, **DOCUMENTS.types})
 FILED_VERSIONS = Table("filed_versions", RETIRED_VERSIONS.types)
 
 # The tables beside the ledger that grow with every batch.
@@ -245,4 +249,6 @@ JOURNALS = (
     LOG_EVENTS,
     LOG_DETAILS,
     FILED_VERSIONS,
+    DELIVERY_VERDICTS,
+    CORRECTIONS,
 )

@@ -21,6 +21,7 @@ INPUT_TABLES = (
     schemas.DELIVERIES,
     schemas.RAW_HEADERS,
     schemas.RAW_LINES,
+    schemas.RAW_DESCRIPTIONS,
     schemas.LEDGER_STATEMENTS,
     schemas.LEDGER_LINES,
     schemas.ERROR_EVENTS,

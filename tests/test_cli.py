@@ -14,7 +14,7 @@ def test_from_two_files_to_a_document_and_a_report(spark, tmp_path, capsys):
 
     master = {
         schemas.ENTITIES: [tuple(ENTITY.values())],
-        schemas.ACCOUNTS: [(ACCOUNT, "0001")],
+        schemas.ACCOUNTS: [("PL1", "0001")],
         schemas.CURRENCIES: [(None, "PLN", None)],
     }
     write_dataset(tmp_path, master)
@@ -26,6 +26,13 @@ def test_from_two_files_to_a_document_and_a_report(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="no master data"):
         run("ingest-headers --drop @drop --warehouse @store")
     run("load-master --warehouse @store --tables @")
+    run("ingest-headers --drop @drop --warehouse @store")
+    assert "rejected" in capsys.readouterr().out
+
+    write_dataset(tmp_path, {schemas.ACCOUNTS: [(ACCOUNT, "0001"), ("PL2", None)]})
+    run("check-master --tables @")
+    assert "missing" in capsys.readouterr().out
+    run("register-master --warehouse @store --tables @")
     run("run --drop @drop --warehouse @store --out @filings --inclusive")
     assert (tmp_path / "filings/run-000001/statement_1%2F24.xml").exists()
     assert "1/24" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Jobs over several runs: what a rerun, a crash or a correction does to the stored tables."""
 
+import sys
 from dataclasses import replace
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from saldoflow.operators.documents import Filing
 from saldoflow.operators.rules import DateRules
 from saldoflow.operators.validation import validate_batch, validate_deliveries
 from saldoflow.sources.drop_folder import DropFolder
-from saldoflow.sources.warehouse import ConcurrentWriteError
+from saldoflow.sources.warehouse import Batch, ConcurrentWriteError
 from tests import examples
 from tests.examples import ACCOUNT, header, inbox, line, staged
 from tests.support import assert_same_rows, rows_of
@@ -103,7 +104,7 @@ def test_a_backfill_hides_a_half_written_month_and_notices_other_writers(spark,
 def test_a_correction_replaces_all_lines_and_is_filed_as_one(spark, warehouse, master, tmp_path):
     def file_new():
         manifest = publish.file_new_statements(warehouse, master, str(tmp_path / "out"), Filing())
-        return sorted(rows_of(manifest.select("statement_no", "delivery_id", "line_elements")))
+        return sorted(rows_of(manifest.select("statement_no", "delivery_id", "line_count")))
 
     first = staged(spark, {1: ([header("A"), header("B")], [line("A"), line("A", 2), line("B")])})
     correction = staged(spark, {2: ([header("A", closing="7")], [line("A", 3)])})
@@ -124,6 +125,21 @@ def test_a_correction_replaces_all_lines_and_is_filed_as_one(spark, warehouse, m
     assert "<tns:CelZlozenia>2<" in (tmp_path / "out/run-000002/statement_A.xml").read_text()
 
 
+def test_readers_see_the_same_ledger_after_a_stopped_and_a_repeated_compaction(
+    spark, warehouse, master, monkeypatch
+):
+    for delivery_id, lines in ((1, [line("A"), line("A", 2)]), (2, [line("A", 3)])):
+        deliveries = staged(spark, {delivery_id: ([header("A")], lines)})
+        ledger.merge_corrected_statements(warehouse, deliveries, master)
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Batch, "commit", lambda batch: sys.exit("stopped"))
+        ledger.compact_ledger(warehouse)
+
+    for dropped in ((1, 2), (0, 0)):
+        assert stored_lines(warehouse) == [("A", 3, 2)]
+        assert rows_of(ledger.compact_ledger(warehouse)) == [("A", *dropped, 1, 1)]
+
+
 def test_file_jobs_retry_only_what_they_did_not_accept(spark, drop, warehouse, master):
     deliveries = {
         1: ([header("A")], [line("A")]),

@@ -51,3 +51,24 @@ def test_export_manifest_describes_the_requested_statements(result, data_dir):
     expected = sql_rows(duck(data_dir), "exported_contents")
     assert_same_rows(result.drop("path"), expected)
     assert result.select("path").distinct().count() == len(expected)
+
+
+@runs(filing.file_corrections)
+def test_corrections_are_the_documents_of_the_replacing_versions(result, data_dir):
+    tables, sql = duck(data_dir), equivalent_sql.load
+    replaced = f"(FROM ({sql('merge_corrected_statements')}) WHERE action = 'replaced')"
+    for kind in ("headers", "lines"):
+        winners = f"SEMI JOIN {replaced} USING (delivery_id, statement_no)"
+        tables.execute(f"CREATE TABLE new_{kind} AS FROM ({sql(f'type_{kind}')}) {winners}")
+    tables.execute("CREATE OR REPLACE VIEW ledger_statements AS FROM new_headers")
+    tables.execute("CREATE OR REPLACE VIEW ledger_lines AS FROM new_lines")
+    expected = tables.sql(f"""
+        SELECT statement_no, delivery_id, piece_no, section, line_no,
+               if(section = 'filing', concat_ws('|', form_variant, 2, generated_at, f.date_from,
+                                                f.date_to, f.currency, tax_office), leaf_text),
+               d.xml.replace('<tns:CelZlozenia>1<', '<tns:CelZlozenia>2<')
+        FROM ({sql("render_documents")}) d
+        JOIN ({sql("filing_sections")}) f USING (statement_no)
+        JOIN new_headers USING (statement_no)
+    """)
+    assert_same_rows(result, expected.fetchall())

@@ -31,6 +31,17 @@ def explain(rows):
     return text.getvalue()
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """Gives the physical plans of a result and of all that was written on the way to it."""
+    kind, written = type(spark.range(0)), []
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: written.append(rows) or writer(rows)))
+    return lambda result: "".join(
+        rows._jdf.queryExecution().executedPlan().toString() for rows in [*written, result]
+    )
+
+
 def scans_of(rows, table):
     """The details of each scan of a table, by their labels."""
     nodes = [node for node in explain(rows).split("\n\n") if f"/{table}.parquet]" in node]
@@ -60,3 +71,25 @@ def test_a_requested_number_reaches_every_ledger_scan(spark, sample_dir, mode):
     report = statement_report(data.ledger(), data.master(), "n/1 ", mode)
     scans = scans_of(report, "ledger_lines") + scans_of(report, "ledger_statements")
     assert scans and all("EqualTo(statement_no,N/1)" in scan["PushedFilters"] for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "name", ["read_header_files", "read_line_files", "export_documents", "files_to_documents"]
+)
+def test_files_are_decoded_once(spark, sample_dir, executed_plans, name):
+    plans = executed_plans(PLANS[name](spark, sample_dir))
+    assert len(re.findall(r"MapInArrow .*opens_file", plans)) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("find_duplicate_payments", "ledger_lines"),
+        ("find_duplicate_payments", "ledger_statements"),
+        ("compare_date_rule_modes", "raw_lines"),
+        ("compare_date_rule_modes", "raw_headers"),
+    ],
+)
+def test_a_large_table_is_scanned_once(spark, sample_dir, executed_plans, name, table):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert executed_plans(PLANS[name](spark, sample_dir)).count(f"/{table}.parquet]") == 1
