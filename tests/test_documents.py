@@ -22,7 +22,7 @@ from saldoflow.sources import document_files, records
 from saldoflow.sources.dataset import Dataset
 from saldoflow.sources.warehouse import Warehouse
 from tests import examples
-from tests.examples import ACCOUNT, header, line
+from tests.examples import ACCOUNT
 from tests.support import assert_same_rows, frame, rows_of
 
 NUMBER = "12345AB6789"

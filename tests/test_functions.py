@@ -7,7 +7,6 @@ from itertools import product
 from xml.etree import ElementTree
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
