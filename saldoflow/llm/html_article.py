@@ -1,49 +1,61 @@
 """The article among the slots that a template leaves open on a page.
 
-Adverts, teasers and comments fill slots too. The article is in the container whose slots, across
-the host, carry the most text that no other page has. Markup that names page furniture is believed.
-Without a template the page's own figures stand in for the host's.
+Adverts, teasers and comments fill slots too. The article's body is the container whose slots,
+across the host, carry the most text that no other page has. Markup that names page furniture is
+believed. Without a template, the page's own figures stand in for the host's.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
+from saldoflow.llm.html_classes import Template
 from saldoflow.llm.html_page import PROSE, Block, Element, Page
-from saldoflow.llm.html_templates import Template
 
-# So many different articles must share a text before it counts as the template's.
-_STORIES_FOR_LABEL, _STORIES_FOR_PROSE = 2, 8
-# What a container's weight is multiplied by for each of these signs.
-_UNDER_HEADLINE, _IN_ARTICLE, _IN_RECORD = 4, 3, 0.2
+# So many different articles must share a text before it counts as the template's. Prose and first
+# words agree by chance more easily than the whole text of a box does.
+_FEW_STORIES, _MANY_STORIES = 2, 8
+# What a weight is multiplied by for each of these signs.
+_UNDER_HEADLINE, _IN_ARTICLE, _IN_RECORD, _SEEN_ELSEWHERE = 4, 3, 0.2, 0.1
+# How much a slot's usual length counts against its length on this page.
+_TRUST_IN_HOST = 0.75
 # Below these shares of unlinked and of fresh text, a box is a menu or a rotating advert.
 _MIN_OWN_SHARE, _MIN_FRESH_SHARE = 0.4, 0.3
 
 
 def article_text(page: Page, template: Template) -> str:
-    """The article's blocks in page order, one per line, or nothing if the page has no article."""
-    return "\n".join(block.text for block in _Slots(page, template).article())
+    """The article with one block per line, or nothing if the page has no article."""
+    return "\n".join(block.text for block in article_blocks(page, template))
+
+
+def article_blocks(page: Page, template: Template) -> list[Block]:
+    """The blocks of the article, in page order."""
+    return _Slots(page, template).article()
 
 
 class _Slots:
+    """What is known of each element is worked out once, so even a deep page takes linear time."""
+
     def __init__(self, page: Page, template: Template) -> None:
         self._page, self._members = page, template.members
         self._copies = Counter(element.role for element in page.elements)
+        self._tag_classes = {tag.class_id for tag in map(self._members.get, self._copies) if tag}
+
+        self._story = self._nearest(lambda element: element.tag in ("article", "main"))
+        self._main = self._nearest(lambda element: element.tag == "main")
+        self._box = self._nearest(lambda element: element.tag not in PROSE or bool(element.names))
+        self._item = self._nearest(self._is_item)
+        self._record = self._nearest(lambda item: self._is_item(item) and item.block_count > 1)
+        self._container = self._nearest(self._is_container)
+
         self._chars = self._summed(lambda block: len(block.text))
         self._own_chars = self._summed(lambda block: block.own_chars)
+        self._item_chars = self._summed(lambda b: len(b.text) if self._item[b.element] else 0)
         self._headlines = self._summed(lambda block: block.element.tag == "h1")
-        self._story = self._nearest(lambda element: element.tag == "article")
-        self._main = self._nearest(lambda element: element.tag == "main")
         self._main_blocks = self._summed(lambda block: self._main[block.element] is not None)
         self._furniture = self._nearest(self._is_furniture)
-        self._container = self._nearest(self._is_container)
-        self._record = self._nearest(self._is_record)
-        self._box = self._nearest(lambda element: not _is_plain_prose(element))
-        self._tag_classes = {
-            member.class_id for member in map(self._members.get, self._copies) if member
-        }
 
     def article(self) -> list[Block]:
         filled = [block for block in self._page.blocks if not self._is_template_text(block)]
@@ -56,11 +68,14 @@ class _Slots:
 
         body = max(totals, key=lambda container: totals[container] * self._prominence(container))
         lead = max((slot for slot in weights if self._container[slot] is body), key=weights.get)
-        region = self._story[body] or body
         above_lead = {element.role for element in _lineage(lead)}
         aside = self._nearest(lambda e: e.role not in above_lead and self._is_aside(e, lead))
-        kept = {b for b in self._page.blocks[region.start : region.end] if not aside[b.element]}
-        kept.update(self._headline(region))
+
+        start, end = self._extent(body)
+        title = self._title(self._story[body] or body)
+        blocks = self._page.blocks[min([start, *title]) : end]
+        kept = {block for block in blocks if not aside[block.element]}
+        kept.update(self._page.blocks[place] for place in title)
         return [block for block in filled if block in kept]
 
     def _is_template_text(self, block: Block) -> bool:
@@ -68,54 +83,62 @@ class _Slots:
 
         A class of text alone is an article that was published many times.
         """
-        needed = _STORIES_FOR_PROSE if block.element.tag in PROSE else _STORIES_FOR_LABEL
+        needed = _MANY_STORIES if block.element.tag in PROSE else _FEW_STORIES, _MANY_STORIES
         return any(
-            member and member.class_id in self._tag_classes and member.stories >= least
-            for member, least in zip(map(self._members.get, block.tokens), (needed, _STORIES_FOR_PROSE))
+            member and member.class_id in self._tag_classes and member.stories >= stories
+            for member, stories in zip(map(self._members.get, block.tokens), needed)
         )
 
     def _weigh(self, blocks: list[Block]) -> dict[Element, float]:
-        """The weight of each role within each container, under the first element that has it."""
-        firsts: dict[tuple[Element, int], Element] = {}
-        chars: Counter[Element] = Counter()
-        by_role: Counter[int] = Counter()
+        """The weight of each slot: a role within a container, named by its first element."""
+        slots: dict[tuple[Element, int], Element] = {}
+        in_slot: Counter[Element] = Counter()
+        in_role: Counter[int] = Counter()
         for block in blocks:
             element = block.element
-            chars[firsts.setdefault((self._container[element], element.role), element)] += block.own_chars
-            by_role[element.role] += block.own_chars
+            slot = slots.setdefault((self._container[element], element.role), element)
+            in_slot[slot] += block.own_chars
+            in_role[element.role] += block.own_chars
 
         weights = {}
-        for slot, own in chars.items():
-            member, usual = self._members.get(slot.role), own
+        for slot, own in in_slot.items():
+            member, ratio = self._members.get(slot.role), 1.0
             if member and own:
-                usual = (member.fresh_chars + 0.1 * member.chars) * own / by_role[slot.role]
-            weights[slot] = usual**0.75 * own**0.25 * (_IN_RECORD if self._record[slot] else 1)
+                ratio = (member.fresh_chars + _SEEN_ELSEWHERE * member.chars) / in_role[slot.role]
+            weights[slot] = own * ratio**_TRUST_IN_HOST * (_IN_RECORD if self._record[slot] else 1)
         return weights
 
     def _prominence(self, container: Element) -> float:
-        marked = self._story[container] or self._main[container]
-        return (_IN_ARTICLE if marked else 1) * (_UNDER_HEADLINE if self._scope(container) else 1)
-
-    def _scope(self, region: Element) -> Element | None:
-        """The region if it has a top heading, or else a close ancestor that has one before it."""
+        marked = _IN_ARTICLE if self._story[container] else 1
+        return marked * (_UNDER_HEADLINE if self._titled_ancestor(container) else 1)
+
+    def _extent(self, body: Element) -> tuple[int, int]:
+        """The blocks of the article element, or else of the body and its like-named siblings."""
+        parts = [self._story[body] or body]
+        if not self._story[body]:
+            kind = body.parent, body.role, body.names
+            parts = [e for e in self._page.elements if (e.parent, e.role, e.names) == kind]
+        return parts[0].start, parts[-1].end
+
+    def _titled_ancestor(self, region: Element) -> Element | None:
+        """The region if it has a top heading, or else a close ancestor with one before it."""
         if self._headlines(region):
             return region
-        for element, _ in zip(_lineage(region), range(3)):
-            if element.parent and self._headlines(element, region.start):
-                return element
-        return None
-
-    def _headline(self, region: Element) -> list[Block]:
-        """The article's title, which may stand in a header of its own, or above the body."""
-        scope = self._scope(region)
-        if scope and scope.parent:
-            titles = [b for b in self._page.blocks[scope.start : region.end] if b.element.tag == "h1"]
-            if scope is region:
-                return titles[:1]
-            owned = self._story[scope] or self._main[scope]
-            return [title for title in titles[-1:] if owned or not self._furniture[title.element]]
-        just_above = self._page.blocks[max(region.start - 2, 0) : region.start]
-        return [b for b in just_above if b.element.tag == "h1" and not self._furniture[b.element]]
+        close = islice(_lineage(region.parent), 2)
+        return next((e for e in close if e.parent and self._headlines(e, region.start)), None)
+
+    def _title(self, region: Element) -> list[int]:
+        """The place of the title, if any. It may stand in a header, or above the region."""
+        scope, blocks = self._titled_ancestor(region), self._page.blocks
+        places = range(scope.start if scope else max(region.start - 2, 0), region.end)
+        may_be_in_header = scope and scope.parent and (scope is region or self._story[scope])
+        titles = [
+            place
+            for place in places
+            if blocks[place].element.tag == "h1"
+            and (may_be_in_header or not self._furniture[blocks[place].element])
+        ]
+        return titles[:1] if scope is region else titles[-1:]
 
     def _is_furniture(self, element: Element) -> bool:
         """Layouts also put such names, or a form, around a whole page."""
@@ -123,46 +146,44 @@ class _Slots:
             return False
         holds_main = self._main_blocks(element) and not self._main[element.parent]
         is_large = 2 * self._own_chars(element) > self._own_chars(self._page.elements[0])
-        is_story = element.tag == "article" or (is_large and element.tag in ("div", "form", "section"))
-        return not (holds_main or (is_story and self._headlines(element)))
+        wraps = element.tag == "article" or (is_large and element.tag in ("div", "form", "section"))
+        return not (holds_main or (wraps and self._headlines(element)))
 
     def _is_container(self, element: Element) -> bool:
         """Whether the element is a part of the page, and not just a step in a flow of text."""
         if element.parent is None or element.tag in ("article", "main"):
             return True
-        is_paragraph = not element.is_named and element.end - element.start < 2
+        is_paragraph = not element.names and element.block_count < 2
         return not (element.tag in PROSE or is_paragraph or self._repeats(element))
 
-    def _is_record(self, element: Element) -> bool:
-        """One of a list of items with several fields, such as comments or teasers."""
-        is_item = element.tag in ("div", "article") or (element.tag == "li" and element.is_named)
-        return is_item and element.end - element.start > 1 and self._repeats(element)
+    def _is_item(self, element: Element) -> bool:
+        """One of a list, such as of comments. With several blocks it is a record."""
+        is_box = element.tag in ("div", "article") or (element.tag == "li" and element.names)
+        return bool(is_box) and self._repeats(element)
 
     def _repeats(self, element: Element) -> bool:
         member = self._members.get(element.role)
         return self._copies[element.role] > 2 or (member is not None and member.repeats)
 
     def _is_aside(self, element: Element, lead: Element) -> bool:
-        """Whether an element within the article's region is no part of the article."""
-        if self._furniture[element] or (self._record[element] and not self._record[lead]):
-            return True
-        is_box = element.tag not in PROSE or element.tag in ("ul", "ol")
-        if is_box and self._own_chars(element) < _MIN_OWN_SHARE * self._chars(element):
-            return True
-        member = self._members.get(element.role)
-        return (
-            member is not None
-            and self._box[element].role != self._box[lead].role
-            and element.tag in ("div", "p")
-            and member.fresh_chars < _MIN_FRESH_SHARE * member.chars
-        )
+        """Whether an element within the article's extent is no part of the article."""
+        chars, member = self._chars(element), self._members.get(element.role)
+        is_list = self._container[element] is element and 2 * self._item_chars(element) > chars
+        is_record = self._record[element] and not self._record[lead]
+        may_be_menu = element.tag not in PROSE or element.tag in ("ul", "ol")
+        is_menu = may_be_menu and self._own_chars(element) < _MIN_OWN_SHARE * chars
+        is_boxed = element.tag in ("div", "p") and self._box[element].role != self._box[lead].role
+        rotates = is_boxed and member and member.fresh_chars < _MIN_FRESH_SHARE * member.chars
+        return bool(self._furniture[element] or is_list or is_record or is_menu or rotates)
 
     def _summed(self, value: Callable[[Block], int]) -> Callable[..., int]:
         """A function that sums `value` over an element's blocks, or over those before `end`."""
         before = list(accumulate(map(value, self._page.blocks), initial=0))
-        return lambda element, end=None: (
-            before[element.end if end is None else end] - before[element.start]
-        )
+
+        def total(element: Element, end: int | None = None) -> int:
+            return before[element.end if end is None else end] - before[element.start]
+
+        return total
 
     def _nearest(self, holds: Callable[[Element], bool]) -> dict[Element | None, Element | None]:
         """For each element, the closest of itself and its ancestors for which the test holds."""
@@ -172,10 +193,6 @@ class _Slots:
         return found
 
 
-def _is_plain_prose(element: Element) -> bool:
-    return element.tag in PROSE and not element.is_named
-
-
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element

@@ -18,11 +18,12 @@ ROOT_ROLE = 0
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that shape running text, as against those that divide a page.
 PROSE = HEADINGS | frozenset(
-    "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary table "
-    "tbody tfoot th thead tr ul".split()
+    "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary "
+    "table tbody tfoot th thead tr ul".split()
 )
 _BLOCKS = PROSE | frozenset(
-    "article aside center dialog div fieldset footer form header legend main menu nav section td".split()
+    "article aside center dialog div fieldset footer form header legend main menu nav section "
+    "td".split()
 )
 _NO_CONTENT = frozenset(
     "area base body br col embed head hr html img input link meta param source track wbr".split()
@@ -38,12 +39,14 @@ _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(HEADINGS, HEA
 
 # Tags, ARIA roles and words in class names by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert alertdialog aside banner breadcrumb breadcrumbs comment commentlist comments "
+    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup related replies reply "
+    "search share sharing sidebar signup social subscribe toolbar widget".split()
 )
 
 _MARKUP = re.compile(
@@ -60,16 +63,23 @@ _LABELLED_CHARS = 120
 
 @dataclass(eq=False)
 class Element:
-    """A block element, which holds the page's blocks from `start` up to `end`."""
+    """A block element, which holds the page's blocks from `start` up to `end`.
+
+    `names` is its class attribute or else its id.
+    """
 
     tag: str
     role: int
     parent: Element | None
     start: int
     end: int = 0
-    is_named: bool = False
+    names: str = ""
     is_furniture: bool = False
 
+    @property
+    def block_count(self) -> int:
+        return self.end - self.start
+
 
 @dataclass(eq=False)
 class Block:
@@ -91,8 +101,8 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """Read any text as HTML, in linear time. Scripts, styles, controls and hidden parts are left out."""
-    builder, at = _PageBuilder(), int(html.startswith("﻿"))
+    """Read any text as HTML, without its scripts, styles, controls and hidden parts."""
+    builder, at = _PageBuilder(), int(html.startswith("\N{BYTE ORDER MARK}"))
     while found := _MARKUP.search(html, at):
         builder.add_text(html[at : found.start()])
         (is_end, tag, attributes), at = found.groups(""), found.end()
@@ -145,7 +155,7 @@ class _PageBuilder:
             self.end("p")
             while self._element.tag in _ENDS.get(tag, ()):
                 self._pop()
-            self._enter(tag, _name_of(attributes), is_furniture)
+            self._enter(tag, attributes, is_furniture)
         if is_block or hides or self._open_tags[tag]:
             self._open.append((tag, is_block, hides))
             self._open_tags[tag] += 1
@@ -172,15 +182,16 @@ class _PageBuilder:
             self._leave()
         return tag
 
-    def _enter(self, tag: str, name: str, is_furniture: bool) -> None:
+    def _enter(self, tag: str, attributes: dict[str, str], is_furniture: bool) -> None:
         self._end_block()
-        parent, label = self._element, f"<{tag} {name}"
-        if not name and tag in ("div", "td"):
+        names = attributes.get("class") or attributes.get("id", "")
+        parent, label = self._element, f"<{tag} {_steady_name(attributes)}"
+        if not names and tag in ("div", "td"):
             # Only their order tells the unnamed parts of a layout apart.
             self._unnamed[parent] += 1
             label += str(self._unnamed[parent])
         role, start = _token(parent.role, label), len(self._page.blocks)
-        self._element = Element(tag, role, parent, start, start, bool(name), is_furniture)
+        self._element = Element(tag, role, parent, start, start, names, is_furniture)
         self._page.elements.append(self._element)
         self._page.tokens.append((role, role, 0))
 
@@ -197,14 +208,14 @@ class _PageBuilder:
             text, role = " ".join(words), self._element.role
             block = Block(self._element, text, max(len(text) - self._linked_chars, 0), [])
             block.tokens.append(_token(role, f"={text}"))
-            if len(words) > 1 and len(text) <= _LABELLED_CHARS and self._element.tag not in HEADINGS:
+            if len(words[0]) < len(text) <= _LABELLED_CHARS and self._element.tag not in HEADINGS:
                 block.tokens.append(_token(role, f"^{words[0]}"))
             self._page.blocks.append(block)
             self._page.tokens.extend(zip(block.tokens, (role, role), (block.own_chars, 0)))
         self._parts, self._linked_chars = [], 0
 
 
-def _name_of(attributes: dict[str, str]) -> str:
+def _steady_name(attributes: dict[str, str]) -> str:
     """The part of an element's classes or id that is likeliest to be the same on every page."""
     if classes := attributes.get("class", "").split():
         return min(classes, key=lambda name: any(map(str.isdigit, name)))
@@ -212,11 +223,11 @@ def _name_of(attributes: dict[str, str]) -> str:
 
 
 def _names_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    # A heading's id is usually made of its own words, and a code listing has its own comments.
+    # A heading's id is usually made of its own words.
     keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     names = " ".join(attributes.get(key, "") for key in keys)
     words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return not _FURNITURE_WORDS.isdisjoint(words if tag in _BLOCKS else words - {"comment"})
+    return not words.isdisjoint(_FURNITURE_WORDS if tag in _BLOCKS else _ADVERT_WORDS)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -12,8 +12,8 @@ equal vectors. So every page counts, and a host of any size is an ordinary parti
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, fields
+from collections.abc import Iterator
+from dataclasses import fields
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from saldoflow.llm.batches import text_runs
+from saldoflow.llm.html_article import article_blocks
+from saldoflow.llm.html_classes import Member, Template
 from saldoflow.llm.html_page import ROOT_ROLE, parse_page
 from saldoflow.scaling.combine import lookup
 from saldoflow.scaling.scratch import materialize
@@ -34,60 +36,14 @@ _OUTLINE = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class Member:
-    """A token of a template.
-
-    `place` orders the tokens of a class. `stories` is a lower bound on the different articles that
-    it was seen with. `repeats` says that the template writes it a varying number of times. For a
-    role, `chars` is the mean text per page, and `fresh_chars` the part seen with only one article.
-    """
-
-    token: int
-    role: int
-    class_id: int
-    place: int
-    stories: int
-    repeats: bool
-    chars: float
-    fresh_chars: float
-
-
-class Template:
-    """The classes of one host. A host without a template has an empty one."""
-
-    def __init__(self, members: Iterable[Member] = ()) -> None:
-        self.members = {member.token: member for member in members}
-        self.classes: dict[int, list[int]] = {}
-        for member in sorted(self.members.values(), key=lambda member: (member.place, member.token)):
-            self.classes.setdefault(member.class_id, []).append(member.token)
-
-    def misnested_classes(self, tokens: Iterable[int]) -> set[int]:
-        """Parse a page as nested spans of classes, and name the classes that do not fit."""
-        broken: set[int] = set()
-        open_spans: dict[int, int] = {}
-        for member in filter(None, map(self.members.get, tokens)):
-            class_id, seen = member.class_id, open_spans.get(member.class_id, 0)
-            if class_id in broken or self.classes[class_id][seen] != member.token:
-                broken.add(class_id)
-                open_spans.pop(class_id, None)
-                continue
-            open_spans[class_id] = seen + 1
-            while next(reversed(open_spans)) != class_id:
-                broken.add(open_spans.popitem()[0])
-            if seen + 1 == len(self.classes[class_id]):
-                open_spans.popitem()
-        return broken | open_spans.keys()
-
-
 def deduce_templates(pages: DataFrame, min_support: float) -> DataFrame:
     """`host`, `template` from pages with `html` and the hashes `host` and `page`.
 
     A class must occur on two pages and on `min_support` of its host's pages. So a template has at
     most `1 / min_support` times the tokens of an average page, whatever the size of the host.
     """
-    outlines = pages.select("host", "page", "html").mapInArrow(_outline, from_arrow_schema(_OUTLINE))
-    outlines = materialize(outlines, "outlines")
+    pages = pages.select("host", "page", "html")
+    outlines = materialize(pages.mapInArrow(_outline, from_arrow_schema(_OUTLINE)), "outlines")
     members = materialize(_frequent_tokens(outlines, min_support), "classes")
 
     streams = outlines.select("host", F.col("tokens.token").alias("tokens"))
@@ -116,13 +72,18 @@ def templates_of(batch: pa.RecordBatch) -> Iterator[Template]:
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page without its text. `story` sorts pages into 64 kinds by their longest block."""
+    """Each page without its text.
+
+    `story` sorts pages into 64 kinds by the longest block of what looks like their article, so that
+    copies of one article count once as evidence.
+    """
     for batch in batches:
         for run in text_runs(batch["html"]):
             rows = batch[run].to_pylist()
             for row in rows:
                 page, seen = parse_page(row["html"]), Counter()
-                longest = max(page.blocks, key=lambda block: block.own_chars, default=None)
+                guess = article_blocks(page, Template())
+                longest = max(guess, key=lambda block: block.own_chars, default=None)
                 row["story"], row["tokens"] = longest.tokens[0] % 64 if longest else 0, []
                 for token, role, chars in page.tokens:
                     seen[token] += 1
