@@ -1,13 +1,14 @@
 """A generative model of noisy voters that may copy one another.
 
-Given the true class, the votes follow a tree: each voter depends on one other, the pairs being
+Given the true class, the votes follow a forest: a voter may depend on one other, the pairs being
 those that share the most information (Chow and Liu, 1968). So ten voters that always agree count
-about as one. Expectation maximisation estimates the tree and all rates from how often each pattern
-of votes occurs. Known labels are optional, and anchor the meaning of the classes.
+about as one. Expectation maximisation estimates the forest and all rates from how often each
+pattern of votes occurs. Known labels are optional, and anchor the meaning of the classes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,17 +17,19 @@ from saldoflow.llm.training import softmax
 
 UNKNOWN = -1
 _PSEUDO_COUNT = 0.25
+# Weaker ties are cut. They would explain away the very agreement that shows who is accurate.
+_MIN_CORRELATION = 0.5
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """`pairs[y, i, j, a, b]` is the chance of class y with voter i voting a and voter j voting b.
 
-    `parents` names the voter that each one depends on. The first voter has none.
+    `parents` maps each dependent voter to the one that it depends on.
     """
 
     pairs: np.ndarray
-    parents: np.ndarray
+    parents: dict[int, int]
 
     @property
     def rates(self) -> np.ndarray:
@@ -49,11 +52,13 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of class 1 for each row of 0/1 votes."""
-        scores = np.log(self.pairs[:, 0, 0].sum(axis=-1))[:, votes[:, 0]]
-        for voter, parent in enumerate(self.parents[1:], 1):
-            joint = self.pairs[:, parent, voter]
-            given_parent = np.log(joint / joint.sum(axis=-1, keepdims=True))
-            scores += given_parent[:, votes[:, parent], votes[:, voter]]
+        scores = np.log(self.pairs[:, 0, 0].sum(axis=(1, 2)))[:, None]
+        for voter, cast in enumerate(votes.T):
+            if (parent := self.parents.get(voter)) is not None:
+                table, given = self.pairs[:, parent, voter], votes[:, parent]
+            else:
+                table, given = self.pairs[:, 0, voter].sum(axis=1, keepdims=True), 0
+            scores = scores + np.log(table / table.sum(axis=-1, keepdims=True))[:, given, cast]
         return softmax(scores.T)[:, 1]
 
 
@@ -70,12 +75,13 @@ def fit_label_model(
     positive = 1 - 0.5 ** votes.sum(axis=1)
     for _ in range(passes):
         positive = np.where(known, labels, positive)
-        pairs = np.stack([_pair_counts(votes, weights * share) for share in (1 - positive, positive)])
+        pairs = np.stack([_pair_counts(votes, weights * part) for part in (1 - positive, positive)])
         # Both classes are smoothed in proportion, so a voter that never fires is no evidence.
         sizes = pairs[:, :1, :1].sum(axis=(3, 4), keepdims=True) + 1
         pairs += _PSEUDO_COUNT * sizes / sizes.sum()
         pairs /= pairs[:, 0, 0].sum()
-        model = LabelModel(pairs, _dependency_tree(pairs))
+        strong = np.abs(LabelModel(pairs, {}).correlations) >= _MIN_CORRELATION
+        model = LabelModel(pairs, dict(tie for tie in _dependency_tree(pairs) if strong[tie]))
         positive = model.posterior(votes)
     return model
 
@@ -88,14 +94,14 @@ def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return table.transpose(2, 3, 0, 1).clip(0)
 
 
-def _dependency_tree(pairs: np.ndarray) -> np.ndarray:
-    """The spanning tree with the most mutual information given the class, grown from voter 0."""
+def _dependency_tree(pairs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Voter and parent along the spanning tree with the most mutual information given the class."""
     first, second = pairs.sum(axis=4, keepdims=True), pairs.sum(axis=3, keepdims=True)
     independent = first * second / first.sum(axis=3, keepdims=True)
     information = (pairs * np.log(pairs / independent)).sum(axis=(0, 3, 4))
-    parents, joined = np.zeros(len(information), int), np.arange(len(information)) == 0
+    joined = np.arange(len(information)) == 0
     while not joined.all():
-        open_edges = np.where(np.outer(joined, ~joined), information, -np.inf)
-        parent, voter = np.unravel_index(open_edges.argmax(), open_edges.shape)
-        parents[voter], joined[voter] = parent, True
-    return parents
+        open_edges = np.where(np.outer(~joined, joined), information, -np.inf)
+        voter, parent = divmod(int(open_edges.argmax()), len(joined))
+        joined[voter] = True
+        yield voter, parent

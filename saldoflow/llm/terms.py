@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from saldoflow.llm.batches import offsets_of, spread, text_bytes, text_runs, texts_from
 
 _STEM_LENGTHS = range(3, 9)
-_WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
+_WORD_BYTES = np.uint8([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)])
+_NO_WORD = r"[^\pL\pM\pN ]"
 # A telling term is at least this many times as common in its class as elsewhere.
 _MIN_LIFT = 4
 
@@ -45,8 +46,8 @@ class Words:
         self.lowered = pc.utf8_lower(texts)
         data, offsets = text_bytes(self.lowered)
         # A table deals with ASCII, which leaves the slower pattern little to replace.
-        spaced = pc.replace_substring_regex(texts_from(_WORD_BYTES[data], offsets), r"[^\pL\pM\pN ]", " ")
-        split = pc.ascii_split_whitespace(spaced.cast(pa.string()))
+        spaced = texts_from(_WORD_BYTES[data], offsets).cast(pa.string())
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(spaced, _NO_WORD, " "))
         is_word = pc.not_equal(split.flatten(), "")
         words = split.flatten().filter(is_word).dictionary_encode()
         self._distinct, self._word = words.dictionary, words.indices.to_numpy()

@@ -9,7 +9,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,14 @@ from saldoflow.scaling.scratch import materialize
 
 # Bounds the patterns of votes that are collected, at 2 ** 20 for each state of the label.
 MAX_VOTERS = 20
-_STEPS, _SPARSITY = 600, 0.5
+_SHORT_TEXT_WORDS = 200
+# The regression's steps, its penalty per unit of weight, and what a half-hidden example counts.
+_STEPS, _SPARSITY, _HALF_VIEW_WEIGHT = 600, 0.5, 0.5
 
 
 @dataclass(frozen=True)
 class Features:
-    """A text's logged counts of `terms`, the votes and logged hits of `voters`, and its logged length."""
+    """A text's counts of `terms`, its votes and hits, and its length; counts are logged."""
 
     terms: Sequence[str]
     voters: Sequence[Voter]
@@ -42,7 +44,8 @@ class Features:
         words = Words(texts)
         ballots = Ballots(words, self.voters, self.terms)
         # The length is negated because all weights are kept positive, and length dilutes.
-        dense = np.column_stack([ballots.votes, np.log1p(ballots.hits), -np.log1p(words.per_text / 200)])
+        length = -np.log1p(words.per_text / _SHORT_TEXT_WORDS)
+        dense = np.column_stack([ballots.votes, np.log1p(ballots.hits), length])
         sparse, (rows, columns) = ballots.term_counts, np.nonzero(dense)
         return Counts(
             np.concatenate([sparse.rows, rows]),
@@ -98,7 +101,7 @@ def train_toxicity_classifier(
     drawn = sample_texts(docs, posteriors.withColumn("label", F.col("label") >= 0.5), max_examples)
     examples = _varied(with_labels(drawn.drop("label"), posteriors))
     features = Features(telling_terms(examples, max_terms), voters)
-    weights, bias = _fit_regression(*_collect(examples, features.of), len(features))
+    weights, bias = _fit_regression(features, *_collect(examples, features.of))
     return ToxicityClassifier(features, weights, bias, label_model)
 
 
@@ -160,15 +163,28 @@ def _collect(examples: DataFrame, count: Callable[[pa.Array], Counts]) -> tuple[
     return Counts(*(part.to_numpy() for part in parts)), table["label"].to_numpy()
 
 
-def _fit_regression(features: Counts, targets: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Weights that are positive and mostly zero, so harmless words neither add up nor excuse."""
-    weights, bias = np.zeros(size), np.full(1, -3.0)
+def _fit_regression(
+    features: Features, counts: Counts, targets: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Weights that are positive and mostly zero, so harmless words neither add up nor excuse.
+
+    The voters made the targets and could explain them alone. So each example is also shown with
+    only its terms, which teaches words that no voter knows, and with only its votes.
+    """
+    is_term = counts.columns < len(features.terms)
+    is_vote = ~is_term & (counts.columns < len(features) - 1)
+    halves = (replace(counts, values=counts.values * ~hidden) for hidden in (is_term, is_vote))
+    views = [(counts, 1), *((half, _HALF_VIEW_WEIGHT) for half in halves)]
+    weights, bias = np.zeros(len(features)), np.full(1, -3.0)
     optimizer = Adam([weights, bias], rate=0.1, steps=_STEPS)
     for _ in range(_STEPS):
-        error = sigmoid(_product(features, weights, len(targets)) + bias) - targets
-        gradient = np.bincount(features.columns, features.values * error[features.rows], size)
         # One empty text is taken as clean, so toxic examples alone cannot make everything toxic.
-        optimizer.descend([gradient + _SPARSITY, error.sum() + sigmoid(bias)])
+        of_weights, of_bias = np.full(len(weights), _SPARSITY), sigmoid(bias)
+        for view, share in views:
+            error = share * (sigmoid(_product(view, weights, len(targets)) + bias) - targets)
+            of_weights += np.bincount(view.columns, view.values * error[view.rows], len(weights))
+            of_bias += error.sum()
+        optimizer.descend([of_weights, of_bias])
         weights.clip(min=0, out=weights)
     return weights, float(bias[0])
 

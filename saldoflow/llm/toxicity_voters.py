@@ -1,4 +1,4 @@
-"""Cheap, noisy signs of toxic text: English word lists and patterns, and lexicons mined from examples."""
+"""Cheap, noisy signs of toxic text: English words and patterns, and mined lexicons."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 
 from saldoflow.llm.terms import Counts, Words
 
-# The share of a text's words from which a lexicon's terms count as frequent in it.
-_FREQUENT = 1 / 200
+# The voters of a mined lexicon, each with the hits that it asks for, in all and per word. None
+# fires on one hit, which looks infallible on the examples that the lexicon came from, and is not.
+_INTENSITIES = {"repeated": (2, 0), "frequent": (2, 1 / 200), "pervasive": (3, 1 / 100)}
 # The mined lexicons, each with what a hit in a clean text costs where one in a toxic text gains 1.
 _STRICTNESS = {"strict": 3, "careful": 1, "broad": 0.5, "lenient": 0.25}
 _HITS_TO_COVER, _MIN_GAIN, _MAX_MINED_TERMS = 2, 3, 200
@@ -29,21 +30,27 @@ class Voter:
 
 
 def _lexicon(name: str, words: str) -> Voter:
-    """A word that ends in a star stands for all words that begin so."""
     stems = [word[:-1] for word in words.split() if word.endswith("*")]
     return Voter(name, (*(word.rstrip("*") + " " for word in words.split()), *stems))
 
 
-# Common English abuse. How far each voter can be trusted is for the label model to find out.
+# Common English abuse. A word that ends in a star stands for all words that begin so. How far each
+# list and pattern can be trusted is for the label model to find out.
+_ENGLISH_WORDS = {
+    "stupidity": "cretin* dimwit* dumb dumbass fool fools idiot* imbecil* moron* stupid*",
+    "contempt": "clown* creep filth freak garbage jerk loser* parasite scum* trash vermin",
+    "degradation": "despicable disgusting hideous pathetic repulsive useless vile worthless",
+    "profanity": "asshole* bastard* bitch* bullshit crap dickhead fuck* shit shitty whore*",
+}
+_ENGLISH_PATTERNS = {
+    "name_calling": r"\byou(?: are|['’]re) (?:such an?|nothing|a (?:piece|waste) of)\b",
+    "threat": r"\b(?:kill|hurt|beat|stab|shoot|strangle) (?:you|yourself|your family)\b",
+    "dismissal": r"\b(?:shut up|drop dead|go to hell|get lost|nobody (?:likes|wants) you)\b",
+    "masked_profanity": r"\b(?:f[*#@]+c?k|sh[*!1]t\b|b[*!1]tch|a[$*]{2}hole)",
+}
 ENGLISH_VOTERS = (
-    _lexicon("stupidity", "cretin* dimwit* dumb dumbass fool fools idiot* imbecil* moron* stupid*"),
-    _lexicon("contempt", "clown* creep filth freak garbage jerk loser* parasite scum* trash vermin"),
-    _lexicon("degradation", "despicable disgusting hideous pathetic repulsive useless vile worthless"),
-    _lexicon("profanity", "asshole* bastard* bitch* bullshit crap dickhead fuck* shit shitty whore*"),
-    Voter("name_calling", pattern=r"\byou(?: are|['’]re) (?:such an?|nothing|a (?:piece|waste) of)\b"),
-    Voter("threat", pattern=r"\b(?:kill|hurt|beat|stab|shoot|strangle) (?:you|yourself|your family)\b"),
-    Voter("dismissal", pattern=r"\b(?:shut up|drop dead|go to hell|get lost|nobody (?:likes|wants) you)\b"),
-    Voter("masked_profanity", pattern=r"\b(?:f[*#@]+c?k|sh[*!1]t\b|b[*!1]tch|a[$*]{2}hole)"),
+    *(_lexicon(name, words) for name, words in _ENGLISH_WORDS.items()),
+    *(Voter(name, pattern=pattern) for name, pattern in _ENGLISH_PATTERNS.items()),
 )
 
 
@@ -78,16 +85,15 @@ def listed_terms(voters: Sequence[Voter]) -> list[str]:
 def mine_voters(
     terms: Sequence[str], trusted: int, counts: Counts, toxic: np.ndarray
 ) -> Iterator[Voter]:
-    """Voters for any, repeated and frequent hits of several lexicons, from strict to lenient.
+    """The voters of several lexicons, from strict to lenient, that are drawn from `terms`.
 
     A lexicon takes those of the first `trusted` terms that do no harm, and then greedily covers the
     toxic examples. Terms that merely accompany abuse add nothing to the cover, and so stay out.
     """
     for name, false_alarm_cost in _STRICTNESS.items():
         if chosen := _cover(terms, trusted, counts, toxic, false_alarm_cost):
-            yield Voter(f"{name}_any", chosen)
-            yield Voter(f"{name}_repeated", chosen, min_hits=_HITS_TO_COVER)
-            yield Voter(f"{name}_frequent", chosen, min_hits=_HITS_TO_COVER, min_share=_FREQUENT)
+            for intensity, (hits, share) in _INTENSITIES.items():
+                yield Voter(f"{name}_{intensity}", chosen, min_hits=hits, min_share=share)
 
 
 def _cover(
