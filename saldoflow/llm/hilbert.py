@@ -30,7 +30,7 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ShiftedCurves:
-    """Per curve: a projection that puts most vectors in half a unit cube, and where that half lies."""
+    """Per curve: a projection that puts most vectors in half a unit cube, and a shift of it."""
 
     centre: np.ndarray
     projections: np.ndarray

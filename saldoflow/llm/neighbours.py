@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours along shifted Hilbert curves (after Liao, Lopez and Leutenegger, 2001).
+"""Approximate nearest neighbours along shifted Hilbert curves (after Liao and others, 2001).
 
 Vectors and queries are ranked along several curves, and each curve is cut into blocks of equal
 size. A query visits the blocks that its window touches on every curve. A task finds the exact
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,7 +24,13 @@ from pyspark.sql import functions as F
 
 from saldoflow.llm.batches import equal_runs
 from saldoflow.llm.hilbert import ShiftedCurves, fit_curves
-from saldoflow.llm.vectors import MATCH_SCHEMA, VectorBlock, best_matches, exact_neighbours, usable_vectors
+from saldoflow.llm.vectors import (
+    MATCH_SCHEMA,
+    VectorBlock,
+    best_matches,
+    exact_neighbours,
+    usable_vectors,
+)
 from saldoflow.scaling.ordered import scan
 from saldoflow.scaling.scratch import materialize
 
@@ -92,7 +99,7 @@ def nearest_neighbours(
 
 
 def _draw(rows: DataFrame, count: int) -> VectorBlock:
-    """At most `count` rows, chosen by their ids' hashes. Only the chosen vectors leave their task."""
+    """At most `count` rows, chosen by their ids' hashes. No other vectors leave their task."""
     ids = rows.select("id").orderBy(F.xxhash64("id")).limit(count)
     return VectorBlock.of(rows.join(F.broadcast(ids), "id").toArrow().sort_by("id"))
 
@@ -106,23 +113,28 @@ def _rank_along(rows: DataFrame, curves: ShiftedCurves) -> DataFrame:
 
     def keys_of(vectors: pa.Array) -> pa.Array:
         keys = curves.keys(vectors.flatten().to_numpy().reshape(-1, len(curves.centre)))
-        return pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1]).cast(pa.list_(pa.int64()))
+        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
     keys = F.posexplode_outer(F.arrow_udf(keys_of, "array<long>")("vector")).alias("curve", "key")
     keyed = materialize(rows.select("id", "is_item", keys), "keys")
     ranked = scan(keyed, ["curve"], ["key", "is_item", "id"], sums=["is_item"])
     by_curve = "sort_array(collect_list(struct(curve, running_is_item - is_item AS place))).place"
-    return materialize(ranked.groupBy("id", "is_item").agg(F.expr(by_curve).alias("places")), "places")
+    places = ranked.groupBy("id", "is_item").agg(F.expr(by_curve).alias("places"))
+    return materialize(places, "places")
 
 
 def _measure_reach(
     items: DataFrame, probes: VectorBlock, places: DataFrame, k: int, recall: float
 ) -> int:
-    """The reach at which some curve shows `recall` of the probes' true neighbours; over `k`."""
+    """The reach at which some curve shows `recall` of the probes' true neighbours.
+
+    It is more than `k`, so that every window holds enough candidates.
+    """
     pairs = exact_neighbours(items, probes, k)
     for end, is_item in (("query_id", 0), ("vec_id", 1)):
         at_end = places.where(F.col("is_item") == is_item)
-        pairs = F.broadcast(pairs).join(at_end.selectExpr(f"id AS {end}", f"places AS of_{end}"), end)
+        at_end = at_end.selectExpr(f"id AS {end}", f"places AS of_{end}")
+        pairs = F.broadcast(pairs).join(at_end, end)
     gap = F.expr("array_min(zip_with(of_query_id, of_vec_id, (a, b) -> abs(a - b)))")
     return max(pairs.agg(F.ceil(F.percentile(gap, recall))).first()[0] or 0, k + 1)
 

@@ -6,8 +6,8 @@ piece of the best path as a backpointer.
 
 A unigram path scores the sum of its pieces. BPE scores are merge priorities, and adding them up
 would give ids that the model never saw. But a path is the BPE result exactly if no merge would
-reach across any two neighbouring pieces (Berglund and van der Merwe, 2023). So for BPE a step scores
-0 where that holds and minus infinity elsewhere, and the one finite path is the right one.
+reach across any two neighbouring pieces (Berglund and van der Merwe, 2023). So for BPE a step
+scores 0 where that holds and minus infinity elsewhere, and the one finite path is the right one.
 """
 
 from __future__ import annotations
@@ -130,8 +130,8 @@ class Segmenter:
             earliest = end - pieces.shape[1]
             if self._merges_pairs:
                 word, column = np.nonzero(self._formed[pieces] > -np.inf)
-                start = earliest + column
-                apart = self._stay_apart(lattice, word, start, last[start, word], pieces[word, column])
+                start, piece = earliest + column, pieces[word, column]
+                apart = self._stay_apart(lattice, word, start, last[start, word], piece)
                 gains = np.full(pieces.shape, -np.inf)
                 gains[word[apart], column[apart]] = 0
             else:

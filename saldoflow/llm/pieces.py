@@ -50,7 +50,7 @@ class PieceTokenizer:
         self._surfaces = pc.if_else(model.types == CONTROL, b"", pa.array(surfaces))
 
     def encode(self, text: Column) -> Column:
-        """The piece ids of each whole text, without start or end marks. Null and empty give none."""
+        """The piece ids of each whole text, without start or end marks. Null gives none."""
         return map_texts(self.encode_texts, text, "array<int>", _RUN_BYTES)
 
     def decode(self, ids: Column) -> Column:
@@ -92,8 +92,9 @@ class PieceTokenizer:
 
     def decode_ids(self, lists: pa.Array) -> pa.Array:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
-        parts = [self._decode(lists[run].flatten(), sizes[run]) for run in runs(sizes, _IDS_PER_RUN)]
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays(
+            [self._decode(lists[run].flatten(), sizes[run]) for run in runs(sizes, _IDS_PER_RUN)]
+        )
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
@@ -134,10 +135,9 @@ class PieceTokenizer:
             # The space that encoding put in front goes, unless it is spelled as a byte.
             first = np.searchsorted(piece_starts, text_starts[:-1], side="right") - 1
             marked = np.append(model.types[ids] == NORMAL, False)[first]
-            spaces = "^ +" if model.squeeze_spaces else "^ "
-            content = pc.if_else(marked, pc.replace_substring_regex(content, spaces, ""), content)
+            content = pc.if_else(marked, pc.replace_substring_regex(content, "^ ", ""), content)
         try:
             return content.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in content.to_pylist())
-            return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
+            return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped])

@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldoflow.llm import html_extraction, language, mixing, neighbours, pieces, recipe, sharding, toxicity
+from saldoflow.llm import (
+    html_extraction,
+    language,
+    mixing,
+    neighbours,
+    pieces,
+    recipe,
+    sharding,
+    toxicity,
+)
 from saldoflow.llm.batches import whole_text
 from saldoflow.llm.tables import in_fold, read_table
 

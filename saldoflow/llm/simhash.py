@@ -180,8 +180,8 @@ def cell_masks(max_distance: int, cells: int) -> list[int]:
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     held, links = [], 0
     for batch in batches:
-        for left, right in zip(*batch.columns):
-            for found in _close_pairs(left.values.to_numpy(), right.values.to_numpy(), max_distance):
+        for tiles in zip(*batch.columns):
+            for found in _close_pairs(*(tile.values.to_numpy() for tile in tiles), max_distance):
                 held.append(found)
                 links += len(found)
                 if links >= _LINKS_HELD:

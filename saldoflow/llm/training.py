@@ -15,8 +15,9 @@ MAX_CLASSES = 1000
 
 
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` with the `label` of their `doc_id`: null if none, the highest of several."""
-    return lookup(docs, labels.groupBy("doc_id").agg(F.max("label").alias("label")), ["doc_id"], "left")
+    """Add the `label` of each `doc_id`: null if it has none, and the highest of several."""
+    highest = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
+    return lookup(docs, highest, ["doc_id"], "left")
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -15,7 +15,7 @@ _VALUES_PER_STEP = 1 << 20
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """`id`, `vector` from `vec_id`, `embedding`, once per id and only where a distance is defined."""
+    """`id`, `vector` from `vec_id`, `embedding`, once per id, if finite and not zero."""
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return (
         rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
@@ -51,13 +51,12 @@ class VectorBlock:
             score = np.sqrt(np.concatenate([np.square(gap).sum(axis=1) for gap in gaps]))
             order = np.lexsort((self.ids[item], score, query))
             top = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-            yield pa.record_batch(
-                {"query_id": some.ids[query[top]], "vec_id": self.ids[item[top]], "score": score[top]}
-            )
+            columns = [some.ids[query[top]], self.ids[item[top]], score[top]]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
     def _shortlist(self, queries: VectorBlock, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that a matrix product, allowing for its rounding, cannot rule out."""
-        lengths = np.square(queries.matrix).sum(axis=1)[:, None] + np.square(self.matrix).sum(axis=1)
+        lengths = np.add.outer(*(np.square(side.matrix).sum(axis=1) for side in (queries, self)))
         squared = lengths - 2 * queries.matrix @ self.matrix.T
         rounding = lengths * (4 * (self.matrix.shape[1] + 2) * np.finfo(float).eps)
         # One more than k, since the query itself may be among them.
@@ -68,8 +67,8 @@ class VectorBlock:
 
 def best_matches(matches: DataFrame, k: int) -> DataFrame:
     """`query_id`, `rank`, `vec_id`, `score`: the `k` nearest distinct matches of each query."""
-    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = matches.select("query_id", F.dense_rank().over(nearest_first).alias("rank"), "vec_id", "score")
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()
 
 
