@@ -46,7 +46,7 @@ class Load:
 def plan_load(
     warehouse: Warehouse, staged: Staged, master: MasterData, dates: DateRules, attempt: Column
 ) -> Load:
-    """Validate whole deliveries and work out what to log, as this `attempt`, and what to promote."""
+    """Validate whole deliveries and work out what to log, under `attempt`, and to promote."""
     validation = Validation.run(staged.deliveries, validate_batch(staged, master, dates))
     outcomes = promote_statements(staged, validation.verdicts, read_ledger(warehouse).statements)
     logged = log_entries(warehouse, validation, attempt)

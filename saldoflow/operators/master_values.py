@@ -39,7 +39,7 @@ def judge_offers(offers: DataFrame, table: Table, stored: DataFrame) -> DataFram
 
 
 def refuse_unknown_owners(judged_accounts: DataFrame, owners: DataFrame) -> DataFrame:
-    """Turn `registered` into `unknown_owner` where the owner is not among these distinct entities."""
+    """Turn `registered` into `unknown_owner` unless the owner is among these unique entities."""
     known = owners.select("entity_id", F.lit(True).alias("is_known"))
     is_orphan = (F.col("outcome") == REGISTERED) & F.isnull("is_known")
     outcome = F.when(is_orphan, "unknown_owner").otherwise(F.col("outcome"))

@@ -198,9 +198,10 @@ def _sweep_dates(points: DataFrame) -> DataFrame:
 
 def _sweep_texts(points: DataFrame) -> DataFrame:
     """Nothing bounds a statement's distinct texts, so they are swept in slices."""
+    same_day = Window.partitionBy(*STAGED_STATEMENT_KEY, "day")
     marked = points.withColumns(
         {
-            "ends_if_begun_today": F.max("ends").over(Window.partitionBy(*STAGED_STATEMENT_KEY, "day")),
+            "ends_if_begun_today": F.max("ends").over(same_day),
             "starts": F.col("is_header").cast("int"),
             "lines": F.zeroifnull("line_count"),
         }
@@ -223,11 +224,11 @@ def _sweep_texts(points: DataFrame) -> DataFrame:
 
 def compare_date_rule_modes(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per delivery and date rule, the rows flagged only as text, only as dates, or either way."""
-    header_texts = materialize(_statement_keys(headers, *HEADER_DATES, *ACCOUNT_KEY), "header-dates")
+    headers = materialize(_statement_keys(headers, *HEADER_DATES, *ACCOUNT_KEY), "header-dates")
     line_texts = _statement_keys(lines, "op_date")
     line_texts = materialize(line_texts.groupBy(line_texts.columns).count(), "line-dates")
     flagged = union_all(
-        _flagged_rows(header_texts, line_texts, DateRules(mode)).withColumnRenamed("row_count", mode)
+        _flagged_rows(headers, line_texts, DateRules(mode)).withColumnRenamed("row_count", mode)
         for mode in ("text", "typed")
     )
     # A mode flags either all rows that have the same texts or none of them.
@@ -248,7 +249,8 @@ def _flagged_rows(headers: DataFrame, line_texts: DataFrame, dates: DateRules) -
     in_headers = with_date_values(headers, dates).selectExpr(
         *STAGED_STATEMENT_KEY, *HEADER_DATES, f"explode({broken}) AS rule_no", "1L AS row_count"
     )
-    in_lines = statement_timeline(headers, line_texts, dates, "count").where("is_outside").selectExpr(
+    timeline = statement_timeline(headers, line_texts, dates, line_copies="count")
+    in_lines = timeline.where("is_outside").selectExpr(
         *STAGED_STATEMENT_KEY, "op_date", "10 AS rule_no", "line_count AS row_count"
     )
     return union_all([in_headers.where("rule_no IS NOT NULL"), in_lines])

@@ -84,7 +84,8 @@ def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     reached = closer = materialize(sources.select("node", F.lit(0).alias("hops")), "hops")
     while count := closer.count():
         starts = closer.withColumnRenamed("node", "src")
-        marked = lookup(edges, F.broadcast(starts) if count <= EDGES_PER_SHARE else starts, ["src"], "left")
+        starts = F.broadcast(starts) if count <= EDGES_PER_SHARE else starts
+        marked = lookup(edges, starts, ["src"], "left")
         found = marked.mapInPandas(follow, f"node {_node_type(edges)}, hops int")
         best = materialize(
             union_all([reached.withColumn("before", F.col("hops")), found])
@@ -92,7 +93,8 @@ def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
             .agg(F.min("hops").alias("hops"), F.min("before").alias("before")),
             "hops",
         )
-        reached, closer = best.drop("before"), best.where("hops IS DISTINCT FROM before").drop("before")
+        reached = best.drop("before")
+        closer = best.where("hops IS DISTINCT FROM before").drop("before")
 
     last_steps = lookup(edges, reached.selectExpr("node AS src", "hops + 1 AS hops"), ["src"])
     ways = last_steps.groupBy(F.col("dst").alias("node"), "hops").agg(F.min("src").alias("via"))

@@ -30,7 +30,9 @@ def read_lines(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING)
     return _read_well_formed(spark, path, LINE_FILE, encoding)
 
 
-def _read_well_formed(spark: SparkSession, path: str, layout: FileLayout, encoding: str) -> DataFrame:
+def _read_well_formed(
+    spark: SparkSession, path: str, layout: FileLayout, encoding: str
+) -> DataFrame:
     rows = read_rows(list_files(spark, path), encoding).withColumnRenamed("path", "source_file")
     return well_formed_rows(rows, layout, ["source_file"])
 

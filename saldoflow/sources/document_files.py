@@ -56,7 +56,7 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
         spread = in_parts.repartition(spark.sparkContext.defaultParallelism)
         materialize(spread.mapInArrow(join_parts, in_parts.schema), "joined-parts")
     sizes = written.groupBy("statement_no").agg(F.sum("file_size").alias("file_size"))
-    return sizes.select("statement_no", F.concat_ws("/", F.lit(folder), name).alias("path"), "file_size")
+    return sizes.withColumn("path", F.concat_ws("/", F.lit(folder), name))
 
 
 def _into_parts(pieces: DataFrame) -> DataFrame:

@@ -41,9 +41,9 @@ def read_records(files: DataFrame, separator: str, encoding: str) -> DataFrame:
     """
     if encoding.lower() not in _UNIT_BYTES:
         raise ValueError(f"unsupported encoding {encoding!r}")
-    last_start = F.greatest(F.col("file_size") - 1, F.lit(0))
-    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(RANGE_BYTES))))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("file_size") - 1, F.lit(0)), F.lit(RANGE_BYTES))
     end = F.col("start") + RANGE_BYTES
+    ranges = files.withColumn("start", F.explode(starts))
     ranges = ranges.withColumn("end", F.when(end < F.col("file_size"), end))
 
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -51,8 +51,8 @@ def read_records(files: DataFrame, separator: str, encoding: str) -> DataFrame:
         partial(_read_ranges, separator=separator, encoding=encoding),
         ranges.selectExpr("*", "'' AS text", "true AS opens_file").schema,
     )
-    records = F.array_remove(F.split("text", re.escape(separator)), "")
-    numbered = texts.select(*files.columns, "opens_file", F.posexplode(records).alias("index", "record"))
+    records = F.posexplode(F.array_remove(F.split("text", re.escape(separator)), ""))
+    numbered = texts.select(*files.columns, "opens_file", records.alias("index", "record"))
     return numbered.selectExpr(*files.columns, "record", "opens_file AND index = 0 AS is_first")
 
 
@@ -66,48 +66,43 @@ def _read_ranges(
             folder, name = posixpath.split(row["path"])
             with open_folder(folder).open(name) as file:
                 records = _RecordFile(file, separator, encoding)
-                start = records.next_start(row["start"], give_up_at=row["end"])
-                texts.append(records.text(start, row["end"]))
-                opens.append(bool(texts[-1]) and records.is_blank_before(start))
+                texts.append(records.text(row["start"], row["end"] or file.size()))
+                opens.append(bool(texts[-1]) and records.is_blank_before(row["start"]))
             held += len(texts[-1])
             if held >= RANGE_BYTES or done == len(batch):
-                rows = batch[done - len(texts) : done]
-                yield rows.append_column("text", pa.array(texts)).append_column("opens_file", pa.array(opens))
+                rows = batch[done - len(texts) : done].append_column("text", pa.array(texts))
+                yield rows.append_column("opens_file", pa.array(opens))
                 texts, opens, held = [], [], 0
 
 
 class _RecordFile:
     def __init__(self, file: pa.NativeFile, separator: str, encoding: str):
-        self._file, self._size = file, file.size()
-        self._separator, self._encoding = separator, encoding
-
-    def next_start(self, offset: int, give_up_at: int | None = None) -> int:
-        """Where the first record at or after `offset` starts, or else the end of the file."""
-        if offset == 0:
-            return 0
-        mark = self._separator.encode(self._encoding)
-        unit = _UNIT_BYTES[self._encoding.lower()]
-        for at in range(max(offset - len(mark), 0), give_up_at or self._size, _SEARCH_BYTES):
-            window = self._read(at, at + _SEARCH_BYTES + len(mark))
+        self._file, self._separator, self._encoding = file, separator, encoding
+
+    def text(self, start: int, end: int) -> str:
+        """The whole records that start in a range of bytes, with their separators."""
+        first = self._next_record(start, end)
+        if first >= end:
+            return ""
+        content = self._file.read_at(self._next_record(end, self._file.size()) - first, first)
+        text = content.decode(self._encoding, errors="replace")
+        return text if first else text.removeprefix(_BYTE_ORDER_MARK)
+
+    def is_blank_before(self, offset: int) -> bool:
+        """Whether all records that start earlier are empty. The first bytes usually settle it."""
+        return not any(
+            self.text(at, min(at + _SEARCH_BYTES, offset)).replace(self._separator, "")
+            for at in range(0, offset, _SEARCH_BYTES)
+        )
+
+    def _next_record(self, offset: int, limit: int) -> int:
+        """Where the first record at or after `offset` starts. The search gives up at `limit`."""
+        if offset == 0 or offset >= limit:
+            return offset
+        mark, unit = self._separator.encode(self._encoding), _UNIT_BYTES[self._encoding.lower()]
+        for at in range(max(offset - len(mark), 0), limit, _SEARCH_BYTES):
+            window = self._file.read_at(_SEARCH_BYTES + len(mark), at)
             for found in re.finditer(b"(?=%b)" % re.escape(mark), window):
                 if (at + found.start()) % unit == 0:
                     return at + found.start() + len(mark)
-        return self._size
-
-    def text(self, start: int, before: int | None) -> str:
-        """The records from the one at `start` to the last that starts before the other offset."""
-        if before is not None and start >= before:
-            return ""
-        end = self._size if before is None else self.next_start(before)
-        text = self._read(start, end).decode(self._encoding, errors="replace")
-        return text if start else text.removeprefix(_BYTE_ORDER_MARK)
-
-    def is_blank_before(self, start: int) -> bool:
-        """Whether only empty records precede this one. The first bytes nearly always settle it."""
-        at = 0
-        while at < start and not self.text(at, min(at + _SEARCH_BYTES, start)).replace(self._separator, ""):
-            at = self.next_start(min(at + _SEARCH_BYTES, start))
-        return at >= start
-
-    def _read(self, start: int, end: int) -> bytes:
-        return self._file.read_at(end - start, start) if start < min(end, self._size) else b""
+        return limit

@@ -131,7 +131,7 @@ def stream_request_counts(
     """Keep `REQUEST_COUNTS` per hour and mode, counting a retried call only once.
 
     A retry repeats its whole row, so a micro-batch looks up only the stored ids and counts of its
-    own hours. Unlike a streaming `dropDuplicates`, this merges a storm of copies before the shuffle.
+    own hours. Unlike `dropDuplicates`, this merges a storm of copies before the shuffle.
     """
 
     def add(batch: Batch, rows: DataFrame) -> None:

@@ -202,7 +202,9 @@ def test_a_null_line_value_fails_the_job_by_name(example_ledger, master, column)
 def test_an_export_reads_back_only_its_own_files(example_ledger, master, tmp_path):
     # A link that leads nowhere fails any job that opens it.
     (tmp_path / "statement_OLD.xml").symlink_to(tmp_path / "gone")
-    manifest = publish.export_documents(render_documents(example_ledger, master, FILING), str(tmp_path))
+    manifest = publish.export_documents(
+        render_documents(example_ledger, master, FILING), str(tmp_path)
+    )
     assert rows_of(manifest.select("statement_no", "line_elements")) == [(NUMBER, 5)]
 
 

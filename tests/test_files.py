@@ -57,7 +57,9 @@ def test_one_bad_row_keeps_only_its_own_file_out(spark, tmp_path, reading):
         pytest.param("\u0d15\u0a00\u4e00".encode("utf-16-le"), b"", True, id="bytes of a row end"),
     ],
 )
-def test_small_and_large_files_read_as_a_plain_decoding_does(spark, tmp_path, inserted, tail, is_sound):
+def test_small_and_large_files_read_as_a_plain_decoding_does(
+    spark, tmp_path, inserted, tail, is_sound
+):
     expected_rows, expected_problems = [], []
     for count in (10, 12_000):
         rows = [line("A", n, counterparty="x" * 240) for n in range(count)]
@@ -77,16 +79,22 @@ def test_small_and_large_files_read_as_a_plain_decoding_does(spark, tmp_path, in
 
 
 @pytest.mark.parametrize("range_bytes", [1, 6, 1000])
-def test_any_bytes_give_the_same_records_wherever_they_are_cut(spark, tmp_path, monkeypatch, range_bytes):
+def test_any_bytes_give_the_same_records_wherever_they_are_cut(
+    spark, tmp_path, monkeypatch, range_bytes
+):
     monkeypatch.setattr(records, "RANGE_BYTES", range_bytes)
     rng, expected = random.Random(1), []
-    parts = [CRLF, CRLF, CRLF, b"\xff\xfe", b"A\x00", *(bytes([byte]) for byte in b"\0\r\n\xd8\xdc")]
+    parts = [
+        CRLF, CRLF, CRLF, b"\xff\xfe", b"A\x00", *(bytes([byte]) for byte in b"\0\r\n\xd8\xdc")
+    ]
     for number in range(200):
         content = b"".join(rng.choices(parts, k=rng.randint(0, 12)))
         (tmp_path / str(number)).write_bytes(content)
         expected += [(str(number), row, not at) for at, row in enumerate(plain_rows(content))]
     read = records.read_records(records.list_files(spark, str(tmp_path)), "\r\n", "UTF-16LE")
-    assert_same_rows(read.select(F.substring_index("path", "/", -1), "record", "is_first"), expected)
+    assert_same_rows(
+        read.select(F.substring_index("path", "/", -1), "record", "is_first"), expected
+    )
 
 
 def test_a_large_file_is_shared_among_tasks(spark, tmp_path):

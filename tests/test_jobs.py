@@ -161,7 +161,9 @@ def test_file_jobs_retry_only_what_they_did_not_accept(spark, drop, warehouse, m
 
 
 @pytest.mark.parametrize("job", [ingest.ingest_headers, ingest.ingest_lines])
-def test_a_file_sent_again_is_reported_logged_and_quarantined_anew(spark, drop, warehouse, master, job):
+def test_a_file_sent_again_is_reported_logged_and_quarantined_anew(
+    spark, drop, warehouse, master, job
+):
     for lot in ("1", "2"):
         deliveries = {
             1: ([header(f"A{lot}")], [line(f"A{lot}")]),
@@ -170,7 +172,9 @@ def test_a_file_sent_again_is_reported_logged_and_quarantined_anew(spark, drop,
         }
         drop.upload(inbox(spark, deliveries), lot)
         statuses = job(drop, warehouse, master).where("delivery_id < 3")
-        assert_same_rows(statuses.select("delivery_id", "status"), [(1, "accepted"), (2, "rejected")])
+        assert_same_rows(
+            statuses.select("delivery_id", "status"), [(1, "accepted"), (2, "rejected")]
+        )
 
     accounts = warehouse.read(schemas.LOG_DETAILS).where("subject LIKE 'PL%'").select("subject")
     assert_same_rows(accounts, [("PL1",), ("PL2",)])
@@ -178,7 +182,9 @@ def test_a_file_sent_again_is_reported_logged_and_quarantined_anew(spark, drop,
     assert_same_rows(quarantined, [("1", "short\t1"), ("2", "short\t2")])
 
 
-def test_a_rerun_opens_no_consumed_file_and_logs_nothing_twice(spark, drop, warehouse, master, tmp_path):
+def test_a_rerun_opens_no_consumed_file_and_logs_nothing_twice(
+    spark, drop, warehouse, master, tmp_path
+):
     drop.upload(inbox(spark, {1: ([header("A")], [line("A")]), 2: ([header("B")], [])}), "monday")
     ingest.ingest_lines(drop, warehouse, master)
     for kind in schemas.FILE_KINDS:

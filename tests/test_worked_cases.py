@@ -50,7 +50,9 @@ def test_numbers_repeat_whatever_their_case_and_padding(delivery):
 
 
 def test_a_period_may_last_one_day_but_not_less(delivery):
-    assert_same_rows(rules.check_period_order(delivery.headers), [(1, "A", "2024-02-02", "1.2.2024")])
+    assert_same_rows(
+        rules.check_period_order(delivery.headers), [(1, "A", "2024-02-02", "1.2.2024")]
+    )
 
 
 def test_a_header_may_be_created_on_its_first_day_but_not_before(delivery):
@@ -99,7 +101,9 @@ def test_quantiles_tell_close_thirteen_digit_amounts_apart(spark):
 
 
 def test_the_last_balance_of_a_day_holds_until_the_next_line(spark):
-    ledger = ledger_of(spark, A=[("02-27", 5, None, 5), ("02-27", -2, None, 3), ("03-01", 4, None, 7)])
+    ledger = ledger_of(
+        spark, A=[("02-27", 5, None, 5), ("02-27", -2, None, 3), ("03-01", 4, None, 7)]
+    )
     days = [("02-27", 2, 3, 3), ("02-28", 0, 0, 3), ("03-01", 1, 4, 7)]
     expected = [("A", "PLN", day(when), *figures) for when, *figures in days]
     assert_same_rows(account_activity.daily_account_balances(ledger), expected)
@@ -107,14 +111,21 @@ def test_the_last_balance_of_a_day_holds_until_the_next_line(spark):
 
 def test_a_missed_month_ends_a_standing_payment(spark):
     rent = [(f"{month:02}-28", -9, "Dom ") for month in (1, 2, 3, 5, 6, 8, 9, 10)]
-    ledger = ledger_of(spark, A=[*rent, ("02-01", -9, "DOM"), ("04-01", -8, "Dom"), ("11-30", 1, None)])
-    series = [(day("01-01"), day("03-01"), 3, 4, -36, True), (day("08-01"), day("10-01"), 3, 3, -27, False)]
+    ledger = ledger_of(
+        spark, A=[*rent, ("02-01", -9, "DOM"), ("04-01", -8, "Dom"), ("11-30", 1, None)]
+    )
+    series = [
+        (day("01-01"), day("03-01"), 3, 4, -36, True),
+        (day("08-01"), day("10-01"), 3, 3, -27, False),
+    ]
     expected = [("A", "PLN", "dom", -9, *figures) for figures in series]
     assert_same_rows(payments.find_recurring_payments(ledger), expected)
 
 
 def diff_of(spark, deliveries, ledger):
-    checked = promotion.check_statements(deliveries, validate_deliveries(deliveries, examples.master(spark)))
+    checked = promotion.check_statements(
+        deliveries, validate_deliveries(deliveries, examples.master(spark))
+    )
     return promotion.diff_resent_statements(checked, deliveries.lines, ledger)
 
 
@@ -124,7 +135,10 @@ def stored_statement(spark, line_count):
         "'A' AS statement_no",
         "id AS line_no",
         "date '2024-02-10' AS op_date",
-        *(f"CAST({n} AS {schemas.MONEY}) AS {name}" for name, n in (("amount", 10), ("balance_after", 0))),
+        *(
+            f"CAST({n} AS {schemas.MONEY}) AS {name}"
+            for name, n in (("amount", 10), ("balance_after", 0))
+        ),
         "'Payee' AS counterparty",
         "'Payment' AS description",
     )
@@ -133,7 +147,9 @@ def stored_statement(spark, line_count):
 
 def test_a_resent_statement_differs_line_by_line(spark):
     resent = [line("A", 1, amount="10,00"), line("A", 2, amount="11"), line("A", 4)]
-    changes = diff_of(spark, staged(spark, {1: ([header("a")], resent)}), stored_statement(spark, 3))
+    changes = diff_of(
+        spark, staged(spark, {1: ([header("a")], resent)}), stored_statement(spark, 3)
+    )
     expected = [(2, "changed", 10, 11), (3, "removed", 10, None), (4, "added", None, 10)]
     assert_same_rows(changes, [(1, "A", *change) for change in expected])
 
@@ -152,7 +168,9 @@ def test_only_an_acceptance_after_the_rejection_settles_a_statement(spark):
     both_without_lines = [header("A"), header("B")], []
     deliveries = staged(spark, {1: sound("B"), 2: both_without_lines, 3: sound("a"), 4: sound("A")})
     verdicts = validate_deliveries(deliveries, examples.master(spark))
-    expected = [("A", 3, 1, received(2), 8, 3, received(3)), ("B", 2, 1, received(2), 8, None, None)]
+    expected = [
+        ("A", 3, 1, received(2), 8, 3, received(3)), ("B", 2, 1, received(2), 8, None, None)
+    ]
     assert_same_rows(intake_history.track_resubmissions(deliveries.headers, verdicts), expected)
 
 
@@ -178,4 +196,6 @@ def test_mentions_are_found_and_their_lookalikes_are_not(spark):
         for kind, values in kinds.items()
         for mention_no, value in enumerate(values, start=1)
     ]
-    assert_same_rows(mentions.extract_mentions(frame(spark, schemas.RAW_DESCRIPTIONS, rows)), expected)
+    assert_same_rows(
+        mentions.extract_mentions(frame(spark, schemas.RAW_DESCRIPTIONS, rows)), expected
+    )
