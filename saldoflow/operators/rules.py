@@ -159,11 +159,12 @@ def statement_timeline(
             F.min("account_no").alias("account_no"),
         )
     )
+    copies = F.expr(line_copies).alias("copies")
     operations = (
-        _statement_keys(lines, dates.value("op_date").alias("day"), "op_date")
+        _statement_keys(lines, dates.value("op_date").alias("day"), "op_date", copies)
         .withColumn("op_date", F.when(F.isnotnull("day"), or_empty("op_date")))
         .groupBy(*STAGED_STATEMENT_KEY, "day", "op_date")
-        .agg(F.lit(False).alias("is_header"), F.sum(F.expr(line_copies)).alias("line_count"))
+        .agg(F.lit(False).alias("is_header"), F.sum("copies").alias("line_count"))
     )
     sweep = _sweep_dates if dates.compare == "typed" else _sweep_texts
     covered = "inside" if dates.inclusive else "strictly_inside"
