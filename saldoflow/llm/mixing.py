@@ -63,7 +63,8 @@ def plan_mix(
 
     `sized` has `doc_id`, `source` and `size`, and `weights` has `source` and `weight`. Sources
     share the budget by weight. No document is taken more than `max_epochs` times, and what a
-    source cannot supply is shared among the others by weight. The same `seed` gives the same plan.
+    source cannot supply is shared among the others by weight. Each source ends within one of its
+    own documents of its target. The same `seed` gives the same plan.
 
     Null is a source and an id like any other. Rows that share both are taken together, and all
     count towards the sizes. Documents of size 0 and sources without a positive weight are never
@@ -82,9 +83,9 @@ def plan_mix(
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "entry"))
     )
     queued = scan(shuffled, ["queue"], ["epoch", "draw", "entry"], sums=["size"])
-    timed = lookup(queued, targets.where("target > 0"), ["queue"]).selectExpr(
-        "entry", "size", "draw", "running_size / target AS finish_time"
-    )
+    # A queue closes at its target, so no source fills the room that another's long text leaves.
+    wanted = lookup(queued, targets, ["queue"]).where("running_size - size < target")
+    timed = wanted.selectExpr("entry", "size", "draw", "running_size / target AS finish_time")
     stream = scan(materialize(timed, "queues"), [], ["finish_time", "draw", "entry"], sums=["size"])
     turns = stream.where(F.col("running_size") <= budget).select("entry", "position")
     return Mix(sized, targets, materialize(turns, "turns"))

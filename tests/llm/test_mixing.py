@@ -92,5 +92,13 @@ def test_odd_rows(spark):
     assert {None, 1} <= {row.doc_id for row in times.collect()}
 
 
+def test_a_long_text_that_does_not_fit_leaves_other_sources_at_their_targets(spark):
+    sizes = [(0, "long", 1000), *((n, "short", 1) for n in range(1, 1001))]
+    sized = table(spark, "doc_id long, source string, size long", sizes)
+    mix = mixing.plan_mix(sized, mixing.cyclic_weights(sized, [1]), budget_share=1.5, max_epochs=2)
+    taken = mixing.mix_report(mix).groupBy("source", "target").sum("taken")
+    assert_same_rows(taken, [("long", 1500.0, 1000), ("short", 1500.0, 1500)])
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mixing.mix_report(recipe.source_mix(documents(spark, []))).collect() == []
