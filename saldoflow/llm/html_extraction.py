@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from saldoflow.llm.batches import whole_text
 from saldoflow.llm.html_article import article_text
-from saldoflow.llm.html_page import parse_page
+from saldoflow.llm.html_page import PageParser
 from saldoflow.llm.html_templates import deduce_templates, templates_of
 from saldoflow.scaling.combine import lookup
 
@@ -43,7 +43,8 @@ def extract_main_text(pages: DataFrame, min_support: float = 0.1) -> DataFrame:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parser = PageParser()
     for batch in batches:
-        pages = (parse_page(html.as_py()) for html in batch["html"])
+        pages = (parser.parse(html.as_py()) for html in batch["html"])
         texts = pa.array(map(article_text, pages, templates_of(batch)), pa.string())
         yield batch.select(["page_id", "url"]).append_column("text", texts)

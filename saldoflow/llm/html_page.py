@@ -8,9 +8,11 @@ article gives two different tokens.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import xxhash
 
@@ -59,6 +61,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LABELLED_CHARS = 120
+_TAGS_REMEMBERED = 4096
 
 
 @dataclass(eq=False)
@@ -100,21 +103,56 @@ class Page:
     tokens: list[tuple[int, int, int]] = field(default_factory=list)
 
 
-def parse_page(html: str) -> Page:
-    """Read any text as HTML, without its scripts, styles, controls and hidden parts."""
-    builder, at = _PageBuilder(), int(html.startswith("\N{BYTE ORDER MARK}"))
-    while found := _MARKUP.search(html, at):
-        builder.add_text(html[at : found.start()])
-        (is_end, tag, attributes), at = found.groups(""), found.end()
-        tag = tag.lower()
-        if is_end:
-            builder.end(tag)
-        elif tag in _RAW_ENDS and not attributes.endswith("/"):
-            at = _RAW_ENDS[tag].search(html, at).start()
-        elif tag:
-            builder.start(tag, attributes)
-    builder.add_text(html[at:])
-    return builder.finish()
+class PageParser:
+    """Reads pages. Those of one site repeat their start tags, so each is interpreted once."""
+
+    def __init__(self) -> None:
+        self._read_tag = lru_cache(_TAGS_REMEMBERED)(_read_tag)
+
+    def parse(self, html: str) -> Page:
+        """Read any text as HTML, without its scripts, styles, controls and hidden parts."""
+        builder, at = _PageBuilder(), int(html.startswith("\N{BYTE ORDER MARK}"))
+        while found := _MARKUP.search(html, at):
+            if found.start() > at:
+                builder.add_text(html[at : found.start()])
+            (is_end, name, attributes), at = found.groups(""), found.end()
+            name = name.lower()
+            if is_end:
+                builder.end(name)
+            elif name in _RAW_ENDS and not attributes.endswith("/"):
+                at = _RAW_ENDS[name].search(html, at).start()
+            elif name:
+                builder.start(self._read_tag(name, attributes))
+        builder.add_text(html[at:])
+        return builder.finish()
+
+
+class _StartTag(NamedTuple):
+    name: str
+    label: str
+    names: str
+    is_block: bool
+    is_empty: bool
+    is_link: bool
+    is_furniture: bool
+    hides: bool
+
+
+def _read_tag(name: str, raw_attributes: str) -> _StartTag:
+    attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(raw_attributes)}
+    is_block = name in _BLOCKS
+    is_furniture = name in _FURNITURE_TAGS or _names_furniture(name, attributes)
+    closes_itself = raw_attributes.endswith("/") and not is_block and name != "a"
+    return _StartTag(
+        name,
+        label=f"<{name} {_steady_name(attributes)}",
+        names=attributes.get("class") or attributes.get("id", ""),
+        is_block=is_block,
+        is_empty=name in _NO_CONTENT or closes_itself,
+        is_link="href" in attributes,
+        is_furniture=is_furniture,
+        hides=name in _NOT_SHOWN or _is_hidden(attributes) or (is_furniture and not is_block),
+    )
 
 
 def _token(role: int, text: str) -> int:
@@ -127,45 +165,41 @@ class _PageBuilder:
     def __init__(self) -> None:
         self._element = Element("", ROOT_ROLE, None, 0)
         self._page = Page([self._element], [], [(ROOT_ROLE, ROOT_ROLE, 0)])
-        self._open: list[tuple[str, bool, bool]] = []
-        self._open_tags: Counter[str] = Counter()
-        self._unnamed: Counter[Element] = Counter()
+        self._open: list[_StartTag] = []
+        self._open_tags: dict[str, int] = defaultdict(int)
+        self._unnamed: dict[Element, int] = defaultdict(int)
         self._hidden, self._in_link = 0, False
         self._parts: list[str] = []
         self._linked_chars = 0
 
     def add_text(self, raw: str) -> None:
-        if raw and not self._hidden:
+        if not self._hidden:
             self._parts.append(unescape(raw))
             if self._in_link:
                 self._linked_chars += len(self._parts[-1].strip())
 
-    def start(self, tag: str, raw_attributes: str) -> None:
-        is_block = tag in _BLOCKS
-        if tag in _NO_CONTENT or (raw_attributes.endswith("/") and not is_block and tag != "a"):
-            if tag in ("br", "hr") and not self._hidden:
+    def start(self, tag: _StartTag) -> None:
+        if tag.is_empty:
+            if tag.name in ("br", "hr") and not self._hidden:
                 self._end_block()
             return
-        attributes = {name.lower(): "".join(v) for name, *v in _ATTRIBUTE.findall(raw_attributes)}
-        is_furniture = tag in _FURNITURE_TAGS or _names_furniture(tag, attributes)
-        hides = tag in _NOT_SHOWN or _is_hidden(attributes) or (is_furniture and not is_block)
-        if tag == "a":
-            self._in_link = "href" in attributes
-        if is_block:
+        if tag.name == "a":
+            self._in_link = tag.is_link
+        if tag.is_block:
             self.end("p")
-            while self._element.tag in _ENDS.get(tag, ()):
+            while self._element.tag in _ENDS.get(tag.name, ()):
                 self._pop()
-            self._enter(tag, attributes, is_furniture)
-        if is_block or hides or self._open_tags[tag]:
-            self._open.append((tag, is_block, hides))
-            self._open_tags[tag] += 1
-            self._hidden += hides
-
-    def end(self, tag: str) -> None:
-        if tag == "a":
+            self._enter(tag)
+        if tag.is_block or tag.hides or self._open_tags[tag.name]:
+            self._open.append(tag)
+            self._open_tags[tag.name] += 1
+            self._hidden += tag.hides
+
+    def end(self, name: str) -> None:
+        if name == "a":
             self._in_link = False
-        if self._open_tags[tag]:
-            while self._pop() != tag:
+        if self._open_tags[name]:
+            while self._pop() != name:
                 pass
 
     def finish(self) -> Page:
@@ -175,23 +209,22 @@ class _PageBuilder:
         return self._page
 
     def _pop(self) -> str:
-        tag, is_block, hides = self._open.pop()
-        self._open_tags[tag] -= 1
-        self._hidden -= hides
-        if is_block:
+        tag = self._open.pop()
+        self._open_tags[tag.name] -= 1
+        self._hidden -= tag.hides
+        if tag.is_block:
             self._leave()
-        return tag
+        return tag.name
 
-    def _enter(self, tag: str, attributes: dict[str, str], is_furniture: bool) -> None:
+    def _enter(self, tag: _StartTag) -> None:
         self._end_block()
-        names = attributes.get("class") or attributes.get("id", "")
-        parent, label = self._element, f"<{tag} {_steady_name(attributes)}"
-        if not names and tag in ("div", "td"):
+        parent, label = self._element, tag.label
+        if not tag.names and tag.name in ("div", "td"):
             # Only their order tells the unnamed parts of a layout apart.
             self._unnamed[parent] += 1
             label += str(self._unnamed[parent])
         role, start = _token(parent.role, label), len(self._page.blocks)
-        self._element = Element(tag, role, parent, start, start, names, is_furniture)
+        self._element = Element(tag.name, role, parent, start, start, tag.names, tag.is_furniture)
         self._page.elements.append(self._element)
         self._page.tokens.append((role, role, 0))
 
@@ -204,15 +237,23 @@ class _PageBuilder:
         self._in_link &= element.tag in PROSE
 
     def _end_block(self) -> None:
-        if words := "".join(self._parts).split():
-            text, role = " ".join(words), self._element.role
-            block = Block(self._element, text, max(len(text) - self._linked_chars, 0), [])
-            block.tokens.append(_token(role, f"={text}"))
-            if len(words[0]) < len(text) <= _LABELLED_CHARS and self._element.tag not in HEADINGS:
-                block.tokens.append(_token(role, f"^{words[0]}"))
-            self._page.blocks.append(block)
-            self._page.tokens.extend(zip(block.tokens, (role, role), (block.own_chars, 0)))
-        self._parts, self._linked_chars = [], 0
+        if self._parts:
+            text = "".join(self._parts).strip()
+            # Of all white space only the plain space is printable, so most text needs no splitting.
+            if "  " in text or not text.isprintable():
+                text = " ".join(text.split())
+            if text:
+                self._add_block(text, own_chars=max(len(text) - self._linked_chars, 0))
+            self._parts, self._linked_chars = [], 0
+
+    def _add_block(self, text: str, own_chars: int) -> None:
+        role = self._element.role
+        tokens = [_token(role, f"={text}")]
+        self._page.tokens.append((tokens[0], role, own_chars))
+        if len(text) <= _LABELLED_CHARS and " " in text and self._element.tag not in HEADINGS:
+            tokens.append(_token(role, f"^{text.partition(' ')[0]}"))
+            self._page.tokens.append((tokens[1], role, 0))
+        self._page.blocks.append(Block(self._element, text, own_chars, tokens))
 
 
 def _steady_name(attributes: dict[str, str]) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from saldoflow.llm.batches import text_runs
 from saldoflow.llm.html_article import article_blocks
 from saldoflow.llm.html_classes import Member, Template
-from saldoflow.llm.html_page import ROOT_ROLE, parse_page
+from saldoflow.llm.html_page import ROOT_ROLE, PageParser
 from saldoflow.scaling.combine import lookup
 from saldoflow.scaling.scratch import materialize
 
@@ -77,11 +77,12 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     `story` sorts pages into 64 kinds by the longest block of what looks like their article, so that
     copies of one article count once as evidence.
     """
+    parser = PageParser()
     for batch in batches:
         for run in text_runs(batch["html"]):
             rows = batch[run].to_pylist()
             for row in rows:
-                page, seen = parse_page(row["html"]), Counter()
+                page, seen = parser.parse(row["html"]), Counter()
                 guess = article_blocks(page, Template())
                 longest = max(guess, key=lambda block: block.own_chars, default=None)
                 row["story"], row["tokens"] = longest.tokens[0] % 64 if longest else 0, []

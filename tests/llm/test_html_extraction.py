@@ -8,7 +8,7 @@ import pytest
 from saldoflow.llm import plans
 from saldoflow.llm.html_article import article_text
 from saldoflow.llm.html_extraction import extract_main_text
-from saldoflow.llm.html_page import parse_page
+from saldoflow.llm.html_page import PageParser
 from saldoflow.llm.html_templates import Member, Template
 from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.support import assert_same_rows
@@ -81,7 +81,7 @@ def test_templates_find_the_article_in_every_layout(spark):
     ]
     assert_extracts(spark, cases)
     html, article = page("obscure", 1)
-    assert article_text(parse_page(html), Template()) != article
+    assert article_text(PageParser().parse(html), Template()) != article
 
 
 def test_an_article_that_is_published_many_times_is_no_template(spark):
@@ -132,7 +132,7 @@ def test_odd_rows(spark):
     ],
 )
 def test_markup_on_a_page_without_a_template(html, text):
-    assert article_text(parse_page(html), Template()) == text
+    assert article_text(PageParser().parse(html), Template()) == text
 
 
 def test_classes_must_keep_their_order_and_nest():
