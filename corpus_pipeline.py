@@ -3,10 +3,14 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and works on
 all that the stage before it kept. All but the last return the columns of `docs`, whatever their
 names. An empty table stays empty, and a null text is treated as an empty one.
+
+    spark-submit corpus_pipeline.py --tables data --save tokens
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from saldoflow.llm.mixing import mixed_stream
 from saldoflow.llm.pieces import load_tokenizer
 from saldoflow.llm.tables import keep_documents, read_table
 from saldoflow.scaling.scratch import materialize
+from saldoflow.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +62,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored as Parquet, and read by the next."""
+    """Apply all stages to `documents`. What passes from one to the next is stored as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last_stage) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last_stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="From raw documents to a tokenised training mix.")
+    parser.add_argument("--tables", required=True, help="folder with documents and labels")
+    parser.add_argument("--save", required=True, help="new folder for the result as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.save)
