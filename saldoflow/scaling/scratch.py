@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name in the shared checkpoint folder.
@@ -20,7 +25,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.mkdtemp(prefix="saldoflow-")
         context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/saldoflow-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared.rstrip('/')}/saldoflow-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that it has made, and no others."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from saldoflow.scaling.scratch import short_lived_scratch
 from saldoflow.schemas import Table
 from saldoflow.sources.warehouse import Batch, Warehouse
 
@@ -26,7 +27,7 @@ def start_stream(
     """Pass each micro-batch's new or updated rows to `write`, and commit what it writes.
 
     With an interval such as `"1 minute"` in `every`, the query runs until it is stopped.
-    Without, it works off what has arrived and ends.
+    Without, it works off what has arrived and ends. A micro-batch leaves no scratch folder behind.
     """
 
     def commit_once(rows: DataFrame, micro_batch: int) -> None:
@@ -34,7 +35,7 @@ def start_stream(
             # Spark saves a micro-batch's state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
         else:
-            with warehouse.begin(name, micro_batch) as batch:
+            with short_lived_scratch(warehouse.spark), warehouse.begin(name, micro_batch) as batch:
                 write(batch, rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

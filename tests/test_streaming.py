@@ -2,11 +2,13 @@
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from saldoflow import schemas
 from saldoflow.jobs.ledger import read_ledger
+from saldoflow.scaling.scratch import materialize
 from saldoflow.sources.drop_folder import DropFolder
 from saldoflow.streaming import operations, sink, statements
 from saldoflow.streaming.intake import delivery_statuses, ingest_new_files
@@ -75,6 +77,20 @@ def test_a_late_retry_is_not_counted_again(spark, feed, warehouse, crash_after_n
     assert rows_of(operations.REQUEST_COUNTS.read(warehouse)) == [(NOON, "xml", 4, 4)]
 
 
+def test_a_micro_batch_removes_its_own_scratch_and_no_other(spark, feed):
+    earlier, made = materialize(spark.range(3), "earlier"), []
+
+    def job(stream, warehouse):
+        def write(batch, rows):
+            made.extend(materialize(rows, "rows").inputFiles())
+
+        return sink.start_stream("test", stream, warehouse, write)
+
+    feed(schemas.REPORT_REQUESTS, [(1, "A", None, NOON)], job)
+    assert made and not any(Path(urlparse(file).path).exists() for file in made)
+    assert earlier.count() == 3
+
+
 def test_a_running_stream_updates_a_lone_file_when_its_partner_comes(spark, warehouse, tmp_path):
     drop = DropFolder(spark, str(tmp_path / "drop"))
     query = operations.stream_pair_files(drop.receipt_stream(), warehouse, every="1 second")
