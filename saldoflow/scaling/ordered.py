@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Large groups get at most about one cut per this many rows.
-CUT_SPACING = 256
+CUT_SPACING = 16
 CUTS_PER_PARTITION = 8
 # The bound on everything that this module broadcasts: the cuts, and under two slices for each.
 MAX_CUTS = 2**17
