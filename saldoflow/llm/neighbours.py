@@ -34,10 +34,16 @@ from saldoflow.llm.vectors import (
 from saldoflow.scaling.ordered import scan
 from saldoflow.scaling.scratch import materialize
 
+# Blocks do not grow beyond this many vector components, which a task holds as doubles.
+_BLOCK_VALUES = 1 << 22
+
 
 @dataclass(frozen=True)
 class CurveSettings:
-    """`fit_rows` vectors fit the curves and `probe_queries` the window; no others are collected."""
+    """`fit_rows` vectors fit the curves and `probe_queries` the window; no others are collected.
+
+    `axes` is the dimension of each curve, and `block_rows` the least size of a block.
+    """
 
     curves: int = 4
     axes: int = 12
@@ -86,7 +92,9 @@ def nearest_neighbours(
 
     around = F.when(F.col("is_item") == 1, 0).otherwise(reach)
     ends = F.greatest(F.col("place") - around, F.lit(0)), F.col("place") + around
-    blocks = F.sequence(*(F.floor(end / settings.block_rows) for end in ends))
+    # A query is copied to each block of its window, so wide windows get larger blocks.
+    block_rows = max(settings.block_rows, min(reach // 4, _BLOCK_VALUES // commonest.length))
+    blocks = F.sequence(*(F.floor(end / block_rows) for end in ends))
     matches = (
         both.join(places, ["id", "is_item"])
         .select("id", "is_item", "vector", F.posexplode("places").alias("curve", "place"))
