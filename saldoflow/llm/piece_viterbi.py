@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from saldoflow.llm.batches import equal_runs
@@ -62,7 +63,7 @@ class PieceKeys:
         for depth in range(found.shape[2]):
             character = words[word, at]
             hashes = hashes * np.uint64(_HASH_FACTOR) + character
-            key = np.searchsorted(self._keys[:-1], hashes)
+            key = _probe(self._keys[:-1], hashes)
             # An equal hash and last character imply an equal beginning, so no hit is false.
             hit = (self._keys[key] == hashes) & (self._last_characters[key] == character)
             found[at[hit] + 1, word[hit], depth] = self._ids[key[hit]]
@@ -73,7 +74,7 @@ class PieceKeys:
     def certain_cuts(self, characters: np.ndarray) -> np.ndarray:
         """The places between two characters that stand side by side in no piece."""
         pairs = _pair_keys(characters)
-        known = np.append(self._pairs, -1)[np.searchsorted(self._pairs, pairs)]
+        known = np.append(self._pairs, -1)[_probe(self._pairs, pairs)]
         return np.flatnonzero(known != pairs) + 1
 
 
@@ -129,17 +130,28 @@ class Segmenter:
             pieces = lattice[end, :, :end][:, ::-1]
             earliest = end - pieces.shape[1]
             if self._merges_pairs:
-                word, column = np.nonzero(self._formed[pieces] > -np.inf)
-                start, piece = earliest + column, pieces[word, column]
-                apart = self._stay_apart(lattice, word, start, last[start, word], piece)
-                gains = np.full(pieces.shape, -np.inf)
-                gains[word[apart], column[apart]] = 0
+                gains = self._merge_gains(lattice, pieces, last, earliest)
             else:
                 gains = self._scores[pieces]
             totals = best[earliest:end].T + gains
             chosen = totals.argmax(axis=1)
             best[end], last[end] = totals[words, chosen], pieces[words, chosen]
 
+    def _merge_gains(
+        self, lattice: np.ndarray, pieces: np.ndarray, last: np.ndarray, earliest: int
+    ) -> np.ndarray:
+        """0 for each piece that can follow the last piece before its start, else minus infinity."""
+        word, column = np.nonzero(self._formed[pieces] > -np.inf)
+        seam = earliest + column
+        left, right = last[seam, word], pieces[word, column]
+        # Each pair is tested once, unless an unknown piece leaves open which characters meet.
+        is_vague = (left == self._unknown) | (right == self._unknown)
+        some, kinds = _distinct(np.where(is_vague, ~np.arange(len(word)), (left + 1) << 32 | right))
+        apart = self._stay_apart(lattice, word[some], seam[some], left[some], right[some])[kinds]
+        gains = np.full(pieces.shape, -np.inf)
+        gains[word[apart], column[apart]] = 0
+        return gains
+
     def _stay_apart(
         self,
         lattice: np.ndarray,
@@ -215,7 +227,7 @@ class Segmenter:
             words = np.stack([np.frombuffer(segment, "<u4") for segment, _ in todo])
             states = np.stack([np.frombuffer(entry).reshape(2, -1) for _, entry in todo], axis=-1)
             best, last = np.pad(states, ((0, 0), (reach, _SEGMENT), (0, 0)))
-            last = last.astype(np.int32)
+            last = last.astype(np.int64)
             self._advance(self._lattice(words), best, last, begin=context + 1)
             for run, scores, pieces in zip(todo, (best - best[-1]).T, last.T):
                 exits[run] = np.array([scores[-reach:], pieces[-reach:]]).tobytes()
@@ -226,6 +238,20 @@ class Segmenter:
         return found[: len(characters)]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct value, and for every value the number of its kind."""
+    encoded = pa.array(values).dictionary_encode()
+    kinds, places = encoded.indices.to_numpy().astype(int), np.empty(len(encoded.dictionary), int)
+    places[kinds] = np.arange(len(values))
+    return places, kinds
+
+
+def _probe(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """`searchsorted`, once for each distinct value, since words share most of their substrings."""
+    places, kinds = _distinct(values)
+    return np.searchsorted(keys, values[places])[kinds]
+
+
 def _pair_keys(characters: np.ndarray) -> np.ndarray:
     return characters[:-1].astype(np.int64) << 21 | characters[1:]
 
