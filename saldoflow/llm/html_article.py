@@ -9,20 +9,22 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import accumulate, islice
+from itertools import accumulate, islice, pairwise
 
 from saldoflow.llm.html_classes import Template
-from saldoflow.llm.html_page import PROSE, Block, Element, Page
+from saldoflow.llm.html_page import HEADINGS, PROSE, Block, Element, Page
 
-# So many different articles must share a text before it counts as the template's. Prose and first
-# words agree by chance more easily than the whole text of a box does.
-_FEW_STORIES, _MANY_STORIES = 2, 8
+# So many different articles must share a text before it counts as the template's. Paragraphs and
+# first words agree by chance more easily than headings, or than the whole text of a box.
+_STORIES_FOR_BOX, _STORIES_FOR_HEADING, _STORIES_FOR_PROSE = 2, 3, 8
 # What a weight is multiplied by for each of these signs.
-_UNDER_HEADLINE, _IN_ARTICLE, _IN_RECORD, _SEEN_ELSEWHERE = 4, 3, 0.2, 0.1
+_OPENS_STORY, _HOLDS_HEADLINE, _IN_ARTICLE = 4, 2, 3
+_IN_RECORD, _IN_LABELLED_BOX, _SEEN_ELSEWHERE = 0.2, 0.2, 0.1
 # How much a slot's usual length counts against its length on this page.
 _TRUST_IN_HOST = 0.75
 # Below these shares of unlinked and of fresh text, a box is a menu or a rotating advert.
 _MIN_OWN_SHARE, _MIN_FRESH_SHARE = 0.4, 0.3
+_MIN_OPENING_CHARS = 60
 
 
 def article_text(page: Page, template: Template) -> str:
@@ -42,33 +44,26 @@ class _Slots:
         self._page, self._members = page, template.members
         self._copies = Counter(element.role for element in page.elements)
         self._tag_classes = {tag.class_id for tag in map(self._members.get, self._copies) if tag}
-
         self._story = self._nearest(lambda element: element.tag in ("article", "main"))
+        self._fixed = set(filter(self._is_template_text, page.blocks))
+
         self._main = self._nearest(lambda element: element.tag == "main")
         self._box = self._nearest(lambda element: element.tag not in PROSE or bool(element.names))
-        self._item = self._nearest(self._is_item)
-        self._record = self._nearest(lambda item: self._is_item(item) and item.block_count > 1)
+        self._record = self._nearest(self._is_record)
         self._container = self._nearest(self._is_container)
 
         self._chars = self._summed(lambda block: len(block.text))
         self._own_chars = self._summed(lambda block: block.own_chars)
-        self._item_chars = self._summed(lambda b: len(b.text) if self._item[b.element] else 0)
-        self._headlines = self._summed(lambda block: block.element.tag == "h1")
+        self._headlines = self._summed(self._is_headline)
         self._main_blocks = self._summed(lambda block: self._main[block.element] is not None)
         self._furniture = self._nearest(self._is_furniture)
 
     def article(self) -> list[Block]:
-        filled = [block for block in self._page.blocks if not self._is_template_text(block)]
-        weights = self._weigh([block for block in filled if not self._furniture[block.element]])
-        totals: Counter[Element] = Counter()
-        for slot, weight in weights.items():
-            totals[self._container[slot]] += weight
-        if not any(totals.values()):
+        filled = [block for block in self._page.blocks if block not in self._fixed]
+        lead = self._lead_slot([block for block in filled if not self._furniture[block.element]])
+        if lead is None:
             return []
-
-        body = max(totals, key=lambda container: totals[container] * self._prominence(container))
-        lead = max((slot for slot in weights if self._container[slot] is body), key=weights.get)
-        above_lead = {element.role for element in _lineage(lead)}
+        body, above_lead = self._container[lead], {element.role for element in _lineage(lead)}
         aside = self._nearest(lambda e: e.role not in above_lead and self._is_aside(e, lead))
 
         start, end = self._extent(body)
@@ -78,16 +73,28 @@ class _Slots:
         kept.update(self._page.blocks[place] for place in title)
         return [block for block in filled if block in kept]
 
-    def _is_template_text(self, block: Block) -> bool:
-        """Whether a class with tags in it writes this text, or this label before a value.
+    def _lead_slot(self, blocks: list[Block]) -> Element | None:
+        """The heaviest slot of the heaviest container, unless there is no text at all."""
+        weights = self._weigh(blocks)
+        totals: Counter[Element] = Counter()
+        for slot, weight in weights.items():
+            totals[self._container[slot]] += weight
 
-        A class of text alone is an article that was published many times.
-        """
-        needed = _MANY_STORIES if block.element.tag in PROSE else _FEW_STORIES, _MANY_STORIES
-        return any(
-            member and member.class_id in self._tag_classes and member.stories >= stories
-            for member, stories in zip(map(self._members.get, block.tokens), needed)
-        )
+        # A story opens with the first real paragraph of the page or after a headline.
+        marks = [block for block in blocks if self._is_headline(block) or self._may_open(block)]
+        titled = [after for before, after in pairwise(marks) if self._is_headline(before)]
+        opening = {self._container[block.element] for block in titled or marks[:1]}
+        headed = {self._container[block.element] for block in filter(self._is_headline, marks)}
+        for container in totals:
+            totals[container] *= (
+                (_OPENS_STORY if container in opening else 1)
+                * (_HOLDS_HEADLINE if container in headed else 1)
+                * (_IN_ARTICLE if self._story[container] else 1)
+                * (_IN_LABELLED_BOX if self._is_labelled(container) else 1)
+            )
+        body = max(totals, key=totals.get, default=None)
+        slots = (slot for slot in weights if weights[slot] and self._container[slot] is body)
+        return max(slots, key=weights.get, default=None)
 
     def _weigh(self, blocks: list[Block]) -> dict[Element, float]:
         """The weight of each slot: a role within a container, named by its first element."""
@@ -108,46 +115,67 @@ class _Slots:
             weights[slot] = own * ratio**_TRUST_IN_HOST * (_IN_RECORD if self._record[slot] else 1)
         return weights
 
-    def _prominence(self, container: Element) -> float:
-        marked = _IN_ARTICLE if self._story[container] else 1
-        return marked * (_UNDER_HEADLINE if self._titled_ancestor(container) else 1)
-
     def _extent(self, body: Element) -> tuple[int, int]:
         """The blocks of the article element, or else of the body and its like-named siblings."""
-        parts = [self._story[body] or body]
-        if not self._story[body]:
-            kind = body.parent, body.role, body.names
-            parts = [e for e in self._page.elements if (e.parent, e.role, e.names) == kind]
+        if story := self._story[body]:
+            return story.start, story.end
+        kind = body.parent, body.role, body.names
+        parts = [e for e in self._page.elements if (e.parent, e.role, e.names) == kind]
         return parts[0].start, parts[-1].end
 
-    def _titled_ancestor(self, region: Element) -> Element | None:
-        """The region if it has a top heading, or else a close ancestor with one before it."""
+    def _title(self, region: Element) -> list[int]:
+        """The place of the title, if any. It may stand in a header, or shortly above the region."""
+        blocks = self._page.blocks
         if self._headlines(region):
-            return region
-        close = islice(_lineage(region.parent), 2)
-        return next((e for e in close if e.parent and self._headlines(e, region.start)), None)
+            places, may_be_in_header = range(region.start, region.end), region.parent
+        else:
+            close = [element for element in islice(_lineage(region.parent), 2) if element.parent]
+            earliest = min([max(region.start - 2, 0), *(element.start for element in close)])
+            places = range(region.start - 1, earliest - 1, -1)
+            may_be_in_header = close and self._story[close[0]] and self._headlines(close[0])
+        titles = (place for place in places if self._is_headline(blocks[place]))
+        return [p for p in titles if may_be_in_header or not self._furniture[blocks[p].element]][:1]
 
-    def _title(self, region: Element) -> list[int]:
-        """The place of the title, if any. It may stand in a header, or above the region."""
-        scope, blocks = self._titled_ancestor(region), self._page.blocks
-        places = range(scope.start if scope else max(region.start - 2, 0), region.end)
-        may_be_in_header = scope and scope.parent and (scope is region or self._story[scope])
-        titles = [
-            place
-            for place in places
-            if blocks[place].element.tag == "h1"
-            and (may_be_in_header or not self._furniture[blocks[place].element])
-        ]
-        return titles[:1] if scope is region else titles[-1:]
+    def _is_template_text(self, block: Block) -> bool:
+        """Whether a class with tags in it writes this text, or this label before a value.
 
-    def _is_furniture(self, element: Element) -> bool:
-        """Layouts also put such names, or a form, around a whole page."""
-        if not element.is_furniture:
-            return False
-        holds_main = self._main_blocks(element) and not self._main[element.parent]
-        is_large = 2 * self._own_chars(element) > self._own_chars(self._page.elements[0])
-        wraps = element.tag == "article" or (is_large and element.tag in ("div", "form", "section"))
-        return not (holds_main or (wraps and self._headlines(element)))
+        A class of text alone is an article that was published many times.
+        """
+        tag = block.element.tag
+        is_label = tag in HEADINGS and not (tag == "h1" and self._story[block.element])
+        for_prose = _STORIES_FOR_HEADING if is_label else _STORIES_FOR_PROSE
+        needed = for_prose if tag in PROSE else _STORIES_FOR_BOX, _STORIES_FOR_PROSE
+        return any(
+            member and member.class_id in self._tag_classes and member.stories >= stories
+            for member, stories in zip(map(self._members.get, block.tokens), needed)
+        )
+
+    def _is_headline(self, block: Block) -> bool:
+        return block.element.tag == "h1" and block not in self._fixed
+
+    def _may_open(self, block: Block) -> bool:
+        return block.own_chars >= _MIN_OPENING_CHARS and not self._is_stale(block.element)
+
+    def _is_stale(self, element: Element) -> bool:
+        member = self._members.get(element.role)
+        return member is not None and member.fresh_chars < _MIN_FRESH_SHARE * member.chars
+
+    def _repeats(self, element: Element) -> bool:
+        member = self._members.get(element.role)
+        return self._copies[element.role] > 2 or (member is not None and member.repeats)
+
+    def _heading_of(self, element: Element) -> Block | None:
+        first = self._page.blocks[element.start] if element.block_count > 1 else None
+        return first if first and first.own_chars and first.element.tag in HEADINGS else None
+
+    def _is_labelled(self, element: Element) -> bool:
+        """Whether the template heads this box with the same words on every page."""
+        return self._heading_of(element) in self._fixed and not self._headlines(element)
+
+    def _is_record(self, element: Element) -> bool:
+        """One of a list, such as of comments. A section of an article has a heading of its own."""
+        is_item = element.tag in ("div", "article", "li") and element.block_count > 1
+        return is_item and self._repeats(element) and not self._heading_of(element)
 
     def _is_container(self, element: Element) -> bool:
         """Whether the element is a part of the page, and not just a step in a flow of text."""
@@ -156,34 +184,34 @@ class _Slots:
         is_paragraph = not element.names and element.block_count < 2
         return not (element.tag in PROSE or is_paragraph or self._repeats(element))
 
-    def _is_item(self, element: Element) -> bool:
-        """One of a list, such as of comments. With several blocks it is a record."""
-        is_box = element.tag in ("div", "article") or (element.tag == "li" and element.names)
-        return bool(is_box) and self._repeats(element)
-
-    def _repeats(self, element: Element) -> bool:
-        member = self._members.get(element.role)
-        return self._copies[element.role] > 2 or (member is not None and member.repeats)
+    def _is_furniture(self, element: Element) -> bool:
+        """Layouts also put such names, or a form, around a whole page."""
+        if not element.is_furniture:
+            return False
+        holds_main = self._main_blocks(element) and not self._main[element.parent]
+        is_large = 2 * self._own_chars(element) > self._own_chars(self._page.elements[0])
+        wraps = element.tag == "article" or (is_large and element.tag in ("div", "form", "section"))
+        return not (holds_main or (wraps and self._headlines(element)))
 
     def _is_aside(self, element: Element, lead: Element) -> bool:
         """Whether an element within the article's extent is no part of the article."""
-        chars, member = self._chars(element), self._members.get(element.role)
-        is_list = self._container[element] is element and 2 * self._item_chars(element) > chars
-        is_record = self._record[element] and not self._record[lead]
+        in_other_box = self._box[element].role != self._box[lead].role
+        lead_is_listed = self._record[lead] is not self._record[self._container[lead]]
+        is_record = self._record[element] is element and in_other_box
+        is_apart = self._container[element] is not self._container[lead]
         may_be_menu = element.tag not in PROSE or element.tag in ("ul", "ol")
-        is_menu = may_be_menu and self._own_chars(element) < _MIN_OWN_SHARE * chars
-        is_boxed = element.tag in ("div", "p") and self._box[element].role != self._box[lead].role
-        rotates = is_boxed and member and member.fresh_chars < _MIN_FRESH_SHARE * member.chars
-        return bool(self._furniture[element] or is_list or is_record or is_menu or rotates)
+        return bool(
+            self._furniture[element]
+            or (is_record and (is_apart or not lead_is_listed))
+            or (may_be_menu and self._own_chars(element) < _MIN_OWN_SHARE * self._chars(element))
+            or (in_other_box and element.tag in ("div", "p") and self._is_stale(element))
+            or (element.start > lead.start and self._is_labelled(element))
+        )
 
-    def _summed(self, value: Callable[[Block], int]) -> Callable[..., int]:
-        """A function that sums `value` over an element's blocks, or over those before `end`."""
+    def _summed(self, value: Callable[[Block], int]) -> Callable[[Element], int]:
+        """A function that sums `value` over the blocks of an element."""
         before = list(accumulate(map(value, self._page.blocks), initial=0))
-
-        def total(element: Element, end: int | None = None) -> int:
-            return before[element.end if end is None else end] - before[element.start]
-
-        return total
+        return lambda element: before[element.end] - before[element.start]
 
     def _nearest(self, holds: Callable[[Element], bool]) -> dict[Element | None, Element | None]:
         """For each element, the closest of itself and its ancestors for which the test holds."""

@@ -33,6 +33,9 @@ LAYOUTS = {
     "split": """<form><div class="page has-sidebar"><div class="top"><h1>{title}</h1></div>
         <div class="text">{paragraphs}</div><div class="below">{comments}</div>
         <div class="sidebar">{teaser}</div></div></form>""",
+    "sectioned": """<div class="r"><h1>The Site</h1>{menu}</div><div class="r"><div class="s1">
+        <h1>{title}</h1>{sections}<div class="s2"><h3>Letters</h3><p>{teaser}</p></div></div></div>
+        <div class="r">{notice}</div>""",
     "table": """<table><tr><td>{menu}<td><b>{title}</b><br>{lines}
         <td>{advert}<br>{notice}</table>""",
 }
@@ -42,6 +45,9 @@ def page(layout, number, story=None):
     """A page's HTML and its article. Comments can be far longer than the article."""
     seed = 100 * (number if story is None else story)
     title, *blocks = [prose(seed, 5), *(prose(seed + n, 40) for n in range(1, 2 + seed // 100 % 5))]
+    sections = "".join(f'<div class="s"><h2>{block[:9]}</h2>{block}</div>' for block in blocks)
+    if layout == "sectioned":
+        blocks = [text for block in blocks for text in (block[:9].strip(), block)]
     comment = '<div class="c"><div class="n">{}</div><p>{}</p></div>'
     html = LAYOUTS[layout].format(
         menu=MENU,
@@ -49,6 +55,7 @@ def page(layout, number, story=None):
         title=title,
         name=prose(-number, 2),
         paragraphs="".join(f"<p>{block}</p>" for block in blocks),
+        sections=sections,
         lines="<br><br>".join(blocks),
         advert=prose(f"advert {number % 3}", 30),
         teaser=prose(f"teaser {number}", 25),
