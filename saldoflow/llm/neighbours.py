@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from saldoflow.llm.batches import equal_runs
 from saldoflow.llm.hilbert import ShiftedCurves, fit_curves
+from saldoflow.llm.tables import uniform_draw
 from saldoflow.llm.vectors import (
     MATCH_SCHEMA,
     VectorBlock,
@@ -108,7 +109,10 @@ def nearest_neighbours(
 
 def _draw(rows: DataFrame, count: int) -> VectorBlock:
     """At most `count` rows, chosen by their ids' hashes. No other vectors leave their task."""
-    ids = rows.select("id").orderBy(F.xxhash64("id")).limit(count)
+    draw = uniform_draw("id")
+    # The filter leaves a few times `count` rows, so the task that keeps the lowest sees no more.
+    likely = rows.select("id").where(draw * rows.count() <= 2 * count + 100)
+    ids = likely.orderBy(draw, "id").limit(count)
     return VectorBlock.of(rows.join(F.broadcast(ids), "id").toArrow().sort_by("id"))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldoflow.llm.tables import packed
+from saldoflow.llm.tables import packed, uniform_draw
 from saldoflow.scaling.ordered import scan
 
 
@@ -34,8 +34,8 @@ def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
 
     def winner(key_hash: Column) -> Column:
         def draw(shard: Column) -> Column:
-            uniform = (F.shiftrightunsigned(F.xxhash64(key_hash, shard.id), 12) + 0.5) / 2.0**52
-            return F.struct((-shard.weight / F.log(uniform)).alias("draw"), shard.id.alias("id"))
+            weighted = -shard.weight / F.log(uniform_draw(key_hash, shard.id))
+            return F.struct(weighted.alias("draw"), shard.id.alias("id"))
 
         return F.array_max(F.transform(shards, draw)).id
 

@@ -16,6 +16,11 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def uniform_draw(*keys: Column | str) -> Column:
+    """A number strictly between 0 and 1 that looks random, but depends on the keys alone."""
+    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2.0**52
+
+
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The named columns beside `row`, a struct of all the old ones, so that no name can clash."""
     return rows.select(

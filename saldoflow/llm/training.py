@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldoflow.llm.tables import uniform_draw
 from saldoflow.scaling.combine import lookup
 from saldoflow.scaling.scratch import materialize
 
@@ -35,7 +36,7 @@ def sample_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataF
 
     # A uniform draw times the size of its class is about its rank within that class.
     size = F.create_map(*(F.lit(value) for row in classes for value in row))[F.col("label")]
-    rank = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 * (size if classes else 0)
+    rank = uniform_draw("doc_id") * (size if classes else 0)
     share = max_examples / max(len(classes), 1)
     drawn = labelled.where(rank <= share).orderBy(rank, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
