@@ -21,16 +21,17 @@ _ORDINARY_TEXT = r"\A[\x20-\x{D7FF}]*+\z"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#xD;"}
 
 
-def permitted_text(text: Column) -> Column:
-    """The text without the characters that XML 1.0 forbids."""
-    cleaned = F.regexp_replace(text, _FORBIDDEN_IN_XML, "")
-    return F.when(text.rlike(_ORDINARY_TEXT), text).otherwise(cleaned)
+# These two build SQL, which reaches Spark in one call where a column takes dozens.
+def _permitted(column: str) -> str:
+    """The column's text without the characters that XML 1.0 forbids."""
+    cleaned = f"regexp_replace({column}, r'{_FORBIDDEN_IN_XML}', '')"
+    return f"if({column} RLIKE r'{_ORDINARY_TEXT}', {column}, {cleaned})"
 
 
-def escape(text: Column) -> Column:
+def _escaped(text: str) -> str:
     """The text as element content."""
     for character, entity in _ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
+        text = f"replace({text}, '{character}', '{entity}')"
     return text
 
 
@@ -62,11 +63,12 @@ class Leaf:
     attributes: Mapping[str, str] = field(default_factory=dict)
 
     def texts(self) -> list[Column]:
-        return [(self.notation or permitted_text)(F.col(self.column))]
+        if self.notation:
+            return [self.notation(F.col(self.column))]
+        return [F.expr(_permitted(self.column))]
 
     def parts(self) -> list[Column | str]:
-        (text,) = self.texts()
-        content = text if self.notation else escape(text)
+        content = self.texts()[0] if self.notation else F.expr(_escaped(_permitted(self.column)))
         parts = [start_tag(self.name, self.attributes), content, f"</{self.name}>"]
         return [F.coalesce(_concat(parts), F.lit(""))] if self.optional else parts
 

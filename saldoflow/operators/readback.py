@@ -31,14 +31,11 @@ def read_documents_back(pieces: DataFrame) -> DataFrame:
         "statement_no",
         *(element.parse(F.col("xml")).alias(name) for name, element in sections.items()),
     )
-    values = parsed.select(
-        "statement_no",
-        *(
-            element.values(F.col(name))[column].alias(column)
-            for name, element in sections.items()
-            for column in _WANTED[element]
-        ),
-    )
+    leaves = []
+    for name, element in sections.items():
+        found = element.values(F.col(name))
+        leaves += [found[column].alias(column) for column in _WANTED[element]]
+    values = parsed.select("statement_no", *leaves)
 
     line_no = F.col("line_no").try_cast("bigint")
     amount = F.col("amount").try_cast(_FILED_MONEY)

@@ -75,11 +75,11 @@ def find_malformed_rows(rows: DataFrame, layout: FileLayout, lineage: Sequence[s
         .when(F.size("fields") != len(layout.fields), "field_count")
         .otherwise("too_wide")
     )
-    too_wide = [
-        F.when(F.length(F.get("fields", index)) > item.width, item.column)
+    too_wide = ", ".join(
+        f"if(length(get(fields, {index})) > {item.width}, '{item.column}', NULL)"
         for index, item in enumerate(layout.fields)
-    ]
-    wide_columns = F.when(F.col("reason") == "too_wide", F.array_compact(F.array(*too_wide)))
+    )
+    wide_columns = F.expr(f"if(reason = 'too_wide', array_compact(array({too_wide})), NULL)")
     return (
         rows.where(is_faulty(layout))
         .withColumn("fields", F.split("raw_row", "\t"))
