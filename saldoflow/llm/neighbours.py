@@ -6,8 +6,8 @@ nearest within a block, and the findings are merged and ranked again.
 
 How wide a window must be depends on the data, so it is measured: a few queries are answered by
 brute force, and the window is made to reach the wanted share of their true neighbours. Clustered
-vectors get narrow windows. Vectors without any structure get wide ones, and then cost about as
-much as brute force, as they do with any index.
+vectors get narrow windows. Vectors without any structure get wide ones, and then the search
+saves nothing over brute force.
 """
 
 from __future__ import annotations

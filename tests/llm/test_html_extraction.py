@@ -99,6 +99,16 @@ def test_an_article_that_is_published_many_times_is_no_template(spark):
     assert_extracts(spark, third + all_alike)
 
 
+def test_a_class_without_a_steady_order_still_marks_its_text_as_the_templates(spark):
+    def case(number):
+        article = [prose(number, 5), prose(number + 100)]
+        parts = [f"<p>{article[1]}</p>", '<p class="x">Call us.</p>', "<h3>Our promise</h3>"]
+        html = f"<div><h1>{article[0]}</h1>{''.join(parts[:: (-1) ** number])}</div>"
+        return number, "http://a.example/", html, "\n".join(article)
+
+    assert_extracts(spark, [case(number) for number in range(20)])
+
+
 def test_odd_rows(spark):
     long = [prose(n, 20) for n in range(15_000)]
     cases = [
