@@ -4,7 +4,7 @@ import pytest
 
 from saldoflow import schemas
 from saldoflow.cli import main
-from tests.examples import ACCOUNT, ENTITY, header, line
+from tests.examples import ACCOUNT, ENTITY, header, line, received
 from tests.support import file_bytes, rows_of, write_dataset
 
 
@@ -44,6 +44,34 @@ def test_from_two_files_to_a_document_and_a_report(spark, tmp_path, capsys):
     assert sorted(rows_of(report.select("row_no", "line_no"))) == [(1, 1), (2, 2)]
 
 
+def test_staged_tables_are_loaded_retried_and_corrected(spark, tmp_path):
+    def stage(delivery_id, accounts):
+        tables = {
+            schemas.ENTITIES: [tuple(ENTITY.values())],
+            schemas.ACCOUNTS: [(account, "0001") for account in accounts],
+            schemas.CURRENCIES: [(None, "PLN", None)],
+            schemas.DELIVERIES: [(delivery_id, received(delivery_id), "u", "h")],
+            schemas.RAW_HEADERS: [(delivery_id, *header("A"))],
+            schemas.RAW_LINES: [(delivery_id, *line("A"))],
+        }
+        write_dataset(tmp_path, tables)
+
+    def run(*commands):
+        for command in commands:
+            main(f"{command} --warehouse @store".replace("@", f"{tmp_path}/").split())
+
+    stage(1, ["PL1"])
+    run("load-master --tables @", "load --tables @")
+    stage(1, [ACCOUNT])
+    run("register-master --tables @", "load --retry --tables @ --save @history")
+    assert spark.read.parquet(str(tmp_path / "history")).first().status == "cured"
+
+    stage(2, [])
+    run("merge --tables @", "file-corrections --save @corrections")
+    pieces = spark.read.parquet(str(tmp_path / "corrections"))
+    assert rows_of(pieces.groupBy("statement_no", "delivery_id").count()) == [("A", 2, 8)]
+
+
 def test_a_plan_saves_its_whole_result(spark, sample_dir, tmp_path):
     main(["plan", "control_totals", "--tables", sample_dir, "--save", str(tmp_path / "totals")])
     statements = spark.read.parquet(f"{sample_dir}/ledger_statements.parquet")
