@@ -40,8 +40,18 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _short_lived.reset(outer)
-        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for folder in made:
+            _remove(spark, folder)
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -53,3 +63,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

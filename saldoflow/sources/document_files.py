@@ -8,11 +8,11 @@ from functools import partial
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldoflow.operators import document_layout as layout
-from saldoflow.scaling.scratch import materialize, scratch_folder
+from saldoflow.scaling.scratch import materialize, short_lived_folder
 from saldoflow.sources.folders import Folder, TaskFolder, qualify, write_files
 from saldoflow.sources.records import read_records
 
@@ -35,11 +35,27 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
     """
     spark = pieces.sparkSession
     folder = qualify(spark, folder)
-    parts_folder = qualify(spark, scratch_folder(spark, "document-parts"))
     Folder(spark, folder).create()
+    with short_lived_folder(spark, "document-parts") as scratch:
+        parts_folder = qualify(spark, scratch)
+        written = materialize(_write_parts(pieces, folder, parts_folder), "written-parts")
+        in_parts = written.where("is_last AND part_no > 1").select(_file_name(), "part_no")
+        if not in_parts.isEmpty():
+            join_parts = partial(_join_parts, source=parts_folder, target=folder)
+            spread = in_parts.repartition(spark.sparkContext.defaultParallelism)
+            materialize(spread.mapInArrow(join_parts, in_parts.schema), "joined-parts")
+    sizes = written.groupBy("statement_no").agg(F.sum("file_size").alias("file_size"))
+    return sizes.withColumn("path", F.concat_ws("/", F.lit(folder), _file_name()))
+
 
+def _file_name() -> Column:
     name = F.concat(F.lit(_NAME_START), F.url_encode("statement_no"), F.lit(_NAME_END))
-    is_whole = F.expr("part_no = 1 AND is_last")
+    return name.alias("file_name")
+
+
+def _write_parts(pieces: DataFrame, folder: str, parts_folder: str) -> DataFrame:
+    """A document of one part goes straight to its file, and the parts of any other go aside."""
+    name, is_whole = _file_name(), F.expr("part_no = 1 AND is_last")
     parts = _into_parts(pieces).select(
         "statement_no",
         "part_no",
@@ -48,15 +64,7 @@ def write_documents(pieces: DataFrame, folder: str) -> DataFrame:
         F.when(is_whole, name).otherwise(F.concat_ws("/", name, "part_no")).alias("file_name"),
         F.col("xml").cast("binary").alias("content"),
     )
-    written = materialize(write_files(parts), "written-parts")
-
-    in_parts = written.where("is_last AND part_no > 1").select(name.alias("file_name"), "part_no")
-    if not in_parts.isEmpty():
-        join_parts = partial(_join_parts, source=parts_folder, target=folder)
-        spread = in_parts.repartition(spark.sparkContext.defaultParallelism)
-        materialize(spread.mapInArrow(join_parts, in_parts.schema), "joined-parts")
-    sizes = written.groupBy("statement_no").agg(F.sum("file_size").alias("file_size"))
-    return sizes.withColumn("path", F.concat_ws("/", F.lit(folder), name))
+    return write_files(parts)
 
 
 def _into_parts(pieces: DataFrame) -> DataFrame:

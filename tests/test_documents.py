@@ -18,6 +18,7 @@ from saldoflow.operators.readback import read_documents_back
 from saldoflow.operators.reports import credit_totals, debit_totals, line_counts, sort_report
 from saldoflow.operators.requests import statement_report
 from saldoflow.operators.rules import DateRules, check_line_in_period
+from saldoflow.scaling.scratch import scratch_folder
 from saldoflow.sources import document_files, records
 from saldoflow.sources.dataset import Dataset
 from saldoflow.sources.warehouse import Warehouse
@@ -172,6 +173,8 @@ def test_documents_of_many_parts_are_written_whole_and_replaced(
     paths = {row.statement_no: Path(row.path.removeprefix("file:")) for row in manifest.collect()}
     assert {number: path.read_bytes().decode() for number, path in paths.items()} == expected
     assert sorted(folder.iterdir()) == sorted(paths.values())
+    scratch = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    assert list(scratch.glob("joined-parts-*")) and not list(scratch.glob("document-parts-*"))
     assert all(ElementTree.parse(path).getroot()[0][2].text == "2" for path in paths.values())
     assert_same_rows(manifest.drop("path"), rows_of(read_documents_back(pieces)))
 
