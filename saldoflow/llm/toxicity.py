@@ -32,7 +32,7 @@ _STEPS, _SPARSITY, _HALF_VIEW_WEIGHT = 600, 0.5, 0.5
 
 @dataclass(frozen=True)
 class Features:
-    """A text's counts of `terms`, its votes and hits, and its length; counts are logged."""
+    """A text's votes, and the logarithms of its term counts, voters' hits and length."""
 
     terms: Sequence[str]
     voters: Sequence[Voter]

@@ -50,9 +50,8 @@ def test_every_stretch_of_the_stream_has_the_target_proportions(spark):
     docs = spark.range(6000).selectExpr(
         "id AS doc_id", "'two words' AS text", "elt(int(id % 4) + 1, 'a', 'a', 'b', 'c') AS source"
     )
-    sized, weights = mixing.word_sizes(docs), table(
-        spark, "source string, weight int", [("a", 1), ("b", 3)]
-    )
+    sized = mixing.word_sizes(docs)
+    weights = table(spark, "source string, weight int", [("a", 1), ("b", 3)])
     first, again, other = (
         mixing.mixed_stream(docs, mixing.plan_mix(some, weights, 0.5, 2, seed)).collect()
         for some, seed in ((sized, 0), (sized.repartition(7), 0), (sized, 1))
