@@ -24,7 +24,10 @@ def map_texts(
     """One value per text, which `work` computes for about `run_bytes` of whole texts at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[run]) for run in text_runs(texts, run_bytes)])
+        values = pa.concat_arrays([work(texts[run]) for run in text_runs(texts, run_bytes)])
+        # A worker outlives its task, and would otherwise sit on the buffers that Arrow has freed.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(apply, result_type)(whole_text(text))
 
