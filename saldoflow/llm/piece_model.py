@@ -11,7 +11,7 @@ import numpy as np
 # Piece types, model types and field numbers of the public model format.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
-_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _TYPE = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -31,6 +31,7 @@ class PieceModel:
     dummy_prefix: bool
     squeeze_spaces: bool
     unknown_surface: str
+    character_map: bytes
 
     @property
     def unknown_id(self) -> int:
@@ -41,9 +42,9 @@ def parse_model(content: bytes) -> PieceModel:
     """Read a unigram or BPE model. One that could not be applied faithfully is refused."""
     parts = list(_fields(content))
     entries = [dict(_fields(part)) for number, part in parts if number == _PIECE]
-    trainer, normalizer = (
+    trainer, normalizer, denormalizer = (
         dict(_fields(b"".join(part for number, part in parts if number == wanted)))
-        for wanted in (_TRAINER, _NORMALIZER)
+        for wanted in (_TRAINER, _NORMALIZER, _DENORMALIZER)
     )
     model = PieceModel(
         pieces=[entry[_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries],
@@ -54,10 +55,11 @@ def parse_model(content: bytes) -> PieceModel:
         dummy_prefix=bool(normalizer.get(_DUMMY_PREFIX, True)),
         squeeze_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
         unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),
+        character_map=normalizer.get(_CHARACTER_MAP, b""),
     )
     unsupported = {
         "whole words or characters": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
-        "a character normalisation table": normalizer.get(_CHARACTER_MAP),
+        "a table that rewrites decoded text": denormalizer.get(_CHARACTER_MAP),
         "trailing space marks": trainer.get(_SPACE_AS_SUFFIX),
         "unescaped spaces": not normalizer.get(_ESCAPE_SPACES, True),
         "user-defined or unused pieces": set(model.types) - {NORMAL, UNKNOWN, CONTROL, BYTE},

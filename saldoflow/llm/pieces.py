@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from saldoflow.llm.batches import map_texts, offsets_of, runs, text_bytes, texts_from
 from saldoflow.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel, parse_model
+from saldoflow.llm.piece_normalizer import CharacterMap
 from saldoflow.llm.piece_viterbi import Segmenter, code_points
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -41,6 +42,7 @@ class PieceTokenizer:
 
     def __init__(self, model: PieceModel) -> None:
         self._model, self._segmenter = model, Segmenter(model)
+        self._characters = CharacterMap(model.character_map) if model.character_map else None
         surfaces = [piece.encode() for piece in model.pieces]
         surfaces[model.unknown_id] = model.unknown_surface.encode()
         self._byte_ids = np.full(256, model.unknown_id, np.int32)
@@ -48,6 +50,7 @@ class PieceTokenizer:
             surfaces[id_] = bytes([int(model.pieces[id_].strip("<>"), 16)])
             self._byte_ids[ord(surfaces[id_])] = id_
         self._surfaces = pc.if_else(model.types == CONTROL, b"", pa.array(surfaces))
+        self._is_visible = (model.types != CONTROL) & [piece != " " for piece in model.pieces]
 
     def encode(self, text: Column) -> Column:
         """The piece ids of each whole text, without start or end marks. Null gives none."""
@@ -69,7 +72,8 @@ class PieceTokenizer:
         """A struct of `ids`, as `encode` gives them, and the text `decoded` from them.
 
         The text comes back unchanged unless the model loses something. Every model reads a literal
-        space mark as a space; some squeeze spaces, or have no bytes for unknown characters.
+        space mark as a space; some squeeze spaces, normalise characters, or have no bytes for
+        unknown ones.
         """
 
         def both(texts: pa.Array) -> pa.Array:
@@ -97,12 +101,14 @@ class PieceTokenizer:
         )
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string())
+        is_empty = pc.equal(texts, "")
+        texts = (self._characters.apply(texts) if self._characters else texts).cast(pa.string())
         if self._model.squeeze_spaces:
             texts = pc.replace_substring_regex(pc.ascii_ltrim(texts, " "), "  +", " ")
             texts = pc.utf8_rtrim(texts, " " + SPACE_MARK)
+            is_empty = pc.equal(texts, "")
         if self._model.dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+            texts = pc.if_else(is_empty, "", pc.binary_join_element_wise("", texts, " "))
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -128,8 +134,13 @@ class PieceTokenizer:
         model = self._model
         ids = flat.fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(model.types)), ids, model.unknown_id)
-        data, piece_starts = text_bytes(self._surfaces.take(ids))
-        text_starts = piece_starts[offsets_of(sizes)]
+        surfaces, first_ids = self._surfaces.take(ids), offsets_of(sizes)
+        if model.squeeze_spaces:
+            # Lone spaces ahead of a text's first visible piece are left out.
+            seen = offsets_of(self._is_visible[ids])
+            surfaces = pc.if_else(seen[1:] == seen[first_ids[:-1]].repeat(sizes), b"", surfaces)
+        data, piece_starts = text_bytes(surfaces)
+        text_starts = piece_starts[first_ids]
         content = texts_from(data, text_starts).view(pa.large_binary())
         if model.dummy_prefix or model.squeeze_spaces:
             # The space that encoding put in front goes, unless it is spelled as a byte.

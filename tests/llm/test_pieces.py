@@ -3,14 +3,15 @@
 import os
 import random
 import struct
+import unicodedata
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from saldoflow.llm import plans
+from saldoflow.llm import piece_normalizer, plans
 from saldoflow.llm.piece_model import parse_model
 from saldoflow.llm.pieces import DEFAULT_MODEL, PieceTokenizer, load_tokenizer
 from tests.llm.corpus import documents, table, with_clashing_columns
@@ -82,6 +83,28 @@ def test_a_unigram_model_takes_the_path_with_the_best_score():
     )
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("kind", ["unigram", "bpe"])
+def test_a_normalisation_table_is_applied_as_the_library_does(monkeypatch, rule, kind):
+    monkeypatch.setattr(piece_normalizer, "_PLACES_PER_STEP", 1000)
+    vocabularies = {
+        "unigram": unigram_model(dict.fromkeys(["▁", "▁a", "fi", *"aAeéfi1각"], -1)),
+        "bpe": Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes(),
+    }
+    # Settings that are appended to a model file take the place of its own.
+    model = vocabularies[kind] + SentencePieceNormalizer(rule_name=rule).serialized_model_proto()
+    tokenizer = PieceTokenizer(parse_model(model))
+    library = SentencePieceProcessor(model_proto=model)
+
+    rng = random.Random(4)
+    letters = "aAe  ▁\0\x01\t\n\xa0\u200b\u3000ﬁＡ①¨ｶﾞ㍿📦" + unicodedata.normalize("NFD", "ệ각é")
+    mixed = ["".join(rng.choices(letters, k=rng.randint(0, 30))) for _ in range(3000)]
+    alone = [chr(code) for code in (*range(0x3400), *range(0xF900, 0x10000))]
+    decomposed = unicodedata.normalize("NFD", "".join(alone) + "각 한국어")
+    for texts in ([*mixed, *alone, decomposed], [""], ["plain"], ["e", "\u0301"]):
+        assert_agree(tokenizer, library, texts)
+
+
 def test_a_model_that_cannot_be_applied_faithfully_is_refused():
     with pytest.raises(ValueError, match="pieces that span words"):
         parse_model(unigram_model({"a▁b": -1}))
