@@ -13,6 +13,7 @@ from saldoflow.operators.promotion import promote_statements
 from saldoflow.operators.rules import DateRules
 from saldoflow.operators.validation import validate_deliveries
 from saldoflow.scaling.combine import lookup
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import STORED_LINES, STORED_STATEMENTS, Table
 from saldoflow.sources.warehouse import ConcurrentWriteError, Warehouse
 
@@ -39,7 +40,7 @@ class Backfill:
         if self.warehouse.is_committed(self.name):
             return
         with self.warehouse.begin(self.name) as batch:
-            verdicts = validate_deliveries(staged, master, dates)
+            verdicts = materialize(validate_deliveries(staged, master, dates), "verdicts")
             outcomes = promote_statements(staged, verdicts, read_ledger(self.warehouse).statements)
             entries = ledger_entries(outcomes, staged.lines)
             months = staged.deliveries.selectExpr("delivery_id", BATCH_MONTH)

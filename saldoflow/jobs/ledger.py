@@ -83,7 +83,7 @@ def append_ledger(
     if warehouse.is_committed(batch_name):
         return
     with warehouse.begin(batch_name) as batch:
-        verdicts = validate_deliveries(staged, master, dates)
+        verdicts = materialize(validate_deliveries(staged, master, dates), "verdicts")
         outcomes = promotion.promote_statements(staged, verdicts, read_ledger(warehouse).statements)
         batch.append_all(ledger_entries(outcomes, staged.lines))
 
@@ -96,7 +96,7 @@ def merge_corrected_statements(
     A replacement is marked for a correction filing. A version that is no later than the stored
     one is passed over, so merging again changes nothing.
     """
-    verdicts = validate_deliveries(staged, master, dates)
+    verdicts = materialize(validate_deliveries(staged, master, dates), "verdicts")
     _merge(warehouse, promotion.check_statements(staged, verdicts), staged.lines)
 
 
@@ -104,7 +104,8 @@ def merge_month_by_month(
     warehouse: Warehouse, staged: Staged, master: MasterData, dates: DateRules = DateRules()
 ) -> None:
     """Reach the same ledger in one commit per month of receipt, oldest first."""
-    checked = promotion.check_statements(staged, validate_deliveries(staged, master, dates))
+    verdicts = materialize(validate_deliveries(staged, master, dates), "verdicts")
+    checked = promotion.check_statements(staged, verdicts)
     checked = materialize(checked.selectExpr("*", BATCH_MONTH), "candidates")
     months = staged.deliveries.selectExpr("delivery_id", BATCH_MONTH)
     # Sorted by month, so that each merge skips the other months' lines.

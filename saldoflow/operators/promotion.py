@@ -14,7 +14,7 @@ from saldoflow.functions.keys import folded, or_empty
 from saldoflow.model import Ledger, Staged
 from saldoflow.operators.conversion import type_headers, type_lines
 from saldoflow.operators.line_blocks import line_blocks
-from saldoflow.scaling.combine import lookup, matching
+from saldoflow.scaling.combine import lookup, matching, sift
 from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import LEDGER_STATEMENTS, STAGED_STATEMENT_KEY
 
@@ -64,14 +64,19 @@ def promote_statements(staged: Staged, verdicts: DataFrame, stored: DataFrame) -
 
 
 def check_statements(staged: Staged, verdicts: DataFrame) -> DataFrame:
-    """The typed headers of accepted deliveries, each with a `fault` of its own or null."""
+    """The typed headers of accepted deliveries, each with a `fault` of its own or null.
+
+    Lines of rejected deliveries are sifted out before they are typed. That reads `verdicts` a
+    second time, so store them first.
+    """
     accepted = verdicts.where("status = 'accepted'").select("delivery_id", "received_at")
+    lines = sift(staged.lines, accepted, ["delivery_id"])
     is_readable = F.col("complete") & F.col("lines_complete")
     repeats_a_number = F.col("line_numbers") < F.col("line_count")
     fault = F.when(~is_readable, BAD_VALUE).when(repeats_a_number, REPEATED_LINE)
     return (
         lookup(type_headers(staged.headers), accepted, ["delivery_id"])
-        .join(_summarise_lines(staged.lines), STAGED_STATEMENT_KEY)
+        .join(_summarise_lines(lines), STAGED_STATEMENT_KEY)
         .select(*_HEADER_COLUMNS, fault.alias("fault"), "line_count", "net_amount")
     )
 

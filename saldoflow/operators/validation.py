@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from saldoflow.model import MasterData, Staged
 from saldoflow.operators import rules
 from saldoflow.operators.rules import DateRules
-from saldoflow.scaling.combine import union_all
 
 LAST_HEADER_RULE = 7
 
@@ -32,7 +31,7 @@ class Rule(NamedTuple):
 
 
 NOT_EMPTY = Rule(1, "file has no rows", "true", ["delivery_id"], subject="''")
-UNIQUE_STATEMENT = Rule(2, "statement number repeated", "true", ["statement_no", "header_count"])
+UNIQUE_STATEMENT = Rule(2, "statement number repeated", "true", ["statement_no"])
 HEADER_ROW_RULES = (
     Rule(
         3,
@@ -66,10 +65,11 @@ CROSS_FILE_RULES = (
     Rule(9, "line without header", "NOT has_header", ["statement_no"], copies="line_count"),
     Rule(10, "date outside the period", "is_outside", ["statement_no", "op_date"]),
 )
-RULES = (NOT_EMPTY, UNIQUE_STATEMENT, *HEADER_ROW_RULES, *CROSS_FILE_RULES)
+HEADER_RULES = (NOT_EMPTY, UNIQUE_STATEMENT, *HEADER_ROW_RULES)
+RULES = (*HEADER_RULES, *CROSS_FILE_RULES)
 
-# An unknown currency or account counts once, however many headers carry it.
-_COUNTED_PER_VALUE = (6, 7)
+# An empty file, a repeated number and an unknown currency or account each count once.
+_COUNTED_ONCE = (1, 2, 6, 7)
 
 
 def rule_stage(rule_no: Column) -> Column:
@@ -89,20 +89,25 @@ def validate_headers(
     master: MasterData,
     dates: DateRules = DateRules(),
 ) -> DataFrame:
-    """The violations of rules 1 to 7, which need only the header file."""
+    """The violations of rules 1 to 7, from one pass over the headers and one aggregation.
+
+    Every header is counted under rules 1 and 2, and the counts decide whether those are broken.
+    """
     described = rules.describe_headers(headers, deliveries, master, dates)
-    copies = F.when(F.col("rule_no").isin(*_COUNTED_PER_VALUE), 1).otherwise(F.sum("copies"))
-    row_violations = (
-        _violations(described, HEADER_ROW_RULES)
-        .groupBy("delivery_id", "rule_no", "subject", "detail")
-        .agg(copies.alias("copies"))
+    suspects = _violations(described, HEADER_RULES).union(
+        _violations(deliveries, [NOT_EMPTY._replace(copies="0")])
     )
-    return union_all(
-        [
-            _violations(rules.check_not_empty(deliveries, headers), [NOT_EMPTY]),
-            _violations(rules.check_unique_statement(headers), [UNIQUE_STATEMENT]),
-            row_violations,
-        ]
+    rule_no, count = F.col("rule_no"), F.col("header_count")
+    is_repeat_rule = rule_no == UNIQUE_STATEMENT.number
+    is_broken = F.when(rule_no == NOT_EMPTY.number, count == 0).when(is_repeat_rule, count > 1)
+    quoted_count = F.when(is_repeat_rule, F.format_string('header_count "%d"', count))
+    return (
+        suspects.groupBy("delivery_id", "rule_no", "subject", "detail")
+        .agg(F.sum("copies").alias("header_count"))
+        .where(is_broken.otherwise(True))
+        .withColumn("detail", F.concat_ws(", ", "detail", quoted_count))
+        .withColumn("copies", F.when(rule_no.isin(*_COUNTED_ONCE), 1).otherwise(count))
+        .drop("header_count")
     )
 
 

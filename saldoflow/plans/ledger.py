@@ -14,6 +14,7 @@ from saldoflow.operators.reports import net_totals
 from saldoflow.operators.validation import validate_deliveries
 from saldoflow.plans.workspace import warehouse_with_ledger
 from saldoflow.scaling.combine import union_all
+from saldoflow.scaling.scratch import materialize
 from saldoflow.schemas import LEDGER_STATEMENTS, STATEMENT_OUTCOMES
 from saldoflow.sources.dataset import Dataset
 from saldoflow.sources.warehouse import Warehouse
@@ -132,5 +133,6 @@ def diff_resent_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each statement that was delivered again differs from the stored one, line by line."""
     data = Dataset(spark, data_dir)
     staged, stored = data.staged(), data.ledger()
-    checked = promotion.check_statements(staged, validate_deliveries(staged, data.master()))
+    verdicts = materialize(validate_deliveries(staged, data.master()), "verdicts")
+    checked = promotion.check_statements(staged, verdicts)
     return promotion.diff_resent_statements(checked, staged.lines, stored)

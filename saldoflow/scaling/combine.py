@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bound on the numbers that `sift` broadcasts.
+SIEVE_SLOTS = 1 << 22
+
 _KEY_HASH = "_key_hash"
 _COPIES_PER_STEP = 10_000
 
@@ -44,6 +47,17 @@ def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti").select(rows.columns)
 
 
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in `others`, and some more, found without shuffling the rows.
+
+    It spares costly work ahead of an exact join. Keys are hashed into a fixed number of slots, so
+    the more keys `others` has, the more rows pass in vain.
+    """
+    slot = F.pmod(F.xxhash64(*_as_common_types(rows, others, keys)), F.lit(SIEVE_SLOTS))
+    taken = others.select(slot.alias(_KEY_HASH)).distinct()
+    return rows.join(F.broadcast(taken), slot == F.col(_KEY_HASH), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -93,6 +93,14 @@ def test_keys_of_different_types_match_as_in_a_plain_join(spark, types):
     assert combine.missing_from(rows, table, ["key"]).count() == 3
 
 
+@pytest.mark.parametrize(("slots", "most"), [(1, 1000), (400, 400), (1 << 22, 101)])
+def test_a_sieve_of_any_size_keeps_every_match(spark, monkeypatch, slots, most):
+    monkeypatch.setattr(combine, "SIEVE_SLOTS", slots)
+    rows = spark.range(1000).selectExpr("int(id) AS id")
+    passed = [id_ for (id_,) in rows_of(combine.sift(rows, spark.range(0, 1000, 10), ["id"]))]
+    assert set(range(0, 1000, 10)) <= set(passed) and len(set(passed)) == len(passed) <= most
+
+
 def test_repeat_rows_shares_out_a_huge_count(spark):
     counts = [("one", 1), ("step", 10_000), ("huge", 200_001)]
     repeated = combine.repeat_rows(spark.createDataFrame(counts, "name string, n long"), "n")

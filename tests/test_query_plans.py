@@ -6,6 +6,7 @@ from io import StringIO
 
 import pytest
 
+from saldoflow.operators.promotion import check_statements
 from saldoflow.operators.requests import statement_report
 from saldoflow.plans.catalog import PLANS
 from saldoflow.sources.dataset import Dataset
@@ -60,6 +61,13 @@ def test_validation_reads_three_columns_of_the_lines_once(spark, sample_dir):
     assert scan["ReadSchema"] == "struct<delivery_id:bigint,statement_no:string,op_date:string>"
 
 
+def test_lines_are_sifted_before_they_are_typed(spark, sample_dir):
+    staged = Dataset(spark, sample_dir).staged()
+    plan = explain(check_statements(staged, staged.deliveries.selectExpr("*", "'accepted' status")))
+    steps = plan[plan.index("/raw_lines.parquet]") :]
+    assert steps.index("Join type: LeftSemi") < steps.index("RLIKE(amount")
+
+
 def test_the_header_report_reads_two_columns_of_the_lines_once(spark, sample_dir):
     (scan,) = scans_of(PLANS["header_report"](spark, sample_dir), "ledger_lines")
     assert scan["ReadSchema"] == "struct<statement_no:string,amount:decimal(19,4)>"
@@ -88,6 +96,7 @@ def test_files_are_decoded_once(spark, sample_dir, executed_plans, name):
         ("find_duplicate_payments", "ledger_statements"),
         ("compare_date_rule_modes", "raw_lines"),
         ("compare_date_rule_modes", "raw_headers"),
+        ("validate_headers", "raw_headers"),
     ],
 )
 def test_a_large_table_is_scanned_once(spark, sample_dir, executed_plans, name, table):
