@@ -9,7 +9,7 @@ from saldoflow import schemas
 from saldoflow.analytics import account_activity, amounts, intake_history, mentions, payments
 from saldoflow.model import Ledger, MasterData
 from saldoflow.operators import promotion, rules
-from saldoflow.operators.validation import validate_deliveries
+from saldoflow.operators.validation import validate_deliveries, validate_headers
 from tests import examples
 from tests.examples import ACCOUNT, ENTITY, header, line, received, staged
 from tests.support import assert_same_rows, frame
@@ -70,6 +70,23 @@ def test_each_unknown_currency_is_named_once(spark, delivery):
     assert_same_rows(unknown, [(1, "USD", 2), (1, "", 1)])
 
 
+def test_every_header_rule_quotes_and_counts_its_offenders(spark, delivery):
+    both = staged(spark, {1: ([], []), 2: ([], [])}).deliveries
+    future = 'created_date "20240412", date_from "never", date_to "2024-02-29"'
+    expected = [
+        (2, 1, "", 'delivery_id "2"', 1),
+        (1, 2, "A", 'statement_no "A", header_count "2"', 1),
+        (1, 3, "A", 'statement_no "A", date_from "2024-02-02", date_to "1.2.2024"', 1),
+        (1, 4, "B", 'statement_no "B", created_date "2024-01-31", date_from "2024-02-01"', 1),
+        (1, 5, "D", f'statement_no "D", {future}', 1),
+        (1, 6, "USD", 'currency "USD"', 1),
+        (1, 6, "", 'currency ""', 1),
+        (1, 7, ACCOUNT, f'account_no "{ACCOUNT}"', 1),
+    ]
+    master = examples.master(spark, accounts=["PL00"])
+    assert_same_rows(validate_headers(both, delivery.headers, master), expected)
+
+
 def test_a_transfer_is_matched_within_two_days_after_it_was_sent(spark):
     names = {"0001": "Alfa", "0002": "Beta"}
     entities = [(key, name, *list(ENTITY.values())[2:]) for key, name in names.items()]
