@@ -75,21 +75,24 @@ def nearest_neighbours(
     A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite
     value, or has another length than most vectors. Of rows that share an id, the vector that sorts
     first counts. Other columns are ignored, and an empty table gives an empty result.
+
+    `vectors` is read several times and never copied, so store it first if it is costly to compute.
     """
-    items = materialize(usable_vectors(vectors), "vectors")
+    items = usable_vectors(vectors)
     lengths = items.groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     has_length = F.size("vector") == (commonest.length if commonest else 0)
     items = items.where(has_length)
     asked = materialize(usable_vectors(queries).where(has_length), "queries")
-    if asked.isEmpty():
+    if not (query_count := asked.count()):
         return Search(best_matches(items.sparkSession.createDataFrame([], MATCH_SCHEMA), k), 0)
 
-    sample = _draw(items, settings.fit_rows).matrix
+    sample = _draw(items, commonest["count"], settings.fit_rows).matrix
     curves = fit_curves(sample, settings.curves, settings.axes, settings.seed)
     both = items.withColumn("is_item", F.lit(1)).union(asked.withColumn("is_item", F.lit(0)))
     places = _rank_along(both, curves)
-    reach = _measure_reach(items, _draw(asked, settings.probe_queries), places, k, settings.recall)
+    probes = _draw(asked, query_count, settings.probe_queries)
+    reach = _measure_reach(items, probes, places, k, settings.recall)
 
     around = F.when(F.col("is_item") == 1, 0).otherwise(reach)
     ends = F.greatest(F.col("place") - around, F.lit(0)), F.col("place") + around
@@ -107,11 +110,11 @@ def nearest_neighbours(
     return Search(best_matches(matches, k), reach)
 
 
-def _draw(rows: DataFrame, count: int) -> VectorBlock:
-    """At most `count` rows, chosen by their ids' hashes. No other vectors leave their task."""
+def _draw(rows: DataFrame, total: int, count: int) -> VectorBlock:
+    """At most `count` of `total` rows, by their ids' hashes. No other vectors leave their task."""
     draw = uniform_draw("id")
     # The filter leaves a few times `count` rows, so the task that keeps the lowest sees no more.
-    likely = rows.select("id").where(draw * rows.count() <= 2 * count + 100)
+    likely = rows.select("id").where(draw * total <= 2 * count + 100)
     ids = likely.orderBy(draw, "id").limit(count)
     return VectorBlock.of(rows.join(F.broadcast(ids), "id").toArrow().sort_by("id"))
 

@@ -10,18 +10,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saldoflow.scaling.scratch import materialize
+
 MATCH_SCHEMA = "query_id long, vec_id long, score double"
 _VALUES_PER_STEP = 1 << 20
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """`id`, `vector` from `vec_id`, `embedding`, once per id, if finite and not zero."""
-    finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return (
-        rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-        .groupBy(F.col("vec_id").cast("long").alias("id"))
-        .agg(F.min("embedding").alias("vector"))
-    )
+    """`id`, `vector` from `vec_id`, `embedding`, once per id, if finite and not zero.
+
+    Repeated ids are found from the id column alone, and only their vectors are shuffled.
+    """
+    rows = rows.selectExpr("bigint(vec_id) AS id", "embedding AS vector").where("id IS NOT NULL")
+    repeated = materialize(rows.groupBy("id").count().where("count > 1"), "repeated-ids")
+    finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
+    usable = rows.where(f"{finite} AND exists(vector, x -> x != 0)")
+    if repeated.isEmpty():
+        return usable
+    firsts = usable.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("vector"))
+    firsts = materialize(firsts.toDF(*usable.columns), "first-vectors")
+    return usable.join(repeated, "id", "left_anti").union(firsts)
 
 
 @dataclass(frozen=True)
