@@ -6,7 +6,7 @@ A correction does not rewrite the ledger. It appends the new version and lists t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldoflow.model import Ledger, MasterData, Staged
@@ -14,8 +14,8 @@ from saldoflow.operators import promotion
 from saldoflow.operators.document_layout import CORRECTION, FIRST_FILING
 from saldoflow.operators.rules import DateRules
 from saldoflow.operators.validation import validate_deliveries
-from saldoflow.scaling.combine import lookup
-from saldoflow.scaling.scratch import materialize
+from saldoflow.scaling.combine import lookup, sift
+from saldoflow.scaling.scratch import materialize, materialize_by
 from saldoflow.schemas import (
     RETIRED_VERSIONS,
     STATEMENT_OUTCOMES,
@@ -23,10 +23,12 @@ from saldoflow.schemas import (
     STORED_STATEMENTS,
     Table,
 )
-from saldoflow.sources.warehouse import Warehouse
+from saldoflow.sources.warehouse import Batch, ConcurrentWriteError, Warehouse
 
 BATCH_MONTH = "trunc(date(received_at), 'month') AS batch_month"
 
+_ARRIVAL = "struct(received_at, delivery_id)"
+
 
 def adopt_ledger(warehouse: Warehouse, statements_path: str, lines_path: str) -> None:
     """Start the stored ledger from existing Parquet tables, which are only ever read."""
@@ -97,45 +99,67 @@ def merge_corrected_statements(
     one is passed over, so merging again changes nothing.
     """
     verdicts = materialize(validate_deliveries(staged, master, dates), "verdicts")
-    _merge(warehouse, promotion.check_statements(staged, verdicts), staged.lines)
+    latest = promotion.latest_sound_versions(promotion.check_statements(staged, verdicts))
+    with warehouse.begin("merge-corrections") as batch:
+        winners = materialize(_winners(_with_stored_version(latest, warehouse)), "winners")
+        _merge(batch, winners, promotion.typed_lines_of(winners, staged.lines))
 
 
 def merge_month_by_month(
     warehouse: Warehouse, staged: Staged, master: MasterData, dates: DateRules = DateRules()
 ) -> None:
-    """Reach the same ledger in one commit per month of receipt, oldest first."""
+    """Reach the same ledger in one commit per month of receipt, oldest first.
+
+    The stored statements are read once, however many months there are. So the merge refuses to go
+    on if another job writes in between; running it again merges the rest.
+    """
     verdicts = materialize(validate_deliveries(staged, master, dates), "verdicts")
     checked = promotion.check_statements(staged, verdicts)
     checked = materialize(checked.selectExpr("*", BATCH_MONTH), "candidates")
-    months = staged.deliveries.selectExpr("delivery_id", BATCH_MONTH)
-    # Sorted by month, so that each merge skips the other months' lines.
-    lines = lookup(staged.lines, months, ["delivery_id"]).sortWithinPartitions("batch_month")
-    lines = materialize(lines, "candidate-lines")
-    for (month,) in sorted(checked.select("batch_month").distinct().collect()):
-        in_month = F.col("batch_month") == month
-        _merge(warehouse, checked.where(in_month), lines.where(in_month))
-
-
-def _merge(warehouse: Warehouse, checked: DataFrame, raw_lines: DataFrame) -> None:
-    with warehouse.begin("merge-corrections") as batch:
-        latest = promotion.latest_sound_versions(checked)
-        arrival = F.struct("received_at", "delivery_id")
-        stored = read_ledger(warehouse).statements.select("statement_no", arrival.alias("stored"))
-        purpose = F.when(F.isnull("stored"), FIRST_FILING).otherwise(CORRECTION)
-        winners = materialize(
-            latest.join(stored, "statement_no", "left")
-            .where(F.isnull("stored.received_at") | (arrival > F.col("stored")))
-            .withColumn("filing_purpose", purpose),
-            "winners",
-        )
-        replaced = winners.where("stored IS NOT NULL")
-        batch.append_all(
-            {
-                STORED_STATEMENTS: winners,
-                STORED_LINES: promotion.typed_lines_of(winners, raw_lines),
-                RETIRED_VERSIONS: replaced.select("statement_no", "stored.delivery_id"),
-            }
-        )
+    latest = promotion.latest_sound_versions(checked, per=["batch_month"])
+    by_month = Window.partitionBy("statement_no").orderBy("batch_month")
+    latest = latest.withColumn("earlier", F.lag(F.expr(_ARRIVAL)).over(by_month))
+
+    first_commit = warehouse.latest().number + 1
+    # A month meets the version that is stored now, unless an earlier month brings a later one.
+    versions = _with_stored_version(latest, warehouse)
+    versions = versions.withColumn("stored", F.greatest("stored", "earlier")).drop("earlier")
+    winners = materialize_by(_winners(versions), "batch_month", "winners")
+    raw_lines = sift(staged.lines, winners, ["delivery_id"])
+    lines = promotion.typed_lines_of(winners, raw_lines, carried=["batch_month"])
+    lines = materialize_by(lines, "batch_month", "winning-lines")
+
+    months = sorted(winners.select("batch_month").distinct().collect())
+    for commit, (month,) in enumerate(months, first_commit):
+        with warehouse.begin("merge-corrections") as batch:
+            if batch.record.number != commit:
+                raise ConcurrentWriteError("the warehouse changed during merge-corrections")
+            in_month = F.col("batch_month") == month
+            _merge(batch, winners.where(in_month), lines.where(in_month))
+
+
+def _with_stored_version(versions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add as `stored` the arrival of each number's current version, or null for a new number."""
+    stored = read_ledger(warehouse).statements.selectExpr("statement_no", f"{_ARRIVAL} AS stored")
+    return versions.join(stored, "statement_no", "left")
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    """The versions that are later than the `stored` one, with their filing purpose."""
+    is_later = F.isnull("stored.received_at") | (F.expr(_ARRIVAL) > F.col("stored"))
+    purpose = F.when(F.isnull("stored"), FIRST_FILING).otherwise(CORRECTION)
+    return versions.where(is_later).withColumn("filing_purpose", purpose)
+
+
+def _merge(batch: Batch, winners: DataFrame, lines: DataFrame) -> None:
+    replaced = winners.where("stored IS NOT NULL")
+    batch.append_all(
+        {
+            STORED_STATEMENTS: winners,
+            STORED_LINES: lines,
+            RETIRED_VERSIONS: replaced.select("statement_no", "stored.delivery_id"),
+        }
+    )
 
 
 def compact_ledger(warehouse: Warehouse) -> DataFrame:

@@ -6,6 +6,8 @@ and leave the rest of its delivery alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,21 +100,26 @@ def _summarise_lines(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines_of(statements: DataFrame, raw_lines: DataFrame) -> DataFrame:
-    """The typed lines of some deliveries' statements, each of which is listed once."""
-    return lookup(type_lines(raw_lines), statements, STAGED_STATEMENT_KEY, "left_semi")
+def typed_lines_of(
+    statements: DataFrame, raw_lines: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The typed lines of some deliveries' statements, with their statement's `carried` columns."""
+    if not carried:
+        return lookup(type_lines(raw_lines), statements, STAGED_STATEMENT_KEY, "left_semi")
+    listed = statements.select(*STAGED_STATEMENT_KEY, *carried).distinct()
+    return lookup(type_lines(raw_lines), listed, STAGED_STATEMENT_KEY)
 
 
-def latest_sound_versions(checked: DataFrame) -> DataFrame:
-    """Per number, the last delivered row of `check_statements` that has no fault."""
-    latest_first = Window.partitionBy("statement_no").orderBy(
+def latest_sound_versions(checked: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Per number and `per` columns, the last delivered row of `check_statements` with no fault."""
+    latest_first = Window.partitionBy("statement_no", *per).orderBy(
         F.desc("received_at"), F.desc("delivery_id")
     )
     return (
         checked.where("fault IS NULL")
         .withColumn("age", F.row_number().over(latest_first))
         .where("age = 1")
-        .select(_HEADER_COLUMNS)
+        .select(*_HEADER_COLUMNS, *per)
     )
 
 

@@ -65,6 +65,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, column: str, purpose: str) -> DataFrame:
+    """`materialize` with a folder per value of a column, so that a filter on it skips the rest."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.partitionBy(column).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,6 +2,7 @@
 
 import sys
 from dataclasses import replace
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -13,11 +14,13 @@ from saldoflow.jobs.master_data import load_master_data
 from saldoflow.operators.documents import Filing
 from saldoflow.operators.rules import DateRules
 from saldoflow.operators.validation import validate_batch, validate_deliveries
+from saldoflow.plans.workspace import warehouse_with_ledger
+from saldoflow.sources.dataset import Dataset
 from saldoflow.sources.drop_folder import DropFolder
 from saldoflow.sources.warehouse import Batch, ConcurrentWriteError
 from tests import examples
 from tests.examples import ACCOUNT, header, inbox, line, staged
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_dataset
 
 
 @pytest.fixture
@@ -140,6 +143,73 @@ def test_readers_see_the_same_ledger_after_a_stopped_and_a_repeated_compaction(
         assert rows_of(ledger.compact_ledger(warehouse)) == [("A", *dropped, 1, 1)]
 
 
+@pytest.fixture
+def three_months(spark, tmp_path):
+    """A made-up ledger with a repeated, a null and a headless number, and corrections to it."""
+    day, one = date(2024, 2, 10), Decimal(1)
+    deliveries = {
+        1: (4, [header("A"), header("NEW")], [line("A"), line("A", 2), line("NEW")]),
+        2: (5, [header("A")], [line("A", 3)]),
+        3: (5, [header("a "), header("TWICE")], [line("A", 4), line("TWICE", 2)]),
+        4: (6, [header("A"), header(None)], [line("A", 5), line("A", 5), line(None)]),
+        5: (6, [header("NEW"), header("TWICE")], [line("NEW", 2), line("TWICE", 3)]),
+    }
+    tables = {
+        schemas.ACCOUNTS: [(ACCOUNT, "0001")],
+        schemas.CURRENCIES: [("Złoty", "PLN", "zł")],
+        schemas.LEDGER_STATEMENTS: [
+            (number, ACCOUNT, one, one, "PLN", day, day, day)
+            for number in ("A", "EMPTY", "TWICE", "TWICE", None)
+        ],
+        schemas.LEDGER_LINES: [
+            (number, 1, day, one, one, None, "Payment") for number in ("A", "TWICE", "LOST", None)
+        ],
+        schemas.DELIVERIES: [
+            (key, datetime(2024, sent[0], 12), "u", "h") for key, sent in deliveries.items()
+        ],
+        schemas.RAW_HEADERS: [(key, *row) for key, sent in deliveries.items() for row in sent[1]],
+        schemas.RAW_LINES: [(key, *row) for key, sent in deliveries.items() for row in sent[2]],
+    }
+    return Dataset(spark, write_dataset(tmp_path, tables))
+
+
+def assert_three_months_are_merged(warehouse):
+    merged = ledger.delivered_part(ledger.read_ledger(warehouse))
+    assert_same_rows(
+        merged.statements.select("statement_no", "delivery_id", "filing_purpose"),
+        [("", 4, 1), ("A", 3, 2), ("NEW", 5, 2), ("TWICE", 5, 2), ("TWICE", 5, 2)],
+    )
+    untouched = [("", 0, 0, 1, 1), ("EMPTY", 0, 0, 1, 0), ("LOST", 0, 0, 0, 1)]
+    replaced = [("A", 2, 3, 1, 1), ("NEW", 1, 1, 1, 1), ("TWICE", 4, 2, 2, 1)]
+    assert_same_rows(ledger.compact_ledger(warehouse), untouched + replaced)
+
+
+def test_each_month_replaces_what_the_months_before_it_left(three_months):
+    warehouse = warehouse_with_ledger(three_months)
+    adopted = warehouse.latest().number
+    ledger.merge_month_by_month(warehouse, three_months.staged(), three_months.master())
+    assert warehouse.latest().number == adopted + 3
+    assert_three_months_are_merged(warehouse)
+
+
+def test_a_monthly_merge_stops_at_another_writer_and_can_be_run_again(three_months, monkeypatch):
+    warehouse, commit = warehouse_with_ledger(three_months), Batch.commit
+
+    def commit_and_interfere(batch):
+        commit(batch)
+        commit(warehouse.begin("another job"))
+
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
+        patch.setattr(Batch, "commit", commit_and_interfere)
+        ledger.merge_month_by_month(warehouse, three_months.staged(), three_months.master())
+    april = ledger.delivered_part(ledger.read_ledger(warehouse)).lines
+    assert_same_rows(april.select(schemas.LINE_KEY), [("A", 1), ("A", 2), ("NEW", 1)])
+
+    for _ in range(2):
+        ledger.merge_month_by_month(warehouse, three_months.staged(), three_months.master())
+    assert_three_months_are_merged(warehouse)
+
+
 def test_file_jobs_retry_only_what_they_did_not_accept(spark, drop, warehouse, master):
     deliveries = {
         1: ([header("A")], [line("A")]),

@@ -6,9 +6,11 @@ from io import StringIO
 
 import pytest
 
+from saldoflow.jobs.ledger import merge_month_by_month
 from saldoflow.operators.promotion import check_statements
 from saldoflow.operators.requests import statement_report
 from saldoflow.plans.catalog import PLANS
+from saldoflow.plans.workspace import warehouse_with_ledger
 from saldoflow.sources.dataset import Dataset
 from tests.support import settings
 
@@ -102,3 +104,15 @@ def test_files_are_decoded_once(spark, sample_dir, executed_plans, name):
 def test_a_large_table_is_scanned_once(spark, sample_dir, executed_plans, name, table):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert executed_plans(PLANS[name](spark, sample_dir)).count(f"/{table}.parquet]") == 1
+
+
+def test_a_monthly_merge_reads_the_ledger_once_and_each_month_apart(
+    spark, sample_dir, executed_plans
+):
+    data = Dataset(spark, sample_dir)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        merge_month_by_month(warehouse_with_ledger(data), data.staged(), data.master())
+        plans = executed_plans(spark.range(0))
+    assert plans.count("/ledger_statements.parquet") == 1
+    months = re.findall(r"/winning-lines-\w+\], PartitionFilters: \[(.*?)\]", plans)
+    assert len(months) > 1 and all("batch_month" in month for month in months)
