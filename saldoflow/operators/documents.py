@@ -174,7 +174,9 @@ def _entity_xml() -> Column:
 
 def _unless_gap(xml: Column, gap: Column) -> Column:
     message = F.format_string("statement %s cannot be filed: %s is null", "statement_no", gap)
-    return F.when(gap.isNull(), xml).otherwise(F.raise_error(message))
+    # Spark shares no work with a conditional branch. Outside it, `xml` reuses the values that are
+    # formatted and cleaned for `leaf_text`.
+    return F.concat(F.when(gap.isNull(), "").otherwise(F.raise_error(message)), xml)
 
 
 def _leaf_text(element: Element) -> Column:

@@ -1,6 +1,7 @@
 """Documents from end to end: a worked example, stored answers, and files of any size."""
 
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -202,6 +203,20 @@ def test_a_null_line_value_fails_the_job_by_name(example_ledger, master, column)
         render_documents(Ledger(example_ledger.statements, lines), master, FILING).collect()
 
 
+def test_odd_lines_have_the_same_values_in_their_text_and_their_xml(spark, example_ledger, master):
+    # Made up for this test: a control character, a repeated line, and lines without a whole key.
+    day, amount = FILING.generated_at.date(), Decimal("1.005")
+    keys = [(NUMBER, 7), (NUMBER, 7), (NUMBER, None), (None, 1), ("UNKNOWN", 1)]
+    rows = [(*key, day, amount, -amount, None, "a\x01<b") for key in keys]
+    ledger = Ledger(example_ledger.statements, frame(spark, schemas.LEDGER_LINES, rows))
+    pieces = render_documents(ledger, master, FILING).where("section = 'line'").collect()
+    values = ["7", "2024-04-12", "a<b", "1.01", "-1.01"]
+    assert [(piece.piece_no, piece.leaf_text) for piece in pieces] == [(6, "|".join(values))] * 2
+    for piece in pieces:
+        element = ElementTree.fromstring(piece.xml.replace("tns:", ""))
+        assert [leaf.text for leaf in element] == values
+
+
 def test_an_export_reads_back_only_its_own_files(example_ledger, master, tmp_path):
     # A link that leads nowhere fails any job that opens it.
     (tmp_path / "statement_OLD.xml").symlink_to(tmp_path / "gone")

@@ -28,9 +28,9 @@ LAZY_PLANS = [
 ]
 
 
-def explain(rows):
+def explain(rows, mode="formatted"):
     with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -116,3 +116,14 @@ def test_a_monthly_merge_reads_the_ledger_once_and_each_month_apart(
     assert plans.count("/ledger_statements.parquet") == 1
     months = re.findall(r"/winning-lines-\w+\], PartitionFilters: \[(.*?)\]", plans)
     assert len(months) > 1 and all("batch_month" in month for month in months)
+
+
+def test_a_document_line_is_formatted_once_for_its_text_and_its_xml(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = explain(statement_report(data.ledger(), data.master(), mode="xml"), "codegen")
+    stages = [stage.partition("Generated code:")[2] for stage in code.split("== Subtree")]
+    (lines,) = [stage for stage in stages if "bitCount" in stage and "ROUND_HALF_UP" in stage]
+    # A line has two amounts to round and two texts to clean.
+    assert lines.count("ROUND_HALF_UP") == 2
+    assert lines.count(".appendTail(") == 2
