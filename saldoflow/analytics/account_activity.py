Shuffle daily balances by account only once

Symptom: daily_account_balances shuffled about three times the size of its input.
Evidence: On 0.05 GB, a 48 MB shuffle by account and day merged 962,515 rows into 961,695, which were then shuffled again by account to fill the gaps.
Fix: One shuffle by account now serves the daily sums and the gaps. Only accounts with very many overlapping statements are summed by day first, so that they cannot swamp a task; at most 10,000 of them are broadcast.
Effect: at 1 GB of input CPU 425 -> 355 s, shuffle 1.72 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 340 -> 201 MB; at 6 GB of input CPU 1511 -> 1319 s, shuffle 10.76 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.37 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 612 -> 403 MB; with hot keys, at 1 GB of input CPU 420 -> 394 s, shuffle 1.72 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 340 -> 201 MB.

@@ -17,6 +17,11 @@ from saldoflow.schemas import ACCOUNT_KEY
 MIN_MONTHS_FOR_A_TREND = 3
 NEGLIGIBLE = 1e-6
 
+# An account's periods add up to more than a century only if many of them overlap.
+CROWDED_DAYS = 36_525
+# The bound on what is broadcast. An account beyond it has under a ten-thousandth of all days.
+MAX_CROWDED_ACCOUNTS = 10_000
+
 
 def quarterly_account_extract(ledger: Ledger) -> DataFrame:
     """One set of audit figures per account, currency and quarter in which statements end."""
@@ -44,15 +49,21 @@ def daily_account_balances(ledger: Ledger) -> DataFrame:
         totals.net_amount(),
         F.max_by("balance_after", "line_no").alias("balance"),
     )
-    active_days = (
-        statement_days.join(ledger.statements, "statement_no")
-        .groupBy(*ACCOUNT_KEY, "op_date")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            totals.money_sum("net_amount"),
-            F.max_by("balance", F.struct("date_to", "statement_no")).alias("balance"),
+    ordinary, crowded = (
+        statement_days.join(statements, "statement_no").select(
+            *ACCOUNT_KEY,
+            "op_date",
+            "line_count",
+            "net_amount",
+            "balance",
+            F.struct("date_to", "statement_no").alias("statement"),
         )
+        for statements in _split_off_crowded_accounts(ledger.statements)
     )
+    # An ordinary account has about one row per day already, so one shuffle serves its sums and the
+    # window. A crowded account would swamp its task, so many tasks sum its days first.
+    days = ordinary.unionByName(_sum_account_days(crowded))
+    active_days = _sum_account_days(days.repartition(*ACCOUNT_KEY))
     # With one row per day, the calendar bounds this window.
     next_active_day = F.lead("op_date").over(Window.partitionBy(ACCOUNT_KEY).orderBy("op_date"))
     return (
@@ -68,6 +79,34 @@ def daily_account_balances(ledger: Ledger) -> DataFrame:
     )
 
 
+def _split_off_crowded_accounts(statements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The statements of ordinary accounts, and those of accounts with many overlapping periods.
+
+    The split decides only where work is done, never what the result is.
+    """
+    account = F.xxhash64(*ACCOUNT_KEY)
+    period_days = F.greatest(F.datediff("date_to", "date_from") + 1, F.lit(1))
+    crowded = F.broadcast(
+        statements.groupBy(account.alias("account_hash"))
+        .agg(F.sum(period_days).alias("days"))
+        .where(F.col("days") > CROWDED_DAYS)
+        .orderBy(F.desc("days"), "account_hash")
+        .limit(MAX_CROWDED_ACCOUNTS)
+    )
+    listed = account == F.col("account_hash")
+    return statements.join(crowded, listed, "anti"), statements.join(crowded, listed, "semi")
+
+
+def _sum_account_days(days: DataFrame) -> DataFrame:
+    """One row per account and day, with the balance of the day's last `statement`."""
+    return days.groupBy(*ACCOUNT_KEY, "op_date").agg(
+        F.sum("line_count").alias("line_count"),
+        totals.money_sum("net_amount"),
+        F.max_by("balance", "statement").alias("balance"),
+        F.max("statement").alias("statement"),
+    )
+
+
 def turnover_rollup(ledger: Ledger, master: MasterData) -> DataFrame:
     """Debits and credits per currency by entity and month, with `*` in subtotals and totals."""
     statement_months = ledger.lines.groupBy("statement_no", _month()).agg(
